@@ -11,13 +11,11 @@ _SHARED = Path(__file__).parent / "operators"
 
 
 def crosscheck_sql(job: Callable) -> str | None:
-    """The text of ``<job>.sql``, over views named like the tables; None for a job whose result SQL cannot state.
-
-    ``${name}`` in it stands for the common table expressions in ``operators/<name>.sql``.
-    """
+    """The text of ``<job>.sql``, over views named like the tables; None for a job whose result SQL cannot state."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return _expanded(path) if path.exists() else None
+    return expand_sql(path.read_text("utf-8")) if path.exists() else None
 
 
-def _expanded(path: Path) -> str:
-    return re.sub(r"\$\{(\w+)\}", lambda name: _expanded(_SHARED / f"{name[1]}.sql"), path.read_text("utf-8")).strip()
+def expand_sql(sql: str) -> str:
+    """Replace each ``${name}`` with the common table expressions in ``operators/<name>.sql``."""
+    return re.sub(r"\$\{(\w+)\}", lambda name: expand_sql((_SHARED / f"{name[1]}.sql").read_text("utf-8")), sql).strip()

@@ -40,12 +40,12 @@ def parse_object(text: Column, fields: str) -> Column:
     A field of another shape than declared is null. Spark reports that just as it reports bad syntax, so these few texts
     are parsed a second time to tell the two apart.
     """
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit(f',"{_MARKER}":true}}'))
-    parsed = F.from_json(wrapped, f"object struct<{fields}>, {_MARKER} boolean, unread string", _STRICT)
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit(f'],"{_MARKER}":true}}'))
+    parsed = F.from_json(wrapped, f"found array<struct<{fields}>>, {_MARKER} boolean, unread string", _STRICT)
 
     def accept(result: Column) -> Column:
-        valid = result[_MARKER] & (result["unread"].isNull() | parse_variant(text).isNotNull())
-        return F.when(valid, result["object"])
+        whole = result[_MARKER] & (F.array_size(result["found"]) == 1)
+        return F.when(whole & (result["unread"].isNull() | parse_variant(text).isNotNull()), result["found"][0])
 
     return bind(parsed, accept)
 

@@ -1,7 +1,8 @@
 """All jobs in one place. Each is a function of ``(spark, data_dir)`` that returns a DataFrame."""
 
+from planchet.plans.analytics.handbooks import handbook_coverage
 from planchet.plans.analytics.periods import approx_weight_quantiles, issuer_period_rollup, types_in_production_by_year
-from planchet.plans.analytics.tags import approx_frequent_tags, handbook_coverage, top_tags_per_issuer
+from planchet.plans.analytics.tags import approx_frequent_tags, top_tags_per_issuer
 from planchet.plans.crawl.fetches import (
     ingest_summary,
     land_detail_documents,

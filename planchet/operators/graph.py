@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planchet.operators import graph_tasks
-from planchet.operators.rows import overlay
+from planchet.operators.rows import overlay, union_all
 from planchet.operators.skew import lookup
 from planchet.sources.scratch import materialize, materialize_with
 
 # How many edges a task may hold in memory at once.
 TASK_EDGES = 1_000_000
 
+_STEPS_PER_QUERY = 5
+
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Label each ``node`` of an undirected graph with its ``component``, which is some one node of it.
@@ -108,24 +110,28 @@ def _spread_hops(steps: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after a fixed number of iterations over distinct edges between these nodes.
 
-    A score is a part that all nodes share plus what the node received along edges. Scores add up to 1, so the shared
-    part follows from the total received. Only nodes with an incoming edge are therefore stored between iterations, and
-    nodes without an outgoing edge need no pass of their own.
+    Every iteration hands all nodes the same base amount, which then travels along the edges. So a final score is a
+    weighted sum of how much of a unit placed on every node arrives after 0, 1, 2, ... steps. Those arrivals need no
+    global total between steps, so several steps run as one query, and they involve ever fewer nodes unless the graph has
+    cycles. The base amounts follow afterwards from the rule that scores add up to 1.
     """
-    count = max(nodes.count(), 1)
     degrees = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    shares = materialize(lookup(edges, degrees, "src", "inner"))
-
-    common, received = 1 / count, None
-
-    def scored(rows: DataFrame, node: str) -> DataFrame:
-        if received is None:
-            return rows.withColumn("score", F.lit(common))
-        rows = rows.join(received.toDF(node, "received"), node, "left")
-        return rows.withColumn("score", F.zeroifnull("received") + common)
-
-    for _ in range(iterations):
-        sent = scored(shares, "src").groupBy("dst").agg(F.expr("sum(score * share) AS received"))
-        received, total = materialize_with(sent, F.sum("received"))
-        common = (1 - total) / count
-    return scored(nodes, "node").select(*nodes.columns, "score")
+    # With nulls ruled out here, every use of a step has the same plan, and Spark computes it once.
+    shares = materialize(lookup(edges, degrees, "src", "inner")).where("src IS NOT NULL AND dst IS NOT NULL")
+
+    arrivals = [nodes.selectExpr("node", "1D AS mass", "0 AS step")]
+    for done in range(0, iterations, _STEPS_PER_QUERY):
+        mass, steps = arrivals[-1].where(F.col("step") == done).drop("step"), []
+        for step in range(done + 1, min(done + _STEPS_PER_QUERY, iterations) + 1):
+            moving = lookup(shares, mass.toDF("src", "mass"), "src", "inner")
+            mass = moving.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(mass * share) AS mass"))
+            steps.append(mass.withColumn("step", F.lit(step)))
+        arrivals.append(materialize(union_all(steps)))
+
+    arrived = union_all(arrivals)
+    totals = dict(arrived.groupBy("step").sum("mass").collect())
+    bases: list[float] = []
+    for _ in range(iterations + 1):
+        travelling = sum(base * totals.get(step, 0) for step, base in enumerate(bases, 1))
+        bases.insert(0, (1 - travelling) / totals.get(0, 1))
+    return arrived.groupBy("node").agg(F.sum(F.col("mass") * F.lit(bases)[F.col("step")]).alias("score"))

@@ -11,14 +11,14 @@ from pyspark.sql.types import StringType
 
 from planchet.functions.text import loose
 from planchet.operators.ordering import number_rows
-from planchet.operators.rows import fill_defaults
+from planchet.operators.rows import default_value, fill_defaults, union_all
 from planchet.operators.skew import lookup
 from planchet.schemas import Table
 
 
 def match_key(rows: DataFrame, column: str) -> Column:
     """A key column as keys are compared: text ignores case and accents."""
-    return loose(column) if isinstance(rows.schema[column].dataType, StringType) else F.col(column)
+    return loose(column) if _is_text(rows, column) else F.col(column)
 
 
 def resolve_ids(rows: DataFrame, column: str, stored: DataFrame, key: str, name: str) -> DataFrame:
@@ -27,34 +27,51 @@ def resolve_ids(rows: DataFrame, column: str, stored: DataFrame, key: str, name:
     return lookup(rows, ids, match_key(rows, column) == F.col("_key")).drop("_key")
 
 
-def first_and_last(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key, in its first spelling, with its ``first`` and ``last`` row by ``order`` as structs.
+def claim_ids(stored: DataFrame, incoming: DataFrame, key: str, order: str, last_id: int) -> DataFrame:
+    """One row for each key in ``incoming``, with the ``id`` it ends up with. The result is cheap to use many times.
 
-    A null key matches nothing, so each such row stands alone.
+    The structs ``first`` and ``last`` are the key's first and last incoming row by ``order``, and ``stored`` is the
+    matching stored row with the lowest id. A key without one is ``inserted``: it gets an ``arrival_no`` from 1, by its
+    first row, and an id that far above ``last_id``. A null key matches nothing, so each such row is inserted.
     """
-    row = F.struct(order, *(column for column in rows.columns if column != order))
+    row = F.struct(order, *(column for column in incoming.columns if column != order))
     alone = F.when(F.col(key).isNull(), F.col(order)).alias("_alone")
-    ends = rows.groupBy(key, alone).agg(F.min(row).alias("first"), F.max(row).alias("last"))
-    if isinstance(rows.schema[key].dataType, StringType):
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+    arrivals = incoming.select(key, alone, row.alias("first"), row.alias("last"))
+    if _is_text(incoming, key):
         # Collated comparisons are slow, so they see one row per exact spelling and not one per mention.
-        ends = ends.groupBy(loose(key), "_alone").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return ends.select(f"first.{key}", "first", "last")
+        arrivals = arrivals.groupBy(key, "_alone").agg(*ends)
+
+    stored_row = F.struct("id", *(column for column in stored.columns if column != "id"))
+    known = stored.where(f"{key} IS NOT NULL").select(key, stored_row.alias("stored"))
+    matches = (
+        union_all([arrivals, known])
+        .groupBy(match_key(incoming, key), "_alone")
+        .agg(*ends, F.min("stored").alias("stored"))
+        .where("first IS NOT NULL")
+        .selectExpr("first", "last", "stored", "stored IS NULL AS inserted")
+    )
+    return number_rows(matches, [F.desc("inserted"), F.col("first")[order]], "number").selectExpr(
+        f"coalesce(stored.id, number + {last_id}) AS id", "if(inserted, number, NULL) AS arrival_no", *matches.columns
+    )
 
 
-def claim_ids(stored: DataFrame, incoming: DataFrame, key: str, order: str, last_id: int) -> DataFrame:
-    """Settle the ``id`` of each key in ``incoming``; adds to :func:`first_and_last`.
+def merged_rows(table: Table, claims: DataFrame, update: Sequence[str], now: datetime) -> DataFrame:
+    """The rows of ``table`` that :func:`claim_ids` leads to, with the claims' own columns after them.
 
-    A known key keeps its ``stored_id``. New keys get an ``arrival_no`` from 1, by their first row, and an id that far
-    above ``last_id``.
+    The ``update`` columns come from a key's last row, even where that is null. The others stay as stored or, for a new
+    key, come from its first row and the table's defaults.
     """
-    is_new = F.col("stored_id").isNull()
-    keys = resolve_ids(first_and_last(incoming, key, order), key, stored, key, "stored_id")
-    return number_rows(keys, [~is_new, F.col(f"first.{order}")], "arrival_no").withColumns(
-        {
-            "id": F.coalesce("stored_id", F.col("arrival_no") + last_id),
-            "arrival_no": F.when(is_new, F.col("arrival_no")),
-        }
-    )
+    given, kept = (claims.schema[part].dataType.names for part in ("first", "stored"))
+
+    def value(column: str) -> Column:
+        if column in update:
+            return F.col("last")[column]
+        new = F.col("first")[column] if column in given else default_value(table[column], now)
+        return F.when(F.col("inserted"), new).otherwise(F.col("stored")[column]) if column in kept else new
+
+    rows = claims.withColumns({column: value(column) for column in table.columns if column != "id"})
+    return rows.select(*table.columns, *claims.drop("id").columns)
 
 
 def upsert(
@@ -68,27 +85,8 @@ def upsert(
     last_id: int,
     now: datetime,
 ) -> DataFrame:
-    """The rows of ``table`` that ``incoming`` inserts or matches, as they end up, with ``inserted`` and ``order``.
-
-    The ``update`` columns come from a key's last row, even where that is null. Its other columns stay as stored or, for
-    a new key, come from its first row and the table's defaults.
-
-    If ``stored`` has the ``order`` column too, that tells how recent each stored row is, and only a later row updates
-    it. Batches may then be applied in any order.
-    """
-    claims = claim_ids(stored, incoming, key, order, last_id).select("id", "stored_id", "first", "last")
-    latest = {column: F.col("last")[column] for column in (*update, order)}
-
-    new = claims.where("stored_id IS NULL").select("id", "first.*", "last").withColumns(latest)
-    if order in stored.columns:
-        outdated = F.col("last")[order] < F.col(order)
-        latest = {column: F.when(outdated, F.col(column)).otherwise(value) for column, value in latest.items()}
-    matched = stored.join(claims.where("stored_id IS NOT NULL").selectExpr("stored_id AS id", "last"), "id")
-
-    def shaped(rows: DataFrame, inserted: bool) -> DataFrame:
-        return rows.select(*table.columns, order, F.lit(inserted).alias("inserted"))
-
-    return shaped(matched.withColumns(latest), False).unionByName(shaped(fill_defaults(new, table, now), True))
+    """The rows of ``table`` that ``incoming`` inserts or matches, as :func:`merged_rows` leaves them."""
+    return merged_rows(table, claim_ids(stored, incoming, key, order, last_id), update, now)
 
 
 def insert_rows(table: Table, rows: DataFrame, order: str, last_id: int, now: datetime) -> DataFrame:
@@ -99,5 +97,9 @@ def insert_rows(table: Table, rows: DataFrame, order: str, last_id: int, now: da
 
 def mark_new_links(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """The distinct ``pairs``, with ``added`` false where ``links`` already has that ``coin_id`` and ``mint_id``."""
-    known = links.select("coin_id", "mint_id", F.lit(False).alias("added"))
-    return pairs.distinct().join(known, ["coin_id", "mint_id"], "left").fillna({"added": True})
+    known = links.select("coin_id", "mint_id").distinct().withColumn("added", F.lit(False))
+    return pairs.dropDuplicates(["coin_id", "mint_id"]).join(known, ["coin_id", "mint_id"], "left").fillna(True, "added")
+
+
+def _is_text(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, StringType)

@@ -26,7 +26,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(stored.groupBy(part).count().collect())
+    sizes = dict(stored.groupBy(part).count().collect()) if len(stored.inputFiles()) > 1 else {}
     starts = [1]
     for earlier in range(max(sizes, default=0)):
         starts.append(starts[-1] + sizes.get(earlier, 0))
@@ -46,14 +46,15 @@ def running(
     ``position`` is a row number from :func:`number_rows`. Each group is cut into blocks of ``block_rows`` positions.
     One window runs within a block, and a second, over one row per block, gives what the earlier blocks carry in.
     """
-    blocks = rows.withColumn("_block", F.expr(f"{position} div {block_rows}"))
-    block = [*group, "_block"]
+    # As a struct, a group with nulls in it still joins itself.
+    blocks = rows.withColumns({"_group": F.struct(*group), "_block": F.expr(f"{position} div {block_rows}")})
+    block = ["_group", "_block"]
 
-    so_far = Window.partitionBy(*block).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(block).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     own = blocks.withColumns({name: total(value).over(so_far) for name, (total, value) in measures.items()})
 
-    totals = blocks.groupBy(*block).agg(*(total(value).alias(name) for name, (total, value) in measures.items()))
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocks.groupBy(block).agg(*(total(value).alias(name) for name, (total, value) in measures.items()))
+    earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         *block,
         F.count("*").over(earlier).alias("_earlier_blocks"),
@@ -69,7 +70,8 @@ def with_neighbor(rows: DataFrame, group: Sequence[str], position: str, offset:
 
     This is ``lag`` or ``lead`` as a join on consecutive positions, which spreads a large group over all tasks.
     """
-    neighbors = rows.select(
-        *group, (F.col(position) - offset).alias(position), *(value.alias(name) for name, value in values.items())
+    grouped = rows.withColumn("_group", F.struct(*group))
+    neighbors = grouped.select(
+        "_group", (F.col(position) - offset).alias(position), *(value.alias(name) for name, value in values.items())
     )
-    return rows.join(neighbors, [*group, position], "left")
+    return grouped.join(neighbors, [position, "_group"], "left").select(*rows.columns, *values)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planchet.schemas import INSERT_TIME, Table
+from planchet.schemas import INSERT_TIME, Field, Table
 
 
 def literal_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, object]] = ()) -> DataFrame:
@@ -22,16 +22,16 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)).limit(0)
 
 
+def default_value(field: Field, now: datetime) -> Column:
+    """What a column holds in a row inserted at ``now`` without it."""
+    return F.lit(now.isoformat() if field.default is INSERT_TIME else field.default).cast(field.type)
+
+
 def fill_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
-    """Add the table's columns that the rows lack, with their declared defaults. A null that is given stays null."""
+    """Add the table's columns that the rows lack, with their defaults. A null that is given stays null."""
     given = set(rows.columns)
-    return rows.withColumns(
-        {
-            field.name: F.lit(now.isoformat() if field.default is INSERT_TIME else field.default).cast(field.type)
-            for field in table.fields
-            if field.name not in given
-        }
-    )
+    missing = [field for field in table.fields if field.name not in given]
+    return rows.withColumns({field.name: default_value(field, now) for field in missing})
 
 
 def add_column(rows: DataFrame, name: str, data_type: str, after: str) -> DataFrame:

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 
+_MORE_PARTITIONS_THAN_ANY_TABLE = 1 << 24
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join rows that may crowd onto one key to an aggregate with one row per key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an aggregate on the join
-    key does not. The hint ends the aggregate's stage, so Spark measures the table, broadcasts it if it is small enough,
-    and otherwise splits the hot partitions of ``rows``.
+    Spark broadcasts the table if it is under ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, adaptive execution
+    splits a hot key over many tasks, but only if both sides come straight from a shuffle, and an aggregate that is
+    already partitioned by the key would get none. The ``coalesce`` merges nothing; it makes Spark plan that shuffle.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    return rows.join(table.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE), on, how)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, on: list[str], name: str) -> DataFrame:

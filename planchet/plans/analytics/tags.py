@@ -1,4 +1,4 @@
-"""What the coins' tags and archived citations say."""
+"""The most common tags. Tags are compared trimmed and in lower case, and a coin counts once for each."""
 
 from __future__ import annotations
 
@@ -7,11 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planchet.functions.json import array_at, parse_variant, string_at
 from planchet.functions.text import tag_set
 from planchet.operators.overview import issuer_names
 from planchet.operators.skew import top_per_group
-from planchet.sources.landing import fan_out
 from planchet.sources.warehouse import Warehouse
 
 # A sketch that tracks this many tags misses no count by more than 0.04 percent of all uses.
@@ -42,22 +40,3 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str, min_share: float =
     sketched = uses.selectExpr(f"approx_top_k(tag, {most}, {max(_TRACKED_TAGS, 10 * most)}) AS top", "count(*) AS uses")
     frequent = sketched.selectExpr("inline(top) AS (tag, coin_count)", "uses")
     return frequent.where(F.col("coin_count") >= min_share * F.col("uses")).drop("uses")
-
-
-def handbook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each handbook cited in the coins' archived JSON, how much of the catalogue it covers."""
-    coins = fan_out(Warehouse(spark, data_dir)["coins"], "id")
-    return (
-        coins.withColumn("citation", F.explode(array_at(parse_variant(F.col("raw_json")), "$.references")))
-        .withColumns({key: string_at("citation", f"$.{key}") for key in ("handbook", "number")})
-        .where("handbook != ''")
-        .groupBy("handbook")
-        .agg(
-            F.count("*").alias("citations"),
-            F.count_distinct("id").alias("coin_count"),
-            F.count_distinct("issuer_id").alias("issuer_count"),
-            F.count_distinct("number").alias("number_count"),
-            F.min("min_year").alias("first_year"),
-            F.max("max_year").alias("last_year"),
-        )
-    )

@@ -44,13 +44,14 @@ def upsert_mints(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def assign_coin_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local id of every documented coin. Stored coins keep theirs; new ones get rising ids in order of arrival."""
     claims = Loader(Warehouse(spark, data_dir)).coin_ids(loadable(read_documents(spark, data_dir)))
-    return claims.select("api_id", "id", "stored_id", "arrival_no")
+    return claims.selectExpr("first.api_id", "id", "stored.id AS stored_id", "arrival_no")
 
 
 def link_coin_mints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every pair of coin and mint in the documents, resolved by key or by name, and whether its link had to be added."""
     catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
-    documents = materialize(loadable(read_documents(spark, data_dir)).select("path", "api_id", "title", "mints"))
+    documents = loadable(read_documents(spark, data_dir))
+    documents = materialize(documents.select("path", "api_id", "title", "issuer", "mints"))
     loader = Loader(catalog)
     mentioned, claims = side_by_side(spark, lambda: loader.mints(documents), lambda: loader.coin_ids(documents))
     links = materialize(loader.links(documents, claims, mentioned))

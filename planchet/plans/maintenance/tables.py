@@ -52,7 +52,7 @@ def backfill_demonetization_year(spark: SparkSession, data_dir: str, out_dir: st
         .where("demonetization_year IS NOT NULL")
     )
     years = filled.select("id", "demonetization_year")
-    catalog.commit({"coins": Upsert(coins.drop("demonetization_year").join(years, "id"))})
+    catalog.commit({"coins": Upsert(coins.drop("demonetization_year").join(years, "id"), keys=filled)})
     return filled
 
 

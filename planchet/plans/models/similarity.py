@@ -30,15 +30,7 @@ def cluster_coin_standards(spark: SparkSession, data_dir: str, clusters: int = 1
     """
     measured = Warehouse(spark, data_dir)["coins"].where("weight > 0 AND size > 0")
     points = measured.selectExpr("api_id", "ln(weight) AS x", "ln(size) AS y")
-    grid, grid_points = materialize_with(points.groupBy(F.expr("array(rint(x * 100) / 100, rint(y * 100) / 100) AS point")).count())
-
-    centres = [(0.0, 0.0)]
-    if grid_points:
-        training = grid.repartition(_TRAINING_PARTITIONS, "point").sortWithinPartitions("point")
-        kmeans = KMeans(k=clusters, seed=seed, weightCol="count", tol=0.01)
-        model = kmeans.fit(training.withColumn("features", array_to_vector("point")))
-        centres = sorted((round(float(x), 9), round(float(y), 9)) for x, y in model.clusterCenters())
-
+    centres = _learn_centres(points, clusters, seed) or [(0.0, 0.0)]
     options = ", ".join(
         f"struct(hypot(x - ({x}D), y - ({y}D)) AS gap, {number} AS cluster_no, {x}D AS x, {y}D AS y)"
         for number, (x, y) in enumerate(centres, 1)
@@ -46,3 +38,16 @@ def cluster_coin_standards(spark: SparkSession, data_dir: str, clusters: int = 1
     return points.selectExpr("api_id", f"array_min(array({options})) AS centre").selectExpr(
         "api_id", "centre.cluster_no", "exp(centre.x) AS center_weight", "exp(centre.y) AS center_size"
     )
+
+
+def _learn_centres(points: DataFrame, clusters: int, seed: int) -> list[tuple[float, float]]:
+    """Means are rounded, so that the order in which Spark adds up does not show in the centres."""
+    squares = points.groupBy(F.expr("rint(x * 100)"), F.expr("rint(y * 100)"))
+    grid = squares.agg(F.expr("array(round(avg(x), 9), round(avg(y), 9)) AS point"), F.count("*").alias("coins"))
+    grid, size = materialize_with(grid.select("point", "coins"))
+    if size <= clusters:
+        return sorted(tuple(row.point) for row in grid.collect())
+    training = grid.repartition(_TRAINING_PARTITIONS, "point").sortWithinPartitions("point")
+    kmeans = KMeans(k=clusters, seed=seed, weightCol="coins", tol=0.01)
+    model = kmeans.fit(training.withColumn("features", array_to_vector("point")))
+    return sorted((round(float(x), 9), round(float(y), 9)) for x, y in model.clusterCenters())

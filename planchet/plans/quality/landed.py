@@ -51,6 +51,7 @@ def stale_mint_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(catalog["mints"].selectExpr("id AS mint_id", "api_mint_id", "name AS mint_name"), "mint_id")
         .where(~F.coalesce(F.exists("latest.mints", supports), F.lit(False)))
         .select("api_id", "mint_id", "mint_name")
+        .distinct()
     )
 
 

@@ -27,7 +27,7 @@ def mint_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog["coin_mints"]
         .join(mint_names(catalog["mints"]), "mint_id", "left_semi")
         .groupBy("coin_id")
-        .agg(F.sort_array(F.collect_list("mint_id")).alias("team"))
+        .agg(F.sort_array(F.collect_set("mint_id")).alias("team"))
         .join(catalog["coins"].selectExpr("id AS coin_id", "min_year"), "coin_id")
         .groupBy("team")
         .agg(F.count("*").alias("coins"), F.min("min_year").alias("since"))

@@ -54,5 +54,6 @@ def related_type_rank(spark: SparkSession, data_dir: str, iterations: int = 20,
     relations = relations.selectExpr("coin_id AS src", "dst").where("src != dst")
     edges = materialize(relations.join(coins.selectExpr("id AS src"), "src", "left_semi").distinct())
     citations = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("in_degree"))
-    scores = page_rank(coins.selectExpr("id AS node", "api_id"), edges, iterations, damping)
+    nodes = coins.selectExpr("id AS node", "api_id")
+    scores = nodes.join(page_rank(nodes, edges, iterations, damping), "node")
     return scores.join(citations, "node", "left").fillna({"in_degree": 0}).drop("node")

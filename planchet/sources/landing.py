@@ -15,6 +15,7 @@ FILE_PREFIX = "type_"
 FILE_SUFFIX = ".json"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def file_name(api_id: Column) -> Column:
@@ -77,7 +78,8 @@ def read_calls(spark: SparkSession, location: str) -> DataFrame:
 def fan_out(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a scan over all cores if its files would keep at most half of them busy; larger scans are left alone.
 
-    JSON compresses so well that a single split of Parquet can hold minutes of parsing.
+    JSON compresses so well that even Spark's smallest split of Parquet holds seconds of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores, *key) if size <= cores // 2 * _SMALLEST_SPLIT_BYTES else scan

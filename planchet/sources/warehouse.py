@@ -27,7 +27,7 @@ from planchet.operators.rows import add_column, overlay
 from planchet.schemas import TABLES
 from planchet.session import side_by_side
 from planchet.sources.folders import Folder
-from planchet.sources.scratch import materialize, scratch_folder
+from planchet.sources.scratch import scratch_folder
 
 # A table spread over this many folders is rewritten into one by its next change.
 MAX_FOLDERS = 64
@@ -50,10 +50,15 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """The rows, one per key, replace those with the same key and are otherwise added."""
+    """The rows, one per key, replace those with the same key and are otherwise added.
+
+    ``keys`` may name a stored table with the same keys. Spark knows its size, and if that is small, merges the rows
+    into a wide table without shuffling it.
+    """
 
     rows: DataFrame
     key: Sequence[str] = ("id",)
+    keys: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -125,6 +130,12 @@ class Warehouse:
         reader = self.spark.read.schema(TABLES[name].ddl) if name in TABLES else self.spark.read
         return reader.parquet(self.folder / f"{name}.parquet")
 
+    def delivered_in(self, name: str) -> str | None:
+        """The folder, this one or an origin, where ``<name>.parquet`` lies and new files for the table arrive."""
+        if self.folder.exists(f"{name}.parquet"):
+            return self.location
+        return self._origin.delivered_in(name) if self._origin else None
+
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, object] | None = None) -> None:
         """Write all changes, then publish them in one step together with the given entries of ``progress``.
 
@@ -197,5 +208,4 @@ def _applied(stored: DataFrame, change: Append | Upsert | AddColumn) -> DataFram
     rows = change.rows.to(stored.schema)
     if isinstance(change, Append):
         return stored.unionByName(rows)
-    # With the size of the keys known, a small change passes over a wide table without shuffling it.
-    return overlay(stored, rows, change.key, keys=materialize(rows.select(*change.key)))
+    return overlay(stored, rows, change.key, change.keys)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from planchet.functions.dates import seconds_between
 from planchet.operators.responses import listings_and_fetches, response
-from planchet.operators.skew import flag_matches, lookup
+from planchet.operators.skew import lookup
 from planchet.sources.landing import landed_ids, read_landing
 from planchet.sources.warehouse import Changes, Warehouse
-from planchet.streaming.journal import Pace, fold, follow, keep, stream_table
+from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_table
 
 CALL = ["run_id", "call_seq"]
 OUTCOMES = ("successful", "bad_body", "rate_limited", "server_errors", "network_errors", "other_errors")
@@ -50,7 +50,7 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
     An id that is done stays in the table ``fetch_queue``, marked ``done``, so that a late listing cannot queue it again.
     """
     tables = Warehouse.output(spark, out_dir)
-    landed = landed_ids(read_landing(spark, data_dir))
+    landed = landed_ids(read_landing(spark, data_dir)).select("api_id", "file_count")
     calls = listings_and_fetches(stream_table(spark, data_dir, "api_calls", pace)).dropDuplicates(CALL)
 
     def merge(batch: DataFrame) -> Changes:
@@ -58,10 +58,11 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
             "explode(coalesce(array_distinct(ids), array_compact(array(fetched_id)))) AS api_id",
             "bigint(ids IS NOT NULL) AS listings",
             "nvl2(ids, called_at, NULL) AS first_listed_at",
-            "ids IS NULL AS fetched",
+            "ids IS NULL AS done",
         )
-        events = flag_matches(events, landed, ["api_id"], "landed").withColumn("done", F.expr("fetched OR landed"))
-        return fold(tables, "fetch_queue", events, ["api_id"], listings=F.sum, first_listed_at=F.min, done=F.max)
+        queue = accumulate(tables, "fetch_queue", events, ["api_id"], listings=F.sum, first_listed_at=F.min, done=F.max)
+        queue = queue.join(landed, "api_id", "left").withColumn("done", F.expr("done OR file_count IS NOT NULL"))
+        return keep(tables, "fetch_queue", queue.drop("file_count"), ["api_id"])
 
     follow(calls, tables, "fetch_queue", merge, pace)
     return tables["fetch_queue"].where("NOT done").drop("done")

@@ -13,7 +13,6 @@ from planchet.operators.audit import with_audit_count
 from planchet.operators.documents import loadable, parse_documents
 from planchet.operators.ids import last_id
 from planchet.operators.loader import Loader, provenance
-from planchet.sources.folders import Folder
 from planchet.sources.landing import loose_files
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Changes, Warehouse
@@ -22,10 +21,10 @@ from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, str
 
 def stream_documents(spark: SparkSession, landing: str, pace: Pace = Pace()) -> DataFrame:
     """The parsed type files of a location as a stream: its ``type_files`` table if it has one, else its loose files."""
-    folder = Folder(spark, landing)
-    if folder.exists("type_files.parquet"):
+    tables = Warehouse(spark, landing)
+    if "type_files" in tables:
         return parse_documents(stream_table(spark, landing, "type_files", pace))
-    return parse_documents(loose_files(stream_reader(spark, pace), folder))
+    return parse_documents(loose_files(stream_reader(spark, pace), tables.folder))
 
 
 def stream_load_catalog(

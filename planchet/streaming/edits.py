@@ -31,7 +31,7 @@ def stream_title_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
             )
         )
         retitled = coins.drop("title").join(edited.select("id", "edit.title"), "id")
-        return {"coins": Upsert(retitled)} | keep(catalog, "title_edits", edited, ["id"])
+        return {"coins": Upsert(retitled, keys=edited)} | keep(catalog, "title_edits", edited, ["id"])
 
     follow(edits, catalog, "title_edits", merge, pace)
     edited = catalog["coins"].join(catalog["title_edits"], "id")

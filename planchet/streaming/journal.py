@@ -39,8 +39,11 @@ def stream_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
     """``<name>.parquet``, one file or a growing folder of them, as a stream with the table's declared schema."""
+    folder = Warehouse(spark, data_dir).delivered_in(name)
+    if folder is None:
+        raise FileNotFoundError(f"There is no {name}.parquet in {data_dir}")
     # Spark streams a single file only if a pattern names it.
-    return stream_reader(spark, pace).schema(TABLES[name].ddl).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark, pace).schema(TABLES[name].ddl).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def follow(
@@ -95,11 +98,9 @@ def accumulate(
     Each measure is a column of ``rows`` with an aggregate that can be applied again to its own results, such as
     ``F.sum``, ``F.min`` or ``F.max``. The outcome then depends neither on the order of batches nor on their bounds.
     """
-    types = rows.schema
 
     def reduced(parts: DataFrame) -> DataFrame:
-        totals = (total(column).cast(types[column].dataType).alias(column) for column, total in measures.items())
-        return parts.groupBy(*key).agg(*totals)
+        return parts.groupBy(*key).agg(*(total(column).alias(column) for column, total in measures.items()))
 
     fresh = reduced(rows)
     if name not in tables.committed:
