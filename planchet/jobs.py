@@ -19,6 +19,7 @@ from planchet.plans.crawl.pools import (
 )
 from planchet.plans.crawl.searches import (
     build_search_pool,
+    crawl_retry_outcomes,
     extract_issuer_codes,
     pick_search_pages,
     search_strategy_yield,
@@ -35,7 +36,13 @@ from planchet.plans.ingest.files import (
 )
 from planchet.plans.ingest.loads import bootstrap_catalog, load_catalog, load_catalog_in_chunks, load_catalog_restart
 from planchet.plans.ingest.stages import assign_coin_ids, audit_new_coins, link_coin_mints, upsert_issuers, upsert_mints
-from planchet.plans.maintenance.deletes import delete_issuer, delete_test_coins, merge_duplicate_mints, purge_catalog
+from planchet.plans.maintenance.deletes import (
+    delete_issuer,
+    delete_test_coins,
+    merge_duplicate_mints,
+    purge_catalog,
+    repair_dangling_keys,
+)
 from planchet.plans.maintenance.tables import backfill_demonetization_year, compact_catalog, create_catalog_tables
 from planchet.plans.maintenance.updates import apply_catalog_updates, mark_demonetized_by_year
 from planchet.plans.models.predictions import classify_coin_metal, impute_coin_weight
@@ -98,6 +105,7 @@ __all__ = [
     "coins_by_issuer",
     "coins_by_year",
     "compact_catalog",
+    "crawl_retry_outcomes",
     "create_catalog_tables",
     "delete_issuer",
     "delete_test_coins",
@@ -144,6 +152,7 @@ __all__ = [
     "related_type_families",
     "related_type_rank",
     "reload_change_report",
+    "repair_dangling_keys",
     "scan_landed_ids",
     "search_strategy_yield",
     "select_detail_fetches",

@@ -63,19 +63,17 @@ def stalls(curve: DataFrame, patience: int = PATIENCE) -> DataFrame:
 def top_up(pool: DataFrame, fallbacks: DataFrame, small: int = SMALL_POOL, full: int = FULL_POOL) -> DataFrame:
     """Add whole fallback pages to each pool under ``small`` ids, up to the one that takes it past ``full``.
 
-    ``pool`` has distinct pairs of ``run_id`` and ``api_id``. The result has the ``fallback_page`` that added an id.
+    ``pool`` has distinct pairs of ``run_id`` and ``api_id``, and is read several times. The result also has the
+    ``fallback_page`` that added an id.
     """
     sizes = pool.groupBy("run_id").agg(F.count("*").alias("start_size"))
-    offered = (
-        lookup(fallbacks.where(F.col("page").between(1, FALLBACK_PAGES)), sizes, "run_id")
-        .fillna({"start_size": 0})
-        .where(F.col("start_size") < small)
-        .withColumn("api_id", F.explode("ids"))
-    )
+    wanted = lookup(fallbacks.where(F.col("page").between(1, FALLBACK_PAGES)), sizes, "run_id").fillna(0, "start_size")
+    offered = wanted.where(F.col("start_size") < small).withColumn("api_id", F.explode("ids"))
+    small_pools = lookup(pool, sizes.where(F.col("start_size") < small), "run_id", "left_semi")
     fresh = (
         offered.groupBy("run_id", "api_id")
         .agg(F.min(F.struct("page", "call_seq")).alias("call"), F.min("start_size").alias("start_size"))
-        .join(pool, ["run_id", "api_id"], "left_anti")
+        .join(small_pools, ["run_id", "api_id"], "left_anti")
     )
     # The ids of one call tie, so their rank is one more than the number of ids that earlier calls added.
     taken = top_per_group(fresh, ["run_id"], ["call"], full + 1).where(F.col("start_size") + F.col("rank") - 1 <= full)

@@ -97,8 +97,10 @@ def insert_rows(table: Table, rows: DataFrame, order: str, last_id: int, now: da
 
 def mark_new_links(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """The distinct ``pairs``, with ``added`` false where ``links`` already has that ``coin_id`` and ``mint_id``."""
-    known = links.select("coin_id", "mint_id").distinct().withColumn("added", F.lit(False))
-    return pairs.dropDuplicates(["coin_id", "mint_id"]).join(known, ["coin_id", "mint_id"], "left").fillna(True, "added")
+    pair = ["coin_id", "mint_id"]
+    marked = pairs.dropDuplicates(pair).join(links.select(*pair, F.lit(False).alias("added")), pair, "left")
+    # A link that is stored twice must not repeat its pair. The rows are already partitioned for this.
+    return marked.dropDuplicates(pair).fillna(True, "added")
 
 
 def _is_text(rows: DataFrame, column: str) -> bool:

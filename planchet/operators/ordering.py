@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planchet.operators.skew import lookup
 from planchet.sources.scratch import materialize
 
 BLOCK_ROWS = 1 << 20
@@ -22,6 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     The rows are sorted into ranges and stored; a row's number is then its place in its range plus the sizes of all
     earlier ranges. Only those sizes, one number per partition, are collected. The result is cheap to use many times.
+    Spark reads the input once more to choose the ranges, so an expensive one should end in a shuffle or be stored.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
@@ -75,3 +77,27 @@ def with_neighbor(rows: DataFrame, group: Sequence[str], position: str, offset:
         "_group", (F.col(position) - offset).alias(position), *(value.alias(name) for name, value in values.items())
     )
     return grouped.join(neighbors, [position, "_group"], "left").select(*rows.columns, *values)
+
+
+def streaks(rows: DataFrame, group: str, order: str, same: Sequence[str]) -> DataFrame:
+    """Reduce each unbroken series of a group's rows that agree in the ``same`` columns to its last row.
+
+    ``group`` is never null, and ``order`` is unique within it. The result also has the streak's ``streak_no`` in its
+    group, from 1, its ``length``, and the ``order`` values at which it and the next one start: ``starts_at`` and
+    ``next_starts_at``.
+    """
+    numbered = number_rows(rows, [group, order], "_position").withColumn("_state", F.struct(*same))
+    compared = with_neighbor(numbered, [group], "_position", 1, next_starts_at=F.col(order), _next=F.col("_state"))
+    ends = number_rows(compared.where("_state IS DISTINCT FROM _next").drop("_state", "_next"), ["_position"], "_end")
+
+    # A streak starts where the one before it ended, and the first one where its group starts.
+    origins = numbered.groupBy(group).agg(F.min(order).alias("_first"), F.min("_position").alias("_first_position"))
+    origins = origins.join(ends.groupBy(group).agg(F.min("_end").alias("_first_end")), group)
+    ends = with_neighbor(ends, [group], "_end", -1, _before=F.struct("_position", "next_starts_at"))
+    return lookup(ends, origins, group).selectExpr(
+        *rows.columns,
+        "_end - _first_end + 1 AS streak_no",
+        "_position - coalesce(_before._position, _first_position - 1) AS length",
+        "coalesce(_before.next_starts_at, _first) AS starts_at",
+        "next_starts_at",
+    )

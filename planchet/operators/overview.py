@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planchet.functions.text import loose
+from planchet.operators.merge import resolve_ids
 
 MINT_SEPARATOR = "; "
 
@@ -30,9 +31,11 @@ def overview(coins: DataFrame, issuers: DataFrame, links: DataFrame, mints: Data
     Names that differ only in case or accents appear once, in their smallest spelling. The links are reduced to one row
     per coin before they meet the coins, so the coins' own columns are neither repeated nor grouped on.
     """
+    # Namesakes get one number here, so that the many links are grouped without comparing any text.
+    named = resolve_ids(mint_names(mints), "mint_name", mints, "name", "name_id")
     struck_by = (
-        links.join(mint_names(mints), "mint_id")
-        .groupBy("coin_id", loose("mint_name"))
+        links.join(named, "mint_id")
+        .groupBy("coin_id", "name_id")
         .agg(F.min("mint_name").alias("spelling"))
         .groupBy(F.col("coin_id").alias("id"))
         .agg(F.array_join(F.sort_array(F.collect_list("spelling")), MINT_SEPARATOR).alias("mints"))

@@ -48,7 +48,8 @@ def discovery_stall(spark: SparkSession, data_dir: str, patience: int = PATIENCE
 def top_up_pool(spark: SparkSession, data_dir: str, small: int = SMALL_POOL, full: int = FULL_POOL) -> DataFrame:
     """Each run's pool after a small one is topped up from fallback pages, with the page that added each id."""
     pages, fallbacks = read_listings(spark, data_dir)
-    return top_up(pages.selectExpr("run_id", "explode(ids) AS api_id").distinct(), fallbacks, small, full)
+    sampled = materialize(pages.selectExpr("run_id", "explode(ids) AS api_id").distinct())
+    return top_up(sampled, fallbacks, small, full)
 
 
 def approx_discovered_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which searches a crawl makes, which page of each it samples, and which strategies pay off."""
+"""Which searches a crawl makes, which page of each it samples, and which strategies and retries pay off."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from planchet.functions.numbers import lot, page_count
 from planchet.operators.discovery import first_listings
-from planchet.operators.responses import issuer_codes, listings, result_total, successful_calls
+from planchet.operators.ordering import streaks
+from planchet.operators.responses import issuer_codes, listings, response, result_total, successful_calls
 from planchet.operators.rows import union_all
 from planchet.operators.skew import flag_matches, top_per_group
 from planchet.sources.landing import read_calls
@@ -85,3 +86,22 @@ def search_strategy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("yield_per_request", F.col("uncatalogued_ids") / F.col("requests"))
     )
+
+
+def crawl_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of request and number of attempts, how many requests there were and how they ended.
+
+    Calls that follow each other in a run and ask for the same thing are attempts at one request. Every attempt that
+    reaches the API is charged to the budget, so this shows whether the later retries earn their cost.
+    """
+    asked = ["kind", "strategy", "value", "page"]
+    calls = read_calls(spark, data_dir).select("run_id", "call_seq", *asked, "status", response().isNotNull().alias("ok"))
+    return (
+        streaks(calls.distinct(), "run_id", "call_seq", asked)
+        .groupBy("kind", F.col("length").alias("attempts"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("ok").alias("succeeded"),
+            F.expr("count_if(status = 429) AS still_rate_limited"),
+        )
+    )

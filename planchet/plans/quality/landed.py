@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.functions.text import loose
 from planchet.operators.documents import latest_documents, loadable
 from planchet.operators.json_profile import field_profile
-from planchet.operators.ordering import number_rows, with_neighbor
-from planchet.operators.skew import flag_matches, lookup
+from planchet.operators.ordering import streaks
+from planchet.operators.skew import flag_matches
 from planchet.plans.ingest.files import read_documents
 from planchet.sources.landing import is_type_file, landed_ids, read_contents, read_landing
+from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Replace, Warehouse
 
 COMPARED_COLUMNS = ("title", "category", "min_year", "max_year", "weight", "tags", "demonetized")
@@ -38,7 +39,7 @@ def stale_mint_links(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Warehouse(spark, data_dir)
     latest = latest_documents(read_documents(spark, data_dir), "mints")
 
-    def supports(mention):
+    def supports(mention: Column) -> Column:
         by_name = loose(mention["name"]) == loose("mint_name")
         by_key = loose(mention["api_mint_id"]) == loose("api_mint_id")
         return F.when(mention["api_mint_id"].isNull(), by_name).otherwise(by_key)
@@ -68,24 +69,14 @@ def coin_version_history(spark: SparkSession, data_dir: str, out_dir: str | None
     A version lasts while title, years and weight stay the same from one document to the next. ``to_path`` is where the
     next version starts, and is null for the current one.
     """
-    state = F.struct(*VERSIONED_COLUMNS).alias("state")
-    documents = loadable(read_documents(spark, data_dir)).select("api_id", "path", state)
-    documents = number_rows(documents, ["api_id", "path"], "position")
-    compared = with_neighbor(documents, ["api_id"], "position", 1, next_path=F.col("path"), next_state=F.col("state"))
-
-    # Only the last document of each version is kept. The one before it, if any, ends the previous version.
-    ends = compared.where("state IS DISTINCT FROM next_state").selectExpr("api_id", "position", "state", "next_path AS to_path")
-    ends = number_rows(ends, ["position"], "end_no")
-    versions = with_neighbor(ends, ["api_id"], "end_no", -1, previous=F.struct("position", "to_path"))
-    origins = documents.groupBy("api_id").agg(F.min("path").alias("first_path"), F.min("position").alias("first_position"))
-    origins = origins.join(ends.groupBy("api_id").agg(F.min("end_no").alias("first_end_no")), "api_id")
-    history = lookup(versions, origins, "api_id").selectExpr(
+    documents = materialize(loadable(read_documents(spark, data_dir)).select("api_id", "path", *VERSIONED_COLUMNS))
+    history = streaks(documents, "api_id", "path", VERSIONED_COLUMNS).selectExpr(
         "api_id",
-        "int(end_no - first_end_no + 1) AS version_no",
-        "coalesce(previous.to_path, first_path) AS from_path",
-        "to_path",
-        "state.*",
-        "position - coalesce(previous.position, first_position - 1) AS document_count",
+        "int(streak_no) AS version_no",
+        "starts_at AS from_path",
+        "next_starts_at AS to_path",
+        *VERSIONED_COLUMNS,
+        "length AS document_count",
     )
     output = Warehouse.output(spark, out_dir)
     output.commit({"coin_versions": Replace(history)})

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planchet.functions.text import has_text, loose
+from planchet.functions.text import loose
 from planchet.operators.skew import lookup
 from planchet.operators.statistics import with_median
 from planchet.sources.warehouse import Warehouse
@@ -14,16 +14,19 @@ from planchet.sources.warehouse import Warehouse
 def duplicate_coin_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coins that share issuer, first year, diameter and title with another, and the lowest source id among them.
 
-    Each group is reduced to one row and joined back, so no pairs are formed however many copies there are.
+    Exact copies are first reduced to one row per spelling. Only those rows are compared ignoring case and accents, and
+    each group's figures are then joined back, so no pairs are formed however many copies there are.
     """
-    coins = Warehouse(spark, data_dir)["coins"].where("issuer_id IS NOT NULL AND min_year IS NOT NULL")
-    coins = coins.where(has_text("title")).withColumns(
-        {"any_size": F.expr("coalesce(CAST(size AS string), '')"), "loose_title": loose("title")}
+    coins = Warehouse(spark, data_dir)["coins"].where("issuer_id IS NOT NULL AND min_year IS NOT NULL AND title != ''")
+    coins = coins.withColumn("any_size", F.expr("coalesce(string(size), '')"))
+    traits = ["issuer_id", "min_year", "any_size"]
+    spellings = coins.groupBy(*traits, "title").agg(F.min("api_id").alias("lowest"), F.count("*").alias("copies"))
+    alike = Window.partitionBy(*traits, loose("title"))
+    groups = spellings.withColumns(
+        {"keeper_api_id": F.min("lowest").over(alike), "group_size": F.sum("copies").over(alike)}
     )
-    traits = ["issuer_id", "min_year", "any_size", "loose_title"]
-    groups = coins.groupBy(traits).agg(F.min("api_id").alias("keeper_api_id"), F.count("*").alias("group_size"))
-    alike = lookup(coins, groups.where("group_size > 1"), traits, "inner")
-    return alike.select("api_id", "title", "keeper_api_id", "group_size")
+    repeated = lookup(coins, groups.where("group_size > 1"), [*traits, "title"], "inner")
+    return repeated.select("api_id", "title", "keeper_api_id", "group_size")
 
 
 def weight_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0, min_group: int = 10) -> DataFrame:

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a join's smaller side fits a task, hash it instead of sorting the wide rows on the other side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A crawl's fetch list holds up to 1,800 ids; limits below this threshold are applied before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # JSON may repeat a key, and the last value counts.

@@ -22,6 +22,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._as_path(self / name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full locations that match a glob pattern."""
+        return [found.getPath().toString() for found in self._files.globStatus(self._as_path(self / pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
         """The file name that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._as_path(self / pattern))

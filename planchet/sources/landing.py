@@ -16,6 +16,7 @@ FILE_SUFFIX = ".json"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LOOSE_BYTES_PER_TASK = 32 << 20
 
 
 def file_name(api_id: Column) -> Column:
@@ -52,9 +53,13 @@ def loose_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> D
         recursiveFileLookup="true",
         pathGlobFilter=f"{FILE_PREFIX}*{FILE_SUFFIX}",
     )
+    if not files.isStreaming:
+        # Spark gives a task only about 32 files, however small they are.
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        files = files.coalesce(max(cores, _estimated_bytes(files) // _LOOSE_BYTES_PER_TASK))
     return files.select(
         F.substr("path", F.lit(len(folder / "") + 1)).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS landed_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
@@ -81,5 +86,9 @@ def fan_out(scan: DataFrame, *key: str) -> DataFrame:
     JSON compresses so well that even Spark's smallest split of Parquet holds seconds of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores, *key) if size <= cores // 2 * _SMALLEST_SPLIT_BYTES else scan
+    return scan.repartition(cores, *key) if _estimated_bytes(scan) <= cores // 2 * _SMALLEST_SPLIT_BYTES else scan
+
+
+def _estimated_bytes(scan: DataFrame) -> int:
+    """The size of the files that a scan reads, from the planner's listing."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

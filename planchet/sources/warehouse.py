@@ -152,6 +152,11 @@ class Warehouse:
         self.folder.publish_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version, self.progress, self._layouts = self.version + 1, manifest["progress"], layouts
 
+    def unused_folders(self) -> list[str]:
+        """The table folders that this commit does not use: superseded ones, and those of failed or running jobs."""
+        used = {self.folder / name for layout in self._layouts.values() for name in layout.parts + layout.patches}
+        return sorted(set(self.folder.matches("tables/*/*")) - used)
+
     def _holds(self, name: str) -> bool:
         return name in self._layouts or self.folder.exists(f"{name}.parquet")
 

@@ -113,6 +113,16 @@ def test_maintenance_leaves_no_new_orphans_and_nothing_for_a_second_run(spark, a
     assert snapshot(Warehouse(spark, out_dir), *written) == snapshot(once, *written)
 
 
+def test_a_repair_mends_all_dangling_keys_and_keeps_every_coin(spark, awkward_dir, out_dir):
+    repairs = jobs.repair_dangling_keys(spark, awkward_dir, out_dir).collect()
+    before, after = Warehouse(spark, awkward_dir), Warehouse(spark, out_dir)
+    assert dangling(spark, out_dir) == set()
+    for name in after.committed:
+        removed = {row.row_key for row in repairs if (row.table_name, row.action) == (name, "removed")}
+        assert after[name].count() == before[name].count() - len(removed)
+    assert_same_rows(*(tables["coins"].drop("issuer_id").collect() for tables in (before, after)))
+
+
 def test_merged_mints_keep_their_coins(spark, tmp_path, out_dir):
     mints = [{"id": 1, "api_mint_id": "1", "name": "Quay"}, {"id": 2, "name": "QUAY"}, {"id": 3, "name": "Quáy"}]
     links = [{"coin_id": coin, "mint_id": mint} for coin, mint in [(7, 1), (7, 2), (7, 3), (8, 3), (9, 99)]]

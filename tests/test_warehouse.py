@@ -27,6 +27,8 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, out_dir):
 
     for reader in (tables, Warehouse(spark, out_dir)):
         assert (snapshot(reader), reader.progress, "b" in reader) == (before, {"step": 1}, False)
+    unused = [Path(folder).name for folder in tables.unused_folders()]
+    assert unused and all(name.startswith("2-") for name in unused)
 
 
 def test_upserts_and_appends_are_merged_on_reading_and_folded_in_time(spark, out_dir, monkeypatch):
