@@ -11,7 +11,7 @@ PERIOD_YEARS = 50
 
 
 def partial_year(text: Column | str) -> Column:
-    """The year in a free-form date: up to four of its first digits, negative after a minus sign; null without digits."""
+    """The year in a free-form date: up to four of its first digits, negative after a minus sign; else null."""
     return F.regexp_substr(text, F.lit("-?[0-9]{1,4}")).cast("smallint")
 
 

@@ -31,7 +31,11 @@ def once(value: Column) -> Column:
 def parse_variant(text: Column) -> Column:
     """The text as a variant if it is exactly one valid JSON value; else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
-    return bind(wrapped, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _MARKER, member(pair, "$[0]")))
+
+    def accept(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _MARKER, member(pair, "$[0]"))
+
+    return bind(wrapped, accept)
 
 
 def parse_object(text: Column, fields: str) -> Column:

@@ -20,7 +20,7 @@ def loose(text: Column | str) -> Column:
 def starts_loosely(text: Column | str, prefix: str) -> Column:
     """Whether the text starts with ``prefix``, ignoring case and accents.
 
-    Written as a range, which is decided at the first differing letter; a collated ``startswith`` searches the whole text.
+    A range is decided at the first differing letter, whereas a collated ``startswith`` searches the whole text.
     """
     return (loose(text) >= prefix) & (loose(text) < prefix + _AFTER_EVERYTHING)
 

@@ -37,7 +37,7 @@ def first_listings(pages: DataFrame) -> DataFrame:
 
 
 def growth(firsts: DataFrame) -> DataFrame:
-    """From :func:`first_listings`, one row per page: its ``new_ids``, and the run's ``pool_size`` and ``streak`` so far.
+    """From :func:`first_listings`, each page's ``new_ids``, and the run's ``pool_size`` and ``streak`` so far.
 
     The streak counts the unbroken pages without a new id that end at this one.
     """
@@ -97,7 +97,7 @@ def allowances(calls: DataFrame, budget: int = REQUEST_BUDGET, target: int = FET
 
 
 def draw_fetches(candidates: DataFrame, runs: DataFrame, target: int, seed: int) -> DataFrame:
-    """Draw each run's ``allowance`` (at most ``target``) of its distinct candidates: ``run_id``, ``slot``, ``api_id``."""
+    """Draw each run's ``allowance``, at most ``target``, of its distinct candidates, numbered by ``slot``."""
     drawn = top_per_group(candidates, ["run_id"], [lot(seed, "run_id", "api_id"), "api_id"], target)
     allowed = drawn.join(runs, "run_id").where("rank <= allowance")
     return allowed.selectExpr("run_id", "rank AS slot", "api_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.functions.dates import full_date, partial_year
@@ -13,7 +13,7 @@ from planchet.functions.json import once, parse_object, truthy_text
 from planchet.functions.numbers import face_value, face_value_warning
 from planchet.functions.text import has_text, join_tags
 from planchet.schemas import COINS, ISSUERS, MAX_API_ID, MINTS, Field
-from planchet.sources.landing import is_type_file
+from planchet.sources.landing import is_type_file, read_contents
 
 OK = "ok"
 
@@ -72,6 +72,11 @@ def parse_documents(files: DataFrame) -> DataFrame:
     return with_document(files.where(is_type_file("path")), "content").select("path", *_parsed_columns())
 
 
+def read_documents(spark: SparkSession, landing: str) -> DataFrame:
+    """The type files at a location, parsed by :func:`parse_documents`."""
+    return parse_documents(read_contents(spark, landing))
+
+
 def loadable(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("verdict") == OK)
 

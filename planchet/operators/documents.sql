@@ -1,6 +1,7 @@
 -- Landed files as documents. "judged" has every type file, "loadable" the sound ones, "last_document" one per coin.
 parsed_file AS MATERIALIZED (
-    SELECT path, content, CASE WHEN json_valid(content) AND regexp_matches(content, '^\s*\{') THEN content::JSON END AS doc
+    SELECT path, content,
+           CASE WHEN json_valid(content) AND regexp_matches(content, '^\s*\{') THEN content::JSON END AS doc
     FROM type_files
     WHERE regexp_matches(path, '(^|/)type_[^/]*\.json$')
 ),
@@ -19,7 +20,8 @@ flattened AS MATERIALIZED (
         CASE WHEN regexp_full_match(value_written, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
              AND abs(TRY_CAST(value_written AS DECIMAL(38, 20))) <= 99999999.999999
              THEN round(value_written::DECIMAL(38, 20), 6)::DECIMAL(14, 6) END AS value_numeric,
-        coalesce((doc -> '$.demonetization.is_demonetized')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""'), false)::TINYINT
+        coalesce((doc -> '$.demonetization.is_demonetized')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""'),
+        false)::TINYINT
             AS demonetized,
         coalesce(array_to_string(doc ->> '$.tags[*]', ','), '') AS tags,
         coalesce((doc ->> '$.issuer.code') <> '' AND (doc ->> '$.issuer.name') <> '', false) AS has_issuer,

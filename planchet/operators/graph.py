@@ -112,8 +112,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     Every iteration hands all nodes the same base amount, which then travels along the edges. So a final score is a
     weighted sum of how much of a unit placed on every node arrives after 0, 1, 2, ... steps. Those arrivals need no
-    global total between steps, so several steps run as one query, and they involve ever fewer nodes unless the graph has
-    cycles. The base amounts follow afterwards from the rule that scores add up to 1.
+    global total between steps, so several steps run as one query, and they involve ever fewer nodes unless the graph
+    has cycles. The base amounts follow afterwards from the rule that scores add up to 1.
     """
     degrees = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
     # With nulls ruled out here, every use of a step has the same plan, and Spark computes it once.

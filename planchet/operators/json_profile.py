@@ -1,7 +1,7 @@
 """Counting the fields of JSON objects whose shape and depth are unknown.
 
-Spark's expressions cannot recurse, and exploding level by level would shuffle a row for every value. So each Arrow batch
-is walked in Python and reduced to its few distinct fields before Spark adds them up.
+Spark's expressions cannot recurse, and exploding level by level would shuffle a row for every value. So each Arrow
+batch is walked in Python and reduced to its few distinct fields before Spark adds them up.
 """
 
 from __future__ import annotations
@@ -50,7 +50,12 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if values:
             yield pa.RecordBatch.from_pylist(
                 [
-                    {"field_path": _storable(path), "json_type": _JSON_TYPES[kind], "values": n, "rows": rows[path, kind]}
+                    {
+                        "field_path": _storable(path),
+                        "json_type": _JSON_TYPES[kind],
+                        "values": n,
+                        "rows": rows[path, kind],
+                    }
                     for (path, kind), n in values.items()
                 ]
             )

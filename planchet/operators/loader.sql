@@ -1,7 +1,8 @@
 -- Issuers and mints after a load. "folded" is a key or name without case and accents.
 ${documents},
 named_issuer AS (
-    SELECT lower(strip_accents(issuer_code)) AS folded, min(path) AS first_path, first(issuer_code ORDER BY path) AS api_code,
+    SELECT lower(strip_accents(issuer_code)) AS folded, min(path) AS first_path,
+           first(issuer_code ORDER BY path) AS api_code,
            last(issuer_name ORDER BY path) AS name, last(wikidata_id ORDER BY path) AS wikidata_id
     FROM loadable WHERE has_issuer GROUP BY 1
 ),
@@ -11,7 +12,8 @@ stored_issuer AS (
     FROM issuers
 ),
 merged_issuer AS (
-    SELECT s.id AS stored_id, folded, first_path, coalesce(s.api_code, n.api_code) AS api_code, coalesce(n.name, s.name) AS name,
+    SELECT s.id AS stored_id, folded, first_path, coalesce(s.api_code, n.api_code) AS api_code,
+           coalesce(n.name, s.name) AS name,
            CASE WHEN n.name IS NULL THEN s.wikidata_id ELSE n.wikidata_id END AS wikidata_id
     FROM stored_issuer s FULL JOIN named_issuer n USING (folded)
 ),
@@ -26,9 +28,11 @@ stored_mint AS (
     FROM mints
 ),
 mint_by_key AS (
-    SELECT s.id AS stored_id, folded, coalesce(s.api_mint_id, n.key) AS api_mint_id, coalesce(n.name, s.name) AS name, n.turn
+    SELECT s.id AS stored_id, folded, coalesce(s.api_mint_id, n.key) AS api_mint_id, coalesce(n.name, s.name) AS name,
+           n.turn
     FROM stored_mint s FULL JOIN (
-        SELECT lower(strip_accents(key)) AS folded, arg_min(key, turn) AS key, arg_max(name, turn) AS name, min(turn) AS turn
+        SELECT lower(strip_accents(key)) AS folded, arg_min(key, turn) AS key, arg_max(name, turn) AS name,
+               min(turn) AS turn
         FROM mention WHERE key IS NOT NULL GROUP BY 1
     ) n USING (folded)
 ),

@@ -53,8 +53,8 @@ def nearest_neighbors(points: DataFrame, count: int, cell_points: int = CELL_POI
     bounds = at_home.select("cell", *axes, F.array_max("distances").alias("radius")).where("radius > 0")
     elsewhere = search(bounds.mapInPandas(forward, bounds.schema))
 
-    candidates = F.flatten(F.collect_list(F.arrays_zip("distances", "ids")))
-    closest = at_home.unionByName(elsewhere).groupBy(axes).agg(F.slice(F.sort_array(candidates), 1, wanted).alias("hits"))
+    hits = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "ids"))))
+    closest = at_home.unionByName(elsewhere).groupBy(axes).agg(F.slice(hits, 1, wanted).alias("hits"))
     others = F.filter("hits", lambda hit: (hit["ids"] != F.col("id")) & (hit["distances"] < float("inf")))
     return (
         lookup(points, closest, axes, "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from planchet.functions.text import loose
 from planchet.operators.merge import resolve_ids
 
+OVERVIEW_COLUMNS = "coin_pk api_id title min_year max_year issuer_name mints value_text value_numeric".split()
 MINT_SEPARATOR = "; "
 
 
@@ -43,7 +44,6 @@ def overview(coins: DataFrame, issuers: DataFrame, links: DataFrame, mints: Data
     return (
         coins.join(issuer_names(issuers), "issuer_id", "left")
         .join(struck_by, "id", "left")
-        .selectExpr(
-            "id AS coin_pk", "api_id", "title", "min_year", "max_year", "issuer_name", "mints", "value_text", "value_numeric"
-        )
+        .withColumnRenamed("id", "coin_pk")
+        .select(OVERVIEW_COLUMNS)
     )

@@ -70,7 +70,7 @@ def sightings(calls: DataFrame, *kinds: str) -> DataFrame:
 
 
 def listings_and_fetches(calls: DataFrame) -> DataFrame:
-    """Successful listing calls with their ``ids``, and successful detail calls with the id asked for as ``fetched_id``."""
+    """Successful listing calls with their ``ids``, and successful detail calls with their ``fetched_id``."""
     is_detail = F.col("kind") == "detail"
     return successful_calls(calls, *LISTING_KINDS, "detail").select(
         "run_id",

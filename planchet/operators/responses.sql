@@ -1,7 +1,8 @@
 -- Each call once, the successful ones, and one "listed" row for every item that gives an id.
 recorded AS MATERIALIZED (
     SELECT DISTINCT *,
-           CASE WHEN status = 200 AND json_valid(body) AND regexp_matches(body, '^\s*[\[{]\s*[^\s\]}]') THEN body END AS answer
+           CASE WHEN status = 200 AND json_valid(body) AND regexp_matches(body, '^\s*[\[{]\s*[^\s\]}]') THEN body END
+               AS answer
     FROM api_calls
 ),
 successful AS (SELECT * FROM recorded WHERE answer IS NOT NULL),

@@ -19,7 +19,8 @@ def literal_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping[str,
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The table's columns without any row."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)).limit(0)
+    columns = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields]
+    return spark.range(1).selectExpr(columns).limit(0)
 
 
 def default_value(field: Field, now: datetime) -> Column:

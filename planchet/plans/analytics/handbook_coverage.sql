@@ -1,5 +1,6 @@
 WITH cited AS (
-    SELECT id, issuer_id, min_year, max_year, unnest(json_extract(TRY_CAST(raw_json AS JSON), '$.references[*]')) AS citation
+    SELECT id, issuer_id, min_year, max_year,
+           unnest(json_extract(TRY_CAST(raw_json AS JSON), '$.references[*]')) AS citation
     FROM coins
 )
 SELECT citation ->> '$.handbook' AS handbook, count(*) AS citations, count(DISTINCT id) AS coin_count,

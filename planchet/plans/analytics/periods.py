@@ -52,7 +52,9 @@ def types_in_production_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     are smallints, so each window below sees at most 32,768 rows.
     """
     dated = Warehouse(spark, data_dir)["coins"].where("min_year > 0 AND max_year >= min_year")
-    events = dated.selectExpr("issuer_id", "stack(2, int(min_year), 1, 0, int(max_year) + 1, 0, 1) AS (year, opens, closes)")
+    events = dated.selectExpr(
+        "issuer_id", "stack(2, int(min_year), 1, 0, int(max_year) + 1, 0, 1) AS (year, opens, closes)"
+    )
     events = events.groupBy("issuer_id", "year").agg(F.sum("opens").alias("opens"), F.sum("closes").alias("closes"))
 
     net = F.col("opens") - F.col("closes")

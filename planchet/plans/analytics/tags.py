@@ -26,7 +26,9 @@ def top_tags_per_issuer(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
         top_per_group(counts, ["issuer_id"], [-F.col("coin_count"), "tag"], top)
         .join(coins.groupBy("issuer_id").agg(F.count("*").alias("coins")), "issuer_id")
         .join(issuer_names(catalog["issuers"]), "issuer_id")
-        .selectExpr("issuer_id", "rank AS tag_rank", "issuer_name", "tag", "coin_count", "coin_count / coins AS coin_share")
+        .selectExpr(
+            "issuer_id", "rank AS tag_rank", "issuer_name", "tag", "coin_count", "coin_count / coins AS coin_share"
+        )
     )
 
 

@@ -6,4 +6,5 @@ element AS (
         FROM successful WHERE kind = 'issuers'
     )
 )
-SELECT run_id, call_seq, item_no, item ->> '$.code' AS code FROM element WHERE json_type(item, '$.code') = 'VARCHAR' AND code <> ''
+SELECT run_id, call_seq, item_no, item ->> '$.code' AS code
+FROM element WHERE json_type(item, '$.code') = 'VARCHAR' AND code <> ''

@@ -18,12 +18,11 @@ from planchet.operators.discovery import (
     stalls,
     top_up,
 )
-from planchet.operators.documents import OK
+from planchet.operators.documents import OK, read_documents
 from planchet.operators.responses import LISTING_KINDS, sightings, successful_calls
 from planchet.operators.rows import union_all
 from planchet.operators.skew import flag_matches, lookup
 from planchet.plans.crawl.pools import read_listings
-from planchet.plans.ingest.files import read_documents
 from planchet.sources.landing import file_name, landed_id, landed_ids, read_calls, read_landing
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Replace, Warehouse
@@ -66,7 +65,8 @@ def plan_acquisition(
     runs = allowances(Warehouse(spark, data_dir)["api_calls"], budget, target)
     runs = materialize(runs.join(stalls(growth(firsts)), "run_id", "left"))
 
-    sampled = lookup(firsts.where("api_id IS NOT NULL"), runs, "run_id").where("stall_seq IS NULL OR call_seq <= stall_seq")
+    sampled = lookup(firsts.where("api_id IS NOT NULL"), runs, "run_id")
+    sampled = sampled.where("stall_seq IS NULL OR call_seq <= stall_seq")
     pools = top_up(sampled.select("run_id", "api_id"), fallbacks)
     pools = materialize(flag_matches(pools, landed_ids(read_landing(spark, landing or data_dir)), ["api_id"], "saved"))
     fetches = draw_fetches(pools.where("NOT saved"), runs, target, seed)
@@ -90,7 +90,8 @@ def fetched_files(calls: DataFrame) -> DataFrame:
 
     A body with ``\\u`` escapes is rewritten so that its text is readable; any other is kept as it came.
     """
-    details = successful_calls(calls.withColumn("api_id", digits_id(F.col("value"))).where("api_id IS NOT NULL"), "detail")
+    named = calls.withColumn("api_id", digits_id(F.col("value"))).where("api_id IS NOT NULL")
+    details = successful_calls(named, "detail")
     content = F.when(F.col("body").contains("\\u"), F.to_json("response")).otherwise(F.col("body")).alias("content")
     latest = details.groupBy("api_id").agg(F.max(F.struct("called_at", "run_id", "call_seq", content)).alias("call"))
     return latest.select(
@@ -121,7 +122,7 @@ def land_detail_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line of counters from discovery to loading: ids discovered, saved and pending, and files and coins loadable."""
+    """One line of counters: ids discovered, saved and pending, files found, and documents and coins loadable."""
     listed = sightings(read_calls(spark, data_dir), *LISTING_KINDS).selectExpr("api_id", "'listed' AS event")
     files = read_documents(spark, data_dir).withColumn("named_id", landed_id("path"))
     landed = files.selectExpr("stack(2, named_id, 'saved', api_id, verdict) AS (api_id, event)")

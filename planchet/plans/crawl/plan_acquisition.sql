@@ -2,7 +2,8 @@ WITH ${discovery},
 ${landed},
 stall AS (SELECT run_id, min(call_seq) AS stall_seq FROM streaks WHERE streak = 41 GROUP BY run_id),
 sampled AS (
-    SELECT run_id, api_id FROM first_listing LEFT JOIN stall USING (run_id) WHERE call_seq <= coalesce(stall_seq, call_seq)
+    SELECT run_id, api_id
+    FROM first_listing LEFT JOIN stall USING (run_id) WHERE call_seq <= coalesce(stall_seq, call_seq)
 ),
 ${top_up},
 sizes AS (

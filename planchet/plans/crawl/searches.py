@@ -95,7 +95,9 @@ def crawl_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     reaches the API is charged to the budget, so this shows whether the later retries earn their cost.
     """
     asked = ["kind", "strategy", "value", "page"]
-    calls = read_calls(spark, data_dir).select("run_id", "call_seq", *asked, "status", response().isNotNull().alias("ok"))
+    calls = read_calls(spark, data_dir).select(
+        "run_id", "call_seq", *asked, "status", response().isNotNull().alias("ok")
+    )
     return (
         streaks(calls.distinct(), "run_id", "call_seq", asked)
         .groupBy("kind", F.col("length").alias("attempts"))

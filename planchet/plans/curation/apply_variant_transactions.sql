@@ -16,5 +16,6 @@ marked AS (
 )
 SELECT edit_id, CASE WHEN succeeds THEN 'committed' ELSE 'rolled_back' END AS outcome,
        succeeds AND s.api_id IS NOT NULL AND coalesce(s.born <= edit_id, true) AS linked,
-       s.title AS source_title, n.title AS new_title, CASE WHEN succeeds THEN 'Inserted coin ' || e.title END AS audit_notes
+       s.title AS source_title, n.title AS new_title,
+       CASE WHEN succeeds THEN 'Inserted coin ' || e.title END AS audit_notes
 FROM edit e LEFT JOIN marked s ON s.api_id = e.api_id LEFT JOIN marked n ON n.api_id = e.new_api_id

@@ -7,7 +7,10 @@ WITH mint AS (
     )
     QUALIFY row_number() OVER (PARTITION BY folded ORDER BY id NULLS LAST, entry_id) = 1
 ),
-pair AS (SELECT DISTINCT api_id, lower(strip_accents(unnest(api_mint_ids))) AS folded FROM coin_entries WHERE api_id IS NOT NULL)
+pair AS (
+    SELECT DISTINCT api_id, lower(strip_accents(unnest(api_mint_ids))) AS folded
+    FROM coin_entries WHERE api_id IS NOT NULL
+)
 SELECT api_id, api_mint_id, l.coin_id IS NULL AS added
 FROM pair
 JOIN mint m USING (folded)

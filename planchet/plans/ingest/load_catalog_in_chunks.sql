@@ -1,2 +1,3 @@
 WITH ${documents}
-SELECT 1 AS attempt, count(*) AS documents, min(path) AS first_path, max(path) AS last_path FROM loadable HAVING count(*) > 0
+SELECT 1 AS attempt, count(*) AS documents, min(path) AS first_path, max(path) AS last_path
+FROM loadable HAVING count(*) > 0

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.operators.audit import with_audit_count
-from planchet.operators.documents import OK, loadable
-from planchet.operators.ids import last_id
+from planchet.operators.documents import OK, loadable, read_documents
+from planchet.operators.ids import last_id, with_stored_id
 from planchet.operators.loader import Loader
 from planchet.operators.ordering import number_rows
 from planchet.operators.rows import empty_table
 from planchet.operators.skew import flag_matches
-from planchet.plans.ingest.files import read_documents
-from planchet.plans.ingest.stages import with_stored_id
 from planchet.plans.reports.summaries import totals_by_issuer
 from planchet.schemas import CATALOG
 from planchet.sources.scratch import materialize, materialize_with
@@ -21,6 +19,8 @@ from planchet.sources.warehouse import Append, Replace, Warehouse
 
 # A chunked load commits only after whole multiples of this many documents, and at the end.
 COMMIT_UNIT = 100
+# Every commit reads the catalogue's keys, so a chunk should be minutes of work for the cluster.
+CHUNK_DOCUMENTS = 100_000_000
 
 LOAD_LOG = "load_log"
 
@@ -32,8 +32,8 @@ def load_catalog(
 
     ``landing`` is a folder of ``type_*.json`` files or one with a ``type_files`` table; by default it is ``data_dir``.
     Issuers, coins, mints, links and audit rows are committed together, along with ``quarantined_files`` and
-    ``face_value_warnings``. Loading the same files again changes no table. With ``strict``, a file that cannot be loaded
-    fails the job before anything is committed.
+    ``face_value_warnings``. Loading the same files again changes no table. With ``strict``, a file that cannot be
+    loaded fails the job before anything is committed.
     """
     catalog = Warehouse.output(spark, out_dir, data_dir)
     before = catalog["coins"]
@@ -46,9 +46,10 @@ def load_catalog(
     outcome = F.when(F.col("stored_id").isNull(), "inserted").when(F.col("loaded"), "updated").otherwise("kept")
     coins = with_stored_id(catalog["coins"].join(issuers, "issuer_id", "left"), before)
     coins = flag_matches(coins, loadable(parsed), ["api_id"], "loaded").withColumn("outcome", outcome)
-    return with_audit_count(coins, catalog["coin_audit"], "audit_rows").select(
-        "api_id", "outcome", "title", "issuer_code", "issuer_name", "min_year", "max_year", "weight", "tags", "audit_rows"
+    coins = coins.select(
+        "api_id", "outcome", "title", "issuer_code", "issuer_name", "min_year", "max_year", "weight", "tags"
     )
+    return with_audit_count(coins, catalog["coin_audit"], "audit_rows")
 
 
 def bootstrap_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,7 +66,8 @@ def resume_load(catalog: Warehouse, parsed: DataFrame, chunk: int, stop_after: i
     """Load the parsed files that lie beyond the catalogue's saved progress, ``chunk`` loadable documents per commit.
 
     Each commit holds the tables, the last path loaded, and rows in ``load_log`` that tell which attempt loaded which
-    document. With ``stop_after``, the attempt ends once it has seen that many documents, and keeps their whole hundreds.
+    document. With ``stop_after``, the attempt ends once it has seen that many documents, and keeps their whole
+    hundreds.
     """
     if chunk <= 0 or chunk % COMMIT_UNIT:
         raise ValueError(f"chunk must be a positive multiple of {COMMIT_UNIT}")
@@ -84,19 +86,22 @@ def resume_load(catalog: Warehouse, parsed: DataFrame, chunk: int, stop_after: i
 def _chunk_ends(parsed: DataFrame, chunk: int, stop_after: int | None) -> list[str]:
     """The last path of each commit, in order."""
     total, final_path = parsed.agg(F.count_if(F.col("verdict") == OK), F.max("path")).first()
-    finishes = stop_after is None or stop_after >= total
-    kept = total if finishes else stop_after - stop_after % COMMIT_UNIT
-    ends = []
-    if kept > (chunk if finishes else 0):
-        number = F.col("document_no")
-        at_chunk_end = (number % chunk == 0) & (number < kept)
-        numbered = number_rows(loadable(parsed).select("path"), ["path"], "document_no")
-        ends = sorted(row.path for row in numbered.where(at_chunk_end if finishes else at_chunk_end | (number == kept)).collect())
-    return [*ends, final_path or ""] if finishes else ends
+    if stop_after is None or stop_after >= total:
+        return [*_paths_at(parsed, list(range(chunk, total, chunk))), final_path or ""]
+    kept = stop_after - stop_after % COMMIT_UNIT
+    return _paths_at(parsed, [*range(chunk, kept, chunk), kept] if kept else [])
+
+
+def _paths_at(parsed: DataFrame, numbers: list[int]) -> list[str]:
+    """The paths of the loadable documents that have these numbers in path order."""
+    if not numbers:
+        return []
+    numbered = number_rows(loadable(parsed).select("path"), ["path"], "document_no")
+    return sorted(row.path for row in numbered.where(F.col("document_no").isin(numbers)).collect())
 
 
 def load_catalog_in_chunks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int = 100_000_000
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int = CHUNK_DOCUMENTS
 ) -> DataFrame:
     """Load the landed documents in chunks, carrying on after the last commit in ``out_dir``; one row per attempt."""
     catalog = Warehouse.output(spark, out_dir, data_dir)
@@ -110,7 +115,7 @@ def load_catalog_in_chunks(
 
 
 def load_catalog_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int = 100_000_000
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int = CHUNK_DOCUMENTS
 ) -> DataFrame:
     """A recovery drill: stop a chunked load halfway, resume it from its saved progress, and show each coin's path.
 

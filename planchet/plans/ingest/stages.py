@@ -8,22 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planchet.operators.documents import loadable
-from planchet.operators.ids import last_id
+from planchet.operators.documents import loadable, read_documents
+from planchet.operators.ids import last_id, with_stored_id
 from planchet.operators.loader import Loader
 from planchet.operators.rows import overlay
-from planchet.plans.ingest.files import read_documents
 from planchet.schemas import COIN_MINTS
 from planchet.session import side_by_side
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Replace, Warehouse
 
 
-def with_stored_id(rows: DataFrame, before: DataFrame) -> DataFrame:
-    """Add ``stored_id``: the row's ``id`` if the table had it ``before``, and null for a new row."""
-    return rows.join(before.selectExpr("id", "id AS stored_id"), "id", "left")
-
-
 def upsert_issuers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All issuers after merging in those that the documents name; the last mention wins."""
     catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
@@ -48,7 +42,7 @@ def assign_coin_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_coin_mints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every pair of coin and mint in the documents, resolved by key or by name, and whether its link had to be added."""
+    """Every pair of coin and mint in the documents, resolved by key or by name, and whether its link is new."""
     catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
     documents = loadable(read_documents(spark, data_dir))
     documents = materialize(documents.select("path", "api_id", "title", "issuer", "mints"))

@@ -1,4 +1,6 @@
-WITH correction AS (SELECT api_id, last(title ORDER BY edit_id) AS title FROM coin_edits WHERE op = 'retitle' GROUP BY api_id),
+WITH correction AS (
+    SELECT api_id, last(title ORDER BY edit_id) AS title FROM coin_edits WHERE op = 'retitle' GROUP BY api_id
+),
 updated AS (
     SELECT c.id, c.api_id, CASE WHEN e.api_id IS NULL THEN c.title ELSE e.title END AS title,
            CASE WHEN demonetized = 0 AND max_year < 1900 THEN 1 ELSE demonetized END::TINYINT AS demonetized,

@@ -11,7 +11,8 @@ stored_row AS (
     UNION ALL SELECT 'related_types', to_json(t) FROM related_types t
     UNION ALL SELECT 'coin_audit', to_json(t) FROM coin_audit t
 )
-SELECT table_name, column_name, column_no, count(cells) AS row_count, count(cells) - count(cells ->> column_name) AS null_count,
+SELECT table_name, column_name, column_no, count(cells) AS row_count,
+       count(cells) - count(cells ->> column_name) AS null_count,
        (max(length(cells ->> column_name)) FILTER (data_type = 'VARCHAR'))::INT AS max_length
 FROM declared JOIN information_schema.columns USING (table_name, column_name) LEFT JOIN stored_row USING (table_name)
 GROUP BY table_name, column_name, column_no

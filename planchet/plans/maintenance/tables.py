@@ -32,7 +32,7 @@ def _column_profile(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def migrate_coins(catalog: Warehouse) -> None:
-    """Give an older coins table each declared column that it lacks, in its declared place, without rewriting any row."""
+    """Give an older coins table each declared column that it lacks, in its place, without rewriting any row."""
     present = catalog["coins"].columns
     for previous, field in zip(COINS.fields, COINS.fields[1:]):
         if field.name not in present:
@@ -64,5 +64,7 @@ def compact_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     catalog = Warehouse.output(spark, out_dir, data_dir)
     order = {name: table.key for name, table in CATALOG.items()} | {"coins": ("min_year", "max_year")}
-    catalog.commit({name: Replace(catalog[name].hint("rebalance").sortWithinPartitions(*order[name])) for name in CATALOG})
+    catalog.commit(
+        {name: Replace(catalog[name].hint("rebalance").sortWithinPartitions(*order[name])) for name in CATALOG}
+    )
     return row_counts({name: catalog[name] for name in CATALOG}, "table_name")

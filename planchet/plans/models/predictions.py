@@ -1,7 +1,7 @@
 """Estimating a missing weight or metal.
 
-Each job puts a coin in a ``fold``: ``missing`` if the fact is unknown, ``test`` for a fifth of the others, and ``train``
-for the rest. Only ``train`` is learned from, so the ``test`` rows show how far to trust the ``missing`` ones.
+Each job puts a coin in a ``fold``: ``missing`` if the fact is unknown, ``test`` for a fifth of the others, and
+``train`` for the rest. Only ``train`` is learned from, so the ``test`` rows show how far to trust the ``missing`` ones.
 """
 
 from __future__ import annotations
@@ -58,7 +58,9 @@ def impute_coin_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     plausible = _with_estimate(train, _fit_lines(train)).where(f"abs(ln(weight) - estimate) < ln({_OUTLIER_FACTOR})")
     lightest, heaviest = _WEIGHT_RANGE
     predicted = F.least(F.greatest(F.exp("estimate"), F.lit(lightest)), F.lit(heaviest))
-    return _with_estimate(coins, _fit_lines(plausible)).select("api_id", "fold", "weight", predicted.alias("predicted_weight"))
+    return _with_estimate(coins, _fit_lines(plausible)).select(
+        "api_id", "fold", "weight", predicted.alias("predicted_weight")
+    )
 
 
 def _fit_lines(train: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def lookalike_coins(spark: SparkSession, data_dir: str, neighbors: int = 5) -> D
 def cluster_coin_standards(spark: SparkSession, data_dir: str, clusters: int = 12, seed: int = 0) -> DataFrame:
     """Group the measured coins into classes of similar weight and diameter by k-means, numbered from the lightest.
 
-    The coins are first counted on a grid with steps of one percent. K-means then iterates over the weighted grid points,
-    whose number does not grow with the catalogue, and a second pass gives each coin its nearest centre.
+    The coins are first counted on a grid with steps of one percent. K-means then iterates over the weighted grid
+    points, whose number does not grow with the catalogue, and a second pass gives each coin its nearest centre.
     """
     measured = Warehouse(spark, data_dir)["coins"].where("weight > 0 AND size > 0")
     points = measured.selectExpr("api_id", "ln(weight) AS x", "ln(size) AS y")

@@ -3,5 +3,6 @@ WITH logged AS (
     FROM coin_audit WHERE action = 'INSERT' AND coin_api_id IS NOT NULL GROUP BY 1
 )
 SELECT DISTINCT api_id, coalesce(times, 0) AS inserts, first_insert, last_insert,
-       CASE WHEN id IS NULL THEN 'deleted' WHEN times IS NULL THEN 'unaudited' WHEN times = 1 THEN 'ok' ELSE 'reinserted' END AS finding
+       CASE WHEN id IS NULL THEN 'deleted' WHEN times IS NULL THEN 'unaudited' WHEN times = 1 THEN 'ok'
+           ELSE 'reinserted' END AS finding
 FROM logged FULL JOIN coins USING (api_id)

@@ -10,7 +10,8 @@ walk(path, field_path, node) AS (
     )
 )
 SELECT field_path,
-       CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN json_type(node) = 'VARCHAR' THEN 'string'
+       CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN json_type(node) = 'VARCHAR'
+           THEN 'string'
             ELSE lower(coalesce(json_type(node), 'NULL')) END AS json_type,
        count(*) AS value_count, count(DISTINCT path) AS document_count
 FROM walk

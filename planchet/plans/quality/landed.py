@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.functions.text import loose
-from planchet.operators.documents import latest_documents, loadable
+from planchet.operators.documents import latest_documents, loadable, read_documents
 from planchet.operators.json_profile import field_profile
 from planchet.operators.ordering import streaks
 from planchet.operators.skew import flag_matches
-from planchet.plans.ingest.files import read_documents
 from planchet.sources.landing import is_type_file, landed_ids, read_contents, read_landing
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Replace, Warehouse

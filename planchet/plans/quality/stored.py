@@ -40,7 +40,7 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manual_edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coins whose title, weight, tags or flag differ from their archived JSON: hand edits that a reload would undo."""
+    """Hand edits that a reload would undo: coins whose title, weight, tags or flag differ from their JSON."""
     coins = with_document(fan_out(Warehouse(spark, data_dir)["coins"], "id"), "raw_json").where("doc.id IS NOT NULL")
     archived = {
         "title_edited": ("title", F.col("doc.title")),

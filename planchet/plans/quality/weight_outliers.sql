@@ -6,5 +6,7 @@ WITH measured AS (
 )
 SELECT api_id, composition, density, median_density
 FROM measured
-JOIN (SELECT composition, median(density) AS median_density FROM measured GROUP BY 1 HAVING count(*) >= 10) USING (composition)
+JOIN (
+    SELECT composition, median(density) AS median_density FROM measured GROUP BY 1 HAVING count(*) >= 10
+) USING (composition)
 WHERE density > 3 * median_density OR density < median_density / 3

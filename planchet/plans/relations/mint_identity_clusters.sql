@@ -8,7 +8,10 @@ sighting AS (
         UNION ALL SELECT NULL, unnest(mentions, recursive := true) FROM loadable
     )
 ),
-edge AS (SELECT DISTINCT unnest([key, name, mint, mint, key, name]) AS one, unnest([name, key, key, name, mint, mint]) AS other FROM sighting),
+edge AS (
+    SELECT DISTINCT unnest([key, name, mint, mint, key, name]) AS one,
+           unnest([name, key, key, name, mint, mint]) AS other FROM sighting
+),
 reach(mint_id, node) AS (
     SELECT id, 'mint:' || id FROM mints
     UNION

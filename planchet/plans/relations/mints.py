@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.functions.text import loose
-from planchet.operators.documents import loadable
+from planchet.operators.documents import loadable, read_documents
 from planchet.operators.graph import connected_components
 from planchet.operators.overview import mint_names
 from planchet.operators.rows import union_all
 from planchet.operators.skew import lookup
-from planchet.plans.ingest.files import read_documents
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Warehouse
 
@@ -40,9 +39,8 @@ def mint_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("coins").alias("shared_coins"), F.min("since").alias("first_year"))
         .transform(lookup, output.toDF("mint_a", "coins_a"), "mint_a")
         .transform(lookup, output.toDF("mint_b", "coins_b"), "mint_b")
-        .selectExpr(
-            "mint_a", "mint_b", "shared_coins", "shared_coins / (coins_a + coins_b - shared_coins) AS overlap", "first_year"
-        )
+        .withColumn("overlap", F.expr("shared_coins / (coins_a + coins_b - shared_coins)"))
+        .select("mint_a", "mint_b", "shared_coins", "overlap", "first_year")
     )
 
 

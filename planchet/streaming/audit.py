@@ -13,11 +13,11 @@ from planchet.streaming.journal import Pace, fold, follow, stream_table
 def stream_load_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_minutes: int = 30, pace: Pace = Pace()
 ) -> DataFrame:
-    """Split the audit log into sessions at every pause of more than ``gap_minutes``, with their rows and distinct coins.
+    """Split the audit log into sessions at every pause of over ``gap_minutes``, and count their rows and coins.
 
-    A session window without a key would pass every row through one task. Instead, rows are reduced to time slots as long
-    as the gap, within which no session can end. Sessions are then chained from the slots, whose number depends only on
-    the calendar, and a late row joins two sessions simply by filling the slot between them.
+    A session window without a key would pass every row through one task. Instead, rows are reduced to time slots as
+    long as the gap, within which no session can end. Sessions are then chained from the slots, whose number depends
+    only on the calendar, and a late row joins two sessions simply by filling the slot between them.
     """
     tables = Warehouse.output(spark, out_dir)
     gap = f"{gap_minutes} minutes"

@@ -16,7 +16,9 @@ CALL = ["run_id", "call_seq"]
 OUTCOMES = ("successful", "bad_body", "rate_limited", "server_errors", "network_errors", "other_errors")
 
 
-def stream_call_health(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_call_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Count calls by hour and kind: successful, empty or cut off, rate-limited, and failed in three ways."""
     tables = Warehouse.output(spark, out_dir)
     status = F.col("status")
@@ -38,16 +40,20 @@ def stream_call_health(spark: SparkSession, data_dir: str, out_dir: str | None =
             F.expr("1L AS calls"),
             *(F.expr(f"bigint(outcome = '{name}') AS {name}") for name in OUTCOMES),
         )
-        return fold(tables, "call_health", tallies, ["hour_start", "kind"], **dict.fromkeys(("calls", *OUTCOMES), F.sum))
+        sums = dict.fromkeys(("calls", *OUTCOMES), F.sum)
+        return fold(tables, "call_health", tallies, ["hour_start", "kind"], **sums)
 
     follow(calls, tables, "call_health", merge, pace)
     return tables["call_health"]
 
 
-def stream_fetch_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_fetch_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the queue of ids to fetch: listings add to it, and landed files and successful detail calls take from it.
 
-    An id that is done stays in the table ``fetch_queue``, marked ``done``, so that a late listing cannot queue it again.
+    An id that is done stays in the table ``fetch_queue``, marked ``done``, so that a late listing cannot queue it
+    again.
     """
     tables = Warehouse.output(spark, out_dir)
     landed = landed_ids(read_landing(spark, data_dir)).select("api_id", "file_count")
@@ -68,7 +74,9 @@ def stream_fetch_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return tables["fetch_queue"].where("NOT done").drop("done")
 
 
-def stream_fetch_latency(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_fetch_latency(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Trace each fetched document to the call of its run that first listed it, and measure the wait.
 
     A listing may arrive after the fetch it led to, so calls and first listings are kept apart and joined on reading.
@@ -85,7 +93,9 @@ def stream_fetch_latency(spark: SparkSession, data_dir: str, out_dir: str | None
 
     calls = tables["successful_calls"]
     fetches = calls.where("fetched_id IS NOT NULL").selectExpr(*CALL, "fetched_id AS api_id", "called_at")
-    origins = calls.selectExpr("run_id", "call_seq AS origin_seq", "strategy AS origin_strategy", "called_at AS listed_at")
+    origins = calls.selectExpr(
+        "run_id", "call_seq AS origin_seq", "strategy AS origin_strategy", "called_at AS listed_at"
+    )
     return (
         lookup(fetches, tables["first_listings"], ["run_id", "api_id"])
         .withColumn("origin_seq", F.expr("if(first_seq < call_seq, first_seq, NULL)"))

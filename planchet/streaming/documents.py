@@ -50,7 +50,9 @@ def stream_load_catalog(
     )
 
 
-def stream_year_buckets(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_year_buckets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the count and average weight of documented coins per 50 years, moving a coin when a document corrects it.
 
     For each coin in a batch, what it used to add to the report is taken out and what it adds now is put in, so the
@@ -58,6 +60,7 @@ def stream_year_buckets(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     tables = Warehouse.output(spark, out_dir)
     documents = loadable(stream_documents(spark, data_dir, pace))
+    documents = documents.selectExpr("api_id", "struct(path, min_year, weight) AS latest")
 
     def contribution(coins: DataFrame, sign: int) -> DataFrame:
         return coins.where("latest.min_year IS NOT NULL").select(
@@ -75,6 +78,6 @@ def stream_year_buckets(spark: SparkSession, data_dir: str, out_dir: str | None
         report = fold(tables, "year_buckets", deltas, ["decade_group"], cnt=F.sum, weighed=F.sum, grams=F.sum)
         return report | keep(tables, "latest_documents", coins, ["api_id"])
 
-    follow(documents.selectExpr("api_id", "struct(path, min_year, weight) AS latest"), tables, "year_buckets", merge, pace)
+    follow(documents, tables, "year_buckets", merge, pace)
     occupied = tables["year_buckets"].where("cnt > 0")
     return occupied.selectExpr("decade_group", "cnt", "try_divide(double(grams), weighed) AS avg_wt")

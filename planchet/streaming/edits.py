@@ -10,7 +10,9 @@ from planchet.sources.warehouse import Changes, Upsert, Warehouse
 from planchet.streaming.journal import Pace, accumulate, follow, keep, stream_table
 
 
-def stream_title_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_title_edits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Apply ``retitle`` edits to the stored coins, and return each edited coin's old and new title.
 
     Edits may come twice or out of order. The table ``title_edits`` remembers each coin's highest ``edit_id``, so a
@@ -25,14 +27,13 @@ def stream_title_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
         arrived = batch.groupBy("api_id").agg(F.max("edit").alias("edit"), F.count("*").alias("edit_count"))
         # The title seen at the lowest commit number is the one from before the stream.
         before = coins.selectExpr("id", "api_id", f"struct({catalog.version} AS version, title) AS before")
-        edited = materialize(
-            accumulate(
-                catalog, "title_edits", arrived.join(before, "api_id"), ["id"], before=F.min, edit=F.max, edit_count=F.sum
-            )
-        )
+        measures = {"before": F.min, "edit": F.max, "edit_count": F.sum}
+        edited = materialize(accumulate(catalog, "title_edits", arrived.join(before, "api_id"), ["id"], **measures))
         retitled = coins.drop("title").join(edited.select("id", "edit.title"), "id")
         return {"coins": Upsert(retitled, keys=edited)} | keep(catalog, "title_edits", edited, ["id"])
 
     follow(edits, catalog, "title_edits", merge, pace)
     edited = catalog["coins"].join(catalog["title_edits"], "id")
-    return edited.selectExpr("api_id", "before.title AS old_title", "title", "edit.edit_id AS last_edit_id", "edit_count")
+    return edited.selectExpr(
+        "api_id", "before.title AS old_title", "title", "edit.edit_id AS last_edit_id", "edit_count"
+    )

@@ -1,9 +1,9 @@
 """Committing a stream to tables exactly once, batch by batch.
 
-Structured Streaming tracks the arriving files, parses them, drops repeated rows and appends each micro-batch to a Parquet
-journal, all exactly once. Each journalled batch is then merged into the tables by ordinary batch operators, in a commit
-that also records the batch as applied. A stop at any point loses and doubles nothing, a batch is parsed once however
-many tables it changes, and unlike ``foreachBatch`` this needs no callback port in the Python process.
+Structured Streaming tracks the arriving files, parses them, drops repeated rows and appends each micro-batch to a
+Parquet journal, all exactly once. Each journalled batch is then merged into the tables by ordinary batch operators, in
+a commit that also records the batch as applied. A stop at any point loses and doubles nothing, a batch is parsed once
+however many tables it changes, and unlike ``foreachBatch`` this needs no callback port in the Python process.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ _POLL_SECONDS = 1
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files go into a batch, and how often to look for more. Without ``every``, the job ends when none is left."""
+    """How many files go into a batch, and how often to look for more, such as ``"5 minutes"``.
+
+    Without ``every``, the job ends once it has taken all files that were there when it started.
+    """
 
     files_per_batch: int = 1000
     every: str | None = None

@@ -1,7 +1,7 @@
 """A small catalogue, crawl and edit queue in which almost every row is a special case.
 
-All of it is made up for the tests, including the deliberately corrupted JSON. Values are drawn from short lists, so that
-keys collide, differ only in case or accents, dangle, and are null far more often than in real data.
+All of it is made up for the tests, including the deliberately corrupted JSON. Values are drawn from short lists, so
+that keys collide, differ only in case or accents, dangle, and are null far more often than in real data.
 """
 
 import json
@@ -21,10 +21,34 @@ TITLES = [None, "", "TEST one", "tést two", "Testament", " TEST", "Tes", "10 Ö
 YEARS = [None, -32768, -51, -50, -1, 0, 1, 1850, 1850, 1850, 1899, 1900, 1901, 2024]
 WEIGHTS = [None, "0", "-1", "2.5", "2.6", "2.7001", "2.9", "3.1", "2500"]
 TAGS = [None, "", ",", "Ship", "ship, SHIP ,Wave", "Wáve,wave,,", "Commemorative", "a,b,c,d,e,f,g"]
-FACE_VALUES = [None, 0, 0.1, 1e-05, 5e-07, -99999999.999999, 99999999.9999994, 4e28, " 2.5 ", "", "NaN", "Infinity", "3/8"]
+FACE_VALUES = [
+    None,
+    0,
+    0.1,
+    1e-05,
+    5e-07,
+    -99999999.999999,
+    99999999.9999994,
+    4e28,
+    " 2.5 ",
+    "",
+    "NaN",
+    "Infinity",
+    "3/8",
+]
 DATES = [None, "", "1978-01-01", "\t0978-01-01T00:00", "1747-00-00", "2001-02-30", "0000-01-01", "mid-1800s", "unknown"]
 FLAGS = [None, True, False, 0, 1, "", "0", "false"]
-BROKEN_JSON = [None, "", "null", "[]", "<html>", '{"id": 5, "title": "cut', '{"id": 5} trailing', "{'id': 5}", '[{"id": 5}]']
+BROKEN_JSON = [
+    None,
+    "",
+    "null",
+    "[]",
+    "<html>",
+    '{"id": 5, "title": "cut',
+    '{"id": 5} trailing',
+    "{'id': 5}",
+    '[{"id": 5}]',
+]
 
 # Shortly before clocks go forward in the time zone of the tests' second session.
 START = datetime(2025, 3, 9, 1, 30)
@@ -58,8 +82,15 @@ def _document(draw, api_id):
         "value": pick([None, {"text": "1 Öre", "numeric_value": pick(FACE_VALUES), "currency": {"name": "Öre"}}]),
         "demonetization": {"is_demonetized": pick(FLAGS), "demonetization_date": pick(DATES)},
         "tags": pick([None, [], ["Ship"], ["Ship", "", "Ship"]]),
-        "mints": pick([None, *([{"id": pick(keys), "name": pick(MINT_NAMES + NEW_MINT_NAMES)} for _ in range(n)] for n in range(4))]),
-        "references": [pick([7, None, {"handbook": pick(["KM", "km", "", 3]), "number": pick(["1", "2", 3])}]) for _ in range(3)],
+        "mints": pick(
+            [
+                None,
+                *([{"id": pick(keys), "name": pick(MINT_NAMES + NEW_MINT_NAMES)} for _ in range(n)] for n in range(4)),
+            ]
+        ),
+        "references": [
+            pick([7, None, {"handbook": pick(["KM", "km", "", 3]), "number": pick(["1", "2", 3])}]) for _ in range(3)
+        ],
         "extra": pick([1, "one", [[1, None], {"deep": {"deeper": {"deepest": [True]}}}], {"a.b": 1, "a": {"b": 2}}]),
     }
     return {"id": api_id, **{key: value for key, value in fields.items() if draw.random() < 0.8}}
@@ -79,7 +110,13 @@ def _type_files(draw):
         {"issuer": {"code": "x" * 101, "name": "Long"}},
         {"mints": [{"name": "x" * 256}]},
     ]
-    near_misses = [{"id": 0}, {"id": 4294967295}, {"title": "🪙" * 512}, {"issuer": {"code": "x" * 101}}, {"mints": [{}]}]
+    near_misses = [
+        {"id": 0},
+        {"id": 4294967295},
+        {"title": "🪙" * 512},
+        {"issuer": {"code": "x" * 101}},
+        {"mints": [{}]},
+    ]
     documents = [_document(draw, 100 if draw.random() < 1 / 3 else draw.randrange(90, 200)) for _ in range(420)]
     documents += [_document(draw, 300 + number) | twist for number, twist in enumerate(faults + near_misses)]
     files = {}
@@ -89,7 +126,9 @@ def _type_files(draw):
         if draw.random() < 0.1:
             files[f"drop_{number}/type_{document['id']}.old.json"] = content
     files |= {f"drop_1/type_{400 + number}.json": content for number, content in enumerate(BROKEN_JSON)}
-    for name in ("type_0012.json", "type_13 (1).json", "type_.json", "TYPE_14.JSON", "type_15.json.tmp", "a/type_16.json"):
+    for name in (
+        "type_0012.json", "type_13 (1).json", "type_.json", "TYPE_14.JSON", "type_15.json.tmp", "a/type_16.json"
+    ):
         files[f"drop_2/{name}"] = '{"id": 77}'
     return [{"path": path, "content": content} for path, content in files.items()]
 
@@ -115,7 +154,9 @@ def _catalog(draw):
             "demonetization_year": pick([None, None, 1978]),
             "obverse_picture": pick([None, "", "front.jpg"]),
             "tags": pick(TAGS),
-            "raw_json": pick([json.dumps(_document(draw, api_id))] * 5 + [pick(BROKEN_JSON), '{"source": "card"}', '{"source": 1}']),
+            "raw_json": pick(
+                [json.dumps(_document(draw, api_id))] * 5 + [pick(BROKEN_JSON), '{"source": "card"}', '{"source": 1}']
+            ),
             "created_at": pick([None, datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1)]),
         }
         for number, api_id in enumerate([*draw.sample(range(1, 160), 140), -5, 2**32], 1)
@@ -124,7 +165,13 @@ def _catalog(draw):
     times = [None, *(START + timedelta(minutes=minutes) for minutes in (0, 0, 29, 59, 89, 119.01, 400, 430, 461))]
     return {
         "issuers": [
-            {"id": number, "api_code": code, "name": ISSUER_NAMES[number % 7 - 1], "wikidata_id": "Q0", "created_at": START}
+            {
+                "id": number,
+                "api_code": code,
+                "name": ISSUER_NAMES[number % 7 - 1],
+                "wikidata_id": "Q0",
+                "created_at": START,
+            }
             for number, code in enumerate(CODES, 1)
         ],
         "mints": [
@@ -134,7 +181,11 @@ def _catalog(draw):
         "coins": coins,
         "coin_mints": [{"coin_id": coin_id, "mint_id": mint_id} for coin_id, mint_id in sorted(pairs)],
         "related_types": [
-            {"id": number, "coin_id": draw.randrange(2, 310, 2), "related_api_id": pick([7, -1, *draw.sample(range(180), 6)])}
+            {
+                "id": number,
+                "coin_id": draw.randrange(2, 310, 2),
+                "related_api_id": pick([7, -1, *draw.sample(range(180), 6)]),
+            }
             for number in range(1, 150)
         ],
         "coin_audit": [
@@ -166,7 +217,12 @@ def _entries(draw):
     ]
     return {
         "issuer_entries": [
-            {"entry_id": number, "api_code": pick(codes), "name": pick([None, *ISSUER_NAMES]), "wikidata_id": f"Q{number}"}
+            {
+                "entry_id": number,
+                "api_code": pick(codes),
+                "name": pick([None, *ISSUER_NAMES]),
+                "wikidata_id": f"Q{number}",
+            }
             for number in range(30)
         ],
         "mint_entries": [
@@ -206,14 +262,30 @@ def _api_calls(draw):
     def odd_listing():
         offers = [None, False, True, 0, "", "0", "+12", "-3", " 4", "13.5", 12.9, 0.4, 2**63, [], {}, [1], "n/a"]
         offers += [draw.randrange(80, 260) for _ in range(17)]
-        items = [pick([7, None, *[{key: pick(offers) for key in draw.sample(["id", "type_id", "typeId"], 2)}] * 6]) for _ in range(5)]
+        items = [
+            pick([7, None, *[{key: pick(offers) for key in draw.sample(["id", "type_id", "typeId"], 2)}] * 6])
+            for _ in range(5)
+        ]
         count = pick([None, 0, -1, 1, 100, 101, "250", "many", 2.5, True])
-        return pick([items, {"count": count, "types": 3, "data": items}, {"types": [], "data": items}, {"count": count, "items": items}])
+        return pick(
+            [
+                items,
+                {"count": count, "types": 3, "data": items},
+                {"types": [], "data": items},
+                {"count": count, "items": items},
+            ]
+        )
 
     for run_id in (1, 1, 1, 2, 3):
         for _ in range(40):
             body = pick([odd_listing()] * 4 + [pick([*BROKEN_JSON, "{ }"])])
-            call(run_id, pick(["probe", "page", "fallback"]), body, pick([200] * 6 + [None, 404, 429, 503]), page=pick([None, 0, 1, 2, 20, 21]))
+            call(
+                run_id,
+                pick(["probe", "page", "fallback"]),
+                body,
+                pick([200] * 6 + [None, 404, 429, 503]),
+                page=pick([None, 0, 1, 2, 20, 21]),
+            )
         for _ in range(25):
             value = pick([None, "latest", "0012", "1" * 19, *(str(draw.randrange(200, 260)) for _ in range(6))])
             body = pick([_document(draw, 1), {"title": 5}, [1], {}, pick(BROKEN_JSON)])

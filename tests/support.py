@@ -1,6 +1,5 @@
 """Writing small input tables, and comparing results with SQL."""
 
-import json
 from pathlib import Path
 
 import duckdb
@@ -40,10 +39,6 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
-def type_file(path, document):
-    return {"path": path, "content": json.dumps(document, indent=2, ensure_ascii=False)}
-
-
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -80,6 +75,11 @@ def snapshot(tables, *names):
     return {name: sorted(tables[name].collect(), key=repr) for name in names or tables.committed}
 
 
+def timeless(rows):
+    """A table's rows without the times at which they were inserted."""
+    return rows.drop("created_at", "action_time").collect()
+
+
 def final_plan(rows):
     """The physical plan as it was after running."""
     rows.collect()

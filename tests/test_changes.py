@@ -10,7 +10,7 @@ from planchet.plans.refresh import STEPS
 from planchet.schemas import CATALOG, COINS
 from planchet.sources.warehouse import Replace, Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, snapshot, write_tables
+from tests.support import assert_same_rows, snapshot, timeless, write_tables
 
 
 def dangling(spark, folder):
@@ -38,7 +38,9 @@ def test_transactions_equal_running_them_one_by_one(spark, awkward_dir, out_dir)
     new = {name: after[name].join(before[name], "id", "left_anti") for name in after.committed}
     owners = after["coins"].selectExpr("id AS coin_id", "api_id")
     assert_same_rows(after["coins"].select("api_id", "title").collect(), titles.items())
-    assert_same_rows(new["related_types"].join(owners, "coin_id").select("api_id", "related_api_id", "note").collect(), relations)
+    assert_same_rows(
+        new["related_types"].join(owners, "coin_id").select("api_id", "related_api_id", "note").collect(), relations
+    )
     assert_same_rows(new["coin_audit"].select("coin_api_id", "action", "notes").collect(), audit)
     assert new["coins"].where("demonetized = 0 AND created_at IS NOT NULL AND tags IS NULL").count() == len(audit)
     for name in after.committed:
@@ -134,7 +136,11 @@ def test_a_purge_removes_exactly_the_rows_it_lists(spark, awkward_dir, out_dir):
     removed = {(row.table_name, row.row_key) for row in jobs.purge_catalog(spark, awkward_dir, out_dir).collect()}
     before, after = Warehouse(spark, awkward_dir), Warehouse(spark, out_dir)
     for name, table in CATALOG.items():
-        kept = [row for row in before[name].collect() if (name, ":".join(str(row[part]) for part in table.key)) not in removed]
+        kept = [
+            row
+            for row in before[name].collect()
+            if (name, ":".join(str(row[part]) for part in table.key)) not in removed
+        ]
         assert after[name].dtypes == before[name].dtypes
         assert_same_rows(after[name].collect(), kept)
     assert after["related_types"].isEmpty()
@@ -173,15 +179,27 @@ def test_an_interrupted_refresh_equals_running_its_jobs_in_turn(spark, tmp_path,
     refreshed = Warehouse(spark, out_dir)
     assert refreshed.version == len(STEPS)
 
-    fetched = [{"path": f"fetched/{row.file_name}", "content": row.content} for row in jobs.land_detail_documents(spark, data_dir).collect()]
-    by_hand = write_tables(tmp_path / "by_hand", **awkward_tables() | {"type_files": awkward_tables()["type_files"] + fetched})
-    for job in (jobs.load_catalog, jobs.import_curated_entries, jobs.apply_catalog_updates, jobs.apply_variant_transactions, jobs.purge_catalog):
+    fetched = [
+        {"path": f"fetched/{row.file_name}", "content": row.content}
+        for row in jobs.land_detail_documents(spark, data_dir).collect()
+    ]
+    by_hand = write_tables(
+        tmp_path / "by_hand", **awkward_tables() | {"type_files": awkward_tables()["type_files"] + fetched}
+    )
+    for job in (
+        jobs.load_catalog,
+        jobs.import_curated_entries,
+        jobs.apply_catalog_updates,
+        jobs.apply_variant_transactions,
+        jobs.purge_catalog,
+    ):
         job(spark, by_hand, by_hand)
     for name in CATALOG:
-        assert_same_rows(*(tables[name].drop("created_at", "action_time").collect() for tables in (refreshed, Warehouse(spark, by_hand))))
+        assert_same_rows(timeless(refreshed[name]), timeless(Warehouse(spark, by_hand)[name]))
     assert_same_rows(refreshed["violations"].collect(), jobs.check_constraints(spark, by_hand).collect())
     assert_same_rows(refreshed["coin_overview"].collect(), jobs.coin_overview(spark, by_hand).collect())
 
     sizes = {(row.step, row.table_name): row.row_count for row in summary}
     assert {step for step, _ in sizes} == set(STEPS)
-    assert sizes["load", "coins"] < sizes["transact", "coins"] > sizes["purge", "coins"] == sizes["publish", "coin_overview"]
+    assert sizes["load", "coins"] < sizes["transact", "coins"]
+    assert sizes["transact", "coins"] > sizes["purge", "coins"] == sizes["publish", "coin_overview"]

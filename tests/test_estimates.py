@@ -22,7 +22,8 @@ def data_dir(request):
 
 
 def test_daily_sketches_count_distinct_ids(spark, data_dir, out_dir):
-    sql = "WITH ${responses} SELECT called_at::DATE, list(api_id) FROM listed WHERE called_at IS NOT NULL GROUP BY 1 ORDER BY 1"
+    sql = """WITH ${responses}
+        SELECT called_at::DATE, list(api_id) FROM listed WHERE called_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
     seen, expected = set(), []
     for day, ids in sql_rows(data_dir, expand_sql(sql)):
         seen |= set(ids)
@@ -35,7 +36,9 @@ def test_quantiles_are_weights_of_nearly_the_right_rank(spark, data_dir):
     sql = "SELECT floor(min_year / 50) * 50, list(weight) FROM coins WHERE min_year + weight IS NOT NULL GROUP BY 1"
     periods = dict(sql_rows(data_dir, sql))
     rows = jobs.approx_weight_quantiles(spark, data_dir).collect()
-    assert {row.period_start: row.coin_count for row in rows} == {start: len(weights) for start, weights in periods.items()}
+    assert {row.period_start: row.coin_count for row in rows} == {
+        start: len(weights) for start, weights in periods.items()
+    }
     for row in rows:
         weights = periods[row.period_start]
         for name, share in QUANTILES.items():
@@ -56,13 +59,17 @@ def test_frequent_tags(spark, data_dir):
 
 
 def test_frequent_tags_among_more_rare_ones_than_the_sketch_tracks(spark, tmp_path):
-    coins = [{"id": key, "api_id": key, "tags": f"rare {key},common {key % 90},middling {key % 200}"} for key in range(60_000)]
+    coins = [
+        {"id": key, "api_id": key, "tags": f"rare {key},common {key % 90},middling {key % 200}"}
+        for key in range(60_000)
+    ]
     coins += [{"id": -key, "api_id": -key, "tags": f"hot,common {key % 90 // 9}"} for key in range(1, 30_000)]
     assert_frequent_tags(spark, write_tables(tmp_path, coins=coins))
 
 
 def test_lookalikes_are_the_truly_nearest(spark, data_dir):
-    sql = "SELECT api_id, ln(weight), ln(size), ln(thickness) FROM coins WHERE weight > 0 AND size > 0 AND thickness > 0"
+    sql = """SELECT api_id, ln(weight), ln(size), ln(thickness)
+        FROM coins WHERE weight > 0 AND size > 0 AND thickness > 0"""
     places = {key: place for key, *place in sql_rows(data_dir, sql)}
     every = np.array(list(places.values()))
     rows = jobs.lookalike_coins(spark, data_dir).collect()
@@ -72,7 +79,9 @@ def test_lookalikes_are_the_truly_nearest(spark, data_dir):
         for number, distance in enumerate(np.sort(np.linalg.norm(every - place, axis=1))[1:6], 1)
     )
     assert_same_rows(((row.api_id, row.neighbor_no, row.distance) for row in rows), expected)
-    assert all(row.distance == pytest.approx(math.dist(places[row.api_id], places[row.neighbor_api_id])) for row in rows)
+    assert all(
+        row.distance == pytest.approx(math.dist(places[row.api_id], places[row.neighbor_api_id])) for row in rows
+    )
 
 
 def test_classes_explain_most_of_the_spread(spark, scattered, sample_dir):
@@ -83,7 +92,9 @@ def test_classes_explain_most_of_the_spread(spark, scattered, sample_dir):
     gaps = {row.api_id: math.dist(places[row.api_id], centres[row.cluster_no]) for row in rows}
 
     assert centres.keys() <= set(range(1, 13)) and len({row[1:] for row in rows}) == len(centres)
-    assert gaps == pytest.approx({key: min(math.dist(place, centre) for centre in centres.values()) for key, place in places.items()})
+    assert gaps == pytest.approx(
+        {key: min(math.dist(place, centre) for centre in centres.values()) for key, place in places.items()}
+    )
     assert statistics.mean(gap**2 for gap in gaps.values()) <= 0.1 * np.var(list(places.values()), axis=0).sum()
     assert set(jobs.cluster_coin_standards(scattered, sample_dir).collect()) == set(rows)
 
@@ -121,12 +132,16 @@ def test_every_eligible_coin_gets_its_fold_and_a_prediction(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job, fact", [(jobs.impute_coin_weight, {"weight": Decimal(999)}), (jobs.classify_coin_metal, {"composition": "Tin"})]
+    "job, fact",
+    [(jobs.impute_coin_weight, {"weight": Decimal(999)}), (jobs.classify_coin_metal, {"composition": "Tin"})],
 )
 def test_models_learn_nothing_from_held_out_coins_or_row_order(spark, sample_dir, tmp_path, job, fact):
     coins = [coin | fact if coin["api_id"] % 5 == 0 else coin for coin in run_sql(sample_dir, "FROM coins").to_pylist()]
     random.Random(5).shuffle(coins)
-    altered, original = ({row[0]: row[3] for row in job(spark, folder).collect()} for folder in (write_tables(tmp_path, coins=coins), sample_dir))
+    altered, original = (
+        {row[0]: row[3] for row in job(spark, folder).collect()}
+        for folder in (write_tables(tmp_path, coins=coins), sample_dir)
+    )
     assert altered == original
 
 

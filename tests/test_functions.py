@@ -93,7 +93,8 @@ def test_listed_ids(spark):
         '{"types": 3, "data": [{"type_id": "12"}]}': [12],
         '{"types": [], "data": [{"id": 5}]}': [],
         '{"types": "[{\\"id\\": 4}]", "items": [{"id": 5}]}': [5],
-        '{"items": [{"id": 0, "typeId": 9}, {"id": 0.0, "type_id": [], "typeId": 8}, {"id": false, "typeId": 7}]}': [9, 8, 7],
+        '{"items": [{"id": 0, "typeId": 9}, {"id": false, "typeId": 7}]}': [9, 7],
+        '{"items": [{"id": 0.0, "type_id": [], "typeId": 8}]}': [8],
         '{"results": [{"id": "x", "type_id": 4}, {"id": "0", "type_id": 4}, {"id": true, "type_id": 4}]}': [],
         '[{"id": 12.9}, {"id": -12.9}, {"id": "13.9"}, {"id": 0.9}, {"id": 1e3}, {"id": "1e3"}]': [12, -12, 1000],
         '[{"id": "+5"}, {"id": "-06"}, {"id": " 7"}, {"id": "8\\n"}, {"ID": 9}]': [5, -6],
@@ -104,7 +105,13 @@ def test_listed_ids(spark):
 
 
 def test_result_totals_and_pages(spark):
-    totals = {"[1, 2, 3]": 3, '{"count": 250}': 250, '{"count": "07"}': 7, '{"count": 2.5}': None, '{"count": "x"}': None}
+    totals = {
+        "[1, 2, 3]": 3,
+        '{"count": 250}': 250,
+        '{"count": "07"}': 7,
+        '{"count": 2.5}': None,
+        '{"count": "x"}': None,
+    }
     assert_cases(spark, totals, lambda body: result_total(parse_variant(body)))
     pages = {0: 1, 1: 1, 100: 1, 101: 2, 2**63 - 1: (2**63 - 1) // 100 + 1}
     assert_cases(spark, pages, lambda total: page_count(total, 100), input_type="bigint")
@@ -120,8 +127,25 @@ def test_only_one_whole_json_value_is_valid(spark):
         '"text"': (True, False),
         "null": (True, False),
     }
-    broken = [None, "", '{"id": 1', '{"id": 1} x', '{"id": 1}}', '{"id": 1}]', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}']
-    broken += ['{"id": 1}, "more": 2', '{"id": 1,}', "{'id': 1}", '{"id": NaN}', '{"id": 01}', '{"other": [1,]}', '{"tags": ["a",]}']
+    broken = [
+        None,
+        "",
+        '{"id": 1',
+        '{"id": 1} x',
+        '{"id": 1}}',
+        '{"id": 1}]',
+        '{"id": 1}{"id": 2}',
+        '{"id": 1}, {"id": 2}',
+    ]
+    broken += [
+        '{"id": 1}, "more": 2',
+        '{"id": 1,}',
+        "{'id': 1}",
+        '{"id": NaN}',
+        '{"id": 01}',
+        '{"other": [1,]}',
+        '{"tags": ["a",]}',
+    ]
     cases |= dict.fromkeys(broken, (False, False))
     assert_cases(
         spark,
@@ -133,7 +157,9 @@ def test_only_one_whole_json_value_is_valid(spark):
 
 def test_no_cut_or_damaged_document_passes_for_valid(spark):
     whole = json.dumps({"id": 1, "issuer": {"code": "a}"}, "tags": ["x", "y"], "other": [{"a": None}]})
-    texts = [whole[:end] for end in range(len(whole) + 1)] + [whole[:gap] + whole[gap + 1 :] for gap in range(len(whole))]
+    texts = [whole[:end] for end in range(len(whole) + 1)] + [
+        whole[:gap] + whole[gap + 1 :] for gap in range(len(whole))
+    ]
     texts += [whole[:place] + mark + whole[place:] for place in range(len(whole) + 1) for mark in '}],"']
 
     def is_object(text):
@@ -147,7 +173,14 @@ def test_no_cut_or_damaged_document_passes_for_valid(spark):
 
 
 def test_json_strings_and_objects(spark):
-    cases = {'{"a": "é"}': "é", '{"a": ""}': "", '{"a": 1}': None, '{"a": null}': None, '{"a": ["x"]}': None, "[]": None}
+    cases = {
+        '{"a": "é"}': "é",
+        '{"a": ""}': "",
+        '{"a": 1}': None,
+        '{"a": null}': None,
+        '{"a": ["x"]}': None,
+        "[]": None,
+    }
     assert_cases(spark, cases, lambda text: string_at(parse_variant(text), "$.a"))
     assert_cases(spark, {None: '{"x":null}', 'a"b': '{"x":"a\\"b"}'}, json_object)
 
@@ -155,12 +188,16 @@ def test_json_strings_and_objects(spark):
 def test_ids_in_text_and_file_names(spark):
     assert_cases(spark, {"012": 12, "9" * 18: 10**18 - 1, "9" * 19: None, "-1": None, "1\n": None, "": None}, digits_id)
     cases = dict.fromkeys(["type_12.json", "a/b/type_0012.json", "a.b/type_12.old.json"], 12)
-    cases |= dict.fromkeys(["a/type_12 (1).json", "a/type_.json", "a/TYPE_1.JSON", "a/type_1.json.tmp", "type_1/x.json"])
+    cases |= dict.fromkeys(
+        ["a/type_12 (1).json", "a/type_.json", "a/TYPE_1.JSON", "a/type_1.json.tmp", "type_1/x.json"]
+    )
     assert_cases(spark, cases, landed_id)
 
 
 def test_text_ignores_case_and_accents_but_not_white_space(spark):
-    assert_cases(spark, {"ÖRE": True, "öre": True, "ore ": False, " ore": False, None: None}, lambda x: loose(x) == "ore")
+    assert_cases(
+        spark, {"ÖRE": True, "öre": True, "ore ": False, " ore": False, None: None}, lambda x: loose(x) == "ore"
+    )
     cases = dict.fromkeys(["TEST", "tést coin", "Testament", "test🪙", "TEST\U0010ffff"], True)
     cases |= dict.fromkeys([" TEST", "Tes", "Contest", "Tesu", "Tes t", ""], False)
     assert_cases(spark, cases | {None: None}, lambda title: starts_loosely(title, "TEST"))
@@ -169,12 +206,16 @@ def test_text_ignores_case_and_accents_but_not_white_space(spark):
 def test_tags(spark):
     assert evaluate(spark, [None, [], ["a", "", "a"]], join_tags, input_type="array<string>") == ["", "", "a,,a"]
     assert_cases(spark, {None: "New", "": "New", "New": "New,New"}, lambda tags: append_tag(tags, "New"))
-    assert_cases(spark, {None: None, " , ": [], " Ship ,SHIP,, coat of  arms,Shíp": ["ship", "coat of  arms", "shíp"]}, tag_set)
+    assert_cases(
+        spark, {None: None, " , ": [], " Ship ,SHIP,, coat of  arms,Shíp": ["ship", "coat of  arms", "shíp"]}, tag_set
+    )
     assert_cases(spark, {"(.900) SILVER, plated": "silver", "(?)": None, None: None}, metal_of)
 
 
 def test_periods_round_down(spark):
-    assert_cases(spark, {-32768: -32800, -51: -100, -1: -50, 0: 0, 49: 0, 1950: 1950}, period_start, input_type="smallint")
+    assert_cases(
+        spark, {-32768: -32800, -51: -100, -1: -50, 0: 0, 49: 0, 1950: 1950}, period_start, input_type="smallint"
+    )
 
 
 def test_waits_ignore_daylight_saving_time(scattered):

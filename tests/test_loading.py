@@ -13,7 +13,7 @@ from planchet.plans.ingest.files import FLAT_COLUMNS
 from planchet.schemas import CATALOG
 from planchet.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, run_sql, snapshot, sql_rows, type_file, write_tables
+from tests.support import assert_same_rows, run_sql, snapshot, sql_rows, timeless, write_tables
 
 
 def folded(text):
@@ -45,7 +45,9 @@ def flat_documents(awkward_dir):
 
 def test_load_equals_taking_documents_one_by_one(spark, awkward_dir, loaded, flat_documents):
     given = Warehouse(spark, awkward_dir)
-    issuers, mints, audit = ([row.asDict() for row in given[name].orderBy("id").collect()] for name in ("issuers", "mints", "coin_audit"))
+    issuers, mints, audit = (
+        [row.asDict() for row in given[name].orderBy("id").collect()] for name in ("issuers", "mints", "coin_audit")
+    )
     coins = {row.api_id: row.asDict() for row in given["coins"].collect()}
     links = set(map(tuple, given["coin_mints"].collect()))
     next_coin_id = 1 + max(row["coin_id"] for name in ("coin_mints", "related_types") for row in awkward_tables()[name])
@@ -98,7 +100,10 @@ def test_written_tables_are_typed_as_declared_and_keep_insert_times(spark, awkwa
 
 def test_dates_are_cleaned_on_the_way_in(awkward_dir, loaded, flat_documents):
     cleaned = {path: parts for path, _, *parts in sql_rows(awkward_dir, crosscheck_sql(jobs.clean_partial_dates))}
-    stored = {key: parts for key, *parts in loaded["coins"].select("api_id", "demonetization_date", "demonetization_year").collect()}
+    stored = {
+        key: parts
+        for key, *parts in loaded["coins"].select("api_id", "demonetization_date", "demonetization_year").collect()
+    }
     expected = {flat["api_id"]: cleaned.get(flat["path"], [None, None]) for flat in flat_documents}
     assert {key: stored[key] for key in expected} == expected
 
@@ -106,7 +111,9 @@ def test_dates_are_cleaned_on_the_way_in(awkward_dir, loaded, flat_documents):
 def test_faults_are_set_aside_and_reported(awkward_dir, loaded, flat_documents):
     verdicts = sql_rows(awkward_dir, crosscheck_sql(jobs.validate_documents))
     contents = {file["path"]: file["content"] for file in awkward_tables()["type_files"]}
-    assert_same_rows(loaded[QUARANTINE].collect(), [(path, contents[path], why) for path, _, why in verdicts if why != "ok"])
+    assert_same_rows(
+        loaded[QUARANTINE].collect(), [(path, contents[path], why) for path, _, why in verdicts if why != "ok"]
+    )
     assert len({verdict for _, _, verdict in verdicts}) == 6
 
     sound = {flat["path"] for flat in flat_documents}
@@ -127,7 +134,9 @@ def test_a_strict_load_commits_nothing_if_a_file_is_faulty(spark, awkward_dir, o
     assert Warehouse(spark, out_dir).committed == []
 
 
-def test_a_chunked_load_resumes_after_a_crash(spark, awkward_dir, loaded, flat_documents, out_dir, crash_before_publishing):
+def test_a_chunked_load_resumes_after_a_crash(
+    spark, awkward_dir, loaded, flat_documents, out_dir, crash_before_publishing
+):
     with crash_before_publishing(commit=3):
         jobs.load_catalog_in_chunks(spark, awkward_dir, out_dir, chunk=200)
     assert Warehouse(spark, out_dir)["load_log"].count() == 200
@@ -136,13 +145,13 @@ def test_a_chunked_load_resumes_after_a_crash(spark, awkward_dir, loaded, flat_d
     assert dict(attempts.select("attempt", "documents").collect()) == {1: 200, 2: len(flat_documents) - 200}
     resumed = Warehouse(spark, out_dir)
     for name in ("coins", "issuers", "coin_audit", QUARANTINE):
-        assert_same_rows(*(tables[name].drop("created_at", "action_time").collect() for tables in (resumed, loaded)))
+        assert_same_rows(timeless(resumed[name]), timeless(loaded[name]))
 
 
 def test_loose_files_load_like_the_table(spark, tmp_path, out_dir):
     # The cut-off and mis-encoded files are made up for the test.
     files = {
-        "drop 1/type_10.json": type_file("", {"id": 1, "title": "Öre", "issuer": {"code": "x", "name": "First"}})["content"].encode(),
+        "drop 1/type_10.json": '{\n"id": 1, "title": "Öre",\n"issuer": {"code": "x", "name": "First"}\n}'.encode(),
         "drop 1/type_2 (1).json": b'{"id": 2, "issuer": {"code": "X", "name": "Last"}}',
         "type_3.json": b'{"id": 3',
         "deep/er/type_4.json": b'{"id": 4, "title": "\xff"}',
@@ -161,7 +170,10 @@ def test_loose_files_load_like_the_table(spark, tmp_path, out_dir):
         assert_same_rows(jobs.scan_landed_ids(spark, str(source)).collect(), [(10, 1), (3, 1), (4, 1)])
 
     coins = jobs.load_catalog(spark, write_tables(tmp_path / "empty"), out_dir, landing=str(landing))
-    assert_same_rows(coins.select("api_id", "issuer_code", "issuer_name", "tags").collect(), [(1, "x", "Last", ""), (2, "x", "Last", "")])
+    assert_same_rows(
+        coins.select("api_id", "issuer_code", "issuer_name", "tags").collect(),
+        [(1, "x", "Last", ""), (2, "x", "Last", "")],
+    )
 
 
 def test_audit_stage_adds_the_rows_that_a_load_adds(spark, awkward_dir, loaded, out_dir):
@@ -178,7 +190,8 @@ def test_fetched_documents_land_once_each_and_can_be_loaded(spark, awkward_dir,
         r"""SELECT TRY_CAST(value AS BIGINT) AS api_id, run_id, call_seq, body FROM api_calls
         WHERE kind = 'detail' AND status = 200 AND regexp_full_match(value, '\d{1,18}')
           AND json_valid(body) AND body NOT IN ('{}', '[]', 'null')
-        QUALIFY row_number() OVER (PARTITION BY api_id ORDER BY called_at DESC NULLS LAST, run_id DESC, call_seq DESC) = 1""",
+        WINDOW latest AS (PARTITION BY api_id ORDER BY called_at DESC NULLS LAST, run_id DESC, call_seq DESC)
+        QUALIFY row_number() OVER latest = 1""",
     )
     jobs.land_detail_documents(spark, awkward_dir, out_dir)
     landed = jobs.land_detail_documents(spark, awkward_dir, out_dir).collect()

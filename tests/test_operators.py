@@ -29,7 +29,10 @@ NOW = datetime(2025, 4, 1, 12)
 def events(scattered):
     """Rows of which one group holds over a third, with many ties and a null group."""
     draw = random.Random(1)
-    rows = [(number, draw.choice(["hot", "hot", "hot", "a", "b", "c", None]), draw.randrange(-5, 20)) for number in range(300)]
+    rows = [
+        (number, draw.choice(["hot", "hot", "hot", "a", "b", "c", None]), draw.randrange(-5, 20))
+        for number in range(300)
+    ]
     return scattered.createDataFrame(rows, "id long, team string, value long")
 
 
@@ -45,7 +48,11 @@ def test_rows_are_numbered_across_partitions(events):
 
 def test_running_aggregates_carry_across_blocks(events):
     numbered = number_rows(events, ["team", "id"], "position")
-    measures = {"total": (F.sum, F.col("value")), "low": (F.min, F.col("value")), "rare": (F.max, F.expr("if(value > 17, id, NULL)"))}
+    measures = {
+        "total": (F.sum, F.col("value")),
+        "low": (F.min, F.col("value")),
+        "rare": (F.max, F.expr("if(value > 17, id, NULL)")),
+    }
     so_far = Window.partitionBy("team").orderBy("id")
     expected = numbered.withColumns({name: total(value).over(so_far) for name, (total, value) in measures.items()})
     assert_same_rows(running(numbered, ["team"], "position", block_rows=7, **measures).collect(), expected.collect())
@@ -94,7 +101,10 @@ def test_upsert_equals_applying_rows_one_by_one(scattered):
         {"id": 4, "api_code": "a", "name": "fourth", "created_at": datetime(2020, 1, 1)},
         {"id": 5, "api_code": "untouched", "name": "fifth"},
     ]
-    incoming = [(turn, draw.choice(["a", "A", "b", "B", "c", None]), draw.choice([None, "x", "y"]), f"Q{turn}") for turn in range(40)]
+    incoming = [
+        (turn, draw.choice(["a", "A", "b", "B", "c", None]), draw.choice([None, "x", "y"]), f"Q{turn}")
+        for turn in range(40)
+    ]
 
     expected = {row["id"]: dict.fromkeys(ISSUERS.columns) | row for row in stored}
     for _, code, name, wikidata_id in incoming:
@@ -106,7 +116,9 @@ def test_upsert_equals_applying_rows_one_by_one(scattered):
             expected[key] = dict(zip(ISSUERS.columns, (key, code, name, wikidata_id, NOW)))
 
     table = literal_rows(scattered, ISSUERS, stored)
-    rows = scattered.createDataFrame(draw.sample(incoming, 40), "turn int, api_code string, name string, wikidata_id string")
+    rows = scattered.createDataFrame(
+        draw.sample(incoming, 40), "turn int, api_code string, name string, wikidata_id string"
+    )
     changed = upsert(ISSUERS, table, rows, key="api_code", order="turn", update=["name"], last_id=20, now=NOW)
     assert_same_rows(overlay(table, changed).collect(), (row.values() for row in expected.values()))
 
@@ -175,7 +187,9 @@ def test_page_rank_equals_power_iteration(spark, iterations):
     for _ in range(iterations):
         scores = 0.15 / 7 + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
 
-    ranked = page_rank(spark.range(7).toDF("node"), spark.createDataFrame(edges, "src long, dst long"), iterations, 0.85)
+    ranked = page_rank(
+        spark.range(7).toDF("node"), spark.createDataFrame(edges, "src long, dst long"), iterations, 0.85
+    )
     assert_same_rows(ranked.collect(), enumerate(scores.tolist()))
 
 
@@ -183,10 +197,14 @@ def test_page_rank_equals_power_iteration(spark, iterations):
 def test_nearest_neighbors_are_exact(spark, size):
     draw = random.Random(4)
     places = [
-        draw.choice([(1.0, 1.0, 1.0), (draw.gauss(0, 1), round(draw.random(), 1), 2.0), (draw.expovariate(0.01), 0.0, 0.0)])
+        draw.choice(
+            [(1.0, 1.0, 1.0), (draw.gauss(0, 1), round(draw.random(), 1), 2.0), (draw.expovariate(0.01), 0.0, 0.0)]
+        )
         for _ in range(size)
     ]
-    points = spark.createDataFrame([(key, *place) for key, place in enumerate(places)], "id long, x double, y double, z double")
+    points = spark.createDataFrame(
+        [(key, *place) for key, place in enumerate(places)], "id long, x double, y double, z double"
+    )
     found = defaultdict(dict)
     for row in sorted(nearest_neighbors(points, 5, cell_points=20).collect()):
         assert row.neighbor_no == len(found[row.id]) + 1 and row.neighbor_id != row.id

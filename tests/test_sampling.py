@@ -14,7 +14,10 @@ from planchet.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, sql_rows, write_tables
 
-CANDIDATES_SQL = "WITH ${responses}, ${landed} SELECT DISTINCT run_id, api_id FROM listed ANTI JOIN landed USING (api_id)"
+CANDIDATES_SQL = """WITH ${responses}, ${landed}
+    SELECT DISTINCT run_id, api_id FROM listed ANTI JOIN landed USING (api_id)"""
+REQUESTS_SQL = """SELECT run_id, count(DISTINCT call_seq)
+    FROM api_calls WHERE status IS NOT NULL AND kind <> 'detail' GROUP BY run_id"""
 
 
 def by_run(rows):
@@ -70,10 +73,7 @@ def test_pages_are_picked_evenly(spark, tmp_path):
 
 def test_fetches_are_drawn_from_pending_ids_within_the_budget(spark, awkward_dir):
     candidates = by_run(sql_rows(awkward_dir, expand_sql(CANDIDATES_SQL)))
-    used = sql_rows(
-        awkward_dir,
-        "SELECT run_id, count(DISTINCT call_seq) FROM api_calls WHERE status IS NOT NULL AND kind <> 'detail' GROUP BY 1",
-    )
+    used = sql_rows(awkward_dir, REQUESTS_SQL)
     drawn = by_run(jobs.select_detail_fetches(spark, awkward_dir).collect())
     for run_id, requests in used:
         wanted = max(0, min(len(candidates[run_id]), 1998 - requests, 1800))

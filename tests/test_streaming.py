@@ -28,7 +28,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_batches_a_crash_and_late_rows_change_nothing(spark, awkward_dir, tmp_path, out_dir, crash_before_publishing, job):
+def test_shuffled_batches_a_crash_and_late_rows_change_nothing(
+    spark, awkward_dir, tmp_path, out_dir, crash_before_publishing, job
+):
     data_dir, streamed = str(tmp_path / "in"), STREAMS[job]
     for table in TABLES.keys() - {streamed}:
         write_rows(f"{data_dir}/{table}.parquet", table, awkward_tables()[table])
@@ -83,7 +85,8 @@ def test_a_standing_stream_follows_a_folder_of_loose_files(spark, tmp_path, out_
         deadline = time.monotonic() + 60
         while time.monotonic() < deadline and not stream.done():
             tables = Warehouse(spark, out_dir)
-            if tables.version and [row.decade_group for row in tables["year_buckets"].where("cnt > 0").collect()] == [period]:
+            report = tables["year_buckets"].where("cnt > 0").collect() if tables.version else []
+            if [row.decade_group for row in report] == [period]:
                 return
             time.sleep(0.2)
         pytest.fail(f"The report never showed the period {period}")

@@ -34,10 +34,18 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, out_dir):
 def test_upserts_and_appends_are_merged_on_reading_and_folded_in_time(spark, out_dir, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_FOLDERS", 4)
     tables, expected = Warehouse(spark, out_dir), {}
-    steps = [(Append, {1: "a", 2: "a"}), (Upsert, {2: None, 3: "b"}), (Append, {4: "c"}), (Upsert, {3: "d", 4: "d"}), (Upsert, {1: "e"})]
+    steps = [
+        (Append, {1: "a", 2: "a"}),
+        (Upsert, {2: None, 3: "b"}),
+        (Append, {4: "c"}),
+        (Upsert, {3: "d", 4: "d"}),
+        (Upsert, {1: "e"}),
+    ]
     folders = []
     for kind, rows in steps:
-        tables.commit({"t": kind(notes(spark, *rows.items()).select("note", "id") if expected else notes(spark, *rows.items()))})
+        tables.commit(
+            {"t": kind(notes(spark, *rows.items()).select("note", "id") if expected else notes(spark, *rows.items()))}
+        )
         expected |= rows
         stored = Warehouse(spark, out_dir)["t"]
         assert_same_rows(stored.collect(), expected.items())
@@ -97,6 +105,7 @@ def cluster_session(settings):
 
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
-    assert scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/planchet-app/")
+    shared = scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}))
+    assert shared.startswith("hdfs:///shared/planchet-app/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}))
