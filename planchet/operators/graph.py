@@ -78,33 +78,49 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, task_edges: int = TASK_ED
 
 
 def _spread_hops(steps: DataFrame) -> DataFrame:
-    """Pass distances along the edges until none improves.
+    """Pass distances from junction to junction until none improves, then fill in the nodes between them.
 
-    A node with a single way onward also keeps a shortcut that doubles in length with every pass, so an unbranched chain
-    is crossed in a logarithmic number of passes. Shortcuts are real paths, so distances stay exact.
+    A junction is a start or a node with several ways in. Chains and trees of other nodes are crossed in one pass,
+    however long they are.
     """
-    edges = steps.where("src != dst").selectExpr("src", "dst", "1L AS length")
-    ways = edges.groupBy("src").agg(F.min("dst").alias("dst"), F.count("*").alias("length"))
-    shortcuts, shortcut_count = materialize_with(ways.where("length = 1"))
-    longest_useful = shortcut_count
+    followers = _followers(steps)
+    roads = materialize(
+        steps.join(followers.selectExpr("node AS dst"), "dst", "left_anti")
+        .join(followers.withColumnRenamed("node", "src"), "src", "left")
+        .selectExpr("coalesce(anchor, src) AS node", "dst", "coalesce(behind, 0) + 1 AS length")
+    )
     frontier = best = steps.where("is_start").selectExpr("src AS node", "0L AS hops")
     while True:
-        if shortcut_count:
-            shortcuts, shortcut_count = materialize_with(
-                shortcuts.toDF("src", "via", "before")
-                .join(shortcuts.toDF("via", "dst", "after"), "via")
-                .selectExpr("src", "dst", "before + after AS length")
-                .where(F.col("length") <= longest_useful)
-            )
-        reached = frontier.toDF("src", "hops").join(edges, "src")
-        if shortcut_count:
-            reached = reached.unionByName(best.toDF("src", "hops").join(shortcuts, "src"))
-        offers = reached.groupBy(F.col("dst").alias("node")).agg(F.expr("min(hops + length) AS hops"))
+        offers = frontier.join(roads, "node").groupBy("dst").agg(F.expr("min(hops + length)")).toDF("node", "hops")
         better = offers.join(best.toDF("node", "known"), "node", "left").where("known IS NULL OR hops < known")
         frontier, improved = materialize_with(better.drop("known"))
         if not improved:
-            return best.selectExpr("node", "CAST(hops AS int) AS hops")
+            break
         best = materialize(overlay(best, frontier, ["node"]))
+    between = followers.join(best.toDF("anchor", "hops"), "anchor").selectExpr("node", "hops + behind AS hops")
+    return best.unionByName(between).selectExpr("node", "int(hops) AS hops")
+
+
+def _followers(steps: DataFrame) -> DataFrame:
+    """Each ``node`` with a single way in, the ``anchor`` that this way leads back to, and how far ``behind`` it lies.
+
+    Every pass doubles how far back a node looks. Nodes on a closed ring never find a junction, and cannot be reached.
+    """
+    ways_in = steps.groupBy("dst").agg(
+        F.min("src").alias("anchor"), F.expr("count(*) > 1 OR max(is_start) AS junction")
+    )
+    followers, count = materialize_with(
+        ways_in.where("NOT junction").selectExpr("dst AS node", "anchor", "1L AS behind")
+    )
+    for _ in range(count.bit_length()):
+        jumped = followers.join(followers.toDF("anchor", "further", "more"), "anchor", "left").selectExpr(
+            "node", "coalesce(further, anchor) AS anchor", "behind + coalesce(more, 0) AS behind", "more"
+        )
+        jumped, moved = materialize_with(jumped, F.count("more"))
+        followers = jumped.drop("more")
+        if not moved:
+            break
+    return followers
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -10,6 +10,6 @@ request AS (
     FROM attempt GROUP BY run_id, kind, strategy, value, page, series
 )
 SELECT kind, attempts, count(*) AS requests, count(*) FILTER (ok) AS succeeded,
-       count(*) FILTER (status = 429) AS still_rate_limited
+       count(*) FILTER (coalesce(status, 429) = 429 OR status >= 500) AS given_up
 FROM request
 GROUP BY kind, attempts

@@ -91,8 +91,9 @@ def search_strategy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of request and number of attempts, how many requests there were and how they ended.
 
-    Calls that follow each other in a run and ask for the same thing are attempts at one request. Every attempt that
-    reaches the API is charged to the budget, so this shows whether the later retries earn their cost.
+    Calls that follow each other in a run and ask for the same thing are attempts at one request. It is ``given_up`` if
+    the last one still met a rate limit or a server or network error. Attempts are charged to the budget, so this shows
+    whether the later retries earn their cost.
     """
     asked = ["kind", "strategy", "value", "page"]
     calls = read_calls(spark, data_dir).select(
@@ -104,6 +105,6 @@ def crawl_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("requests"),
             F.count_if("ok").alias("succeeded"),
-            F.expr("count_if(status = 429) AS still_rate_limited"),
+            F.expr("count_if(status IS NULL OR status = 429 OR status >= 500) AS given_up"),
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -35,10 +36,23 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine there is no cluster to size the shuffle for, and one JVM does everything, so it is set for throughput.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+}
+
+
+def is_local(master: str | None) -> bool:
+    """Whether a master URL means a single JVM on this machine."""
+    return (master or "").partition("[")[0] == "local"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with :data:`SETTINGS` and then ``settings``. Without ``master``, ``spark-submit`` chooses it."""
-    builder = SparkSession.builder.appName("planchet").config(map={**SETTINGS, **(settings or {})})
+    """A session with the settings above, overridden by ``settings``. Without ``master``, ``spark-submit`` sets it."""
+    defaults = SETTINGS | LOCAL_SETTINGS if is_local(master) else SETTINGS
+    builder = SparkSession.builder.appName("planchet").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

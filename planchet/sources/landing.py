@@ -80,13 +80,15 @@ def read_calls(spark: SparkSession, location: str) -> DataFrame:
     return fan_out(Warehouse(spark, location)["api_calls"], "run_id", "call_seq")
 
 
-def fan_out(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan over all cores if its files would keep at most half of them busy; larger scans are left alone.
+def fan_out(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows over all cores if their files would keep at most half of them busy; larger inputs are left alone.
 
-    JSON compresses so well that even Spark's smallest split of Parquet holds seconds of parsing.
+    JSON compresses so well that even Spark's smallest split of Parquet holds seconds of parsing. A stream has no size,
+    so it is judged by ``scan``, a batch read of its files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if _estimated_bytes(scan) <= cores // 2 * _SMALLEST_SPLIT_BYTES else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(rows if scan is None else scan) <= cores // 2 * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, *key) if is_small else rows
 
 
 def _estimated_bytes(scan: DataFrame) -> int:

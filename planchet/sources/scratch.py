@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from planchet.session import is_local
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new location under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="planchet-"))
         root = context.getCheckpointDir()

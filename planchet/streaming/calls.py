@@ -10,7 +10,7 @@ from planchet.operators.responses import listings_and_fetches, response
 from planchet.operators.skew import lookup
 from planchet.sources.landing import landed_ids, read_landing
 from planchet.sources.warehouse import Changes, Warehouse
-from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_table
+from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_to_parse
 
 CALL = ["run_id", "call_seq"]
 OUTCOMES = ("successful", "bad_body", "rate_limited", "server_errors", "network_errors", "other_errors")
@@ -30,7 +30,7 @@ def stream_call_health(
         .when(status.isNull(), "network_errors")
         .otherwise("other_errors")
     )
-    calls = stream_table(spark, data_dir, "api_calls", pace).where("called_at IS NOT NULL")
+    calls = stream_to_parse(spark, data_dir, "api_calls", pace).where("called_at IS NOT NULL")
     calls = calls.select(*CALL, "called_at", "kind", outcome.alias("outcome")).dropDuplicates(CALL)
 
     def merge(batch: DataFrame) -> Changes:
@@ -57,7 +57,7 @@ def stream_fetch_queue(
     """
     tables = Warehouse.output(spark, out_dir)
     landed = landed_ids(read_landing(spark, data_dir)).select("api_id", "file_count")
-    calls = listings_and_fetches(stream_table(spark, data_dir, "api_calls", pace)).dropDuplicates(CALL)
+    calls = listings_and_fetches(stream_to_parse(spark, data_dir, "api_calls", pace)).dropDuplicates(CALL)
 
     def merge(batch: DataFrame) -> Changes:
         events = batch.selectExpr(
@@ -89,7 +89,9 @@ def stream_fetch_latency(
         firsts = fold(tables, "first_listings", listed, ["run_id", "api_id"], first_seq=F.min)
         return firsts | keep(tables, "successful_calls", batch.drop("ids").distinct(), CALL)
 
-    follow(listings_and_fetches(stream_table(spark, data_dir, "api_calls", pace)), tables, "fetch_latency", merge, pace)
+    follow(
+        listings_and_fetches(stream_to_parse(spark, data_dir, "api_calls", pace)), tables, "fetch_latency", merge, pace
+    )
 
     calls = tables["successful_calls"]
     fetches = calls.where("fetched_id IS NOT NULL").selectExpr(*CALL, "fetched_id AS api_id", "called_at")

@@ -16,14 +16,14 @@ from planchet.operators.loader import Loader, provenance
 from planchet.sources.landing import loose_files
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Changes, Warehouse
-from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_reader, stream_table
+from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_reader, stream_to_parse
 
 
 def stream_documents(spark: SparkSession, landing: str, pace: Pace = Pace()) -> DataFrame:
     """The parsed type files of a location as a stream: its ``type_files`` table if it has one, else its loose files."""
     tables = Warehouse(spark, landing)
     if "type_files" in tables:
-        return parse_documents(stream_table(spark, landing, "type_files", pace))
+        return parse_documents(stream_to_parse(spark, landing, "type_files", pace))
     return parse_documents(loose_files(stream_reader(spark, pace), tables.folder))
 
 

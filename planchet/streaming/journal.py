@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from planchet.schemas import TABLES
+from planchet.sources.landing import fan_out
 from planchet.sources.warehouse import Changes, Replace, Upsert, Warehouse
 
 # Batches are told apart by their start time. Remembering this many tolerates a clock that steps back.
@@ -49,6 +50,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
     return stream_reader(spark, pace).schema(TABLES[name].ddl).parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def stream_to_parse(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
+    """:func:`stream_table` for a job that goes on to parse JSON in its rows."""
+    rows = stream_table(spark, data_dir, name, pace)
+    return fan_out(rows, *TABLES[name].key, scan=Warehouse(spark, data_dir)[name])
+
+
 def follow(
     stream: DataFrame, tables: Warehouse, name: str, merge: Callable[[DataFrame], Changes], pace: Pace = Pace()
 ) -> None:

@@ -168,6 +168,7 @@ def test_loose_files_load_like_the_table(spark, tmp_path, out_dir):
     assert_same_rows(listed.drop("size_bytes").collect(), expected)
     for source in (landing, tmp_path / "bundle"):
         assert_same_rows(jobs.scan_landed_ids(spark, str(source)).collect(), [(10, 1), (3, 1), (4, 1)])
+        assert jobs.flatten_coins(spark, str(source)).count() == 2
 
     coins = jobs.load_catalog(spark, write_tables(tmp_path / "empty"), out_dir, landing=str(landing))
     assert_same_rows(

@@ -142,9 +142,10 @@ def test_a_column_is_added_in_its_place(spark):
 
 @pytest.fixture(scope="module")
 def graph():
-    """A long chain with a loop at its end, a hub, random edges, repeats and self-loops."""
+    """A long chain with a loop at its end and a closed ring leading into it, a hub, random edges and self-loops."""
     draw = random.Random(3)
     chain = [(node, node + 1) for node in range(1000, 1300)] + [(1300, 1290)]
+    chain += [(900, 901), (901, 902), (902, 900), (902, 1200), (1010, 1050), (1020, 7), (1030, 8)]
     hub = [(node, -7) for node in range(2000, 2200)]
     tangle = [(draw.randrange(150), draw.randrange(150)) for _ in range(120)]
     return chain + hub + tangle + tangle[:10] + [(5000, 5000), (2**62, 2**62 + 1)]
