@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from planchet import jobs
@@ -50,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     master, save, show = (options.pop(name) for name in ("master", "save", "show"))
     if "files_per_batch" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("planchet").setLevel(logging.INFO)
     result = job(build_session(master), **options)
     if save:
         result.write.parquet(save)

@@ -57,7 +57,7 @@ def claim_ids(stored: DataFrame, incoming: DataFrame, key: str, order: str, last
 
 
 def merged_rows(table: Table, claims: DataFrame, update: Sequence[str], now: datetime) -> DataFrame:
-    """The rows of ``table`` that :func:`claim_ids` leads to, with the claims' own columns after them.
+    """Add to the result of :func:`claim_ids` the columns of ``table``, as each row ends up.
 
     The ``update`` columns come from a key's last row, even where that is null. The others stay as stored or, for a new
     key, come from its first row and the table's defaults.
@@ -70,8 +70,7 @@ def merged_rows(table: Table, claims: DataFrame, update: Sequence[str], now: dat
         new = F.col("first")[column] if column in given else default_value(table[column], now)
         return F.when(F.col("inserted"), new).otherwise(F.col("stored")[column]) if column in kept else new
 
-    rows = claims.withColumns({column: value(column) for column in table.columns if column != "id"})
-    return rows.select(*table.columns, *claims.drop("id").columns)
+    return claims.withColumns({column: value(column) for column in table.columns if column != "id"})
 
 
 def upsert(

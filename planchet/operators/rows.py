@@ -52,7 +52,8 @@ def overlay(
     ``keys`` may name a cheaper source of the changed keys than ``changed`` itself.
     """
     untouched = stored.join((changed if keys is None else keys).select(*key), list(key), "left_anti")
-    return untouched.select(stored.columns).unionByName(changed.select(stored.columns))
+    columns = [f"`{column}`" for column in stored.columns]
+    return untouched.selectExpr(columns).union(changed.selectExpr(columns))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

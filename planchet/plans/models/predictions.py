@@ -13,6 +13,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planchet.functions.dates import period_start
 from planchet.functions.text import metal_of
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Warehouse
@@ -89,24 +90,38 @@ def classify_coin_metal(spark: SparkSession, data_dir: str, metals: int = 200) -
     Naive Bayes weighs four clues: density (weight per area if the thickness is unknown), diameter, period and category.
     Training only counts clues, so it takes one pass and always gives the same model.
     """
-    heft = """if(thickness > 0,
-        'density ' || floor(ln(weight / (double(size) * size * thickness)) / 0.02),
-        'weight per area ' || floor(ln(weight / (double(size) * size)) / 0.1))"""
-    clues = f"""array_compact(array(
-        {heft}, 'diameter ' || floor(ln(size) / 0.05), 'period ' || floor(min_year / 50), 'category ' || category))"""
     coins = (
         Warehouse(spark, data_dir)["coins"]
         .where("weight > 0 AND size > 0")
-        .select("api_id", metal_of("composition").alias("metal"), F.expr(clues).alias("clues"))
+        .select("api_id", metal_of("composition").alias("metal"), _clues().alias("clues"))
         .withColumn("fold", _fold(F.col("metal").isNotNull()))
     )
-    common = coins.where("fold = 'train'").groupBy("metal").count().orderBy(F.desc("count"), "metal").limit(metals)
-    known = [row.metal for row in common.collect()]
+    examples = materialize(coins.where("fold = 'train'").groupBy("metal", "clues").count())
+    common = examples.groupBy("metal").agg(F.sum("count").alias("coins")).orderBy(F.desc("coins"), "metal")
+    known = [row.metal for row in common.take(metals)]
     if not known:
         return coins.selectExpr("api_id", "fold", "metal", "CAST(NULL AS string) AS predicted_metal")
 
-    coins = HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_BUCKETS).transform(coins)
-    label = F.array_position(F.lit(known), F.col("metal")) - 1
-    model = NaiveBayes(smoothing=0.01).fit(coins.withColumn("label", label).where("fold = 'train' AND label >= 0"))
-    predicted = F.lit(known)[F.col("prediction").cast("int")]
-    return model.transform(coins).select("api_id", "fold", "metal", predicted.alias("predicted_metal"))
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_BUCKETS)
+    examples = examples.withColumn("label", F.array_position(F.lit(known), F.col("metal")) - 1).where("label >= 0")
+    model = NaiveBayes(smoothing=0.01, weightCol="count").fit(hashing.transform(examples))
+    predicted = F.lit(known)[F.col("prediction").cast("int")].alias("predicted_metal")
+    return model.transform(hashing.transform(coins)).select("api_id", "fold", "metal", predicted)
+
+
+def _clues() -> Column:
+    """What is known of a coin, as words such as ``period 1850``. Measurements fall in steps of a few percent."""
+
+    def step(ratio: Column, percent: int) -> Column:
+        return F.floor(F.ln(ratio) * 100 / percent)
+
+    has_thickness = F.coalesce(F.col("thickness") > 0, F.lit(False))
+    per_area = F.col("weight") / F.pow("size", 2)
+    clues = {
+        "density": F.when(has_thickness, step(per_area / F.col("thickness"), 2)),
+        "weight per area": F.when(~has_thickness, step(per_area, 10)),
+        "diameter": step(F.col("size"), 5),
+        "period": period_start(F.col("min_year")),
+        "category": F.col("category"),
+    }
+    return F.array_compact(F.array([F.concat(F.lit(f"{name} "), clue.cast("string")) for name, clue in clues.items()]))

@@ -32,7 +32,7 @@ def cluster_coin_standards(spark: SparkSession, data_dir: str, clusters: int = 1
     points = measured.selectExpr("api_id", "ln(weight) AS x", "ln(size) AS y")
     centres = _learn_centres(points, clusters, seed) or [(0.0, 0.0)]
     options = ", ".join(
-        f"struct(hypot(x - ({x}D), y - ({y}D)) AS gap, {number} AS cluster_no, {x}D AS x, {y}D AS y)"
+        f"struct(pow(x - ({x}D), 2) + pow(y - ({y}D), 2) AS gap, {number} AS cluster_no, {x}D AS x, {y}D AS y)"
         for number, (x, y) in enumerate(centres, 1)
     )
     return points.selectExpr("api_id", f"array_min(array({options})) AS centre").selectExpr(

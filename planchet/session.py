@@ -45,8 +45,8 @@ LOCAL_SETTINGS = {
 
 
 def is_local(master: str | None) -> bool:
-    """Whether a master URL means a single JVM on this machine."""
-    return (master or "").partition("[")[0] == "local"
+    """Whether a master URL keeps all work on this machine."""
+    return (master or "").startswith("local")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -14,6 +14,7 @@ A folder has one writer at a time. Nothing in it is overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -29,6 +30,8 @@ from planchet.session import side_by_side
 from planchet.sources.folders import Folder
 from planchet.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # A table spread over this many folders is rewritten into one by its next change.
 MAX_FOLDERS = 64
 
@@ -89,7 +92,7 @@ class Warehouse:
     """The tables in a folder as of its latest commit, or of commit number ``version``.
 
     A table that the folder does not hold is read from ``origin``, which is never written to. Commits remember the
-    origin, so one job's output folder is a complete input for the next.
+    origin and its version, so one job's output folder is a complete and stable input for the next.
     """
 
     def __init__(self, spark: SparkSession, location: str, origin: str | None = None, version: int | None = None):
@@ -101,9 +104,11 @@ class Warehouse:
         self.version = version
         self.progress: dict = manifest.get("progress", {})
         self._layouts = {name: _Layout(**layout) for name, layout in manifest.get("tables", {}).items()}
-        if origin is None or Folder(spark, origin).location == self.location:
-            origin = manifest.get("origin")
-        self._origin = Warehouse(spark, origin) if origin else None
+        self._opened: dict[str, DataFrame] = {}
+        if origin is not None and Folder(spark, origin).location != self.location:
+            self._origin = Warehouse(spark, origin)
+        else:
+            self._origin = Warehouse(spark, **manifest["origin"]) if manifest.get("origin") else None
 
     @classmethod
     def output(cls, spark: SparkSession, out_dir: str | None, origin: str | None = None) -> Warehouse:
@@ -123,12 +128,10 @@ class Warehouse:
         return self._holds(name) or (self._origin is not None and name in self._origin)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._layouts:
-            return self._read(self._layouts[name])
-        if self._origin is not None and not self._holds(name):
-            return self._origin[name]
-        reader = self.spark.read.schema(TABLES[name].ddl) if name in TABLES else self.spark.read
-        return reader.parquet(self.folder / f"{name}.parquet")
+        """A table. Its files are listed once, however often a job asks for it."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def delivered_in(self, name: str) -> str | None:
         """The folder, this one or an origin, where ``<name>.parquet`` lies and new files for the table arrive."""
@@ -145,12 +148,14 @@ class Warehouse:
         written = side_by_side(self.spark, *(partial(self._stage, name, change) for name, change in changes.items()))
         layouts = self._layouts | dict(zip(changes, written))
         manifest = {
-            "origin": self._origin.location if self._origin else None,
+            "origin": {"location": self._origin.location, "version": self._origin.version} if self._origin else None,
             "progress": {**self.progress, **(progress or {})},
             "tables": {name: asdict(layout) for name, layout in layouts.items()},
         }
         self.folder.publish_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version, self.progress, self._layouts = self.version + 1, manifest["progress"], layouts
+        self._opened = {name: rows for name, rows in self._opened.items() if name not in changes}
+        logger.info("Commit %d in %s changed: %s", self.version, self.location, ", ".join(changes) or "only progress")
 
     def unused_folders(self) -> list[str]:
         """The table folders that this commit does not use: superseded ones, and those of failed or running jobs."""
@@ -160,6 +165,14 @@ class Warehouse:
     def _holds(self, name: str) -> bool:
         return name in self._layouts or self.folder.exists(f"{name}.parquet")
 
+    def _open(self, name: str) -> DataFrame:
+        if name in self._layouts:
+            return self._read(self._layouts[name])
+        if self._origin is not None and not self._holds(name):
+            return self._origin[name]
+        reader = self.spark.read.schema(TABLES[name].ddl) if name in TABLES else self.spark.read
+        return reader.parquet(self.folder / f"{name}.parquet")
+
     def _read(self, layout: _Layout) -> DataFrame:
         def scan(folders: list[str], schema: StructType) -> DataFrame:
             return self.spark.read.load([self.folder / name for name in folders], layout.format, schema)

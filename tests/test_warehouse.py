@@ -74,6 +74,10 @@ def test_outputs_chain_and_leave_their_origin_alone(spark, tmp_path):
     assert (second["mints"].first().name, second["coin_audit"].first().id) == ("Quay", 5)
     assert sorted(Path(origin).rglob("*")) == files
 
+    second.commit({})
+    first.commit({"mints": Replace(first["mints"].limit(0))})
+    assert Warehouse(spark, second.location)["mints"].first().name == "Quay"
+
 
 def test_changes_in_place_keep_the_delivered_files(spark, tmp_path):
     folder = write_tables(tmp_path, mints=[{"id": 1, "name": "Tower"}, {"id": 2, "name": "Quay"}])
