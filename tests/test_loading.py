@@ -1,7 +1,9 @@
 """What a load writes, against a catalogue in memory that takes one document at a time."""
 
 import json
+import time
 import unicodedata
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from planchet.plans.ingest.files import FLAT_COLUMNS
 from planchet.schemas import CATALOG
 from planchet.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, run_sql, snapshot, sql_rows, timeless, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, snapshot, sql_rows, timeless, write_tables
 
 
 def folded(text):
@@ -148,6 +150,17 @@ def test_a_chunked_load_resumes_after_a_crash(
         assert_same_rows(timeless(resumed[name]), timeless(loaded[name]))
 
 
+def test_ids_are_the_same_when_shuffle_output_is_lost_midway(scattered, awkward_dir):
+    """Forgetting all map output has the effect of a lost executor. Spark tries a stage four times."""
+    environment = scattered._jsc.sc().env()
+    with ThreadPoolExecutor(1) as pool:
+        assigning = pool.submit(jobs.assign_coin_ids, scattered, awkward_dir)
+        for _ in range(3):
+            time.sleep(0.3)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(jobs.assign_coin_ids, awkward_dir, assigning.result())
+
+
 def test_loose_files_load_like_the_table(spark, tmp_path, out_dir):
     # The cut-off and mis-encoded files are made up for the test.
     files = {
