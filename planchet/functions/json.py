@@ -6,11 +6,11 @@ it is parsed inside a wrapper that ends in a marker: the marker is reached only
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from planchet.functions.sharing import bind
+
 _MARKER = "planchet_end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
@@ -18,16 +18,6 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def once(value: Column) -> Column:
-    """Select ``value`` so that later steps reuse it. A filter on a plain projection would parse the text again."""
-    return F.explode(F.array(value))
-
-
 def parse_variant(text: Column) -> Column:
     """The text as a variant if it is exactly one valid JSON value; else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))

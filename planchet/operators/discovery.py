@@ -13,6 +13,7 @@ from planchet.operators.ordering import number_rows, running
 from planchet.operators.rows import union_all
 from planchet.operators.skew import lookup, top_per_group
 from planchet.sources.landing import landed_ids
+from planchet.sources.scratch import materialize
 
 # The crawl's rules. Sampling stops after more than PATIENCE pages in a row without a new id. A pool under SMALL_POOL
 # ids takes fallback pages 1 to FALLBACK_PAGES until it passes FULL_POOL. A run may send REQUEST_BUDGET requests, keeps
@@ -66,10 +67,10 @@ def top_up(pool: DataFrame, fallbacks: DataFrame, small: int = SMALL_POOL, full:
     ``pool`` has distinct pairs of ``run_id`` and ``api_id``, and is read several times. The result also has the
     ``fallback_page`` that added an id.
     """
-    sizes = pool.groupBy("run_id").agg(F.count("*").alias("start_size"))
-    wanted = lookup(fallbacks.where(F.col("page").between(1, FALLBACK_PAGES)), sizes, "run_id").fillna(0, "start_size")
-    offered = wanted.where(F.col("start_size") < small).withColumn("api_id", F.explode("ids"))
-    small_pools = lookup(pool, sizes.where(F.col("start_size") < small), "run_id", "left_semi")
+    sizes = materialize(pool.groupBy("run_id").agg(F.count("*").alias("start_size")))
+    wanted = fallbacks.where(F.col("page").between(1, FALLBACK_PAGES)).join(sizes, "run_id", "left")
+    offered = wanted.fillna(0, "start_size").where(F.col("start_size") < small).withColumn("api_id", F.explode("ids"))
+    small_pools = pool.join(sizes.where(F.col("start_size") < small), "run_id", "left_semi")
     fresh = (
         offered.groupBy("run_id", "api_id")
         .agg(F.min(F.struct("page", "call_seq")).alias("call"), F.min("start_size").alias("start_size"))

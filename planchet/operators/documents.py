@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.functions.dates import full_date, partial_year
-from planchet.functions.json import once, parse_object, truthy_text
+from planchet.functions.json import parse_object, truthy_text
 from planchet.functions.numbers import face_value, face_value_warning
+from planchet.functions.sharing import once
 from planchet.functions.text import has_text, join_tags
 from planchet.schemas import COINS, ISSUERS, MAX_API_ID, MINTS, Field
 from planchet.sources.landing import is_type_file, read_contents

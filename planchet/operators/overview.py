@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planchet.functions.sharing import bind
 from planchet.functions.text import loose
-from planchet.operators.merge import resolve_ids
 
 OVERVIEW_COLUMNS = "coin_pk api_id title min_year max_year issuer_name mints value_text value_numeric".split()
 MINT_SEPARATOR = "; "
@@ -26,24 +26,35 @@ def mint_names(mints: DataFrame) -> DataFrame:
     return mints.selectExpr("id AS mint_id", "name AS mint_name")
 
 
+def name_spellings(mints: DataFrame) -> DataFrame:
+    """Each distinct ``mint_name`` with its ``common_name``: the smallest spelling that it matches.
+
+    Ignoring case and accents is slow, so it is done here once per name, and the many links compare plain text.
+    """
+    spellings = mint_names(mints).select("mint_name").distinct()
+    return spellings.withColumn("common_name", F.min("mint_name").over(Window.partitionBy(loose("mint_name"))))
+
+
 def overview(coins: DataFrame, issuers: DataFrame, links: DataFrame, mints: DataFrame) -> DataFrame:
     """One row per coin with its issuer's name and the names of its mints, sorted and joined; null if it has none.
 
     Names that differ only in case or accents appear once, in their smallest spelling. The links are reduced to one row
     per coin before they meet the coins, so the coins' own columns are neither repeated nor grouped on.
     """
-    # Namesakes get one number here, so that the many links are grouped without comparing any text.
-    named = resolve_ids(mint_names(mints), "mint_name", mints, "name", "name_id")
-    struck_by = (
-        links.join(named, "mint_id")
-        .groupBy("coin_id", "name_id")
-        .agg(F.min("mint_name").alias("spelling"))
-        .groupBy(F.col("coin_id").alias("id"))
-        .agg(F.array_join(F.sort_array(F.collect_list("spelling")), MINT_SEPARATOR).alias("mints"))
-    )
+    named = links.join(mint_names(mints), "mint_id").join(name_spellings(mints), "mint_name")
+    names = F.sort_array(F.collect_list(F.struct("common_name", "mint_name")))
+    struck_by = named.groupBy(F.col("coin_id").alias("id")).agg(bind(names, _joined_once_each).alias("mints"))
     return (
         coins.join(issuer_names(issuers), "issuer_id", "left")
         .join(struck_by, "id", "left")
         .withColumnRenamed("id", "coin_pk")
         .select(OVERVIEW_COLUMNS)
     )
+
+
+def _joined_once_each(names: Column) -> Column:
+    """From sorted pairs of common name and spelling, the first spelling of each name, in order and joined."""
+    firsts = F.filter(
+        names, lambda name, place: ~name["common_name"].eqNullSafe(F.get(names, place - 1)["common_name"])
+    )
+    return F.array_join(F.sort_array(firsts["mint_name"]), MINT_SEPARATOR)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planchet.functions.json import array_at, bind, member, once, parse_variant, string_at, truthy_text
+from planchet.functions.json import array_at, member, parse_variant, string_at, truthy_text
 from planchet.functions.numbers import digits_id
+from planchet.functions.sharing import bind, once
 
 # The kinds of call whose ids go into a crawl's pool. A probe is read only for its count.
 LISTING_KINDS = ("page", "fallback")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planchet.operators.ordering import number_rows
-from planchet.operators.skew import lookup
+from planchet.sources.scratch import materialize
 
 
 def with_median(rows: DataFrame, group: str, value: str, unique: str) -> DataFrame:
@@ -20,5 +20,7 @@ def with_median(rows: DataFrame, group: str, value: str, unique: str) -> DataFra
     middles = extents.selectExpr(
         "group_size", "explode(array(low + (group_size - 1) div 2, low + group_size div 2)) AS _position"
     )
-    medians = ranked.join(middles, "_position").groupBy(group, "group_size").agg(F.avg(value).alias("median"))
-    return lookup(ranked.drop("_position"), medians, group, "inner")
+    # Once stored, these have a known size, and with few groups the rows need no further shuffle.
+    picked = ranked.join(materialize(middles), "_position")
+    medians = materialize(picked.groupBy(group, "group_size").agg(F.avg(value).alias("median")))
+    return ranked.drop("_position").join(medians, group)

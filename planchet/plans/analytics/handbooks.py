@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planchet.functions.json import array_at, once, parse_variant, string_at
+from planchet.functions.json import array_at, parse_variant, string_at
+from planchet.functions.sharing import once
 from planchet.sources.landing import fan_out
 from planchet.sources.warehouse import Warehouse
 

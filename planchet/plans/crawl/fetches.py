@@ -21,7 +21,7 @@ from planchet.operators.discovery import (
 from planchet.operators.documents import OK, read_documents
 from planchet.operators.responses import LISTING_KINDS, sightings, successful_calls
 from planchet.operators.rows import union_all
-from planchet.operators.skew import flag_matches, lookup
+from planchet.operators.skew import flag_matches
 from planchet.plans.crawl.pools import read_listings
 from planchet.sources.landing import file_name, landed_id, landed_ids, read_calls, read_landing
 from planchet.sources.scratch import materialize
@@ -65,7 +65,7 @@ def plan_acquisition(
     runs = allowances(Warehouse(spark, data_dir)["api_calls"], budget, target)
     runs = materialize(runs.join(stalls(growth(firsts)), "run_id", "left"))
 
-    sampled = lookup(firsts.where("api_id IS NOT NULL"), runs, "run_id")
+    sampled = firsts.where("api_id IS NOT NULL").join(runs, "run_id", "left")
     sampled = sampled.where("stall_seq IS NULL OR call_seq <= stall_seq")
     pools = top_up(sampled.select("run_id", "api_id"), fallbacks)
     pools = materialize(flag_matches(pools, landed_ids(read_landing(spark, landing or data_dir)), ["api_id"], "saved"))

@@ -55,10 +55,8 @@ def link_coin_mints(spark: SparkSession, data_dir: str, out_dir: str | None = No
             "coin_mints": Replace(catalog["coin_mints"].unionByName(links.where("added").select(COIN_MINTS.columns))),
         }
     )
-    mints = with_stored_id(output["mints"], catalog["mints"]).withColumnRenamed("id", "mint_id")
-    return links.join(mints, "mint_id").selectExpr(
-        "api_id", "stored_id AS stored_mint_id", "api_mint_id", "name AS mint_name", "added"
-    )
+    linked = with_stored_id(links.withColumnRenamed("mint_id", "id").join(output["mints"], "id"), catalog["mints"])
+    return linked.selectExpr("api_id", "stored_id AS stored_mint_id", "api_mint_id", "name AS mint_name", "added")
 
 
 def audit_new_coins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.functions.dates import partial_year
-from planchet.functions.json import once, parse_variant, string_at
+from planchet.functions.json import parse_variant, string_at
+from planchet.functions.sharing import once
 from planchet.operators.rows import row_counts, union_all
 from planchet.schemas import CATALOG, COINS, Table
 from planchet.sources.landing import fan_out
