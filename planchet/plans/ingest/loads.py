@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.operators.audit import with_audit_count
-from planchet.operators.documents import OK, loadable, read_documents
-from planchet.operators.ids import last_id, with_stored_id
+from planchet.operators.documents import OK, loadable, read_documents, rejected
+from planchet.operators.ids import last_id
 from planchet.operators.loader import Loader
 from planchet.operators.ordering import number_rows
 from planchet.operators.rows import empty_table
-from planchet.operators.skew import flag_matches
 from planchet.plans.reports.summaries import totals_by_issuer
 from planchet.schemas import CATALOG
-from planchet.sources.scratch import materialize, materialize_with
+from planchet.sources.scratch import materialize, materialize_with, scratch_folder, temporary_scratch
 from planchet.sources.warehouse import Append, Replace, Warehouse
 
 # A chunked load commits only after whole multiples of this many documents, and at the end.
@@ -36,16 +35,18 @@ def load_catalog(
     loaded fails the job before anything is committed.
     """
     catalog = Warehouse.output(spark, out_dir, data_dir)
-    before = catalog["coins"]
-    parsed, faulty = materialize_with(read_documents(spark, landing or data_dir), F.count_if(F.col("verdict") != OK))
-    if strict and faulty:
-        raise ValueError(f"{faulty} type files cannot be loaded; validate_documents lists them")
-    catalog.commit(Loader(catalog).changes(parsed))
+    outcomes_folder = scratch_folder(spark)
+    with temporary_scratch(spark):
+        parsed = materialize(read_documents(spark, landing or data_dir))
+        if strict and (faulty := rejected(parsed).count()):
+            raise ValueError(f"{faulty} type files cannot be loaded; validate_documents lists them")
+        changes = Loader(catalog).changes(parsed)
+        outcomes = changes["coins"].keys.selectExpr("id", "if(inserted, 'inserted', 'updated') AS outcome")
+        outcomes = materialize(outcomes, outcomes_folder)
+        catalog.commit(changes)
 
     issuers = catalog["issuers"].selectExpr("id AS issuer_id", "api_code AS issuer_code", "name AS issuer_name")
-    outcome = F.when(F.col("stored_id").isNull(), "inserted").when(F.col("loaded"), "updated").otherwise("kept")
-    coins = with_stored_id(catalog["coins"].join(issuers, "issuer_id", "left"), before)
-    coins = flag_matches(coins, loadable(parsed), ["api_id"], "loaded").withColumn("outcome", outcome)
+    coins = catalog["coins"].join(issuers, "issuer_id", "left").join(outcomes, "id", "left").fillna("kept", "outcome")
     coins = coins.select(
         "api_id", "outcome", "title", "issuer_code", "issuer_name", "min_year", "max_year", "weight", "tags"
     )
@@ -56,7 +57,8 @@ def bootstrap_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Build a catalogue from nothing but the landed documents, and report on its issuers."""
     catalog = Warehouse.output(spark, out_dir)
     catalog.commit({name: Replace(empty_table(spark, table)) for name, table in CATALOG.items() if name not in catalog})
-    catalog.commit(Loader(catalog).changes(materialize(read_documents(spark, data_dir))))
+    with temporary_scratch(spark):
+        catalog.commit(Loader(catalog).changes(materialize(read_documents(spark, data_dir))))
     issuers = catalog["issuers"].selectExpr("id AS issuer_id", "api_code", "name AS issuer_name")
     report = issuers.join(totals_by_issuer(catalog["coins"]), "issuer_id", "left")
     return report.fillna({"coin_count": 0, "demonetized_count": 0}).drop("issuer_id")
@@ -106,7 +108,8 @@ def load_catalog_in_chunks(
     """Load the landed documents in chunks, carrying on after the last commit in ``out_dir``; one row per attempt."""
     catalog = Warehouse.output(spark, out_dir, data_dir)
     done = catalog.progress.get("load", {}).get("last_path", "")
-    resume_load(catalog, materialize(read_documents(spark, data_dir).where(F.col("path") > done)), chunk)
+    with temporary_scratch(spark):
+        resume_load(catalog, materialize(read_documents(spark, data_dir).where(F.col("path") > done)), chunk)
     return (
         catalog[LOAD_LOG]
         .groupBy("attempt")
@@ -122,14 +125,15 @@ def load_catalog_restart(
     A row tells which attempts committed the coin's first and last document, its title between the attempts and at the
     end, and how many audit rows it gained.
     """
-    parsed, total = materialize_with(read_documents(spark, data_dir), F.count_if(F.col("verdict") == OK))
     stopped = Warehouse.output(spark, out_dir, data_dir)
     last_audit_id = last_id(stopped, "coin_audit")
-    resume_load(stopped, parsed, chunk, stop_after=total // 2)
+    with temporary_scratch(spark):
+        parsed, total = materialize_with(read_documents(spark, data_dir), F.count_if(F.col("verdict") == OK))
+        resume_load(stopped, parsed, chunk, stop_after=total // 2)
 
-    catalog = Warehouse(spark, stopped.location)
-    at_stop = catalog["coins"].selectExpr("id", "title AS title_at_stop")
-    resume_load(catalog, parsed, chunk)
+        catalog = Warehouse(spark, stopped.location)
+        at_stop = catalog["coins"].selectExpr("id", "title AS title_at_stop")
+        resume_load(catalog, parsed, chunk)
 
     attempts = catalog[LOAD_LOG].groupBy("api_id")
     attempts = attempts.agg(F.min("attempt").alias("first_attempt"), F.max("attempt").alias("last_attempt"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,13 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._as_path(self / name)):
             raise FileExistsError(f"{self / name} was written by another job")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new random name, give its location, and remove that subfolder afterwards."""
+        location = self / uuid.uuid4().hex
+        self._files.mkdirs(self._as_path(location))
+        try:
+            yield location
+        finally:
+            self._files.delete(self._as_path(location), True)

@@ -4,38 +4,63 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.session import is_local
+from planchet.sources.folders import Folder
+
+# Kept as a local property of Spark's, so that it also holds in the threads that a job starts.
+_CURRENT_SCRATCH = "planchet.scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new location under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    if current := context.getLocalProperty(_CURRENT_SCRATCH):
+        return current
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
         if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="planchet-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/planchet-{context.applicationId}/{uuid.uuid4().hex}"
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/planchet-{context.applicationId}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within this context when it ends. Nothing may read them afterwards."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_CURRENT_SCRATCH)
+    with Folder(spark, _scratch_root(spark)).temporary_subfolder() as location:
+        context.setLocalProperty(_CURRENT_SCRATCH, location)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_CURRENT_SCRATCH, outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and return them as read back from Parquet.
+def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Compute the rows now, once, and return them as read back from Parquet in a new scratch folder.
 
     This cuts the lineage. Later steps read only the columns they need, and the planner sees the table's true size.
     """
     spark = rows.sparkSession
-    location = scratch_folder(spark)
+    location = location or scratch_folder(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_with(rows: DataFrame, total: Column | None = None) -> tuple[DataFrame, int | float]:
-    """:func:`materialize`, and a total taken in the same pass: the row count, unless another aggregate is given."""
+def materialize_with(rows: DataFrame, total: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and a count taken in the same pass: that of all rows, unless another one is given."""
     observation = Observation()
     stored = materialize(rows.observe(observation, (F.count("*") if total is None else total).alias("total")))
     return stored, observation.get.get("total") or 0

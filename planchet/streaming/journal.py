@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from planchet.schemas import TABLES
 from planchet.sources.landing import fan_out
+from planchet.sources.scratch import temporary_scratch
 from planchet.sources.warehouse import Changes, Replace, Upsert, Warehouse
 
 # Batches are told apart by their start time. Remembering this many tolerates a clock that steps back.
@@ -77,7 +78,8 @@ def follow(
         batches = {int(re.findall(r"/batch=(\d+)/", path)[-1]) for path in rows.inputFiles()}
         for batch in sorted(batch for batch in batches.difference(applied) if batch > forgotten_before):
             applied = sorted([*applied, batch])[-_REMEMBERED_BATCHES:]
-            tables.commit(merge(rows.where(F.col("batch") == batch).drop("batch")), {name: applied})
+            with temporary_scratch(spark):
+                tables.commit(merge(rows.where(F.col("batch") == batch).drop("batch")), {name: applied})
 
     query = (
         stamped.writeStream.partitionBy("batch")

@@ -53,7 +53,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def out_dir(tmp_path):
-    return str(tmp_path / "out")
+    return str(tmp_path / "job output")
 
 
 @pytest.fixture

@@ -1,13 +1,16 @@
 """Publishing tables together, and scratch space."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from planchet.session import side_by_side
 from planchet.sources import warehouse
-from planchet.sources.scratch import materialize, materialize_with, scratch_folder
+from planchet.sources.scratch import materialize, materialize_with, scratch_folder, temporary_scratch
 from planchet.sources.warehouse import AddColumn, Append, Replace, Upsert, Warehouse
 from tests.support import assert_same_rows, snapshot, write_tables
 
@@ -102,14 +105,35 @@ def test_totals_are_taken_while_writing(spark):
     assert materialize_with(spark.range(5).join(materialize(spark.range(0)), "id"))[1] == 0
 
 
-def cluster_session(settings):
-    """A stand-in for a session on a cluster; the folder names are made up for the test."""
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
+    def exists(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    before = materialize(spark.range(1))
+    with temporary_scratch(spark):
+        within = side_by_side(spark, lambda: materialize(before), lambda: materialize(before))
+        assert all(map(exists, within))
+    assert not any(map(exists, within))
+    assert exists(before) and exists(materialize(before))
+
+
+def stand_in_session(master, settings):
+    """Just enough of a session to choose scratch space; the folder names are made up for the test."""
+    chosen = []
+    context = SimpleNamespace(
+        master=master,
+        applicationId="app",
+        getLocalProperty={}.get,
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: chosen[0] if chosen else None,
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
-    shared = scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}))
-    assert shared.startswith("hdfs:///shared/planchet-app/")
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    for master in ("yarn", "local[2]"):
+        shared = scratch_folder(stand_in_session(master, {"spark.checkpoint.dir": "hdfs:///shared/"}))
+        assert shared.startswith("hdfs:///shared/planchet-app/")
+    assert scratch_folder(stand_in_session("local[2]", {})).startswith(tempfile.gettempdir())
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}))
+        scratch_folder(stand_in_session("yarn", {}))
