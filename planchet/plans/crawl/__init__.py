@@ -1 +1 @@
-"""Planning and reviewing crawls from their recorded API calls. Nothing here goes to the network."""
+"""Planning and assessing crawls from their recorded API calls. Nothing here goes to the network."""

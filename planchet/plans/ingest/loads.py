@@ -13,6 +13,7 @@ from planchet.operators.ordering import number_rows
 from planchet.operators.rows import empty_table
 from planchet.plans.reports.summaries import totals_by_issuer
 from planchet.schemas import CATALOG
+from planchet.session import side_by_side
 from planchet.sources.scratch import materialize, materialize_with, scratch_folder, temporary_scratch
 from planchet.sources.warehouse import Append, Replace, Warehouse
 
@@ -35,19 +36,18 @@ def load_catalog(
     loaded fails the job before anything is committed.
     """
     catalog = Warehouse.output(spark, out_dir, data_dir)
-    outcomes_folder = scratch_folder(spark)
+    kept = scratch_folder(spark)
     with temporary_scratch(spark):
         parsed = materialize(read_documents(spark, landing or data_dir))
         if strict and (faulty := rejected(parsed).count()):
             raise ValueError(f"{faulty} type files cannot be loaded; validate_documents lists them")
-        changes = Loader(catalog).changes(parsed)
-        outcomes = changes["coins"].keys.selectExpr("id", "if(inserted, 'inserted', 'updated') AS outcome")
-        outcomes = materialize(outcomes, outcomes_folder)
-        catalog.commit(changes)
+        load = Loader(catalog).prepare(parsed)
+        loaded, _ = side_by_side(spark, lambda: materialize(load.coins, kept), lambda: catalog.commit(load.changes))
 
     issuers = catalog["issuers"].selectExpr("id AS issuer_id", "api_code AS issuer_code", "name AS issuer_name")
-    coins = catalog["coins"].join(issuers, "issuer_id", "left").join(outcomes, "id", "left").fillna("kept", "outcome")
-    coins = coins.select(
+    outcome = F.when(F.col("inserted"), "inserted").when(~F.col("inserted"), "updated").otherwise("kept")
+    coins = catalog["coins"].join(issuers, "issuer_id", "left").join(loaded, "api_id", "left")
+    coins = coins.withColumn("outcome", outcome).select(
         "api_id", "outcome", "title", "issuer_code", "issuer_name", "min_year", "max_year", "weight", "tags"
     )
     return with_audit_count(coins, catalog["coin_audit"], "audit_rows")
@@ -58,7 +58,7 @@ def bootstrap_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     catalog = Warehouse.output(spark, out_dir)
     catalog.commit({name: Replace(empty_table(spark, table)) for name, table in CATALOG.items() if name not in catalog})
     with temporary_scratch(spark):
-        catalog.commit(Loader(catalog).changes(materialize(read_documents(spark, data_dir))))
+        catalog.commit(Loader(catalog).prepare(materialize(read_documents(spark, data_dir))).changes, whole=True)
     issuers = catalog["issuers"].selectExpr("id AS issuer_id", "api_code", "name AS issuer_name")
     report = issuers.join(totals_by_issuer(catalog["coins"]), "issuer_id", "left")
     return report.fillna({"coin_count": 0, "demonetized_count": 0}).drop("issuer_id")
@@ -81,7 +81,7 @@ def resume_load(catalog: Warehouse, parsed: DataFrame, chunk: int, stop_after: i
         files = parsed.where((F.col("path") > done) & (F.col("path") <= end))
         log = loadable(files).select("path", "api_id", F.lit(attempt).alias("attempt"))
         done = max(done, end)
-        changes = Loader(catalog).changes(files) | {LOAD_LOG: Append(log)}
+        changes = Loader(catalog).prepare(files).changes | {LOAD_LOG: Append(log)}
         catalog.commit(changes, {"load": {"attempt": attempt, "last_path": done}})
 
 
@@ -103,13 +103,17 @@ def _paths_at(parsed: DataFrame, numbers: list[int]) -> list[str]:
 
 
 def load_catalog_in_chunks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int = CHUNK_DOCUMENTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing: str | None = None,
+    chunk: int = CHUNK_DOCUMENTS,
 ) -> DataFrame:
     """Load the landed documents in chunks, carrying on after the last commit in ``out_dir``; one row per attempt."""
     catalog = Warehouse.output(spark, out_dir, data_dir)
     done = catalog.progress.get("load", {}).get("last_path", "")
     with temporary_scratch(spark):
-        resume_load(catalog, materialize(read_documents(spark, data_dir).where(F.col("path") > done)), chunk)
+        resume_load(catalog, materialize(read_documents(spark, landing or data_dir).where(F.col("path") > done)), chunk)
     return (
         catalog[LOAD_LOG]
         .groupBy("attempt")
@@ -120,7 +124,7 @@ def load_catalog_in_chunks(
 def load_catalog_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int = CHUNK_DOCUMENTS
 ) -> DataFrame:
-    """A recovery drill: stop a chunked load halfway, resume it from its saved progress, and show each coin's path.
+    """A recovery drill: stop a chunked load halfway, resume it from its saved progress, and report on each coin.
 
     A row tells which attempts committed the coin's first and last document, its title between the attempts and at the
     end, and how many audit rows it gained.
@@ -132,12 +136,12 @@ def load_catalog_restart(
         resume_load(stopped, parsed, chunk, stop_after=total // 2)
 
         catalog = Warehouse(spark, stopped.location)
-        at_stop = catalog["coins"].selectExpr("id", "title AS title_at_stop")
+        at_stop = catalog["coins"].selectExpr("api_id", "title AS title_at_stop")
         resume_load(catalog, parsed, chunk)
 
     attempts = catalog[LOAD_LOG].groupBy("api_id")
     attempts = attempts.agg(F.min("attempt").alias("first_attempt"), F.max("attempt").alias("last_attempt"))
-    coins = attempts.join(catalog["coins"].join(at_stop, "id", "left"), "api_id")
+    coins = attempts.join(catalog["coins"], "api_id").join(at_stop, "api_id", "left")
     new_audit = catalog["coin_audit"].where(F.col("id") > last_audit_id)
     return with_audit_count(coins, new_audit, "new_audit_rows").select(
         "api_id", "first_attempt", "last_attempt", "title_at_stop", "title", "new_audit_rows"

@@ -24,6 +24,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._as_path(self / name))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.getFileStatus(self._as_path(self / name)).isFile()
+
     def matches(self, pattern: str) -> list[str]:
         """The full locations that match a glob pattern."""
         return [found.getPath().toString() for found in self._files.globStatus(self._as_path(self / pattern)) or []]

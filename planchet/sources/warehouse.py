@@ -22,9 +22,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from planchet.operators.rows import add_column, overlay
+from planchet.operators.rows import add_column, overlay, union_all
 from planchet.schemas import TABLES
 from planchet.session import side_by_side
 from planchet.sources.folders import Folder
@@ -79,13 +79,14 @@ Changes = dict[str, Change]
 
 @dataclass(frozen=True)
 class _Layout:
-    """A table in the manifest: the rows in ``parts``, overlaid by key with those in ``patches``."""
+    """A table in the manifest: the rows in ``parts``, and perhaps those delivered, overlaid with ``patches``."""
 
     schema: dict
     parts: list[str]
     format: str = "parquet"
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    extends_delivered: bool = False
 
 
 class Warehouse:
@@ -133,19 +134,20 @@ class Warehouse:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def delivered_in(self, name: str) -> str | None:
+    def delivered_in(self, name: str) -> Folder | None:
         """The folder, this one or an origin, where ``<name>.parquet`` lies and new files for the table arrive."""
         if self.folder.exists(f"{name}.parquet"):
-            return self.location
+            return self.folder
         return self._origin.delivered_in(name) if self._origin else None
 
-    def commit(self, changes: Mapping[str, Change], progress: Mapping[str, object] | None = None) -> None:
+    def commit(self, changes: Changes, progress: Mapping[str, object] | None = None, whole: bool = False) -> None:
         """Write all changes, then publish them in one step together with the given entries of ``progress``.
 
-        The first change to a table of the origin copies it here whole. After that, appends and upserts write only
-        their own rows.
+        Appends and upserts write only their own rows. The whole table is written instead if ``whole`` is set, or if it
+        has so far been read from the origin.
         """
-        written = side_by_side(self.spark, *(partial(self._stage, name, change) for name, change in changes.items()))
+        writes = [partial(self._stage, name, change, whole) for name, change in changes.items()]
+        written = side_by_side(self.spark, *writes)
         layouts = self._layouts | dict(zip(changes, written))
         manifest = {
             "origin": {"location": self._origin.location, "version": self._origin.version} if self._origin else None,
@@ -167,26 +169,34 @@ class Warehouse:
 
     def _open(self, name: str) -> DataFrame:
         if name in self._layouts:
-            return self._read(self._layouts[name])
+            return self._read(name, self._layouts[name])
         if self._origin is not None and not self._holds(name):
             return self._origin[name]
-        reader = self.spark.read.schema(TABLES[name].ddl) if name in TABLES else self.spark.read
-        return reader.parquet(self.folder / f"{name}.parquet")
-
-    def _read(self, layout: _Layout) -> DataFrame:
-        def scan(folders: list[str], schema: StructType) -> DataFrame:
-            return self.spark.read.load([self.folder / name for name in folders], layout.format, schema)
-
-        rows = scan(layout.parts, StructType.fromJson(layout.schema))
+        return self._read_delivered(name)
+
+    def _read_delivered(self, name: str) -> DataFrame:
+        """A declared table has just its declared columns, in their order, even if its folder is partitioned."""
+        location = self.folder / f"{name}.parquet"
+        if name not in TABLES:
+            return self.spark.read.parquet(location)
+        return self.spark.read.schema(TABLES[name].ddl).parquet(location).selectExpr(TABLES[name].columns)
+
+    def _read(self, name: str, layout: _Layout) -> DataFrame:
+        def scan(folders: list[str], fields: list[StructField]) -> DataFrame:
+            return self.spark.read.load([self.folder / folder for folder in folders], layout.format, StructType(fields))
+
+        schema = StructType.fromJson(layout.schema)
+        parts = [scan(layout.parts, schema.fields)] if layout.parts else []
+        rows = union_all([self._read_delivered(name).to(schema), *parts] if layout.extends_delivered else parts)
         if not layout.patches:
             return rows
-        patches = scan(layout.patches, StructType.fromJson(layout.schema).add("_commit", "integer"))
+        patches = scan(layout.patches, [*schema.fields, StructField("_commit", IntegerType())])
         # A key has at most one row in each patch, so these windows stay below MAX_FOLDERS rows.
         age = F.row_number().over(Window.partitionBy(*layout.key).orderBy(F.desc("_commit")))
         latest = patches if len(layout.patches) == 1 else patches.withColumn("_age", age).where("_age = 1")
         return overlay(rows, latest, layout.key, keys=patches)
 
-    def _stage(self, name: str, change: Change) -> _Layout:
+    def _stage(self, name: str, change: Change, whole: bool) -> _Layout:
         """Write one change where no reader looks yet, and return the layout that its table will have."""
         if isinstance(change, Replace):
             return self._rewrite(name, change.rows, change.format)
@@ -194,8 +204,8 @@ class Warehouse:
             return self._rewrite(name, change.rows)
 
         stored = self[name]
-        layout = self._layouts.get(name) or _Layout(stored.schema.jsonValue(), [f"{name}.parquet"])
-        if not self._holds(name) or len(layout.parts + layout.patches) >= MAX_FOLDERS:
+        layout = self._layouts.get(name) or _Layout(stored.schema.jsonValue(), [], extends_delivered=True)
+        if whole or not self._holds(name) or len(layout.parts + layout.patches) >= MAX_FOLDERS:
             return self._rewrite(name, _applied(stored, change), layout.format)
         if isinstance(change, AddColumn):
             return replace(layout, schema=_applied(stored, change).schema.jsonValue())

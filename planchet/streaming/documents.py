@@ -38,8 +38,11 @@ def stream_load_catalog(
     catalog = Warehouse.output(spark, out_dir, data_dir)
     if "ids_before_stream" not in catalog.progress:
         catalog.commit({}, {"ids_before_stream": {table: last_id(catalog, table) for table in ("coins", "coin_audit")}})
-    documents = stream_documents(spark, landing or data_dir, pace)
-    follow(documents, catalog, "documents", lambda batch: Loader(catalog, out_of_order=True).changes(batch), pace)
+
+    def merge(batch: DataFrame) -> Changes:
+        return Loader(catalog, out_of_order=True).prepare(batch).changes
+
+    follow(stream_documents(spark, landing or data_dir, pace), catalog, "documents", merge, pace)
 
     before = catalog.progress["ids_before_stream"]
     coins = catalog["coins"].join(provenance(catalog, "coins"), "id")

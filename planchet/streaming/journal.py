@@ -48,7 +48,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
     if folder is None:
         raise FileNotFoundError(f"There is no {name}.parquet in {data_dir}")
     # Spark streams a single file only if a pattern names it.
-    return stream_reader(spark, pace).schema(TABLES[name].ddl).parquet(f"{folder}/{{{name}.parquet}}")
+    source = f"{{{name}.parquet}}" if folder.is_file(f"{name}.parquet") else f"{name}.parquet"
+    return stream_reader(spark, pace).schema(TABLES[name].ddl).parquet(folder / source)
 
 
 def stream_to_parse(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:

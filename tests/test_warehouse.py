@@ -1,6 +1,7 @@
 """Publishing tables together, and scratch space."""
 
 import tempfile
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,11 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from planchet import jobs
+from planchet.schemas import COIN_AUDIT
 from planchet.session import side_by_side
 from planchet.sources import warehouse
 from planchet.sources.scratch import materialize, materialize_with, scratch_folder, temporary_scratch
 from planchet.sources.warehouse import AddColumn, Append, Replace, Upsert, Warehouse
-from tests.support import assert_same_rows, snapshot, write_tables
+from tests.support import assert_same_rows, snapshot, write_rows, write_tables
 
 
 def notes(spark, *rows):
@@ -91,6 +94,22 @@ def test_changes_in_place_keep_the_delivered_files(spark, tmp_path):
     assert any(path.endswith("/mints.parquet") for path in mints.inputFiles())
 
 
+def test_a_partitioned_table_can_be_read_streamed_and_extended_in_place(spark, tmp_path):
+    for day in (1, 2):
+        row = {"id": day, "action_time": datetime(2025, 1, day)}
+        write_rows(tmp_path / f"coin_audit.parquet/day={day}/rows.parquet", "coin_audit", [row])
+    assert jobs.stream_load_sessions(spark, str(tmp_path)).count() == 2
+
+    tables = Warehouse(spark, str(tmp_path))
+    assert tables["coin_audit"].columns == COIN_AUDIT.columns
+    tables.commit({"coin_audit": AddColumn("who", "string", after="id")})
+    tables.commit({"coin_audit": Append(tables["coin_audit"].withColumn("who", F.lit("copy")))})
+    assert tables["coin_audit"].columns[:3] == ["id", "who", "coin_api_id"]
+    assert_same_rows(
+        tables["coin_audit"].select("id", "who").collect(), [(1, None), (2, None), (1, "copy"), (2, "copy")]
+    )
+
+
 def test_a_writer_that_missed_a_commit_fails(spark, out_dir):
     one, other = Warehouse(spark, out_dir), Warehouse(spark, out_dir)
     one.commit({}, {"writer": "one"})
