@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from planchet.functions.sharing import bind
 from planchet.schemas import COINS
 
 # The largest magnitude that coins.value_numeric holds.
@@ -15,10 +16,15 @@ MAX_FACE_VALUE = Decimal("99999999.999999")
 _NUMERAL = r"(?iU)\A\s*([+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?))\s*\z"
 
 
-def _numeral(text: Column) -> tuple[Column, Column]:
-    """The number in the text without the white space around it (``''`` if there is none), and its rough magnitude."""
-    numeral = F.regexp_extract(text, _NUMERAL, 1)
-    return numeral, F.abs(numeral.try_cast("double"))
+def face_value(text: Column) -> Column:
+    """A face value rounded half away from zero to six places, or null where :func:`face_value_warning` objects."""
+
+    def rounded(numeral: Column) -> Column:
+        # The decimal cast refuses a zero with a large exponent, and is very slow on a vanishingly small number.
+        castable = F.when(numeral.try_cast("double") == 0, "0").otherwise(numeral)
+        return F.when(_warning(numeral).isNull(), castable.try_cast(COINS["value_numeric"].type))
+
+    return bind(F.regexp_extract(text, _NUMERAL, 1), rounded)
 
 
 def face_value_warning(text: Column) -> Column:
@@ -26,23 +32,20 @@ def face_value_warning(text: Column) -> Column:
 
     The range applies before rounding, so 99999999.9999994 is too large although it would round to a value that fits.
     """
-    numeral, magnitude = _numeral(text)
+    return bind(F.regexp_extract(text, _NUMERAL, 1), _warning)
+
+
+def _warning(numeral: Column) -> Column:
+    """``numeral`` is the number without the white space around it, or ``''`` if the text was none."""
+    fits_easily = F.abs(numeral.try_cast("double")) < int(MAX_FACE_VALUE)
     fits_exactly = F.abs(numeral.try_cast("decimal(38,28)")) <= MAX_FACE_VALUE
     return (
         F.when(numeral == "", "unparsable")
-        .when(text.isNull() | (magnitude < int(MAX_FACE_VALUE)) | fits_exactly, None)
+        .when(numeral.isNull() | fits_easily | fits_exactly, None)
         .otherwise("out_of_range")
     )
 
 
-def face_value(text: Column) -> Column:
-    """A face value rounded half away from zero to six places, or null where :func:`face_value_warning` objects."""
-    numeral, magnitude = _numeral(text)
-    # The decimal cast refuses a zero with a large exponent and is very slow on a vanishing one.
-    storable = F.when(magnitude == 0, "0").otherwise(numeral).try_cast(COINS["value_numeric"].type)
-    return F.when(face_value_warning(text).isNull(), storable)
-
-
 def digits_id(text: Column) -> Column:
     """The id that 1 to 18 ASCII digits spell; null for any other text."""
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.cast("bigint"))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planchet.functions.numbers import mean
 from planchet.operators.neighbors import nearest_neighbors
 from planchet.sources.scratch import materialize_with
 from planchet.sources.warehouse import Warehouse
@@ -41,9 +42,10 @@ def cluster_coin_standards(spark: SparkSession, data_dir: str, clusters: int = 1
 
 
 def _learn_centres(points: DataFrame, clusters: int, seed: int) -> list[tuple[float, float]]:
-    """Means are rounded, so that the order in which Spark adds up does not show in the centres."""
+    """The grid's means come from exact sums, so that the order in which Spark adds up cannot move the centres."""
     squares = points.groupBy(F.expr("rint(x * 100)"), F.expr("rint(y * 100)"))
-    grid = squares.agg(F.expr("array(round(avg(x), 9), round(avg(y), 9)) AS point"), F.count("*").alias("coins"))
+    point = F.array([mean(F.col(axis).cast("decimal(12,9)")) for axis in ("x", "y")])
+    grid = squares.agg(point.alias("point"), F.count("*").alias("coins"))
     grid, size = materialize_with(grid.select("point", "coins"))
     if size <= clusters:
         return sorted(tuple(row.point) for row in grid.collect())

@@ -19,7 +19,8 @@ def mint_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of mints that struck the same coins: how many, what share of their joint output, and since when.
 
     Coins with the same set of mints are counted together first. Only the mints of one such team are then paired, and
-    each of those pairs is a row of the result; the coins of a mint, however many, are never paired.
+    each of those pairs is a row of the result. A team cannot outgrow the mints table, and the coins of a mint, however
+    many, are never paired.
     """
     catalog = Warehouse(spark, data_dir)
     teams = materialize(
