@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from planchet import jobs
@@ -25,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name in jobs.__all__:
         job = getattr(jobs, name)
-        description = inspect.getdoc(job).replace("``", "")
+        description = re.sub(r":\w+:`~?|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
         _add_options(command, job)

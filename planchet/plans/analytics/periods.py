@@ -89,7 +89,10 @@ def types_in_production_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Estimate the 10th, 50th, 90th and 99th percentile of weight per 50 years, which unit mistakes hardly move."""
+    """Estimate the 10th, 50th, 90th and 99th percentile of weight per 50 years, which unit mistakes hardly move.
+
+    Each is one of the period's own weights, and its rank is off by at most ``rank_error`` of the period's coins.
+    """
     weighed = Warehouse(spark, data_dir)["coins"].where("min_year IS NOT NULL AND weight IS NOT NULL")
     quantiles = F.percentile_approx("weight", list(QUANTILES.values()), round(1 / rank_error))
     return weighed.groupBy(period_start(F.col("min_year")).alias("period_start")).agg(

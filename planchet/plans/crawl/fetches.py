@@ -31,7 +31,11 @@ FETCHED_FOLDER = "fetched"
 
 
 def pending_ids(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """The discovered ids that are not saved yet, with the number of runs that listed each."""
+    """The discovered ids that are not saved yet, with the number of runs that listed each.
+
+    A restarted crawl fetches only these. An id counts as saved by its file's name alone; ``refetch_damaged_files``
+    finds those whose file is of no use.
+    """
     listed = sightings(read_calls(spark, data_dir), *LISTING_KINDS)
     discovered = listed.groupBy("api_id").agg(F.count_distinct("run_id").alias("run_count"))
     return pending(discovered, read_landing(spark, landing or data_dir))
@@ -40,7 +44,11 @@ def pending_ids(spark: SparkSession, data_dir: str, landing: str | None = None)
 def select_detail_fetches(
     spark: SparkSession, data_dir: str, budget: int = REQUEST_BUDGET, target: int = FETCH_TARGET, seed: int = 0
 ) -> DataFrame:
-    """A random choice of each run's pending ids, as many as its request budget still allows."""
+    """A random choice of each run's pending ids, as many as its request budget still allows.
+
+    Every pending id is equally likely, so a crawl that cannot fetch them all still samples fairly. ``slot`` gives the
+    order from 1, and the choice repeats for the same ``seed``.
+    """
     listed = sightings(read_calls(spark, data_dir), *LISTING_KINDS).select("run_id", "api_id").distinct()
     runs = allowances(Warehouse(spark, data_dir)["api_calls"], budget, target)
     return draw_fetches(pending(listed, read_landing(spark, data_dir)), runs, target, seed)
@@ -122,7 +130,11 @@ def land_detail_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line of counters: ids discovered, saved and pending, files found, and documents and coins loadable."""
+    """One line of counters: ids discovered, saved and pending, files found, and documents and coins loadable.
+
+    The gaps between them show where ids are lost on the way from a search to the catalogue. All six come from one pass
+    over the calls and one over the files.
+    """
     listed = sightings(read_calls(spark, data_dir), *LISTING_KINDS).selectExpr("api_id", "'listed' AS event")
     files = read_documents(spark, data_dir).withColumn("named_id", landed_id("path"))
     landed = files.selectExpr("stack(2, named_id, 'saved', api_id, verdict) AS (api_id, event)")

@@ -23,7 +23,10 @@ def read_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def discovered_id_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct ids on each run's sampled pages, with the first call that lists each and its number of mentions."""
+    """The distinct ids on each run's sampled pages, with the first call that lists each and its number of mentions.
+
+    Listings come in several shapes, which :mod:`planchet.operators.responses` reads. A repeated call counts once.
+    """
     pages = listings(read_calls(spark, data_dir), "page").select("run_id", "call_seq", "ids").distinct()
     return (
         pages.withColumn("api_id", F.explode("ids"))
@@ -33,12 +36,20 @@ def discovered_id_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each run's pool grows: the new ids on every sampled page, and the pool's size after it."""
+    """How each run's pool grows: the new ids on every sampled page, and the pool's size after it.
+
+    Pages are taken in ``call_seq`` order. A curve that flattens early shows a crawl that spends requests on ids it
+    already has.
+    """
     return growth(first_listings(listings(read_calls(spark, data_dir), "page"))).drop("streak")
 
 
 def discovery_stall(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
-    """The streak of pages without a new id at every sampled page, and where each run should have stopped."""
+    """The streak of pages without a new id at every sampled page, and where each run should have stopped.
+
+    ``stop_here`` marks a run's first page with a streak above ``patience``. Failed calls neither extend nor break a
+    streak.
+    """
     curve = growth(first_listings(listings(read_calls(spark, data_dir), "page")))
     stops = stalls(curve, patience).selectExpr("run_id", "stall_seq AS call_seq", "true AS stop_here")
     marked = curve.join(stops, ["run_id", "call_seq"], "left").fillna({"stop_here": False})
@@ -46,7 +57,11 @@ def discovery_stall(spark: SparkSession, data_dir: str, patience: int = PATIENCE
 
 
 def top_up_pool(spark: SparkSession, data_dir: str, small: int = SMALL_POOL, full: int = FULL_POOL) -> DataFrame:
-    """Each run's pool after a small one is topped up from fallback pages, with the page that added each id."""
+    """Each run's pool after a small one is topped up from fallback pages, with the page that added each id.
+
+    A pool under ``small`` ids takes whole unfiltered pages in page order until it passes ``full``. ``fallback_page`` is
+    null for the ids that the sampled pages found.
+    """
     pages, fallbacks = read_listings(spark, data_dir)
     sampled = materialize(pages.selectExpr("run_id", "explode(ids) AS api_id").distinct())
     return top_up(sampled, fallbacks, small, full)

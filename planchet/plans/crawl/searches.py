@@ -29,12 +29,19 @@ PAGE_SIZE = 100
 
 
 def extract_issuer_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issuer codes in recorded issuer listings, each with its place in the list."""
+    """The issuer codes in recorded issuer listings, each with its place in the list.
+
+    They are what searches by issuer are drawn from. A code that a listing has twice keeps both rows.
+    """
     return issuer_codes(read_calls(spark, data_dir)).distinct()
 
 
 def build_search_pool(spark: SparkSession, data_dir: str, issuers: int = ISSUER_SAMPLE, seed: int = 0) -> DataFrame:
-    """Each run's searches in random order: the fixed years and terms, and a sample of the issuers it listed."""
+    """Each run's searches in random order: the fixed years and terms, and a sample of the issuers it listed.
+
+    Mixing the strategies spreads a crawl over the whole catalogue even if it ends early. ``slot`` gives the order from
+    1, and both sample and order repeat for the same ``seed``.
+    """
     codes = extract_issuer_codes(spark, data_dir)
     place = ["call_seq", "item_no"]
     sampled = top_per_group(codes, ["run_id"], [lot(seed, "run_id", *place), *place], issuers)
@@ -52,7 +59,10 @@ def build_search_pool(spark: SparkSession, data_dir: str, issuers: int = ISSUER_
 
 
 def pick_search_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE, seed: int = 0) -> DataFrame:
-    """For each probe that found anything: how many pages its search has, and one of them drawn at random."""
+    """For each probe that found anything: how many pages its search has, and one of them drawn at random.
+
+    Always reading page 1 would find the same ids in every run. The draw repeats for the same ``seed``.
+    """
     probes = successful_calls(read_calls(spark, data_dir), "probe")
     return (
         probes.select("run_id", "call_seq", "strategy", "value", result_total("response").alias("total"))
@@ -64,7 +74,10 @@ def pick_search_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_
 
 
 def search_strategy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each search strategy, the ids it was first to find in a run, and how many per request are not yet stored."""
+    """For each search strategy, the ids it was first to find in a run, and how many per request are not yet stored.
+
+    Probes and failed calls count as requests, since they use up the budget too.
+    """
     tables = Warehouse(spark, data_dir)
     is_search = "kind IN ('probe', 'page') AND strategy IS NOT NULL"
     requests = tables["api_calls"].where(is_search).select("run_id", "call_seq", "strategy").distinct()

@@ -54,7 +54,11 @@ def load_catalog(
 
 
 def bootstrap_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a catalogue from nothing but the landed documents, and report on its issuers."""
+    """Build a catalogue from nothing but the landed documents, and report on its issuers.
+
+    The six tables are created empty and then loaded as usual. An issuer whose coins have all moved on to another in a
+    later document stays, with a ``coin_count`` of 0.
+    """
     catalog = Warehouse.output(spark, out_dir)
     catalog.commit({name: Replace(empty_table(spark, table)) for name, table in CATALOG.items() if name not in catalog})
     with temporary_scratch(spark):

@@ -19,7 +19,11 @@ from planchet.sources.warehouse import Replace, Warehouse
 
 
 def upsert_issuers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All issuers after merging in those that the documents name; the last mention wins."""
+    """All issuers after merging in those that the documents name; the last mention wins.
+
+    A mention counts only if it has both a code and a name. It overwrites the name and the Wikidata id, even with a
+    null, while the code keeps its first spelling.
+    """
     catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
     mentioned = Loader(catalog).issuers(loadable(read_documents(spark, data_dir)))
     output.commit({"issuers": Replace(overlay(catalog["issuers"], mentioned))})
@@ -28,7 +32,10 @@ def upsert_issuers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def upsert_mints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All mints after merging in those that the documents mention, without multiplying keyless ones."""
+    """All mints after merging in those that the documents mention, without multiplying keyless ones.
+
+    A mention with a key adds or renames that mint. One without a key adds a mint only if none has its name by then.
+    """
     catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
     documents = materialize(loadable(read_documents(spark, data_dir)).select("path", "api_id", "mints"))
     output.commit({"mints": Replace(overlay(catalog["mints"], Loader(catalog).mints(documents)))})
@@ -36,13 +43,21 @@ def upsert_mints(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def assign_coin_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The local id of every documented coin. Stored coins keep theirs; new ones get rising ids in order of arrival."""
+    """The local id of every documented coin. Stored coins keep theirs; new ones get rising ids in order of arrival.
+
+    A coin arrives with its first loadable document by path. New ids start above every id that a link or relation names,
+    so that no dangling row adopts a new coin, and the same tables always give the same ids.
+    """
     claims = Loader(Warehouse(spark, data_dir)).coin_ids(loadable(read_documents(spark, data_dir)))
     return claims.selectExpr("first.api_id", "id", "stored.id AS stored_id", "arrival_no")
 
 
 def link_coin_mints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every pair of coin and mint in the documents, resolved by key or by name, and whether its link is new."""
+    """Every pair of coin and mint in the documents, resolved by key or by name, and whether its link is new.
+
+    Superseded documents count too, and no link is ever removed. ``stored_mint_id`` is null for a mint that the load
+    adds.
+    """
     catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
     documents = loadable(read_documents(spark, data_dir))
     documents = materialize(documents.select("path", "api_id", "title", "issuer", "mints"))
@@ -60,7 +75,10 @@ def link_coin_mints(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def audit_new_coins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The audit rows that a load adds: one per inserted coin, and none for updates."""
+    """The audit rows that a load adds: one per inserted coin, and none for updates.
+
+    The notes quote the title in the coin's first document. ``coin_audit`` is written with its old rows and these.
+    """
     catalog = Warehouse(spark, data_dir)
     loader = Loader(catalog)
     claims, last_audit_id = side_by_side(

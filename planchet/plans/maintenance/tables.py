@@ -16,7 +16,11 @@ from planchet.sources.warehouse import AddColumn, Replace, Upsert, Warehouse
 
 
 def create_catalog_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create the six declared tables with all given rows, and profile each column as read back."""
+    """Create the six declared tables with all given rows, and profile each column as read back.
+
+    Rows are stored as they are, even those that break a rule. The counts of rows and nulls and the longest text in each
+    column can be compared with the source to show that nothing was lost.
+    """
     given, catalog = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
     catalog.commit({name: Replace(given[name]) for name in CATALOG})
     return union_all(_column_profile(table, catalog[name]) for name, table in CATALOG.items())
@@ -41,7 +45,11 @@ def migrate_coins(catalog: Warehouse) -> None:
 
 
 def backfill_demonetization_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill missing demonetization years from the coins' archived JSON, and return the coins that got one."""
+    """Fill missing demonetization years from the coins' archived JSON, and return the coins that got one.
+
+    The column was added after many coins had been loaded. A year that is there is never overwritten, and a date without
+    digits gives none, so a second run returns nothing.
+    """
     catalog = Warehouse.output(spark, out_dir, data_dir)
     coins = catalog["coins"]
     raw_date = string_at(parse_variant(F.col("raw_json")), "$.demonetization.demonetization_date")

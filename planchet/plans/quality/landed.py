@@ -19,7 +19,10 @@ VERSIONED_COLUMNS = ("title", "min_year", "max_year", "weight")
 
 
 def reload_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of a load: one row for each stored value that a coin's last document would overwrite."""
+    """A dry run of a load: one row for each stored value that a coin's last document would overwrite.
+
+    Values are compared exactly and shown as text. New coins, and stored ones without a document, give no rows.
+    """
     latest = latest_documents(read_documents(spark, data_dir), *COMPARED_COLUMNS)
     pairs = ", ".join(f"'{column}', string({column}), string(latest.{column})" for column in COMPARED_COLUMNS)
     return (
@@ -56,7 +59,10 @@ def stale_mint_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that count as saved because a file is named for them, although no loadable document has them."""
+    """Ids that count as saved because a file is named for them, although no loadable document has them.
+
+    A crawl would skip these ids for ever. Their files may be cut off, empty, an error page, or about another id.
+    """
     sound = loadable(read_documents(spark, data_dir)).select("api_id").distinct()
     damaged = landed_ids(read_landing(spark, data_dir)).join(sound, "api_id", "left_anti")
     return flag_matches(damaged, Warehouse(spark, data_dir)["coins"], ["api_id"], "in_catalog")
@@ -83,5 +89,9 @@ def coin_version_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of the landed documents with each JSON type it takes, to spot new keys and changing types."""
+    """Every field of the landed documents with each JSON type it takes, to spot new keys and changing types.
+
+    The loader reads a fixed set of fields and would not notice either. A path such as ``mints[].id`` reaches into
+    arrays, and an explicit null counts as a value.
+    """
     return field_profile(read_contents(spark, data_dir).where(is_type_file("path")), "content")

@@ -23,7 +23,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the insert log with the stored coins: each id is ``ok``, ``unaudited``, ``reinserted`` or ``deleted``."""
+    """Match the insert log with the stored coins: each id is ``ok``, ``unaudited``, ``reinserted`` or ``deleted``.
+
+    Audit rows outlive their coin, so an id that is logged but not stored was deleted, and one logged twice came back.
+    """
     catalog = Warehouse(spark, data_dir)
     logged = catalog["coin_audit"].where((F.col("action") == INSERT_ACTION) & F.col("coin_api_id").isNotNull())
     events = logged.selectExpr("coin_api_id AS api_id", "action_time", "false AS stored").unionByName(
@@ -40,7 +43,11 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manual_edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand edits that a reload would undo: coins whose title, weight, tags or flag differ from their JSON."""
+    """Hand edits that a reload would undo: coins whose title, weight, tags or flag differ from their JSON.
+
+    The archived document is read as a load would read it, and compared exactly. Coins whose JSON has no id were never
+    loaded from a document and are left out.
+    """
     coins = with_document(fan_out(Warehouse(spark, data_dir)["coins"], "id"), "raw_json").where("doc.id IS NOT NULL")
     archived = {
         "title_edited": ("title", F.col("doc.title")),
@@ -53,7 +60,11 @@ def manual_edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issuer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each issuer, how many of its coins lack years, a face value, a weight, a picture or a mint."""
+    """For each issuer, how many of its coins lack years, a face value, a weight, a picture or a mint.
+
+    ``complete_share`` is the fraction with none of these gaps. A low one shows where the next crawl or hand entry helps
+    most.
+    """
     catalog = Warehouse(spark, data_dir)
     links = catalog["coin_mints"].join(mint_names(catalog["mints"]), "mint_id", "left_semi")
     struck = links.selectExpr("coin_id AS id", "false AS no_mint").distinct()

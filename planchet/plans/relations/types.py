@@ -20,7 +20,10 @@ def relation_edges(catalog: Warehouse) -> DataFrame:
 
 
 def related_type_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group types into families connected by any chain of relations, each named by its lowest source id."""
+    """Group types into families connected by any chain of relations, each named by its lowest source id.
+
+    Relations count in both directions, also through ids that are not stored. An unrelated coin is a family of one.
+    """
     catalog = Warehouse(spark, data_dir)
     members = connected_components(relation_edges(catalog)).toDF("api_id", "component")
     families = members.groupBy("component").agg(F.min("api_id").alias("lowest"), F.count("*").alias("members"))
@@ -38,7 +41,10 @@ def related_type_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_type_distance(spark: SparkSession, data_dir: str, code: str = "quelmira") -> DataFrame:
-    """Every type that relations lead to from one issuer's coins, in how few steps, and whether it is stored yet."""
+    """Every type that relations lead to from one issuer's coins, in how few steps, and whether it is stored yet.
+
+    Relations are followed one way, to any depth. The types that are not stored are candidates for the next crawl.
+    """
     catalog = Warehouse(spark, data_dir)
     coins = catalog["coins"]
     starts = coins.join(issuer_names(issuers_with_code(catalog["issuers"], code)), "issuer_id", "left_semi")
@@ -47,7 +53,10 @@ def related_type_distance(spark: SparkSession, data_dir: str, code: str = "quelm
 
 
 def related_type_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of all stored coins over the distinct relations between two different ones."""
+    """PageRank of all stored coins over the distinct relations between two different ones.
+
+    A high ``score`` marks a type that many others point at, directly or through further types. Scores add up to 1.
+    """
     catalog = Warehouse(spark, data_dir)
     coins = catalog["coins"]
     relations = resolve_ids(catalog["related_types"], "related_api_id", coins, "api_id", "dst")

@@ -19,7 +19,11 @@ OUTCOMES = ("successful", "bad_body", "rate_limited", "server_errors", "network_
 def stream_call_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count calls by hour and kind: successful, empty or cut off, rate-limited, and failed in three ways."""
+    """Count calls by hour and kind: successful, empty or cut off, rate-limited, and failed in three ways.
+
+    Every call counts once, under exactly one of :data:`OUTCOMES`, in the hour it was made however late it arrives. The
+    counts are kept in the table ``call_health``.
+    """
     tables = Warehouse.output(spark, out_dir)
     status = F.col("status")
     outcome = (
