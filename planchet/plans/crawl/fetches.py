@@ -117,7 +117,7 @@ def land_detail_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     They are written as JSON Lines and not as one file each, and ``out_dir`` is a landing folder for the loader.
     """
-    landing = Warehouse.output(spark, out_dir)
+    landing = Warehouse.side_output(spark, out_dir, data_dir)
     landing.commit({"type_files": Replace(fetched_files(read_calls(spark, data_dir)), "json")})
     return landing["type_files"].select(
         "api_id",
@@ -137,10 +137,10 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listed = sightings(read_calls(spark, data_dir), *LISTING_KINDS).selectExpr("api_id", "'listed' AS event")
     files = read_documents(spark, data_dir).withColumn("named_id", landed_id("path"))
+    # Each file gives two events: the id in its name was saved, and the id inside it got a verdict.
     landed = files.selectExpr("stack(2, named_id, 'saved', api_id, verdict) AS (api_id, event)")
-    per_id = union_all([listed, landed]).groupBy("api_id").agg(
-        *(F.count_if(F.col("event") == event).alias(event) for event in ("listed", "saved", OK))
-    )
+    counts = [F.count_if(F.col("event") == event).alias(event) for event in ("listed", "saved", OK)]
+    per_id = union_all([listed, landed]).groupBy("api_id").agg(*counts)
     return per_id.selectExpr(
         "count_if(listed > 0) AS ids_discovered",
         "count_if(saved > 0 AND api_id IS NOT NULL) AS ids_saved",

@@ -24,7 +24,7 @@ def upsert_issuers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     A mention counts only if it has both a code and a name. It overwrites the name and the Wikidata id, even with a
     null, while the code keeps its first spelling.
     """
-    catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
+    catalog, output = Warehouse(spark, data_dir), Warehouse.side_output(spark, out_dir, data_dir)
     mentioned = Loader(catalog).issuers(loadable(read_documents(spark, data_dir)))
     output.commit({"issuers": Replace(overlay(catalog["issuers"], mentioned))})
     issuers = with_stored_id(output["issuers"], catalog["issuers"])
@@ -36,7 +36,7 @@ def upsert_mints(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     A mention with a key adds or renames that mint. One without a key adds a mint only if none has its name by then.
     """
-    catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
+    catalog, output = Warehouse(spark, data_dir), Warehouse.side_output(spark, out_dir, data_dir)
     documents = materialize(loadable(read_documents(spark, data_dir)).select("path", "api_id", "mints"))
     output.commit({"mints": Replace(overlay(catalog["mints"], Loader(catalog).mints(documents)))})
     return with_stored_id(output["mints"], catalog["mints"]).select("id", "stored_id", "api_mint_id", "name")
@@ -58,7 +58,7 @@ def link_coin_mints(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Superseded documents count too, and no link is ever removed. ``stored_mint_id`` is null for a mint that the load
     adds.
     """
-    catalog, output = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
+    catalog, output = Warehouse(spark, data_dir), Warehouse.side_output(spark, out_dir, data_dir)
     documents = loadable(read_documents(spark, data_dir))
     documents = materialize(documents.select("path", "api_id", "title", "issuer", "mints"))
     loader = Loader(catalog)
@@ -79,7 +79,7 @@ def audit_new_coins(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     The notes quote the title in the coin's first document. ``coin_audit`` is written with its old rows and these.
     """
-    catalog = Warehouse(spark, data_dir)
+    catalog, output = Warehouse(spark, data_dir), Warehouse.side_output(spark, out_dir, data_dir)
     loader = Loader(catalog)
     claims, last_audit_id = side_by_side(
         spark,
@@ -87,5 +87,5 @@ def audit_new_coins(spark: SparkSession, data_dir: str, out_dir: str | None = No
         lambda: last_id(catalog, "coin_audit"),
     )
     added = loader.audit(claims, last_audit_id)
-    Warehouse.output(spark, out_dir).commit({"coin_audit": Replace(catalog["coin_audit"].unionByName(added))})
+    output.commit({"coin_audit": Replace(catalog["coin_audit"].unionByName(added))})
     return added.select("coin_api_id", "id", "action", "action_time", "notes")

@@ -9,10 +9,9 @@ from planchet.functions.dates import partial_year
 from planchet.functions.json import parse_variant, string_at
 from planchet.functions.sharing import once
 from planchet.operators.rows import row_counts, union_all
-from planchet.schemas import CATALOG, COINS, Table
+from planchet.schemas import CATALOG, COINS, Field, Table
 from planchet.sources.landing import fan_out
-from planchet.sources.scratch import materialize
-from planchet.sources.warehouse import AddColumn, Replace, Upsert, Warehouse
+from planchet.sources.warehouse import AddColumn, Replace, Warehouse
 
 
 def create_catalog_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,11 +26,11 @@ def create_catalog_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _column_profile(table: Table, rows: DataFrame) -> DataFrame:
-    columns = ", ".join(
-        f"""'{field.name}', {number}, count(*), count_if({field.name} IS NULL),
-        {f"max(length({field.name}))" if field.type == "string" else "CAST(NULL AS int)"}"""
-        for number, field in enumerate(table.fields, 1)
-    )
+    def measures(number: int, field: Field) -> str:
+        longest = f"max(length({field.name}))" if field.type == "string" else "CAST(NULL AS int)"
+        return f"'{field.name}', {number}, count(*), count_if({field.name} IS NULL), {longest}"
+
+    columns = ", ".join(measures(number, field) for number, field in enumerate(table.fields, 1))
     profile = f"stack({len(table.fields)}, {columns}) AS (column_name, column_no, row_count, null_count, max_length)"
     return rows.selectExpr(profile).select(F.lit(table.name).alias("table_name"), "*")
 
@@ -51,18 +50,14 @@ def backfill_demonetization_year(spark: SparkSession, data_dir: str, out_dir: st
     digits gives none, so a second run returns nothing.
     """
     catalog = Warehouse.output(spark, out_dir, data_dir)
-    coins = catalog["coins"]
-    raw_date = string_at(parse_variant(F.col("raw_json")), "$.demonetization.demonetization_date")
-    filled = materialize(
-        fan_out(coins, "id")
-        .where("demonetization_year IS NULL")
-        .select("id", "api_id", once(raw_date).alias("raw_date"))
-        .withColumn("demonetization_year", partial_year("raw_date"))
-        .where("demonetization_year IS NOT NULL")
+    archived = string_at(parse_variant(F.col("raw_json")), "$.demonetization.demonetization_date")
+    coins = (
+        fan_out(catalog["coins"], "id")
+        .withColumn("raw_date", once(F.when(F.col("demonetization_year").isNull(), archived)))
+        .withColumn("demonetization_year", F.coalesce("demonetization_year", partial_year("raw_date")))
     )
-    years = filled.select("id", "demonetization_year")
-    catalog.commit({"coins": Upsert(coins.drop("demonetization_year").join(years, "id"), keys=filled)})
-    return filled
+    catalog.commit({"coins": Replace(coins.drop("raw_date"))})
+    return coins.select("id", "api_id", "raw_date", "demonetization_year").dropna()
 
 
 def compact_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -116,6 +116,14 @@ class Warehouse:
         """Where a job writes: ``out_dir``, or a new scratch folder if none is given."""
         return cls(spark, out_dir or scratch_folder(spark), origin)
 
+    @classmethod
+    def side_output(cls, spark: SparkSession, out_dir: str | None, data_dir: str) -> Warehouse:
+        """:meth:`output` for a job whose tables must not take the place of those in ``data_dir``."""
+        output = cls.output(spark, out_dir)
+        if output.location == Folder(spark, data_dir).location:
+            raise ValueError("This job cannot run in place; choose another out_dir")
+        return output
+
     @property
     def location(self) -> str:
         return self.folder.location

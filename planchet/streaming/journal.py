@@ -8,9 +8,10 @@ however many tables it changes, and unlike ``foreachBatch`` this needs no callba
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,24 +67,22 @@ def follow(
     ``name`` identifies the stream's journal, checkpoint and progress within the folder of ``tables``.
     """
     spark, journal = tables.spark, tables.folder / f"streams/{name}/journal"
-    # In a stream, the current time is the batch's own, and stays the same if the batch is run again.
-    stamped = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
 
-    def journalled() -> DataFrame:
-        return spark.read.schema(stamped.schema).parquet(journal)
+    def apply(files: list[str], applied: list[int]) -> None:
+        with temporary_scratch(spark):
+            tables.commit(merge(spark.read.schema(stream.schema).parquet(*files)), {name: applied})
 
     def catch_up() -> None:
-        rows = journalled()
-        applied = tables.progress.get(name, [])
-        forgotten_before = min(applied) if len(applied) >= _REMEMBERED_BATCHES else 0
-        batches = {int(re.findall(r"/batch=(\d+)/", path)[-1]) for path in rows.inputFiles()}
-        for batch in sorted(batch for batch in batches.difference(applied) if batch > forgotten_before):
-            applied = sorted([*applied, batch])[-_REMEMBERED_BATCHES:]
-            with temporary_scratch(spark):
-                tables.commit(merge(rows.where(F.col("batch") == batch).drop("batch")), {name: applied})
+        for batch, files in sorted(_journalled_files(spark, journal).items()):
+            applied = tables.progress.get(name, [])
+            forgotten = len(applied) == _REMEMBERED_BATCHES and batch < applied[0]
+            if not forgotten and batch not in applied:
+                apply(files, sorted([*applied, batch])[-_REMEMBERED_BATCHES:])
 
     query = (
-        stamped.writeStream.partitionBy("batch")
+        # In a stream, the current time is the batch's own, and stays the same if the batch is run again.
+        stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
+        .writeStream.partitionBy("batch")
         .option("checkpointLocation", tables.folder / f"streams/{name}/checkpoint")
         .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
         .start(journal, "parquet")
@@ -100,7 +99,15 @@ def follow(
     catch_up()
     if name not in tables.progress:
         # Nothing has arrived yet; an empty batch creates the tables.
-        tables.commit(merge(journalled().drop("batch")), {name: []})
+        apply([], [])
+
+
+def _journalled_files(spark: SparkSession, journal: str) -> dict[int, list[str]]:
+    """The files of each finished batch. Spark takes them from the sink's own log, which omits those of failed tasks."""
+    batches = defaultdict(list)
+    for path in spark.read.schema("batch bigint").parquet(journal).inputFiles():
+        batches[int(path.split("/")[-2].removeprefix("batch="))].append(unquote(path))
+    return batches
 
 
 def accumulate(

@@ -198,6 +198,22 @@ def test_audit_stage_adds_the_rows_that_a_load_adds(spark, awkward_dir, loaded,
     assert all(row.action_time for row in added)
 
 
+@pytest.mark.parametrize("job", [jobs.upsert_issuers, jobs.upsert_mints, jobs.link_coin_mints])
+def test_a_stage_writes_what_a_whole_load_writes(spark, awkward_dir, loaded, out_dir, job):
+    job(spark, awkward_dir, out_dir)
+    written = Warehouse(spark, out_dir)
+    assert written.committed
+    for name in written.committed:
+        assert_same_rows(timeless(written[name]), timeless(loaded[name]))
+
+
+@pytest.mark.parametrize("job", [jobs.link_coin_mints, jobs.audit_new_coins, jobs.land_detail_documents])
+def test_partial_outputs_cannot_replace_the_input(spark, tmp_path, job):
+    folder = write_tables(tmp_path)
+    with pytest.raises(ValueError, match="in place"):
+        job(spark, folder, folder + "/")
+
+
 def test_fetched_documents_land_once_each_and_can_be_loaded(spark, awkward_dir, out_dir):
     winners = sql_rows(
         awkward_dir,

@@ -9,7 +9,9 @@ import pytest
 from planchet import jobs
 from planchet.operators.loader import QUARANTINE
 from planchet.schemas import TABLES
+from planchet.sources import warehouse
 from planchet.sources.warehouse import Warehouse
+from planchet.streaming import journal
 from planchet.streaming.journal import Pace
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, write_rows
@@ -72,6 +74,20 @@ def assert_same_catalog(*catalogs):
         assert_same_rows(one.collect(), other.collect())
 
 
+def test_a_long_stream_forgets_old_batches_without_applying_them_again(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(journal, "_REMEMBERED_BATCHES", 3)
+    monkeypatch.setattr(warehouse, "MAX_FOLDERS", 4)
+    data_dir = str(tmp_path / "in")
+    for part in range(11):
+        write_rows(
+            f"{data_dir}/coin_audit.parquet/{part}.parquet", "coin_audit", awkward_tables()["coin_audit"][part::11]
+        )
+    for _ in range(2):
+        sessions = jobs.stream_load_sessions(spark, data_dir, out_dir, pace=ONE_BY_ONE)
+    assert_matches_sql(jobs.stream_load_sessions, data_dir, sessions)
+    assert Warehouse(spark, out_dir).version == 11
+
+
 def test_a_standing_stream_follows_a_folder_of_loose_files(spark, tmp_path, out_dir):
     landing = tmp_path / "landing"
 
