@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,24 +13,32 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Results depend on these, so every job sets them on the session that it is given.
+REQUIRED_SETTINGS = {
+    # JSON may repeat a key, and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Plans depend on these. Every job sets those that the session's owner has not.
+TUNING = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where a join's smaller side fits a task, hash it instead of sorting the wide rows on the other side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A crawl's fetch list holds up to 1,800 ids; limits below this threshold are applied before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
-    # JSON may repeat a key, and the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember every key they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    **REQUIRED_SETTINGS,
+    **TUNING,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # A load generates more classes than the default cache holds, and a stream would compile them again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the query.
@@ -45,8 +54,8 @@ LOCAL_SETTINGS = {
 
 
 def is_local(master: str | None) -> bool:
-    """Whether a master URL keeps all work on this machine."""
-    return (master or "").startswith("local")
+    """Whether a master URL keeps all work in this one JVM."""
+    return (master or "").partition("[")[0] == "local"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,6 +65,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the settings that the jobs rely on, and return it."""
+    unset = {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | REQUIRED_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the actions within this context."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle.
 

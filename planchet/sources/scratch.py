@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,7 +18,11 @@ _CURRENT_SCRATCH = "planchet.scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new location under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+    """A new location under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out. It then uses the folder that the environment variable
+    ``PLANCHET_SCRATCH_DIR`` names, or else its ``spark.sql.warehouse.dir``.
+    """
     return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
@@ -30,8 +34,7 @@ def _scratch_root(spark: SparkSession) -> str:
     if not shared:
         if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="planchet-"))
-        shared = context.getCheckpointDir()
+        shared = os.environ.get("PLANCHET_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/planchet-{context.applicationId}"
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from planchet.operators.rows import add_column, overlay, union_all
 from planchet.schemas import TABLES
-from planchet.session import side_by_side
+from planchet.session import prepare, side_by_side
 from planchet.sources.folders import Folder
 from planchet.sources.scratch import scratch_folder
 
@@ -97,7 +97,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str, origin: str | None = None, version: int | None = None):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.folder = Folder(spark, location)
         if version is None:
             version = int((self.folder.last_match("_commits/*.json") or "0").removesuffix(".json"))
