@@ -32,16 +32,20 @@ def _leaders(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     tickets = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
     by_ticket = np.argsort(tickets)
     nodes, tickets = nodes[by_ticket], tickets[by_ticket]
-    ends = np.argsort(by_ticket)[codes].reshape(2, -1)
+    root = lowest_connected(len(nodes), np.argsort(by_ticket)[codes].reshape(2, -1))
+    return pd.DataFrame({"node": nodes, "leader": nodes[root], "ticket": tickets[root]})
+
 
-    root = np.arange(len(nodes))
+def lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count - 1``, the lowest one that each is connected to by the edges in the columns of ``ends``."""
+    root = np.arange(count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, above := root[root]):
             root = above
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pd.DataFrame({"node": nodes, "leader": nodes[root], "ticket": tickets[root]})
+    return root
 
 
 def walk(edges: pd.DataFrame) -> pd.DataFrame:
