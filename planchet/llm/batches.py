@@ -114,7 +114,8 @@ class FragmentCache:
 
     def __call__(self, fragments: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A table of results, and each fragment's row in it."""
-        if len(self._known) > _CACHED_FRAGMENTS or self._known.nbytes > _CACHED_BYTES:
+        size = sum(array.nbytes for array in (self._known, *self._results))
+        if len(self._known) > _CACHED_FRAGMENTS or size > _CACHED_BYTES:
             self._known, self._results = self._known[:0], []
         # Codes are given in order of first appearance, so known fragments keep theirs.
         count = len(self._known)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planchet.llm.documents import KEY, keyed, with_found
+from planchet.llm.documents import KEY, keyed, unwrapped, with_found, wrapped
 from planchet.session import prepare
 from planchet.sources.scratch import materialize
 
@@ -97,15 +97,24 @@ def find_credentials(docs: DataFrame, reach: int = 256, detectors: tuple[Detecto
     return with_found(docs, found, "credentials", _SPANS)
 
 
-def redacted(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
-    """The text with ``marker`` in place of each stretch that ``spans``, ordered by start, cover."""
+def redact_credentials(docs: DataFrame, marker: str = "[REDACTED]", reach: int = 256) -> DataFrame:
+    """All documents, with ``marker`` in place of each stretch that :func:`find_credentials` reports.
+
+    ``n_chars`` follows a changed text. Documents without credentials are unchanged.
+    """
+    found = find_credentials(wrapped(docs), reach)
+    return unwrapped(found, docs, _redacted(F.col("text"), F.col("credentials"), marker))
+
+
+def _redacted(text: Column, spans: Column, marker: str) -> Column:
+    """The text with ``marker`` in place of each stretch that ``spans`` cover; null if there are none."""
     # With starts and ends each sorted, text is uncovered exactly between the k-th end and a later (k+1)-th start.
     resumes = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
     stops = F.array_append(spans["start"], F.length(text).cast("long"))
     gaps = F.zip_with(resumes, stops, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
     gaps = F.filter(gaps, lambda gap, place: (gap["length"] > 0) | (place == 0) | (place == F.size(spans)))
     kept = F.transform(gaps, lambda gap: F.substr(text, (gap["start"] + 1).cast("int"), gap["length"].cast("int")))
-    return F.when(F.size(spans) > 0, F.array_join(kept, marker)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(kept, marker))
 
 
 def _candidates(docs: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:

@@ -20,13 +20,24 @@ def with_found(docs: DataFrame, found: DataFrame, name: str, array_type: str) ->
     return rows.join(found, KEY, "left").select("row.*", F.coalesce(name, F.array().cast(array_type)).alias(name))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """The documents with a new ``text``. Where it differs, ``n_chars`` follows it, if there is such a column."""
-    changes = {"text": text}
-    if "n_chars" in docs.columns:
-        length = F.length(text).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(length)
-    return docs.withColumns(changes)
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all columns but the text in the struct ``rest``, where no new column can replace them."""
+    rest = [F.col(_quoted(name)) for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", F.struct(*rest).alias("rest"))
+
+
+def unwrapped(rows: DataFrame, like: DataFrame, edited: Column | None = None) -> DataFrame:
+    """Undo :func:`wrapped` of ``like``. Where ``edited`` is not null it is the new text, and ``n_chars`` follows it."""
+    columns = {name: F.col("text") if name == "text" else F.col("rest")[name] for name in like.columns}
+    if edited is not None:
+        columns["text"] = F.coalesce(edited, "text")
+        if "n_chars" in columns:
+            columns["n_chars"] = F.coalesce(F.length(edited).cast(like.schema["n_chars"].dataType), columns["n_chars"])
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _key_of(doc_id: Column, text: Column) -> list[Column]:

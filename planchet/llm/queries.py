@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planchet.llm import bpe
+from planchet.llm import bpe, language_id
 from planchet.llm.credentials import DETECTORS, find_credentials
+from planchet.llm.cross_polytope import find_near_vectors
+from planchet.llm.kd_search import top_k
+from planchet.llm.minhash import Similarity, find_near_duplicates
 from planchet.llm.packing import pack
+from planchet.llm.repeats import find_repeats, remaining_bytes
 from planchet.llm.token_store import write_token_store
 from planchet.llm.tokenizing import vocabulary_path
+from planchet.llm.vectors import is_finite
 from planchet.sources.landing import fan_out
 from planchet.sources.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 2048 tokens. Id 1 ends a document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = read_table(spark, data_dir, "documents")
     pieces = pack(docs, vocabulary_path(WORD_TOKENIZER, tokenizer_dir), end_id=1)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
@@ -32,11 +38,23 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes lie in a 200-byte string that occurs twice, in how many runs, and a digest of the rest."""
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return find_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(remaining_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
 def stored_token_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents to a token store, each ended by id 2, and read every one back through its index."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = read_table(spark, data_dir, "documents")
     tokenizer = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
     store = write_token_store(docs, tokenizer, end_id=2, location=out_dir or scratch_folder(spark))
     return store.read(spark).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -65,6 +83,36 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return fan_out(docs.select("doc_id", "text", *columns), "doc_id", scan=docs)
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: how many others have a cosine of 0.95 or more with it, its group, and whether it is the one kept."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, all rounded down to 256ths."""
+    rows = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("embedding"))
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's predicted language and its score, from a model that has not seen the third that is ``held_out``."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labelled = read_table(spark, data_dir, "documents").where(~held_out)
+    model = language_id.train(labelled, vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
+    guesses = language_id.identify(_documents(spark, data_dir), model)
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of documents linked by a similarity of 0.8 in word pairs, and whether it is the one kept."""
+    return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=2, threshold=0.8))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    return fan_out(docs.select("doc_id", "text"), "doc_id", scan=docs)
