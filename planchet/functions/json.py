@@ -2,6 +2,8 @@
 
 Spark's parsers stop at the end of the first value and ignore what follows. To notice a text such as ``{"id": 1} oops``,
 it is parsed inside a wrapper that ends in a marker: the marker is reached only if the text is exactly one value.
+
+These parsers also give up on values nested about 1,000 deep, which therefore count as invalid here.
 """
 
 from __future__ import annotations
@@ -34,16 +36,39 @@ def parse_object(text: Column, fields: str) -> Column:
     A field of another shape than declared is null. Spark reports that just as it reports bad syntax, so these few texts
     are parsed a second time to tell the two apart.
     """
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit(f'],"{_MARKER}":true}}'))
-    parsed = F.from_json(wrapped, f"found array<struct<{fields}>>, {_MARKER} boolean, unread string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>, unread string", _STRICT)
 
     def accept(result: Column) -> Column:
-        whole = result[_MARKER] & (F.array_size(result["found"]) == 1)
-        return F.when(whole & (result["unread"].isNull() | parse_variant(text).isNotNull()), result["found"][0])
+        pair = result[_MARKER]
+        whole = (F.array_size(pair) == 2) & F.get(pair, 1)[_MARKER]
+        is_valid = result["unread"].isNull() | parse_variant(text).isNotNull()
+        return F.when(whole & is_valid, F.get(pair, 0).dropFields(_MARKER))
 
     return bind(parsed, accept)
 
 
+def quote_fractions(text: Column, *keys: str) -> Column:
+    """JSON text with quotes around the numbers under these keys that are not plain integers.
+
+    Spark reads such a number through a double even into a string field, which would lose digits.
+    """
+    number = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({number})', '$1"$2"')
+
+
+def unescape_unicode(text: Column) -> Column:
+    """JSON text with its escaped non-ASCII characters written out. Nothing else changes, not even a number's spelling."""
+    escaped = r"\\u(?:[dD][89abAB]..\\u[dD][c-fC-F]..|(?!00[0-7]|[dD][89a-fA-F])....)"
+
+    def written_out(part: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(part, F.lit("\\u"))), "UTF-16BE")
+        return F.when(part.rlike(f"^{escaped}"), character).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(rf"{escaped}|\\.|[^\\]++"), 0)
+    return F.when(text.contains("\\u"), F.array_join(F.transform(parts, written_out), "")).otherwise(text)
+
+
 def member(value: Column | str, path: str) -> Column:
     """The variant at ``path``; null if there is nothing."""
     return F.try_variant_get(value, path, "variant")

@@ -16,13 +16,17 @@ MAX_FACE_VALUE = Decimal("99999999.999999")
 _NUMERAL = r"(?iU)\A\s*([+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?))\s*\z"
 
 
+def rounded_decimal(numeral: Column, decimal_type: str) -> Column:
+    """A number's text rounded half away from zero to a decimal type; null if it does not fit."""
+    # The decimal cast refuses a zero with a large exponent, and is very slow on a vanishingly small number.
+    return F.when(numeral.try_cast("double") == 0, "0").otherwise(numeral).try_cast(decimal_type)
+
+
 def face_value(text: Column) -> Column:
     """A face value rounded half away from zero to six places, or null where :func:`face_value_warning` objects."""
 
     def rounded(numeral: Column) -> Column:
-        # The decimal cast refuses a zero with a large exponent, and is very slow on a vanishingly small number.
-        castable = F.when(numeral.try_cast("double") == 0, "0").otherwise(numeral)
-        return F.when(_warning(numeral).isNull(), castable.try_cast(COINS["value_numeric"].type))
+        return F.when(_warning(numeral).isNull(), rounded_decimal(numeral, COINS["value_numeric"].type))
 
     return bind(F.regexp_extract(text, _NUMERAL, 1), rounded)
 

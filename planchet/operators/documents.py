@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.functions.dates import full_date, partial_year
-from planchet.functions.json import parse_object, truthy_text
-from planchet.functions.numbers import face_value, face_value_warning
+from planchet.functions.json import parse_object, quote_fractions, truthy_text
+from planchet.functions.numbers import face_value, face_value_warning, rounded_decimal
 from planchet.functions.sharing import once
 from planchet.functions.text import has_text, join_tags
 from planchet.schemas import COINS, ISSUERS, MAX_API_ID, MINTS, Field
@@ -45,12 +45,14 @@ TEXT_PATHS = {
     "reverse_picture": "reverse.picture",
     "comments": "comments",
 }
-NUMBER_COLUMNS = ("min_year", "max_year", "weight", "size", "thickness")
+YEAR_COLUMNS = ("min_year", "max_year")
+MEASURE_COLUMNS = ("weight", "size", "thickness")
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``doc``: the column ``text`` parsed as a document, or null unless it is one valid JSON object."""
-    return rows.withColumn("doc", once(parse_object(F.col(text), DOCUMENT_FIELDS)))
+    exact = quote_fractions(F.col(text), "numeric_value", *MEASURE_COLUMNS)
+    return rows.withColumn("doc", once(parse_object(exact, DOCUMENT_FIELDS)))
 
 
 def demonetized_flag() -> Column:
@@ -102,7 +104,8 @@ def _parsed_columns() -> list[Column]:
     columns = {
         "api_id": F.when(number.between(0, MAX_API_ID), number),
         **{column: F.col(f"doc.{path}") for column, path in TEXT_PATHS.items()},
-        **{column: F.col(f"doc.{column}").try_cast(COINS[column].type) for column in NUMBER_COLUMNS},
+        **{column: F.col(f"doc.{column}").try_cast(COINS[column].type) for column in YEAR_COLUMNS},
+        **{column: rounded_decimal(F.col(f"doc.{column}"), COINS[column].type) for column in MEASURE_COLUMNS},
         "raw_value": raw_value,
         "value_numeric": face_value(raw_value),
         "value_warning": face_value_warning(raw_value),
@@ -128,7 +131,7 @@ def _verdict(columns: dict[str, Column]) -> Column:
 
     oversize = [
         *(too_long(columns[name], COINS[name]) for name in TEXT_PATHS if COINS[name].width),
-        *(F.col(f"doc.{name}").isNotNull() & columns[name].isNull() for name in NUMBER_COLUMNS),
+        *(F.col(f"doc.{name}").isNotNull() & columns[name].isNull() for name in YEAR_COLUMNS + MEASURE_COLUMNS),
         *(too_long(columns["issuer"][field.name], field) for field in ISSUERS.fields if field.width),
         F.exists("doc.mints", mint_too_long),
     ]

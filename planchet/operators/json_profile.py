@@ -6,6 +6,7 @@ batch is walked in Python and reduced to its few distinct fields before Spark ad
 
 from __future__ import annotations
 
+import copy
 import json
 import sys
 from collections import Counter
@@ -40,8 +41,8 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         values, rows = Counter(), Counter()
         for text in batch.column(0).drop_null().to_pylist():
             try:
-                document = decoder.decode(text)
-            except (ValueError, RecursionError):
+                document = _decode(decoder, text)
+            except ValueError:
                 continue
             if isinstance(document, dict):
                 fields = _fields(document)
@@ -61,6 +62,20 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _decode(decoder: json.JSONDecoder, text: str) -> object:
+    """The fast scanner's depth is fixed. The one written in Python goes as deep as the recursion limit lets it."""
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        patient, limit = copy.copy(decoder), sys.getrecursionlimit()
+    patient.scan_once = json.scanner.py_make_scanner(patient)
+    sys.setrecursionlimit(limit + 2 * len(text))
+    try:
+        return patient.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _fields(document: dict) -> list[tuple[str, type]]:
     """The path and type of every value below the root. The list of values grows while it is being walked."""
     found = list(document.items())

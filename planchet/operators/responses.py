@@ -47,8 +47,8 @@ def item_id(item: Column) -> Column:
         digits = F.nullif(F.regexp_extract(text, r'\A"([+-]?[0-9]+)"\z', 1), F.lit(""))
         return (
             F.when(text.startswith('"'), digits.try_cast("bigint"))
-            .when(text.contains("."), text.try_cast("decimal(38,19)").try_cast("bigint"))
-            .otherwise(text.try_cast("bigint"))
+            .when(text.contains("E"), text.try_cast("decimal(38,19)").try_cast("bigint"))
+            .otherwise(F.substring_index(text, ".", 1).try_cast("bigint"))
         )
 
     return bind(F.coalesce(*(truthy_text(member(item, f"$.{key}")) for key in ID_KEYS)), as_integer)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planchet.functions.numbers import rounded_decimal
 from planchet.functions.text import has_text, join_tags
 from planchet.operators.audit import INSERT_ACTION
 from planchet.operators.constraints import violations
@@ -51,7 +52,7 @@ def manual_edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     coins = with_document(fan_out(Warehouse(spark, data_dir)["coins"], "id"), "raw_json").where("doc.id IS NOT NULL")
     archived = {
         "title_edited": ("title", F.col("doc.title")),
-        "weight_edited": ("weight", F.col("doc.weight").try_cast("decimal(38,4)")),
+        "weight_edited": ("weight", rounded_decimal(F.col("doc.weight"), "decimal(38,4)")),
         "tags_edited": ("tags", join_tags("doc.tags")),
         "flag_edited": ("demonetized", demonetized_flag()),
     }
