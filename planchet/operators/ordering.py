@@ -79,16 +79,17 @@ def with_neighbor(rows: DataFrame, group: Sequence[str], position: str, offset:
     return grouped.join(neighbors, [position, "_group"], "left").select(*rows.columns, *values)
 
 
-def streaks(rows: DataFrame, group: str, order: str, same: Sequence[str]) -> DataFrame:
+def streaks(rows: DataFrame, group: str, order: str, same: Sequence[str], is_final: str = "false") -> DataFrame:
     """Reduce each unbroken series of a group's rows that agree in the ``same`` columns to its last row.
 
-    ``group`` is never null, and ``order`` is unique within it. The result also has the streak's ``streak_no`` in its
-    group, from 1, its ``length``, and the ``order`` values at which it and the next one start: ``starts_at`` and
-    ``next_starts_at``.
+    A row for which ``is_final`` is true also ends its series. ``group`` is never null, and ``order`` is unique within
+    it. The result also has the streak's ``streak_no`` in its group, from 1, its ``length``, and the ``order`` values at
+    which it and the next one start: ``starts_at`` and ``next_starts_at``.
     """
     numbered = number_rows(rows, [group, order], "_position").withColumn("_state", F.struct(*same))
     compared = with_neighbor(numbered, [group], "_position", 1, next_starts_at=F.col(order), _next=F.col("_state"))
-    ends = number_rows(compared.where("_state IS DISTINCT FROM _next").drop("_state", "_next"), ["_position"], "_end")
+    ends = compared.where(f"_state IS DISTINCT FROM _next OR ({is_final})")
+    ends = number_rows(ends.drop("_state", "_next"), ["_position"], "_end")
 
     # A streak starts where the one before it ended, and the first one where its group starts.
     origins = numbered.groupBy(group).agg(F.min(order).alias("_first"), F.min("_position").alias("_first_position"))

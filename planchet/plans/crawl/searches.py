@@ -104,20 +104,21 @@ def search_strategy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of request and number of attempts, how many requests there were and how they ended.
 
-    Calls that follow each other in a run and ask for the same thing are attempts at one request. It is ``given_up`` if
-    the last one still met a rate limit or a server or network error. Attempts are charged to the budget, so this shows
-    whether the later retries earn their cost.
+    Calls that follow each other in a run and ask for the same thing are attempts at one request, for as long as they
+    meet a rate limit or a server or network error. Any other status ends the request, and without one it is
+    ``given_up``. Attempts are charged to the budget, so this shows whether the later retries earn their cost.
     """
     asked = ["kind", "strategy", "value", "page"]
+    is_retried = "status IS NULL OR status = 429 OR status >= 500"
     calls = read_calls(spark, data_dir).select(
         "run_id", "call_seq", *asked, "status", response().isNotNull().alias("ok")
     )
     return (
-        streaks(calls.distinct(), "run_id", "call_seq", asked)
+        streaks(calls.distinct(), "run_id", "call_seq", asked, is_final=f"NOT ({is_retried})")
         .groupBy("kind", F.col("length").alias("attempts"))
         .agg(
             F.count("*").alias("requests"),
             F.count_if("ok").alias("succeeded"),
-            F.expr("count_if(status IS NULL OR status = 429 OR status >= 500) AS given_up"),
+            F.expr(f"count_if({is_retried}) AS given_up"),
         )
     )

@@ -84,11 +84,12 @@ def _with_estimate(coins: DataFrame, lines: DataFrame) -> DataFrame:
     return coins.withColumn("estimate", line[0] + line[1] * F.col("log_volume"))
 
 
-def classify_coin_metal(spark: SparkSession, data_dir: str, metals: int = 200) -> DataFrame:
-    """Suggest the metal of every measured coin, among the ``metals`` most common ones.
+def classify_coin_metal(spark: SparkSession, data_dir: str, max_metals: int = 1000) -> DataFrame:
+    """Suggest the metal of every measured coin, among all that the training coins name.
 
     Naive Bayes weighs four clues: density (weight per area if the thickness is unknown), diameter, period and category.
-    Training only counts clues, so it takes one pass and always gives the same model.
+    Training only counts clues, so it takes one pass and always gives the same model. The model grows with
+    the metals, so the job fails if there are more than ``max_metals``.
     """
     coins = (
         Warehouse(spark, data_dir)["coins"]
@@ -98,7 +99,9 @@ def classify_coin_metal(spark: SparkSession, data_dir: str, metals: int = 200) -
     )
     examples = materialize(coins.where("fold = 'train'").groupBy("metal", "clues").count())
     common = examples.groupBy("metal").agg(F.sum("count").alias("coins")).orderBy(F.desc("coins"), "metal")
-    known = [row.metal for row in common.take(metals)]
+    known = [row.metal for row in common.take(max_metals + 1)]
+    if len(known) > max_metals:
+        raise ValueError(f"The compositions name more than {max_metals} metals; clean them or raise max_metals")
     if not known:
         return coins.selectExpr("api_id", "fold", "metal", "CAST(NULL AS string) AS predicted_metal")
 
