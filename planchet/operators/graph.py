@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planchet.operators import graph_tasks
-from planchet.operators.rows import overlay, union_all
+from planchet.operators.ordering import number_rows
+from planchet.operators.rows import union_all
 from planchet.operators.skew import lookup
 from planchet.sources.scratch import materialize, materialize_with
 
@@ -20,6 +21,7 @@ from planchet.sources.scratch import materialize, materialize_with
 TASK_EDGES = 1_000_000
 
 _STEPS_PER_QUERY = 5
+_TABLES_PER_UNION = 16
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -29,6 +31,16 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     any task finds connected to it. That shrinks even a long chain by about half or more, so the number of passes grows
     with the logarithm of the graph's size and not with its diameter, and each pass has less to do than the last.
     """
+    merges = _contract(edges, task_edges)
+    labels = merges.pop()
+    for leaders in reversed(merges):
+        labels = lookup(leaders, labels.toDF("leader", "final"), "leader")
+        labels = labels.select("node", F.coalesce("final", "leader").alias("leader"))
+    return labels.toDF("node", "component")
+
+
+def _contract(edges: DataFrame, task_edges: int) -> list[DataFrame]:
+    """For each pass, the ``leader`` that each ``node`` left by then merges into."""
     node_type = edges.schema["src"].dataType.simpleString()
     proposal = f"node {node_type}, leader {node_type}, ticket bigint"
     edges = materialize(edges.select("src", "dst"))
@@ -46,81 +58,46 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
             .distinct()
         )
         if not remaining:
-            break
-
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        labels = lookup(leaders, labels.toDF("leader", "final"), "leader")
-        labels = labels.select("node", F.coalesce("final", "leader").alias("leader"))
-    return labels.toDF("node", "component")
+            return merges
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The fewest ``hops`` along directed edges from any ``node`` of ``starts`` to each ``node`` that can be reached.
 
-    No path leaves its connected component, and components without a start are never entered. Those of up to
-    ``task_edges`` edges are searched whole, many to a task, in a single pass however deep they are. Larger ones are
-    searched by joins.
+    The edges are cut into blocks of ``task_edges`` that keep neighbours together. In each pass, every block that has
+    learnt of a shorter way is searched through by one task, and only the improvements are written. So the number of
+    passes follows how often a shortest path changes blocks, and not how long it is.
     """
-    spark = edges.sparkSession
-    steps = edges.selectExpr("src", "dst", "false AS is_start")
-    steps = materialize(steps.union(starts.selectExpr("node", "node", "true")).distinct())
-    steps = lookup(steps, connected_components(steps, task_edges).toDF("src", "component"), "src")
-    entered = steps.groupBy("component").agg(F.count("*").alias("size"), F.max("is_start").alias("entered"))
-    is_large = F.col("size") > task_edges
-    steps, large = materialize_with(lookup(steps, entered.where("entered"), "component", "inner"), F.count_if(is_large))
-
-    small = steps.where(~is_large)
-    shares = max(spark.sparkContext.defaultParallelism, steps.count() // task_edges)
-    found = f"node {edges.schema['src'].dataType.simpleString()}, hops int"
-    hops = small.groupBy(F.pmod(F.xxhash64("component"), F.lit(shares))).applyInPandas(graph_tasks.walk, found)
-    return hops.unionByName(_spread_hops(steps.where(is_large))) if large else hops
-
-
-def _spread_hops(steps: DataFrame) -> DataFrame:
-    """Pass distances from junction to junction until none improves, then fill in the nodes between them.
-
-    A junction is a start or a node with several ways in. Chains and trees of other nodes are crossed in one pass,
-    however long they are.
-    """
-    followers = _followers(steps)
-    roads = materialize(
-        steps.join(followers.selectExpr("node AS dst"), "dst", "left_anti")
-        .join(followers.withColumnRenamed("node", "src"), "src", "left")
-        .selectExpr("coalesce(anchor, src) AS node", "dst", "coalesce(behind, 0) + 1 AS length")
-    )
-    frontier = best = steps.where("is_start").selectExpr("src AS node", "0L AS hops")
+    loops = starts.selectExpr("node AS src", "node AS dst")
+    blocks = _blocks(materialize(edges.select("src", "dst").union(loops).distinct()), task_edges)
+    homes = materialize(blocks.selectExpr("src AS node", "block").distinct())
+    found = f"node {edges.schema['src'].dataType.simpleString()}, hops int, searched bigint"
+
+    improvements = [starts.distinct().selectExpr("node", "0 AS hops", "-1L AS searched")]
     while True:
-        offers = frontier.join(roads, "node").groupBy("dst").agg(F.expr("min(hops + length)")).toDF("node", "hops")
+        seeds, waiting = materialize_with(improvements[-1].join(homes, "node").where("block != searched"))
+        best = union_all(improvements).groupBy("node").agg(F.min("hops").alias("hops"))
+        if not waiting:
+            return best
+        if len(improvements) == _TABLES_PER_UNION:
+            improvements = [best := materialize(best)]
+        entered = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+        searches = entered.groupBy("block").cogroup(seeds.toDF(*seeds.columns).groupBy("block"))
+        offers = searches.applyInPandas(graph_tasks.search_block, found).groupBy("node")
+        offers = offers.agg(F.min("hops").alias("hops"), F.min_by("searched", "hops").alias("searched"))
         better = offers.join(best.toDF("node", "known"), "node", "left").where("known IS NULL OR hops < known")
-        frontier, improved = materialize_with(better.drop("known"))
-        if not improved:
-            break
-        best = materialize(overlay(best, frontier, ["node"]))
-    between = followers.join(best.toDF("anchor", "hops"), "anchor").selectExpr("node", "hops + behind AS hops")
-    return best.unionByName(between).selectExpr("node", "int(hops) AS hops")
+        improvements.append(materialize(better.drop("known")))
 
 
-def _followers(steps: DataFrame) -> DataFrame:
-    """Each ``node`` with a single way in, the ``anchor`` that this way leads back to, and how far ``behind`` it lies.
-
-    Every pass doubles how far back a node looks. Nodes on a closed ring never find a junction, and cannot be reached.
-    """
-    ways_in = steps.groupBy("dst").agg(
-        F.min("src").alias("anchor"), F.expr("count(*) > 1 OR max(is_start) AS junction")
-    )
-    followers, count = materialize_with(
-        ways_in.where("NOT junction").selectExpr("dst AS node", "anchor", "1L AS behind")
-    )
-    for _ in range(count.bit_length()):
-        jumped = followers.join(followers.toDF("anchor", "further", "more"), "anchor", "left").selectExpr(
-            "node", "coalesce(further, anchor) AS anchor", "behind + coalesce(more, 0) AS behind", "more"
-        )
-        jumped, moved = materialize_with(jumped, F.count("more"))
-        followers = jumped.drop("more")
-        if not moved:
-            break
-    return followers
+def _blocks(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Add each edge's ``block``. Sorting nodes by the leaders that they merged into, last first, keeps near ones close."""
+    merges = _contract(edges, task_edges)
+    lines = merges.pop().selectExpr("node", "array(leader) AS line")
+    for leaders in reversed(merges):
+        lines = lookup(leaders, lines.toDF("leader", "line"), "leader")
+        lines = lines.selectExpr("node", "array_append(coalesce(line, array()), leader) AS line")
+    numbered = number_rows(edges.join(lines.toDF("src", "line"), "src"), ["line", "src", "dst"], "position")
+    return numbered.selectExpr("src", "dst", f"(position - 1) div {task_edges} AS block")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
 import sys
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,17 +48,16 @@ def lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:
     return root
 
 
-def walk(edges: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search over whole components. The ``src`` of each row marked ``is_start`` is a starting node."""
+def search_block(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+    """The fewest ``hops`` to each ``node`` within one block of edges, from seeds that are known to be ``hops`` away."""
     onward: dict[object, list] = {}
     for src, dst in zip(edges["src"].tolist(), edges["dst"].tolist()):
         onward.setdefault(src, []).append(dst)
-    hops = dict.fromkeys(edges.loc[edges["is_start"], "src"].tolist(), 0)
-    queue = deque(hops)
+    hops, queue = {}, sorted(zip(seeds["hops"].tolist(), seeds["node"].tolist()))
     while queue:
-        node = queue.popleft()
-        for following in onward.get(node, ()):
-            if following not in hops:
-                hops[following] = hops[node] + 1
-                queue.append(following)
-    return pd.DataFrame({"node": list(hops), "hops": list(hops.values())})
+        distance, node = heapq.heappop(queue)
+        if node not in hops:
+            hops[node] = distance
+            for following in onward.get(node, ()):
+                heapq.heappush(queue, (distance + 1, following))
+    return pd.DataFrame({"node": list(hops), "hops": list(hops.values()), "searched": seeds["block"].iloc[0]})

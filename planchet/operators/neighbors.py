@@ -32,6 +32,9 @@ def nearest_neighbors(points: DataFrame, count: int, cell_points: int = CELL_POI
     wanted = count + 1
     residents, total = materialize_with(top_per_group(points, axes, ["id"], wanted))
     cells = _cut_space(residents.select(axes), total, cell_points)
+    # Once there can be no more cells, each is split into parts, and each part of its queries meets each of its residents.
+    parts = max(1, -(-total // (cell_points << cells.depth)))
+    own_part, every_part = F.pmod(F.hash(*axes), F.lit(parts)), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -44,13 +47,15 @@ def nearest_neighbors(points: DataFrame, count: int, cell_points: int = CELL_POI
 
     def search(queries: DataFrame) -> DataFrame:
         queries = queries.select("cell", *axes).toDF("cell", *axes)
-        pairs = queries.groupBy("cell").cogroup(residents.groupBy("cell"))
         answer = f"{queries.schema.toDDL()}, ids array<bigint>, distances array<double>"
-        return pairs.applyInPandas(lambda asking, living: search_cell(asking, living, axes, wanted), answer)
+        asking = queries.select("*", own_part.alias("asking"), every_part.alias("living"))
+        living = residents.select("*", every_part.alias("asking"), own_part.alias("living"))
+        pairs = asking.groupBy("cell", "asking", "living").cogroup(living.groupBy("cell", "asking", "living"))
+        return pairs.applyInPandas(lambda asked, held: search_cell(asked[["cell", *axes]], held, axes, wanted), answer)
 
     residents = materialize(residents.mapInPandas(locate, f"{residents.schema.toDDL()}, cell bigint"))
     at_home = materialize(search(residents.where("rank = 1")))
-    bounds = at_home.select("cell", *axes, F.array_max("distances").alias("radius")).where("radius > 0")
+    bounds = at_home.groupBy("cell", *axes).agg(F.min(F.array_max("distances")).alias("radius")).where("radius > 0")
     elsewhere = search(bounds.mapInPandas(forward, bounds.schema))
 
     hits = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "ids"))))
