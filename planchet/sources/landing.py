@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from planchet.functions.numbers import digits_id
+from planchet.operators.rows import union_all
+from planchet.session import prepare
 from planchet.sources.folders import Folder
+from planchet.sources.scratch import materialize_with
+from planchet.sources.task_files import list_folder, read_file
 from planchet.sources.warehouse import Warehouse
 
 # A type file is named FILE_PREFIX, the type's id, FILE_SUFFIX.
@@ -15,6 +22,7 @@ FILE_PREFIX = "type_"
 FILE_SUFFIX = ".json"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema({"path": pa.string(), "landed_at": pa.timestamp("us"), "size": pa.int64(), "kind": pa.string()})
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _LOOSE_BYTES_PER_TASK = 32 << 20
 
@@ -41,33 +49,54 @@ def landed_ids(files: DataFrame) -> DataFrame:
     return named.groupBy("api_id").agg(F.count("*").alias("file_count"), F.max("path").alias("last_path"))
 
 
-def loose_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    """The type files anywhere below a folder, one row each: relative ``path``, ``landed_at`` and ``content``.
+def loose_files(spark: SparkSession, location: str) -> DataFrame:
+    """All type files anywhere below a folder, one row each: relative ``path``, ``landed_at`` and ``content``.
 
-    Content that is not UTF-8 is null. Spark does not list files of zero bytes.
+    Tasks list the folders, one depth at a time, and read the files only if ``content`` is used. Content that is not
+    UTF-8 is null.
     """
-    files = reader.load(
-        folder.location,
-        "binaryFile",
-        _BINARY_FILES,
-        recursiveFileLookup="true",
-        pathGlobFilter=f"{FILE_PREFIX}*{FILE_SUFFIX}",
-    )
-    if not files.isStreaming:
-        # Spark gives a task only about 32 files, however small they are.
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        files = files.coalesce(max(cores, _estimated_bytes(files) // _LOOSE_BYTES_PER_TASK))
+    root, cores = Folder(spark, location).location, prepare(spark).sparkContext.defaultParallelism
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            entries = [
+                {"path": folder + entry.base_name, "landed_at": entry.mtime, "size": entry.size, "kind": entry.type.name}
+                for entry in list_folder(f"{root}/{folder}")
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _LISTING)
+
+    def read_files(paths: pa.Array) -> pa.Array:
+        return pa.array([read_file(f"{root}/{path}") for path in paths.to_pylist()], pa.binary())
+
+    folders, waiting, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), 1, []
+    while waiting:
+        listing = folders.mapInArrow(list_folders, "path string, landed_at timestamp_ntz, size bigint, kind string")
+        listing, waiting = materialize_with(listing, F.expr("count_if(kind = 'Directory')"))
+        folders = listing.where("kind = 'Directory'").selectExpr("path || '/' AS folder")
+        folders = folders.repartition(max(1, min(cores, waiting)), "folder")
+        levels.append(listing.where((F.col("kind") == "File") & is_type_file("path")))
+
+    files = union_all(levels)
+    tasks = max(cores, (files.agg(F.sum("size")).first()[0] or 0) // _LOOSE_BYTES_PER_TASK)
+    content = _as_text(F.arrow_udf(read_files, "binary")("path"))
+    return files.repartition(tasks, "path").select("path", "landed_at", content.alias("content"))
+
+
+def arriving_files(reader: DataStreamReader, folder: Folder) -> DataFrame:
+    """:func:`loose_files` as a stream. Spark's file source passes over empty files and folders named ``_*`` or ``.*``."""
+    pattern = f"{FILE_PREFIX}*{FILE_SUFFIX}"
+    files = reader.load(folder.location, "binaryFile", _BINARY_FILES, recursiveFileLookup="true", pathGlobFilter=pattern)
     return files.select(
         F.substr("path", F.lit(len(folder / "") + 1)).alias("path"),
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS landed_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        _as_text(F.col("content")).alias("content"),
     )
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
     """The landed files at a location: its ``type_files`` table if it has one, else the loose files below it."""
     tables = Warehouse(spark, location)
-    return tables["type_files"] if "type_files" in tables else loose_files(spark.read, tables.folder)
+    return tables["type_files"] if "type_files" in tables else loose_files(spark, location)
 
 
 def read_contents(spark: SparkSession, location: str) -> DataFrame:
@@ -91,6 +120,10 @@ def fan_out(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFr
     return rows.repartition(cores, *key) if is_small else rows
 
 
+def _as_text(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string"))
+
+
 def _estimated_bytes(scan: DataFrame) -> int:
     """The size of the files that a scan reads, from the planner's listing."""
     return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -13,7 +13,7 @@ from planchet.operators.audit import with_audit_count
 from planchet.operators.documents import loadable, parse_documents
 from planchet.operators.ids import last_id
 from planchet.operators.loader import Loader, provenance
-from planchet.sources.landing import loose_files
+from planchet.sources.landing import arriving_files
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Changes, Warehouse
 from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_reader, stream_to_parse
@@ -24,7 +24,7 @@ def stream_documents(spark: SparkSession, landing: str, pace: Pace = Pace()) ->
     tables = Warehouse(spark, landing)
     if "type_files" in tables:
         return parse_documents(stream_to_parse(spark, landing, "type_files", pace))
-    return parse_documents(loose_files(stream_reader(spark, pace), tables.folder))
+    return parse_documents(arriving_files(stream_reader(spark, pace), tables.folder))
 
 
 def stream_load_catalog(
