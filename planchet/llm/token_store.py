@@ -43,10 +43,10 @@ from planchet.llm.batches import (
     text_slices,
 )
 from planchet.llm.perfect_hash import PerfectHash
-from planchet.llm.task_files import create_file, read_file
 from planchet.llm.tokenizing import DocumentEncoder, share_tokenizer
 from planchet.sources.folders import Folder
 from planchet.sources.scratch import materialize
+from planchet.sources.task_files import create_file, read_file
 
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<u4"), ("n_tokens", "<u4")])
 _PLACES = "doc_id long, shard long, offset long, n_tokens long"

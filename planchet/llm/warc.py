@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.llm.batches import SLICE_BYTES
-from planchet.llm.task_files import open_file
+from planchet.sources.task_files import open_file
 
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
