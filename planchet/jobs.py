@@ -24,8 +24,15 @@ from planchet.plans.crawl.searches import (
     pick_search_pages,
     search_strategy_yield,
 )
-from planchet.plans.curation.entries import import_curated_entries, import_curated_links, import_curated_names
+from planchet.plans.curation.entries import (
+    import_coins,
+    import_curated_entries,
+    import_curated_links,
+    import_curated_names,
+)
 from planchet.plans.curation.variants import apply_variant_transactions
+from planchet.plans.exports.bulk_load import export_bulk_load_files
+from planchet.plans.exports.documents import export_catalog_documents
 from planchet.plans.ingest.files import (
     bundle_document_folder,
     clean_face_values,
@@ -38,13 +45,27 @@ from planchet.plans.ingest.loads import bootstrap_catalog, load_catalog, load_ca
 from planchet.plans.ingest.stages import assign_coin_ids, audit_new_coins, link_coin_mints, upsert_issuers, upsert_mints
 from planchet.plans.maintenance.deletes import (
     delete_issuer,
+    delete_mint,
     delete_test_coins,
+    empty_related_types,
     merge_duplicate_mints,
     purge_catalog,
     repair_dangling_keys,
 )
-from planchet.plans.maintenance.tables import backfill_demonetization_year, compact_catalog, create_catalog_tables
-from planchet.plans.maintenance.updates import apply_catalog_updates, mark_demonetized_by_year
+from planchet.plans.maintenance.statements import run_maintenance_statement
+from planchet.plans.maintenance.tables import (
+    backfill_demonetization_year,
+    compact_catalog,
+    create_catalog_tables,
+    migrate_catalog,
+)
+from planchet.plans.maintenance.tags import normalize_coin_tags
+from planchet.plans.maintenance.updates import (
+    apply_catalog_updates,
+    flag_old_coins,
+    mark_demonetized_by_year,
+    tag_issuer_coins,
+)
 from planchet.plans.models.predictions import classify_coin_metal, impute_coin_weight
 from planchet.plans.models.similarity import cluster_coin_standards, lookalike_coins
 from planchet.plans.quality.landed import (
@@ -61,7 +82,7 @@ from planchet.plans.quality.stored import (
     manual_edit_drift,
 )
 from planchet.plans.quality.suspects import duplicate_coin_candidates, weight_outliers
-from planchet.plans.refresh import refresh_catalog_end_to_end
+from planchet.plans.refresh import refresh_catalog_end_to_end, refresh_from_folder
 from planchet.plans.relations.mints import mint_identity_clusters, mint_partnerships
 from planchet.plans.relations.types import related_type_distance, related_type_families, related_type_rank
 from planchet.plans.reports.listings import (
@@ -108,15 +129,21 @@ __all__ = [
     "crawl_retry_outcomes",
     "create_catalog_tables",
     "delete_issuer",
+    "delete_mint",
     "delete_test_coins",
     "discovered_id_pool",
     "discovery_curve",
     "discovery_stall",
     "document_field_profile",
     "duplicate_coin_candidates",
+    "empty_related_types",
+    "export_bulk_load_files",
+    "export_catalog_documents",
     "extract_issuer_codes",
+    "flag_old_coins",
     "flatten_coins",
     "handbook_coverage",
+    "import_coins",
     "import_curated_entries",
     "import_curated_links",
     "import_curated_names",
@@ -134,9 +161,11 @@ __all__ = [
     "manual_edit_drift",
     "mark_demonetized_by_year",
     "merge_duplicate_mints",
+    "migrate_catalog",
     "mint_identity_clusters",
     "mint_partnerships",
     "mints_with_coins",
+    "normalize_coin_tags",
     "overall_stats",
     "overview_for_issuer",
     "pending_ids",
@@ -148,11 +177,13 @@ __all__ = [
     "recent_audit",
     "refetch_damaged_files",
     "refresh_catalog_end_to_end",
+    "refresh_from_folder",
     "related_type_distance",
     "related_type_families",
     "related_type_rank",
     "reload_change_report",
     "repair_dangling_keys",
+    "run_maintenance_statement",
     "scan_landed_ids",
     "search_strategy_yield",
     "select_detail_fetches",
@@ -164,6 +195,7 @@ __all__ = [
     "stream_load_sessions",
     "stream_title_edits",
     "stream_year_buckets",
+    "tag_issuer_coins",
     "top_spans",
     "top_tags_per_issuer",
     "top_up_pool",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from planchet.operators.rows import union_all
 from planchet.schemas import foreign_keys_to
-from planchet.sources.warehouse import Append, Changes, Warehouse
+from planchet.sources.warehouse import Changes, Replace, Warehouse
 
 RETIRED_IDS = "retired_ids"
 
@@ -28,8 +28,9 @@ def last_id(catalog: Warehouse, table: str) -> int:
 
 def retire_ids(catalog: Warehouse, *tables: str) -> Changes:
     """The change that a delete commits along with its own: it records how high these tables' ids have been."""
-    marks = (catalog[table].agg(F.lit(table).alias("table_name"), F.max("id").alias("id")) for table in tables)
-    return {RETIRED_IDS: Append(union_all(marks))}
+    marks = [catalog[table].select(F.lit(table).alias("table_name"), "id") for table in tables]
+    marks += [catalog[RETIRED_IDS]] if RETIRED_IDS in catalog else []
+    return {RETIRED_IDS: Replace(union_all(marks).groupBy("table_name").agg(F.max("id").alias("id")))}
 
 
 def with_stored_id(rows: DataFrame, before: DataFrame) -> DataFrame:

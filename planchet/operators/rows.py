@@ -44,16 +44,43 @@ def add_column(rows: DataFrame, name: str, data_type: str, after: str) -> DataFr
     return rows.select(*columns[:place], F.lit(None).cast(data_type).alias(name), *columns[place:])
 
 
+def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on all ``key`` columns but partition by the first alone, so that rows bucketed by it stay where they are."""
+    first, *rest = key
+    renamed = other.withColumnsRenamed({column: f"_other_{column}" for column in key})
+    # Spark would add a plain equality to the partitioning, but it does not see through a range.
+    same = [f"{first} = _other_{first}", *(f"{column} BETWEEN _other_{column} AND _other_{column}" for column in rest)]
+    return rows.join(renamed, F.expr(" AND ".join(same)), how).drop(*(f"_other_{column}" for column in key))
+
+
 def overlay(
     stored: DataFrame, changed: DataFrame, key: Sequence[str] = ("id",), keys: DataFrame | None = None
 ) -> DataFrame:
-    """``stored`` with each row of ``changed`` added, in place of any row with its key.
+    """``stored`` with each row of ``changed`` added, in place of any row with its key, which is joined by :func:`join_on`.
 
     ``keys`` may name a cheaper source of the changed keys than ``changed`` itself.
     """
-    untouched = stored.join((changed if keys is None else keys).select(*key), list(key), "left_anti")
-    columns = [f"`{column}`" for column in stored.columns]
-    return untouched.selectExpr(columns).union(changed.selectExpr(columns))
+    untouched = join_on(stored, (changed if keys is None else keys).select(*key), key, "left_anti")
+    return untouched.union(changed.selectExpr([f"`{column}`" for column in stored.columns]))
+
+
+def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFrame:
+    """Set columns in the rows where ``condition`` is true. All values are computed from the row as it was."""
+    schema = rows.schema
+    return rows.withColumns(
+        {
+            column: F.when(condition, value.cast(schema[column].dataType)).otherwise(F.col(column))
+            for column, value in values.items()
+        }
+    )
+
+
+def update_from(
+    rows: DataFrame, source: DataFrame, key: Sequence[str], values: Mapping[str, Column], how: str = "left"
+) -> DataFrame:
+    """Set columns in the rows that join ``source``, which has one row per key. Values may use its columns."""
+    joined = join_on(rows, source.withColumn("_matched", F.lit(True)), key, how)
+    return update_where(joined, F.col("_matched"), **values).selectExpr(rows.columns)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

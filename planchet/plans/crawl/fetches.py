@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planchet.functions.json import parse_variant, string_at
+from planchet.functions.json import parse_variant, string_at, unescape_unicode
 from planchet.functions.numbers import digits_id
 from planchet.operators.discovery import (
     FETCH_TARGET,
@@ -27,8 +27,6 @@ from planchet.sources.landing import file_name, landed_id, landed_ids, read_call
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Replace, Warehouse
 
-FETCHED_FOLDER = "fetched"
-
 
 def pending_ids(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """The discovered ids that are not saved yet, with the number of runs that listed each.
@@ -93,17 +91,21 @@ def plan_acquisition(
     )
 
 
-def fetched_files(calls: DataFrame) -> DataFrame:
+def fetched_files(calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The latest successful detail call for each id, as a ``type_files`` row with ``api_id``, ``run_id``, ``call_seq``.
 
-    A body with ``\\u`` escapes is rewritten so that its text is readable; any other is kept as it came.
+    The rows of an ``earlier`` result compete too. Each is filed under the drop of the day of its call, so that it takes
+    its place in time among the landed files. Escaped non-ASCII text is written out, and all else is kept as it came.
     """
     named = calls.withColumn("api_id", digits_id(F.col("value"))).where("api_id IS NOT NULL")
-    details = successful_calls(named, "detail")
-    content = F.when(F.col("body").contains("\\u"), F.to_json("response")).otherwise(F.col("body")).alias("content")
-    latest = details.groupBy("api_id").agg(F.max(F.struct("called_at", "run_id", "call_seq", content)).alias("call"))
+    details = successful_calls(named, "detail").select("api_id", "called_at", "run_id", "call_seq", "body")
+    details = details.withColumn("body", unescape_unicode(F.col("body"))).withColumnRenamed("body", "content")
+    if earlier is not None:
+        details = details.union(earlier.select("api_id", "landed_at", "run_id", "call_seq", "content"))
+    latest = details.groupBy("api_id").agg(F.max(F.struct("called_at", "run_id", "call_seq", "content")).alias("call"))
+    day = F.coalesce(F.replace(F.col("call.called_at").cast("date").cast("string"), F.lit("-")), F.lit("00000000"))
     return latest.select(
-        F.concat(F.lit(f"{FETCHED_FOLDER}/"), file_name(F.col("api_id"))).alias("path"),
+        F.format_string("drop_%s/fetched/%s", day, file_name(F.col("api_id"))).alias("path"),
         F.col("call.called_at").alias("landed_at"),
         "call.content",
         "api_id",
@@ -115,10 +117,12 @@ def fetched_files(calls: DataFrame) -> DataFrame:
 def land_detail_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the latest fetched document of each id, and return the documents as read back.
 
-    They are written as JSON Lines and not as one file each, and ``out_dir`` is a landing folder for the loader.
+    They are written as JSON Lines and not as one file each, and ``out_dir`` is a landing folder for the loader. The
+    documents that earlier crawls left there stay, unless a later call has fetched them again.
     """
     landing = Warehouse.side_output(spark, out_dir, data_dir)
-    landing.commit({"type_files": Replace(fetched_files(read_calls(spark, data_dir)), "json")})
+    earlier = landing["type_files"] if "type_files" in landing.committed else None
+    landing.commit({"type_files": Replace(fetched_files(read_calls(spark, data_dir), earlier), "json")})
     return landing["type_files"].select(
         "api_id",
         file_name(F.col("api_id")).alias("file_name"),

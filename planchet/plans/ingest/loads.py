@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.operators.audit import with_audit_count
-from planchet.operators.documents import OK, loadable, read_documents, rejected
+from planchet.operators.documents import OK, loadable, parse_documents, read_documents, rejected
 from planchet.operators.ids import last_id
+from planchet.operators.incremental import IncrementalLoader
+from planchet.operators.ledger import LOAD_LOG, log_files, unloaded
 from planchet.operators.loader import Loader
 from planchet.operators.ordering import number_rows
 from planchet.operators.rows import empty_table
 from planchet.plans.reports.summaries import totals_by_issuer
 from planchet.schemas import CATALOG
 from planchet.session import side_by_side
+from planchet.sources.landing import read_contents
 from planchet.sources.scratch import materialize, materialize_with, scratch_folder, temporary_scratch
-from planchet.sources.warehouse import Append, Replace, Warehouse
+from planchet.sources.warehouse import Replace, Warehouse
 
 # A chunked load commits only after whole multiples of this many documents, and at the end.
 COMMIT_UNIT = 100
-# Every commit reads the catalogue's keys, so a chunk should be minutes of work for the cluster.
-CHUNK_DOCUMENTS = 100_000_000
-
-LOAD_LOG = "load_log"
+# Every commit reads the catalogue's keys, so by default a load makes only about this many, however large it is.
+COMMITS = 3
 
 
 def load_catalog(
@@ -68,33 +69,30 @@ def bootstrap_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report.fillna({"coin_count": 0, "demonetized_count": 0}).drop("issuer_id")
 
 
-def resume_load(catalog: Warehouse, parsed: DataFrame, chunk: int, stop_after: int | None = None) -> None:
-    """Load the parsed files that lie beyond the catalogue's saved progress, ``chunk`` loadable documents per commit.
+def resume_load(catalog: Warehouse, files: DataFrame, chunk: int | None, commits: int = COMMITS, share: float = 1) -> None:
+    """Load those of the landed ``files`` that the catalogue's ``load_log`` lacks, in path order and in several commits.
 
-    Each commit holds the tables, the last path loaded, and rows in ``load_log`` that tell which attempt loaded which
-    document. With ``stop_after``, the attempt ends once it has seen that many documents, and keeps their whole
-    hundreds.
+    A commit takes ``chunk`` loadable documents, or else as many whole hundreds as make about ``commits`` of them. It
+    holds the tables together with the log of its files. With a ``share`` below 1, the attempt ends once it has seen that
+    share of the documents, and keeps their whole hundreds.
     """
-    if chunk <= 0 or chunk % COMMIT_UNIT:
+    if chunk is not None and (chunk <= 0 or chunk % COMMIT_UNIT):
         raise ValueError(f"chunk must be a positive multiple of {COMMIT_UNIT}")
-    saved = catalog.progress.get("load", {"attempt": 0, "last_path": ""})
-    attempt, done = saved["attempt"] + 1, saved["last_path"]
-    catalog.commit({}, {"load": {"attempt": attempt, "last_path": done}})
-
-    for end in _chunk_ends(parsed.where(F.col("path") > done), chunk, stop_after):
-        files = parsed.where((F.col("path") > done) & (F.col("path") <= end))
-        log = loadable(files).select("path", "api_id", F.lit(attempt).alias("attempt"))
-        done = max(done, end)
-        changes = Loader(catalog).prepare(files).changes | {LOAD_LOG: Append(log)}
-        catalog.commit(changes, {"load": {"attempt": attempt, "last_path": done}})
+    attempt, done = catalog.progress.get("load_attempts", 0) + 1, ""
+    catalog.commit({}, {"load_attempts": attempt})
+    with temporary_scratch(catalog.spark):
+        parsed, total = materialize_with(parse_documents(unloaded(catalog, files)), F.count_if(F.col("verdict") == OK))
+        chunk = chunk or COMMIT_UNIT * (total // (commits * COMMIT_UNIT) + 1)
+        for commit_no, end in enumerate(_chunk_ends(parsed, total, chunk, share), 1):
+            part, done = parsed.where((F.col("path") > done) & (F.col("path") <= end)), end
+            catalog.commit(IncrementalLoader(catalog).prepare(part).changes | log_files(part, attempt, commit_no))
 
 
-def _chunk_ends(parsed: DataFrame, chunk: int, stop_after: int | None) -> list[str]:
+def _chunk_ends(parsed: DataFrame, total: int, chunk: int, share: float) -> list[str]:
     """The last path of each commit, in order."""
-    total, final_path = parsed.agg(F.count_if(F.col("verdict") == OK), F.max("path")).first()
-    if stop_after is None or stop_after >= total:
-        return [*_paths_at(parsed, list(range(chunk, total, chunk))), final_path or ""]
-    kept = stop_after - stop_after % COMMIT_UNIT
+    if share >= 1:
+        return [*_paths_at(parsed, list(range(chunk, total, chunk))), parsed.agg(F.max("path")).first()[0] or ""]
+    kept = int(total * share) // COMMIT_UNIT * COMMIT_UNIT
     return _paths_at(parsed, [*range(chunk, kept, chunk), kept] if kept else [])
 
 
@@ -111,22 +109,24 @@ def load_catalog_in_chunks(
     data_dir: str,
     out_dir: str | None = None,
     landing: str | None = None,
-    chunk: int = CHUNK_DOCUMENTS,
+    chunk: int | None = None,
 ) -> DataFrame:
-    """Load the landed documents in chunks, carrying on after the last commit in ``out_dir``; one row per attempt."""
+    """Load the files that ``out_dir`` has not taken in yet, ``chunk`` documents or else a third at a time; one row per commit.
+
+    Run it again after a stop, or whenever more files have landed. A late file is loaded whatever its path, but does not
+    overwrite what a greater path has written.
+    """
     catalog = Warehouse.output(spark, out_dir, data_dir)
-    done = catalog.progress.get("load", {}).get("last_path", "")
-    with temporary_scratch(spark):
-        resume_load(catalog, materialize(read_documents(spark, landing or data_dir).where(F.col("path") > done)), chunk)
+    resume_load(catalog, read_contents(spark, landing or data_dir), chunk)
     return (
-        catalog[LOAD_LOG]
-        .groupBy("attempt")
+        loadable(catalog[LOAD_LOG])
+        .groupBy("attempt", "commit_no")
         .agg(F.count("*").alias("documents"), F.min("path").alias("first_path"), F.max("path").alias("last_path"))
     )
 
 
 def load_catalog_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int = CHUNK_DOCUMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk: int | None = None
 ) -> DataFrame:
     """A recovery drill: stop a chunked load halfway, resume it from its saved progress, and report on each coin.
 
@@ -135,15 +135,13 @@ def load_catalog_restart(
     """
     stopped = Warehouse.output(spark, out_dir, data_dir)
     last_audit_id = last_id(stopped, "coin_audit")
-    with temporary_scratch(spark):
-        parsed, total = materialize_with(read_documents(spark, data_dir), F.count_if(F.col("verdict") == OK))
-        resume_load(stopped, parsed, chunk, stop_after=total // 2)
+    resume_load(stopped, read_contents(spark, data_dir), chunk, commits=1, share=0.5)
 
-        catalog = Warehouse(spark, stopped.location)
-        at_stop = catalog["coins"].selectExpr("api_id", "title AS title_at_stop")
-        resume_load(catalog, parsed, chunk)
+    catalog = Warehouse(spark, stopped.location)
+    at_stop = catalog["coins"].selectExpr("api_id", "title AS title_at_stop")
+    resume_load(catalog, read_contents(spark, data_dir), chunk, commits=1)
 
-    attempts = catalog[LOAD_LOG].groupBy("api_id")
+    attempts = loadable(catalog[LOAD_LOG]).groupBy("api_id")
     attempts = attempts.agg(F.min("attempt").alias("first_attempt"), F.max("attempt").alias("last_attempt"))
     coins = attempts.join(catalog["coins"], "api_id").join(at_stop, "api_id", "left")
     new_audit = catalog["coin_audit"].where(F.col("id") > last_audit_id)

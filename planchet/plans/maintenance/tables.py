@@ -21,7 +21,7 @@ def create_catalog_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     column can be compared with the source to show that nothing was lost.
     """
     given, catalog = Warehouse(spark, data_dir), Warehouse.output(spark, out_dir)
-    catalog.commit({name: Replace(given[name]) for name in CATALOG})
+    catalog.commit({name: Replace(given[name], buckets=given.buckets(name)) for name in CATALOG})
     return union_all(_column_profile(table, catalog[name]) for name, table in CATALOG.items())
 
 
@@ -43,6 +43,16 @@ def migrate_coins(catalog: Warehouse) -> None:
             catalog.commit({"coins": AddColumn(field.name, field.type, after=previous.name)})
 
 
+def migrate_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring an older coins table up to the declared columns, and profile each column afterwards.
+
+    In place, this writes only a manifest. Old rows read null in the new columns, and a second run does nothing.
+    """
+    catalog = Warehouse.output(spark, out_dir, data_dir)
+    migrate_coins(catalog)
+    return _column_profile(COINS, catalog["coins"])
+
+
 def backfill_demonetization_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing demonetization years from the coins' archived JSON, and return the coins that got one.
 
@@ -60,15 +70,16 @@ def backfill_demonetization_year(spark: SparkSession, data_dir: str, out_dir: st
     return coins.select("id", "api_id", "raw_date", "demonetization_year").dropna()
 
 
-def compact_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite each catalogue table into one folder of evenly sized files, and return the row counts.
+def compact_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Lay the catalogue out for cheap changes, and return the row counts.
 
-    Readers merge a table's appends and upserts on the fly; run this when many have piled up. Coins are sorted by their
-    years within each file, so that Parquet's statistics let a filter on years skip most of it.
+    Coins are dealt into ``buckets`` files by ``api_id``, after which no load, import or edit shuffles them. Run this
+    once on a delivered catalogue before changing it in place, and again with more buckets when it has grown. The other
+    tables are gathered into evenly sized files.
     """
     catalog = Warehouse.output(spark, out_dir, data_dir)
-    order = {name: table.key for name, table in CATALOG.items()} | {"coins": ("min_year", "max_year")}
-    catalog.commit(
-        {name: Replace(catalog[name].hint("rebalance").sortWithinPartitions(*order[name])) for name in CATALOG}
-    )
+    narrow = {name: Replace(catalog[name].hint("rebalance")) for name in CATALOG}
+    catalog.commit(narrow | {"coins": Replace(catalog["coins"], buckets=buckets or catalog.buckets("coins"))})
     return row_counts({name: catalog[name] for name in CATALOG}, "table_name")

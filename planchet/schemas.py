@@ -34,11 +34,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in order, and the columns that identify a row."""
+    """A table's name, its columns in order, and the columns that identify a row.
+
+    A wide table also names the column that it is bucketed by, so that changing some rows never moves the others.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ("id",)
+    bucket_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -103,8 +107,12 @@ COINS = Table(
         Field("raw_json"),
         _CREATED_AT,
     ),
+    bucket_column="api_id",
 )
 
+# How changes find a coin: by its bucket column, and by its id in case a source id was stored twice.
+COIN_KEY = ("api_id", "id")
+
 COIN_MINTS = Table(
     "coin_mints",
     (
@@ -179,6 +187,17 @@ COIN_ENTRIES = Table(
         Field("tags"),
         Field("source"),
         Field("api_mint_ids", "array<string>"),
+        Field("url"),
+        Field("currency_name"),
+        Field("size", "decimal(8,2)"),
+        Field("shape"),
+        Field("composition"),
+        Field("technique"),
+        Field("orientation"),
+        Field("obverse_picture"),
+        Field("reverse_picture"),
+        Field("comments"),
+        Field("raw_json"),
     ),
     key=("entry_id",),
 )

@@ -15,7 +15,7 @@ from planchet.session import prepare
 from planchet.sources.folders import Folder
 from planchet.sources.scratch import materialize_with
 from planchet.sources.task_files import list_folder, read_file
-from planchet.sources.warehouse import Warehouse
+from planchet.sources.warehouse import Warehouse, estimated_bytes
 
 # A type file is named FILE_PREFIX, the type's id, FILE_SUFFIX.
 FILE_PREFIX = "type_"
@@ -116,14 +116,9 @@ def fan_out(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFr
     so it is judged by ``scan``, a batch read of its files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows if scan is None else scan) <= cores // 2 * _SMALLEST_SPLIT_BYTES
+    is_small = estimated_bytes(rows if scan is None else scan) <= cores // 2 * _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores, *key) if is_small else rows
 
 
 def _as_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
-
-
-def _estimated_bytes(scan: DataFrame) -> int:
-    """The size of the files that a scan reads, from the planner's listing."""
-    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

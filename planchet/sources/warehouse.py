@@ -9,6 +9,9 @@ table. Until it appears, readers see the earlier state; a failed job leaves noth
     _commits/0000000001.json   the manifest: folders and schema of each table, and the progress of resumable jobs
 
 A folder has one writer at a time. Nothing in it is overwritten or deleted.
+
+A table with a ``bucket_column`` is dealt into Spark's buckets by the first job that has to join changes to all of it,
+and keeps them from then on. So its wide rows cross the network once, and later only the arriving rows move.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -24,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from planchet.operators.rows import add_column, overlay, union_all
+from planchet.operators.rows import add_column, overlay, union_all, update_from
 from planchet.schemas import TABLES
 from planchet.session import prepare, side_by_side
+from planchet.sources.buckets import read_buckets, write_buckets
 from planchet.sources.folders import Folder
 from planchet.sources.scratch import scratch_folder
 
@@ -35,13 +39,16 @@ logger = logging.getLogger(__name__)
 # A table spread over this many folders is rewritten into one by its next change.
 MAX_FOLDERS = 64
 
+_LEAST_BUCKET_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows are the whole table."""
+    """The rows are the whole table. ``buckets`` gives it that many; by default it keeps those that it has, if any."""
 
     rows: DataFrame
     format: str = "parquet"
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -64,6 +71,16 @@ class Upsert:
     keys: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class Update:
+    """The rows that join ``source``, which has one row per key, take ``values``; and the ``new`` rows are added."""
+
+    source: DataFrame
+    key: Sequence[str]
+    values: Mapping[str, Column]
+    new: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class AddColumn:
     """The table gains a column that is null in existing rows. No data is rewritten."""
@@ -73,7 +90,7 @@ class AddColumn:
     after: str
 
 
-Change = Replace | Append | Upsert | AddColumn
+Change = Replace | Append | Upsert | Update | AddColumn
 Changes = dict[str, Change]
 
 
@@ -87,6 +104,7 @@ class _Layout:
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     extends_delivered: bool = False
+    buckets: int = 0
 
 
 class Warehouse:
@@ -148,14 +166,38 @@ class Warehouse:
             return self.folder
         return self._origin.delivered_in(name) if self._origin else None
 
-    def commit(self, changes: Changes, progress: Mapping[str, object] | None = None, whole: bool = False) -> None:
+    def buckets(self, name: str) -> int:
+        """How many buckets a table has, or would get: one per shuffle partition, but no more than it can fill."""
+        if not _bucket_column(name):
+            return 0
+        partitions, cores = int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism
+        return self._stored_buckets(name) or min(partitions, max(cores, estimated_bytes(self[name]) // _LEAST_BUCKET_BYTES))
+
+    def in_buckets(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows partitioned like a table's buckets, if it can have any. Spark skips this where they already are."""
+        return rows.repartition(buckets, _bucket_column(name)) if (buckets := self.buckets(name)) else rows
+
+    def commit(
+        self,
+        changes: Changes,
+        progress: Mapping[str, object] | None = None,
+        whole: bool = False,
+        verify: Callable[[str, DataFrame], None] | None = None,
+    ) -> None:
         """Write all changes, then publish them in one step together with the given entries of ``progress``.
 
-        Appends and upserts write only their own rows. The whole table is written instead if ``whole`` is set, or if it
-        has so far been read from the origin.
+        Appends, upserts and updates write only their own rows. The whole table is written instead if ``whole`` is set,
+        or if it has so far been read from the origin. ``verify`` gets each table as read back, and may raise to keep all
+        from being published.
         """
-        writes = [partial(self._stage, name, change, whole) for name, change in changes.items()]
-        written = side_by_side(self.spark, *writes)
+
+        def stage(name: str, change: Change) -> _Layout:
+            layout = self._stage(name, change, whole)
+            if verify:
+                verify(name, self._read(name, layout))
+            return layout
+
+        written = side_by_side(self.spark, *(partial(stage, name, change) for name, change in changes.items()))
         layouts = self._layouts | dict(zip(changes, written))
         manifest = {
             "origin": {"location": self._origin.location, "version": self._origin.version} if self._origin else None,
@@ -167,6 +209,17 @@ class Warehouse:
         self._opened = {name: rows for name, rows in self._opened.items() if name not in changes}
         logger.info("Commit %d in %s changed: %s", self.version, self.location, ", ".join(changes) or "only progress")
 
+    def changed(self, name: str, change: Append | Upsert | Update | AddColumn) -> DataFrame:
+        """The whole table as a change would leave it."""
+        stored = self.in_buckets(name, self[name])
+        if isinstance(change, AddColumn):
+            return add_column(stored, change.name, change.type, change.after)
+        if isinstance(change, Update):
+            updated = update_from(stored, change.source, change.key, change.values)
+            return updated if change.new is None else updated.union(self.in_buckets(name, change.new.to(stored.schema)))
+        rows = self.in_buckets(name, change.rows.to(stored.schema))
+        return stored.union(rows) if isinstance(change, Append) else overlay(stored, rows, change.key, change.keys)
+
     def unused_folders(self) -> list[str]:
         """The table folders that this commit does not use: superseded ones, and those of failed or running jobs."""
         used = {self.folder / name for layout in self._layouts.values() for name in layout.parts + layout.patches}
@@ -194,54 +247,74 @@ class Warehouse:
             return self.spark.read.load([self.folder / folder for folder in folders], layout.format, StructType(fields))
 
         schema = StructType.fromJson(layout.schema)
-        parts = [scan(layout.parts, schema.fields)] if layout.parts else []
-        rows = union_all([self._read_delivered(name).to(schema), *parts] if layout.extends_delivered else parts)
+        if layout.buckets:
+            rows = read_buckets(self.spark, self.folder / layout.parts[0], schema, _bucket_column(name), layout.buckets)
+        else:
+            parts = [scan(layout.parts, schema.fields)] if layout.parts else []
+            rows = union_all([self._read_delivered(name).to(schema), *parts] if layout.extends_delivered else parts)
         if not layout.patches:
             return rows
         patches = scan(layout.patches, [*schema.fields, StructField("_commit", IntegerType())])
-        # A key has at most one row in each patch, so these windows stay below MAX_FOLDERS rows.
-        age = F.row_number().over(Window.partitionBy(*layout.key).orderBy(F.desc("_commit")))
-        latest = patches if len(layout.patches) == 1 else patches.withColumn("_age", age).where("_age = 1")
+        latest = patches.repartition(layout.buckets, _bucket_column(name)) if layout.buckets else patches
+        if len(layout.patches) > 1:
+            # A key has at most one row in each patch, so these windows stay below MAX_FOLDERS rows.
+            age = F.row_number().over(Window.partitionBy(*layout.key).orderBy(F.desc("_commit")))
+            latest = latest.withColumn("_age", age).where("_age = 1")
         return overlay(rows, latest, layout.key, keys=patches)
 
+    def _stored_buckets(self, name: str) -> int:
+        if name in self._layouts:
+            return self._layouts[name].buckets
+        return self._origin._stored_buckets(name) if self._origin and not self._holds(name) else 0
+
     def _stage(self, name: str, change: Change, whole: bool) -> _Layout:
         """Write one change where no reader looks yet, and return the layout that its table will have."""
         if isinstance(change, Replace):
-            return self._rewrite(name, change.rows, change.format)
-        if name not in self and not isinstance(change, AddColumn):
+            buckets = change.buckets or self._stored_buckets(name)
+            rows = change.rows.repartition(buckets, _bucket_column(name)) if buckets else change.rows
+            return self._rewrite(name, rows, change.format, buckets)
+        if name not in self and isinstance(change, Append | Upsert):
             return self._rewrite(name, change.rows)
 
         stored = self[name]
         layout = self._layouts.get(name) or _Layout(stored.schema.jsonValue(), [], extends_delivered=True)
-        if whole or not self._holds(name) or len(layout.parts + layout.patches) >= MAX_FOLDERS:
-            return self._rewrite(name, _applied(stored, change), layout.format)
+        is_full = len(layout.parts + layout.patches) >= MAX_FOLDERS or (layout.buckets and isinstance(change, Append))
+        if whole or is_full or not self._holds(name):
+            return self._rewrite(name, self.changed(name, change), layout.format, self.buckets(name))
         if isinstance(change, AddColumn):
-            return replace(layout, schema=_applied(stored, change).schema.jsonValue())
-
-        rows = change.rows.to(stored.schema)
+            return replace(layout, schema=self.changed(name, change).schema.jsonValue())
         if isinstance(change, Append):
-            return replace(layout, parts=[*layout.parts, self._write(name, rows, layout.format)])
+            return replace(layout, parts=[*layout.parts, self._write(name, change.rows.to(stored.schema), layout.format)])
+
+        if isinstance(change, Update):
+            rows = update_from(stored, change.source, change.key, change.values, "inner")
+            rows = rows if change.new is None else rows.union(change.new.to(stored.schema))
+        else:
+            rows = change.rows.to(stored.schema)
         patch = self._write(name, rows.withColumn("_commit", F.lit(self.version + 1)), layout.format)
         return replace(layout, patches=[*layout.patches, patch], key=list(change.key))
 
-    def _rewrite(self, name: str, rows: DataFrame, file_format: str = "parquet") -> _Layout:
-        return _Layout(rows.schema.jsonValue(), [self._write(name, rows, file_format)], file_format)
+    def _rewrite(self, name: str, rows: DataFrame, file_format: str = "parquet", buckets: int = 0) -> _Layout:
+        part = self._write(name, rows, file_format, buckets)
+        return _Layout(rows.schema.jsonValue(), [part], file_format, buckets=buckets)
 
-    def _write(self, name: str, rows: DataFrame, file_format: str) -> str:
+    def _write(self, name: str, rows: DataFrame, file_format: str, buckets: int = 0) -> str:
         part = f"tables/{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(self.folder / part, file_format)
+        if buckets:
+            write_buckets(rows, self.folder / part, _bucket_column(name), buckets)
+        else:
+            rows.write.save(self.folder / part, file_format)
         return part
 
 
-def _manifest_name(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+def estimated_bytes(scan: DataFrame) -> int:
+    """The size of the files that a scan reads, from the planner's listing."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _bucket_column(name: str) -> str | None:
+    return TABLES[name].bucket_column if name in TABLES else None
 
 
-def _applied(stored: DataFrame, change: Append | Upsert | AddColumn) -> DataFrame:
-    """The whole table after a change."""
-    if isinstance(change, AddColumn):
-        return add_column(stored, change.name, change.type, change.after)
-    rows = change.rows.to(stored.schema)
-    if isinstance(change, Append):
-        return stored.unionByName(rows)
-    return overlay(stored, rows, change.key, change.keys)
+def _manifest_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"

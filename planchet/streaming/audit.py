@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from planchet.operators.skew import lookup
 from planchet.sources.warehouse import Append, Changes, Warehouse
-from planchet.streaming.journal import Pace, fold, follow, stream_table
+from planchet.streaming.journal import Pace, Tally, follow, stream_table
+
+AUDIT_SLOTS = Tally("audit_slots", ["slot"], {"first_time": F.min, "last_time": F.max, "audit_rows": F.sum})
 
 
 def stream_load_sessions(
@@ -26,7 +28,7 @@ def stream_load_sessions(
 
     def merge(batch: DataFrame) -> Changes:
         times = batch.selectExpr("slot", "action_time AS first_time", "action_time AS last_time", "1L AS audit_rows")
-        slots = fold(tables, "audit_slots", times, ["slot"], first_time=F.min, last_time=F.max, audit_rows=F.sum)
+        slots = AUDIT_SLOTS.fold(tables, times)
         return slots | {"audit_slot_coins": Append(batch.select("slot", "coin_api_id").distinct())}
 
     follow(rows, tables, "load_sessions", merge, pace)

@@ -9,12 +9,16 @@ from planchet.functions.dates import seconds_between
 from planchet.operators.responses import listings_and_fetches, response
 from planchet.operators.skew import lookup
 from planchet.sources.landing import landed_ids, read_landing
-from planchet.sources.warehouse import Changes, Warehouse
-from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_to_parse
+from planchet.sources.warehouse import Append, Changes, Warehouse
+from planchet.streaming.journal import Pace, Tally, follow, stream_to_parse
 
 CALL = ["run_id", "call_seq"]
 OUTCOMES = ("successful", "bad_body", "rate_limited", "server_errors", "network_errors", "other_errors")
 
+CALL_HEALTH = Tally("call_health", ["hour_start", "kind"], dict.fromkeys(("calls", *OUTCOMES), F.sum))
+FETCH_QUEUE = Tally("fetch_queue", ["api_id"], {"listings": F.sum, "first_listed_at": F.min, "done": F.max})
+FIRST_LISTINGS = Tally("first_listings", ["run_id", "api_id"], {"first_seq": F.min})
+
 
 def stream_call_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
@@ -44,8 +48,7 @@ def stream_call_health(
             F.expr("1L AS calls"),
             *(F.expr(f"bigint(outcome = '{name}') AS {name}") for name in OUTCOMES),
         )
-        sums = dict.fromkeys(("calls", *OUTCOMES), F.sum)
-        return fold(tables, "call_health", tallies, ["hour_start", "kind"], **sums)
+        return CALL_HEALTH.fold(tables, tallies)
 
     follow(calls, tables, "call_health", merge, pace)
     return tables["call_health"]
@@ -56,11 +59,16 @@ def stream_fetch_queue(
 ) -> DataFrame:
     """Keep the queue of ids to fetch: listings add to it, and landed files and successful detail calls take from it.
 
-    An id that is done stays in the table ``fetch_queue``, marked ``done``, so that a late listing cannot queue it
-    again.
+    Each batch adds its own share to the table ``fetch_queue``. An id that is done stays there, marked ``done``, so that
+    a late listing cannot queue it again. The landed files are taken in once per start, and not for every batch.
     """
     tables = Warehouse.output(spark, out_dir)
-    landed = landed_ids(read_landing(spark, data_dir)).select("api_id", "file_count")
+    landed = landed_ids(read_landing(spark, data_dir))
+    if FETCH_QUEUE.name in tables.committed:
+        landed = landed.join(tables[FETCH_QUEUE.name].where("done"), "api_id", "left_anti")
+    landed = landed.selectExpr("api_id", "0L AS listings", "CAST(NULL AS timestamp_ntz) AS first_listed_at", "true AS done")
+    if not landed.isEmpty():
+        tables.commit(FETCH_QUEUE.append(landed))
     calls = listings_and_fetches(stream_to_parse(spark, data_dir, "api_calls", pace)).dropDuplicates(CALL)
 
     def merge(batch: DataFrame) -> Changes:
@@ -70,12 +78,10 @@ def stream_fetch_queue(
             "nvl2(ids, called_at, NULL) AS first_listed_at",
             "ids IS NULL AS done",
         )
-        queue = accumulate(tables, "fetch_queue", events, ["api_id"], listings=F.sum, first_listed_at=F.min, done=F.max)
-        queue = queue.join(landed, "api_id", "left").withColumn("done", F.expr("done OR file_count IS NOT NULL"))
-        return keep(tables, "fetch_queue", queue.drop("file_count"), ["api_id"])
+        return FETCH_QUEUE.append(events)
 
     follow(calls, tables, "fetch_queue", merge, pace)
-    return tables["fetch_queue"].where("NOT done").drop("done")
+    return FETCH_QUEUE.read(tables).where("NOT done").drop("done")
 
 
 def stream_fetch_latency(
@@ -84,26 +90,25 @@ def stream_fetch_latency(
     """Trace each fetched document to the call of its run that first listed it, and measure the wait.
 
     A listing may arrive after the fetch it led to, so calls and first listings are kept apart and joined on reading.
-    Taking in a call twice changes neither table, so this stream needs no memory of the calls it has seen.
+    Taking in a call twice changes no result, so this stream needs no memory of the calls it has seen.
     """
     tables = Warehouse.output(spark, out_dir)
 
     def merge(batch: DataFrame) -> Changes:
         listed = batch.selectExpr("run_id", "explode(ids) AS api_id", "call_seq AS first_seq")
-        firsts = fold(tables, "first_listings", listed, ["run_id", "api_id"], first_seq=F.min)
-        return firsts | keep(tables, "successful_calls", batch.drop("ids").distinct(), CALL)
+        return FIRST_LISTINGS.append(listed) | {"successful_calls": Append(batch.drop("ids").distinct())}
 
     follow(
         listings_and_fetches(stream_to_parse(spark, data_dir, "api_calls", pace)), tables, "fetch_latency", merge, pace
     )
 
-    calls = tables["successful_calls"]
+    calls = tables["successful_calls"].distinct()
     fetches = calls.where("fetched_id IS NOT NULL").selectExpr(*CALL, "fetched_id AS api_id", "called_at")
     origins = calls.selectExpr(
         "run_id", "call_seq AS origin_seq", "strategy AS origin_strategy", "called_at AS listed_at"
     )
     return (
-        lookup(fetches, tables["first_listings"], ["run_id", "api_id"])
+        lookup(fetches, FIRST_LISTINGS.read(tables), ["run_id", "api_id"])
         .withColumn("origin_seq", F.expr("if(first_seq < call_seq, first_seq, NULL)"))
         .join(origins, ["run_id", "origin_seq"], "left")
         .withColumn("wait_seconds", seconds_between(F.col("listed_at"), F.col("called_at")))

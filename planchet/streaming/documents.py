@@ -12,11 +12,14 @@ from planchet.functions.dates import period_start
 from planchet.operators.audit import with_audit_count
 from planchet.operators.documents import loadable, parse_documents
 from planchet.operators.ids import last_id
-from planchet.operators.loader import Loader, provenance
+from planchet.operators.incremental import IncrementalLoader, provenance
 from planchet.sources.landing import arriving_files
 from planchet.sources.scratch import materialize
 from planchet.sources.warehouse import Changes, Warehouse
-from planchet.streaming.journal import Pace, accumulate, fold, follow, keep, stream_reader, stream_to_parse
+from planchet.streaming.journal import Pace, Tally, follow, stream_reader, stream_to_parse
+
+LATEST_DOCUMENTS = Tally("latest_documents", ["api_id"], {"latest": F.max})
+YEAR_BUCKETS = Tally("year_buckets", ["decade_group"], dict.fromkeys(("cnt", "weighed", "grams"), F.sum))
 
 
 def stream_documents(spark: SparkSession, landing: str, pace: Pace = Pace()) -> DataFrame:
@@ -40,7 +43,7 @@ def stream_load_catalog(
         catalog.commit({}, {"ids_before_stream": {table: last_id(catalog, table) for table in ("coins", "coin_audit")}})
 
     def merge(batch: DataFrame) -> Changes:
-        return Loader(catalog, out_of_order=True).prepare(batch).changes
+        return IncrementalLoader(catalog).prepare(batch).changes
 
     follow(stream_documents(spark, landing or data_dir, pace), catalog, "documents", merge, pace)
 
@@ -74,12 +77,12 @@ def stream_year_buckets(
         )
 
     def merge(batch: DataFrame) -> Changes:
-        coins = materialize(accumulate(tables, "latest_documents", batch, ["api_id"], latest=F.max))
-        deltas = contribution(coins, 1)
-        if "latest_documents" in tables.committed:
-            deltas = deltas.unionByName(contribution(tables["latest_documents"].join(coins, "api_id", "left_semi"), -1))
-        report = fold(tables, "year_buckets", deltas, ["decade_group"], cnt=F.sum, weighed=F.sum, grams=F.sum)
-        return report | keep(tables, "latest_documents", coins, ["api_id"])
+        before = batch.limit(0)
+        if LATEST_DOCUMENTS.name in tables.committed:
+            earlier = tables[LATEST_DOCUMENTS.name].join(batch.select("api_id").distinct(), "api_id", "left_semi")
+            before = materialize(LATEST_DOCUMENTS.reduce(earlier))
+        deltas = contribution(LATEST_DOCUMENTS.reduce(batch.union(before)), 1).union(contribution(before, -1))
+        return YEAR_BUCKETS.fold(tables, deltas) | LATEST_DOCUMENTS.append(batch)
 
     follow(documents, tables, "year_buckets", merge, pace)
     occupied = tables["year_buckets"].where("cnt > 0")

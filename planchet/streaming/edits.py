@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planchet.schemas import COIN_KEY
 from planchet.sources.scratch import materialize
-from planchet.sources.warehouse import Changes, Upsert, Warehouse
-from planchet.streaming.journal import Pace, accumulate, follow, keep, stream_table
+from planchet.sources.warehouse import Changes, Update, Warehouse
+from planchet.streaming.journal import Pace, Tally, follow, stream_table
+
+TITLE_EDITS = Tally("title_edits", COIN_KEY, {"before": F.min, "edit": F.max, "edit_count": F.sum})
 
 
 def stream_title_edits(
@@ -27,13 +30,14 @@ def stream_title_edits(
         arrived = batch.groupBy("api_id").agg(F.max("edit").alias("edit"), F.count("*").alias("edit_count"))
         # The title seen at the lowest commit number is the one from before the stream.
         before = coins.selectExpr("id", "api_id", f"struct({catalog.version} AS version, title) AS before")
-        measures = {"before": F.min, "edit": F.max, "edit_count": F.sum}
-        edited = materialize(accumulate(catalog, "title_edits", arrived.join(before, "api_id"), ["id"], **measures))
-        retitled = coins.drop("title").join(edited.select("id", "edit.title"), "id")
-        return {"coins": Upsert(retitled, keys=edited)} | keep(catalog, "title_edits", edited, ["id"])
+        edited = latest = materialize(arrived.join(before, "api_id"))
+        if TITLE_EDITS.name in catalog:
+            latest = edited.unionByName(catalog[TITLE_EDITS.name].join(edited.select("id"), "id", "left_semi"))
+        titles = TITLE_EDITS.reduce(latest).select(*COIN_KEY, "edit")
+        return {"coins": Update(titles, COIN_KEY, {"title": F.col("edit.title")})} | TITLE_EDITS.append(edited)
 
     follow(edits, catalog, "title_edits", merge, pace)
-    edited = catalog["coins"].join(catalog["title_edits"], "id")
+    edited = catalog["coins"].join(TITLE_EDITS.read(catalog), list(COIN_KEY))
     return edited.selectExpr(
         "api_id", "before.title AS old_title", "title", "edit.edit_id AS last_edit_id", "edit_count"
     )

@@ -2,14 +2,14 @@
 
 Structured Streaming tracks the arriving files, parses them, drops repeated rows and appends each micro-batch to a
 Parquet journal, all exactly once. Each journalled batch is then merged into the tables by ordinary batch operators, in
-a commit that also records the batch as applied. A stop at any point loses and doubles nothing, a batch is parsed once
+a commit that also records the next batch id. A stop at any point loses and doubles nothing, a batch is parsed once
 however many tables it changes, and unlike ``foreachBatch`` this needs no callback port in the Python process.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from planchet.operators.rows import union_all
 from planchet.schemas import TABLES
+from planchet.session import overridden
+from planchet.sources.folders import Folder
 from planchet.sources.landing import fan_out
 from planchet.sources.scratch import temporary_scratch
-from planchet.sources.warehouse import Changes, Replace, Upsert, Warehouse
+from planchet.sources.warehouse import Append, Changes, Replace, Warehouse
 
-# Batches are told apart by their start time. Remembering this many tolerates a clock that steps back.
-_REMEMBERED_BATCHES = 1000
+# The sink then logs each batch's files on their own, and never rewrites the list of all earlier ones.
+_ONE_LOG_PER_BATCH = {"spark.sql.streaming.fileSink.log.compactInterval": str(2**31 - 1)}
 _POLL_SECONDS = 1
 
 
@@ -66,75 +69,62 @@ def follow(
 
     ``name`` identifies the stream's journal, checkpoint and progress within the folder of ``tables``.
     """
-    spark, journal = tables.spark, tables.folder / f"streams/{name}/journal"
+    spark, journal = tables.spark, Folder(tables.spark, tables.folder / f"streams/{name}/journal")
+    batch_id = tables.progress.get(name, 0)
 
-    def apply(files: list[str], applied: list[int]) -> None:
+    def apply(files: list[str]) -> None:
         with temporary_scratch(spark):
-            tables.commit(merge(spark.read.schema(stream.schema).parquet(*files)), {name: applied})
-
-    def catch_up() -> None:
-        for batch, files in sorted(_journalled_files(spark, journal).items()):
-            applied = tables.progress.get(name, [])
-            forgotten = len(applied) == _REMEMBERED_BATCHES and batch < applied[0]
-            if not forgotten and batch not in applied:
-                apply(files, sorted([*applied, batch])[-_REMEMBERED_BATCHES:])
-
-    query = (
-        # In a stream, the current time is the batch's own, and stays the same if the batch is run again.
-        stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
-        .writeStream.partitionBy("batch")
-        .option("checkpointLocation", tables.folder / f"streams/{name}/checkpoint")
-        .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
-        .start(journal, "parquet")
-    )
+            tables.commit(merge(spark.read.schema(stream.schema).parquet(*files)), {name: batch_id})
+
+    writer = stream.writeStream.option("checkpointLocation", tables.folder / f"streams/{name}/checkpoint")
+    writer = writer.trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
+    with overridden(spark, _ONE_LOG_PER_BATCH):
+        query = writer.start(journal.location, "parquet")
     try:
-        seen = None
-        while not query.awaitTermination(_POLL_SECONDS):
-            latest = query.lastProgress
-            if latest and latest.timestamp != seen:
-                seen = latest.timestamp
-                catch_up()
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(_POLL_SECONDS)
+            while (files := _journalled_files(journal, batch_id)) is not None:
+                batch_id += 1
+                apply(files)
     finally:
         query.stop()
-    catch_up()
     if name not in tables.progress:
         # Nothing has arrived yet; an empty batch creates the tables.
-        apply([], [])
+        apply([])
 
 
-def _journalled_files(spark: SparkSession, journal: str) -> dict[int, list[str]]:
-    """The files of each finished batch. Spark takes them from the sink's own log, which omits those of failed tasks."""
-    batches = defaultdict(list)
-    for path in spark.read.schema("batch bigint").parquet(journal).inputFiles():
-        batches[int(path.split("/")[-2].removeprefix("batch="))].append(unquote(path))
-    return batches
+def _journalled_files(journal: Folder, batch_id: int) -> list[str] | None:
+    """The files of one of Spark's batches, or None if it has not finished. The sink's log omits those of failed tasks."""
+    if not journal.exists(f"_spark_metadata/{batch_id}"):
+        return None
+    _, *entries = journal.read_text(f"_spark_metadata/{batch_id}").splitlines()
+    return [unquote(json.loads(entry)["path"]) for entry in entries]
 
 
-def accumulate(
-    tables: Warehouse, name: str, rows: DataFrame, key: Sequence[str], **measures: Callable[[str], Column]
-) -> DataFrame:
-    """The running aggregates in the table ``name`` for the keys in ``rows``, after taking those rows in.
+@dataclass(frozen=True)
+class Tally:
+    """Running aggregates by ``key`` in the table ``name``.
 
-    Each measure is a column of ``rows`` with an aggregate that can be applied again to its own results, such as
-    ``F.sum``, ``F.min`` or ``F.max``. The outcome then depends neither on the order of batches nor on their bounds.
+    Each measure is a column with an aggregate that can be applied again to its own results, such as ``F.sum``, ``F.min``
+    or ``F.max``. The outcome then depends neither on the order of batches nor on their bounds.
     """
 
-    def reduced(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*key).agg(*(total(column).alias(column) for column, total in measures.items()))
-
-    fresh = reduced(rows)
-    if name not in tables.committed:
-        return fresh
-    return reduced(fresh.unionByName(tables[name].join(fresh, list(key), "left_semi")))
+    name: str
+    key: Sequence[str]
+    measures: Mapping[str, Callable[[str], Column]]
 
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*(total(column).alias(column) for column, total in self.measures.items()))
 
-def keep(tables: Warehouse, name: str, rows: DataFrame, key: Sequence[str]) -> Changes:
-    """The change that stores rows from :func:`accumulate`. Only those rows are written, not the whole table."""
-    return {name: Upsert(rows, key) if name in tables.committed else Replace(rows)}
+    def append(self, rows: DataFrame) -> Changes:
+        """Add a batch's own aggregates. That reads no earlier batch; :meth:`read` combines them."""
+        return {self.name: Append(self.reduce(rows))}
 
+    def fold(self, tables: Warehouse, rows: DataFrame) -> Changes:
+        """Rewrite the table with a batch taken in. This suits one that stays small, such as a row per hour."""
+        earlier = [tables[self.name]] if self.name in tables.committed else []
+        return {self.name: Replace(self.reduce(union_all([self.reduce(rows), *earlier])))}
 
-def fold(
-    tables: Warehouse, name: str, rows: DataFrame, key: Sequence[str], **measures: Callable[[str], Column]
-) -> Changes:
-    """:func:`accumulate` and :func:`keep` in one."""
-    return keep(tables, name, accumulate(tables, name, rows, key, **measures), key)
+    def read(self, tables: Warehouse) -> DataFrame:
+        return self.reduce(tables[self.name])

@@ -75,6 +75,24 @@ def snapshot(tables, *names):
     return {name: sorted(tables[name].collect(), key=repr) for name in names or tables.committed}
 
 
+def assert_same_catalog(*catalogs):
+    """Equal in everything that a load writes, but for local ids and times."""
+
+    def views(catalog):
+        coins, mints = catalog["coins"], catalog["mints"].selectExpr("id AS mint_id", "api_mint_id", "name")
+        codes = catalog["issuers"].selectExpr("id AS issuer_id", "api_code")
+        yield coins.join(codes, "issuer_id", "left").drop("id", "issuer_id", "created_at")
+        yield catalog["issuers"].select("api_code", "name", "wikidata_id")
+        yield mints.drop("mint_id")
+        links = catalog["coin_mints"].join(coins.selectExpr("id AS coin_id", "api_id"), "coin_id", "left")
+        yield links.join(mints, "mint_id", "left").drop("coin_id", "mint_id")
+        yield catalog["coin_audit"].select("coin_api_id", "action", "notes")
+        yield catalog["quarantined_files"]
+
+    for one, other in zip(*map(views, catalogs)):
+        assert_same_rows(one.collect(), other.collect())
+
+
 def timeless(rows):
     """A table's rows without the times at which they were inserted."""
     return rows.drop("created_at", "action_time").collect()

@@ -1,11 +1,12 @@
 """The tables that imports, transactions, updates, deletes and the whole refresh leave behind."""
 
+from decimal import Decimal
+
 import pytest
 
 from planchet import jobs
 from planchet.operators.ids import RETIRED_IDS, last_id
 from planchet.operators.mutations import Deletion
-from planchet.plans.maintenance.tables import migrate_coins
 from planchet.plans.refresh import STEPS
 from planchet.schemas import CATALOG, COINS
 from planchet.sources.warehouse import Replace, Warehouse
@@ -84,6 +85,8 @@ def test_an_import_audits_links_and_quarantines(spark, awkward_dir, out_dir):
         (jobs.mark_demonetized_by_year, ["demonetized"]),
         (jobs.backfill_demonetization_year, ["demonetization_year"]),
         (jobs.delete_issuer, ["issuer_id"]),
+        (jobs.flag_old_coins, ["demonetized"]),
+        (jobs.tag_issuer_coins, ["tags"]),
     ],
 )
 def test_an_update_writes_what_it_reports_and_nothing_else(spark, awkward_dir, out_dir, job, columns):
@@ -148,6 +151,28 @@ def test_a_purge_removes_exactly_the_rows_it_lists(spark, awkward_dir, out_dir):
         Deletion(before).truncate("coins")
 
 
+def test_a_single_delete_touches_only_its_own_tables(spark, tmp_path):
+    mints = [{"id": 1, "api_mint_id": "Ä1", "name": "Quay"}, {"id": 2, "api_mint_id": "a1 ", "name": "Tower"}]
+    links, related = [{"coin_id": 7, "mint_id": mint} for mint in (1, 1, 2)], [{"id": 1, "coin_id": 7, "related_api_id": 9}]
+    folder = write_tables(tmp_path, mints=mints, coin_mints=links, related_types=related)
+    assert sorted(jobs.delete_mint(spark, folder, folder, key="a1").collect()) == [("coin_mints", "7:1"), ("mints", "1")]
+    catalog = Warehouse(spark, folder)
+    assert sorted(catalog.committed) == ["coin_mints", "mints", RETIRED_IDS]
+    assert (catalog["coin_mints"].collect(), catalog["related_types"].count()) == ([(7, 2)], 1)
+
+    jobs.empty_related_types(spark, folder, folder)
+    emptied = Warehouse(spark, folder)["related_types"]
+    assert emptied.isEmpty() and emptied.dtypes == catalog["related_types"].dtypes
+
+
+@pytest.mark.parametrize("job", [jobs.import_coins, jobs.import_curated_entries])
+def test_a_full_entry_keeps_all_its_columns(spark, tmp_path, out_dir, job):
+    texts = "url currency_name shape composition technique orientation obverse_picture reverse_picture comments raw_json"
+    described = {column: f"the {column}" for column in texts.split()} | {"api_id": 5, "size": Decimal("17.78")}
+    job(spark, write_tables(tmp_path / "in", coin_entries=[{"entry_id": 1} | described]), out_dir)
+    assert Warehouse(spark, out_dir)["coins"].select(*described).first().asDict() == described
+
+
 def test_the_id_of_a_deleted_row_is_not_given_out_again(spark, tmp_path):
     folder = write_tables(tmp_path, coins=[{"id": 1, "api_id": 1}, {"id": 8, "api_id": 2, "title": "Test coin"}])
     jobs.delete_test_coins(spark, folder, folder)
@@ -163,10 +188,10 @@ def test_rewritten_tables_hold_the_same_rows(spark, awkward_dir, out_dir, job):
 
 def test_an_old_coins_table_is_migrated_once(spark, awkward_dir, out_dir):
     old = Warehouse(spark, awkward_dir)["coins"].drop("demonetization_year")
+    Warehouse(spark, out_dir).commit({"coins": Replace(old)})
+    jobs.migrate_catalog(spark, out_dir, out_dir)
+    jobs.migrate_catalog(spark, out_dir, out_dir)
     catalog = Warehouse(spark, out_dir)
-    catalog.commit({"coins": Replace(old)})
-    migrate_coins(catalog)
-    migrate_coins(catalog)
     assert (catalog["coins"].columns, catalog.version) == (COINS.columns, 2)
     assert_same_rows(catalog["coins"].where("demonetization_year IS NULL").select(old.columns).collect(), old.collect())
 
@@ -179,10 +204,8 @@ def test_an_interrupted_refresh_equals_running_its_jobs_in_turn(spark, tmp_path,
     refreshed = Warehouse(spark, out_dir)
     assert refreshed.version == len(STEPS)
 
-    fetched = [
-        {"path": f"fetched/{row.file_name}", "content": row.content}
-        for row in jobs.land_detail_documents(spark, data_dir).collect()
-    ]
+    jobs.land_detail_documents(spark, data_dir, str(tmp_path / "fetched"))
+    fetched = [row.asDict() for row in Warehouse(spark, str(tmp_path / "fetched"))["type_files"].collect()]
     by_hand = write_tables(
         tmp_path / "by_hand", **awkward_tables() | {"type_files": awkward_tables()["type_files"] + fetched}
     )

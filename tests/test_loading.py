@@ -15,7 +15,16 @@ from planchet.plans.ingest.files import FLAT_COLUMNS
 from planchet.schemas import CATALOG
 from planchet.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, snapshot, sql_rows, timeless, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_catalog,
+    assert_same_rows,
+    run_sql,
+    snapshot,
+    sql_rows,
+    timeless,
+    write_tables,
+)
 
 
 def folded(text):
@@ -141,13 +150,14 @@ def test_a_chunked_load_resumes_after_a_crash(
 ):
     with crash_before_publishing(commit=3):
         jobs.load_catalog_in_chunks(spark, awkward_dir, out_dir, chunk=200)
-    assert Warehouse(spark, out_dir)["load_log"].count() == 200
+    assert Warehouse(spark, out_dir)["load_log"].where("verdict = 'ok'").count() == 200
 
     attempts = jobs.load_catalog_in_chunks(spark, awkward_dir, out_dir, chunk=200)
-    assert dict(attempts.select("attempt", "documents").collect()) == {1: 200, 2: len(flat_documents) - 200}
+    assert dict(attempts.groupBy("attempt").sum("documents").collect()) == {1: 200, 2: len(flat_documents) - 200}
     resumed = Warehouse(spark, out_dir)
     for name in ("coins", "issuers", "coin_audit", QUARANTINE):
         assert_same_rows(timeless(resumed[name]), timeless(loaded[name]))
+    assert_same_catalog(resumed, loaded)
 
 
 def test_ids_are_the_same_when_shuffle_output_is_lost_midway(scattered, awkward_dir):

@@ -8,7 +8,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import GroupedData, Window
 from pyspark.sql import functions as F
 
 from planchet.functions.text import loose
@@ -166,7 +166,7 @@ def test_components_over_several_passes(scattered, graph):
 
 
 @pytest.mark.parametrize("task_edges", [100, 10_000])
-def test_shortest_hops_by_joins_and_within_tasks(spark, graph, task_edges):
+def test_shortest_hops_in_one_block_and_in_many(spark, graph, task_edges):
     starts = [1000, 1100, 2000, 3, 4, 5, 9999, 2**62]
     expected, frontier, hops = {}, set(starts), 0
     while frontier:
@@ -178,6 +178,16 @@ def test_shortest_hops_by_joins_and_within_tasks(spark, graph, task_edges):
     assert_same_rows(reached.collect(), expected.items())
 
 
+def test_a_long_two_way_chain_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    passes, cogroup = [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda *sides: passes.append(1) or cogroup(*sides))
+    chain = spark.range(9999).selectExpr("xxhash64(id) AS src", "xxhash64(id + 1) AS dst")
+    nodes = spark.range(10_000).selectExpr("xxhash64(id) AS node", "id")
+    reached = shortest_hops(chain.union(chain.select("dst", "src")), nodes.where("id = 0").drop("id"), task_edges=2500)
+    assert dict(reached.collect()) == dict(nodes.collect())
+    assert len(passes) < 50
+
+
 @pytest.mark.parametrize("iterations", [0, 7])
 def test_page_rank_equals_power_iteration(spark, iterations):
     edges = [(0, 1), (0, 2), (1, 2), (2, 0), (3, 2), (4, 5)]
@@ -194,8 +204,9 @@ def test_page_rank_equals_power_iteration(spark, iterations):
     assert_same_rows(ranked.collect(), enumerate(scores.tolist()))
 
 
-@pytest.mark.parametrize("size", [1, 4, 900])
-def test_nearest_neighbors_are_exact(spark, size):
+@pytest.mark.parametrize("size, max_depth", [(1, 16), (4, 16), (900, 16), (200, 1)])
+def test_nearest_neighbors_are_exact(spark, monkeypatch, size, max_depth):
+    monkeypatch.setattr("planchet.operators.neighbors._MAX_DEPTH", max_depth)
     draw = random.Random(4)
     places = [
         draw.choice(

@@ -7,14 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from planchet import jobs
-from planchet.operators.loader import QUARANTINE
 from planchet.schemas import TABLES
 from planchet.sources import warehouse
 from planchet.sources.warehouse import Warehouse
-from planchet.streaming import journal
 from planchet.streaming.journal import Pace
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_catalog, write_rows
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -59,23 +57,7 @@ def test_shuffled_batches_a_crash_and_late_rows_change_nothing(
         assert_same_catalog(Warehouse(spark, out_dir), Warehouse(spark, str(tmp_path / "batch")))
 
 
-def assert_same_catalog(*catalogs):
-    """Equal but for local ids, times and keyless mints, which depend on the names that mints had when a batch came."""
-
-    def views(catalog):
-        codes = catalog["issuers"].selectExpr("id AS issuer_id", "lower(translate(api_code, 'Ó', 'O')) AS code")
-        yield catalog["coins"].join(codes, "issuer_id", "left").drop("id", "issuer_id", "created_at")
-        yield catalog["issuers"].select("name", "wikidata_id")
-        yield catalog["mints"].where("api_mint_id IS NOT NULL").select("name")
-        yield catalog["coin_audit"].select("coin_api_id", "action")
-        yield catalog[QUARANTINE]
-
-    for one, other in zip(*map(views, catalogs)):
-        assert_same_rows(one.collect(), other.collect())
-
-
-def test_a_long_stream_forgets_old_batches_without_applying_them_again(spark, tmp_path, out_dir, monkeypatch):
-    monkeypatch.setattr(journal, "_REMEMBERED_BATCHES", 3)
+def test_a_long_stream_applies_each_batch_once(spark, tmp_path, out_dir, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_FOLDERS", 4)
     data_dir = str(tmp_path / "in")
     for part in range(11):

@@ -1,6 +1,5 @@
 """Publishing tables together, and scratch space."""
 
-import tempfile
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -138,21 +137,18 @@ def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
 
 def stand_in_session(master, settings):
     """Just enough of a session to choose scratch space; the folder names are made up for the test."""
-    chosen = []
-    context = SimpleNamespace(
-        master=master,
-        applicationId="app",
-        getLocalProperty={}.get,
-        setCheckpointDir=chosen.append,
-        getCheckpointDir=lambda: chosen[0] if chosen else None,
-    )
+    context = SimpleNamespace(master=master, applicationId="app", getLocalProperty={}.get, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_only_a_local_session_may_go_without_a_shared_folder():
+def test_only_a_local_session_may_go_without_a_shared_folder(monkeypatch):
     for master in ("yarn", "local[2]"):
         shared = scratch_folder(stand_in_session(master, {"spark.checkpoint.dir": "hdfs:///shared/"}))
         assert shared.startswith("hdfs:///shared/planchet-app/")
-    assert scratch_folder(stand_in_session("local[2]", {})).startswith(tempfile.gettempdir())
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(stand_in_session("yarn", {}))
+    monkeypatch.delenv("PLANCHET_SCRATCH_DIR", raising=False)
+    assert scratch_folder(stand_in_session("local[2]", {"spark.sql.warehouse.dir": "/tables"})).startswith("/tables/")
+    monkeypatch.setenv("PLANCHET_SCRATCH_DIR", "/chosen")
+    assert scratch_folder(stand_in_session("local[2]", {})).startswith("/chosen/")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(stand_in_session(master, {}))
