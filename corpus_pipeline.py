@@ -70,8 +70,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the packed pieces.
 
-    Each stage's result is written to its own folder in ``out_dir``, by default a new one under ``spark.checkpoint.dir``,
-    and read again by the next. Run again with the same ``out_dir``, the pipeline carries on after its last finished stage.
+    Each stage's result is written to its own folder in ``out_dir``, by default a new one under
+    ``spark.checkpoint.dir``, and read again by the next. Run again with the same ``out_dir``, the pipeline carries on
+    after its last finished stage.
     """
     folder = Folder(spark, out_dir or scratch_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
@@ -93,7 +94,8 @@ def main() -> None:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args()
     pieces = run(build_session(options.master), options.data_dir, options.out_dir)
-    pieces.selectExpr("count_if(start = 0) AS documents", "count_if(offset = 0) AS sequences", "sum(length) AS tokens").show()
+    totals = ["count_if(start = 0) AS documents", "count_if(offset = 0) AS sequences", "sum(length) AS tokens"]
+    pieces.selectExpr(totals).show()
 
 
 if __name__ == "__main__":

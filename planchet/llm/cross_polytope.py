@@ -1,8 +1,8 @@
-"""Near-duplicate embeddings by cross-polytope hashing (Andoni et al., "Practical and optimal LSH for angular distance").
+"""Near-duplicate embeddings by multiprobe cross-polytope hashing (Andoni, Indyk et al., 2015).
 
-A hash rotates a vector pseudo-randomly, by three rounds of sign flips and fast Hadamard transforms, and names the signed
-axis that is then nearest. A table's bucket joins several such hashes. Each vector is a member of one bucket per table,
-and also probes those that it missed most narrowly. Vectors that meet are compared exactly.
+A hash rotates a vector pseudo-randomly, by three rounds of sign flips and fast Hadamard transforms, and names the
+signed axis that is then nearest. A table's bucket joins several such hashes. Each vector is a member of one bucket per
+table, and also probes those that it missed most narrowly. Vectors that meet are compared exactly.
 
 Equal vectors are collapsed first. Only bucket numbers are shuffled until a bucket is known to hold a pair, and a task
 returns a count and one link per vector, never the pairs themselves.
@@ -25,7 +25,6 @@ from planchet.llm.links import smallest_reachable, tiled, whole_tiles, with_comp
 from planchet.llm.steps import discarding_shuffles
 from planchet.llm.vectors import as_matrix, is_finite
 from planchet.operators.graph_tasks import lowest_connected
-from planchet.operators.skew import lookup
 from planchet.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 # Hadamard rotations mix badly in fewer dimensions than this.
@@ -72,9 +71,10 @@ class CrossPolytope:
         buckets = np.empty((len(vectors), self.tables, self.probes), np.int64)
         step = max(1, _VALUES_AT_ONCE // self.axes)
         for at in range(0, len(vectors), step):
-            columns = np.pad(vectors[at : at + step], ((0, 0), (0, self.axes - vectors.shape[1]))).T
+            padded = np.pad(vectors[at : at + step], ((0, 0), (0, self.axes - vectors.shape[1])))
+            columns = np.ascontiguousarray(padded.T, np.float32)
             for table in range(self.tables):
-                buckets[at : at + step, table] = self._probe(np.ascontiguousarray(columns, np.float32), signs[table], table)
+                buckets[at : at + step, table] = self._probe(columns, signs[table], table)
         return buckets
 
     def _probe(self, columns: np.ndarray, signs: np.ndarray, table: int) -> np.ndarray:
@@ -118,9 +118,9 @@ def find_near_vectors(
     with a probability of about ``miss_rate``, a closer one far more rarely, and no pair below it is ever linked.
     ``component_id`` is the smallest ``vec_id`` that links lead to, and that vector is the one ``kept``.
 
-    An ``embedding`` that is null, empty or zero, or holds a null, NaN or infinity, has no links. A shorter one counts as
-    filled up with zeros. Rows without a ``vec_id`` are left out, and rows that share one count once, with the least of
-    their usable vectors. Other columns are ignored, and an empty table gives no rows.
+    An ``embedding`` that is null, empty or zero, or holds a null, NaN or infinity, has no links. A shorter one counts
+    as filled up with zeros. Rows without a ``vec_id`` are left out, and rows that share one count once, with the least
+    of their usable vectors. Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
@@ -152,7 +152,7 @@ def find_near_vectors(
 
 
 def _scaled(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Doubles, each vector multiplied by a power of two so that it neither overflows nor vanishes. Cosines are unchanged."""
+    """Doubles, each vector scaled by a power of two so that it neither overflows nor vanishes."""
     matrix = as_matrix(vectors, width).astype(np.float64)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -173,7 +173,9 @@ def _hash(index: CrossPolytope, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
 
 
-def _compare_tiles(index: CrossPolytope, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    index: CrossPolytope, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each vector ``src`` with links in a tile: how many vectors they stand for, and one ``dst`` of its group."""
     for batch, tiles in whole_tiles(batches):
         ids, copies, own = (batch[name].to_numpy() for name in ("id", "copies", "bucket"))

@@ -21,7 +21,7 @@ def with_found(docs: DataFrame, found: DataFrame, name: str, array_type: str) ->
 
 
 def wrapped(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, and all columns but the text in the struct ``rest``, where no new column can replace them."""
+    """``doc_id``, ``text``, and all columns but the text in the struct ``rest``, where none can be replaced."""
     rest = [F.col(_quoted(name)) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*rest).alias("rest"))
 

@@ -73,7 +73,7 @@ class _Level:
         return starts if self.origins is None else self.origins[starts]
 
     def compare(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The bytes that pairs of suffixes share, read from the text. Needed where two neighbours came by different ways."""
+        """The bytes that pairs of suffixes share, read from the text, for neighbours that came by different ways."""
         ones, others = self.origin(ones), self.origin(others)
         common, rows = np.full(len(ones), self.cap), np.arange(len(ones))
         for width in (16, self.cap):
@@ -110,7 +110,7 @@ class _Level:
         return valleys.values
 
     def _name_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, int, _Level]:
-        """The valleys ordered by the stretch up to the next one, the number of distinct stretches, and the text of their ranks."""
+        """The valleys in order of their stretches, the number of distinct stretches, and the text of their ranks."""
         symbols, space, count = self.symbols, self.space, len(valleys)
         by_stretch, _ = self._reversed(
             (starts[(ways != _SEED) & (starts > 0) & (symbols[starts - 1] > symbols[starts])], None)
@@ -240,7 +240,7 @@ class _Sweep:
         return starts[order], common[order], ways[order]
 
     def _visit(self, starts: np.ndarray, common: np.ndarray, ways: np.ndarray, nearest: int) -> Block:
-        """Pass suffixes in order, and queue each one's predecessor in the text if its symbol is ``nearest`` or beyond."""
+        """Pass suffixes in order, and queue the one before each in the text if its symbol is ``nearest`` or beyond."""
         before = self._level.symbols[starts - 1]
         rows = np.flatnonzero((starts > 0) & (before >= nearest if self._direction > 0 else before <= nearest))
         rows = rows[_stable_order(before[rows])]

@@ -73,7 +73,7 @@ def top_k(
 
 
 class KdTree:
-    """Node ``i`` holds the points ``spans[i]`` within ``lows[i]`` and ``highs[i]``, and has the children ``children[i]``."""
+    """Node ``i`` holds the points ``spans[i]`` in the box from ``lows[i]`` to ``highs[i]``. Node 0 is the root."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, metric: str, leaf_rows: int):
         order, lows, highs = np.arange(len(points)), [], []
@@ -163,7 +163,8 @@ def _search_shards(
     for (shard, is_query), blocks in groupby(_uniform_blocks(batches), _shard_and_role):
         if not is_query:
             points = pa.concat_batches(list(blocks))
-            tree, tree_shard = KdTree(points["id"].to_numpy(), as_matrix(points["vector"], width), metric, leaf_rows), shard
+            tree = KdTree(points["id"].to_numpy(), as_matrix(points["vector"], width), metric, leaf_rows)
+            tree_shard = shard
         elif shard == tree_shard:
             for block in blocks:
                 floors = block["floor"].fill_null(-_LONG.max if pa.types.is_integer(block["floor"].type) else -np.inf)

@@ -52,7 +52,7 @@ class LanguageModel:
 
 
 def read_pieces(vocabulary_path: str) -> list[bytes]:
-    """The pieces of a SentencePiece model that lower-case words can hold, and all single bytes. Its scores are unused."""
+    """The pieces of a SentencePiece model that lower-case words can hold, and all single bytes."""
     model = SentencePieceProcessor(model_file=vocabulary_path)
     is_reserved = (model.is_control, model.is_unknown, model.is_byte)
     ordinary = (model.id_to_piece(id_) for id_ in range(len(model)) if not any(test(id_) for test in is_reserved))
@@ -70,8 +70,8 @@ def train(
     """Fit piece probabilities to ``text`` and ``lang`` by expectation maximisation, starting from equal ones.
 
     Of a language with more than ``rows_per_language`` rows, about that many are drawn by a hash of ``doc_id`` and text.
-    ``smoothing`` is the share of probability that is spread evenly over all pieces. Rows with a null ``lang`` or without
-    a letter teach nothing; if no row is left, the model knows no language.
+    ``smoothing`` is the share of probability that is spread evenly over all pieces. Rows with a null ``lang`` or
+    without a letter teach nothing; if no row is left, the model knows no language.
     """
     spark = labelled.sparkSession
     pieces = read_pieces(vocabulary_path)
@@ -88,7 +88,8 @@ def train(
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     ticket = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit(list(sizes.values())), language))
     sample = rows.where(ticket < rows_per_language).select(language.alias("language"), "text")
-    fragments = sample.mapInArrow(partial(_count_fragments, unjoinable_pairs(pieces)), "language int, text binary, n long")
+    count_fragments = partial(_count_fragments, unjoinable_pairs(pieces))
+    fragments = sample.mapInArrow(count_fragments, "language int, text binary, n long")
     fragments = fragments.repartition(spark.sparkContext.defaultParallelism, "language", "text")
     with temporary_scratch(spark):
         fragments = materialize(fragments.groupBy("language", "text").agg(F.sum("n").alias("n")))

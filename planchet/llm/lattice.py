@@ -54,7 +54,7 @@ class Lattice:
         return self._forward(log_probabilities)[:, self._lasts]
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is used, averaged over segmentations by their probability, if fragments count ``weights``."""
+        """How often each piece is expected to be used, if the fragments occur ``weights`` times."""
         forward, backward = self._forward(log_probabilities[None])[0], self._backward(log_probabilities[None])[0]
         owners = self._owners[self._sources]
         through = forward[self._sources] + log_probabilities[self._pieces] + backward[self._targets]
@@ -69,7 +69,9 @@ class Lattice:
         depths, last = self._lasts[self._owners[self._sources]] - self._sources, len(self._owners) - 1
         return self._path_sums(last - self._targets, last - self._sources, depths, log_probabilities)[:, ::-1]
 
-    def _path_sums(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _path_sums(
+        self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
         """The forward algorithm: the log of the summed probability of all paths into each node, one depth at a time."""
         order = np.argsort(depths * len(self._owners) + targets)
         sources, targets, pieces = sources[order], targets[order], self._pieces[order]

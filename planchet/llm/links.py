@@ -16,6 +16,8 @@ from planchet.sources.scratch import materialize, materialize_with
 
 _TILE_ROWS_PER_TASK = 50_000
 
+Tile = tuple[np.ndarray, np.ndarray]
+
 
 def tiled(entries: DataFrame, payload: DataFrame, tile_rows: int) -> DataFrame:
     """Deal out rows so that in each ``bucket``, every ``is_probe`` row meets every ``is_member`` row exactly once.
@@ -48,7 +50,7 @@ def tiled(entries: DataFrame, payload: DataFrame, tile_rows: int) -> DataFrame:
     return tiles.join(payload, "id").repartition(tasks, "bucket", "tile").sortWithinPartitions("bucket", "tile")
 
 
-def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Tile]]]:
     """Batches of :func:`tiled` rows that split no tile, each with the row numbers of its tiles' probes and members."""
     held = None
     for batch in filter(len, batches):
@@ -78,7 +80,7 @@ def _tile_starts(batch: pa.RecordBatch) -> list[int]:
     return np.flatnonzero(run_starts(batch["bucket"].to_numpy(), batch["tile"].to_numpy())).tolist()
 
 
-def _with_roles(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]:
+def _with_roles(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[Tile]]:
     cuts = _tile_starts(batch)[1:]
     roles = (np.flatnonzero(batch[role].to_numpy(zero_copy_only=False)) for role in ("is_probe", "is_member"))
     return batch, list(zip(*(np.split(rows, np.searchsorted(rows, cuts)) for rows in roles)))

@@ -71,7 +71,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is the one ``kept``. Words are
-    runs of anything but ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one shingle.
+    runs of anything but ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one
+    shingle.
 
     A text that is null or has no words has no shingles and no links. Rows without a ``doc_id`` are left out. Rows that
     share one each give a row, and are one document with the links of all. Other columns are ignored, and an empty table
@@ -95,7 +96,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         links, count = materialize_with(_confirmed(rest, texts, similarity))
         if count:
             components = smallest_reachable(components.toDF("src", "dst").union(links))
-        return materialize(with_components(sketches.selectExpr("id AS doc_id", "n_shingles"), components, "doc_id"), location)
+        sizes = sketches.selectExpr("id AS doc_id", "n_shingles")
+        return materialize(with_components(sizes, components, "doc_id"), location)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -112,7 +114,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _prefix_postings(sketches: DataFrame, matches: int) -> DataFrame:
-    """The ``id`` and list, called ``bucket``, of each posting of a distinct set outside its ``matches - 1`` longest lists."""
+    """Each distinct set's postings outside its ``matches - 1`` longest lists: ``id``, and the list as ``bucket``."""
     sets = sketches.groupBy("fingerprint", "postings").agg(F.min("id").alias("id"))
     postings = sets.select("id", F.explode("postings").alias("bucket"))
     shared = postings.groupBy("bucket").count().where("count > 1")
@@ -132,15 +134,15 @@ def _pivot_candidates(prefixes: DataFrame, codes: DataFrame, matches: int) -> Da
 def _remaining_candidates(
     prefixes: DataFrame, codes: DataFrame, components: DataFrame, matches: int, tile_rows: int
 ) -> DataFrame:
-    """The candidates between different components. Each has an end outside its list's largest one, and only those probe."""
+    """The candidates between components. Only documents outside their list's largest component need to probe."""
     entries = materialize(with_components(prefixes, components, "id").drop("kept"))
     shares = entries.groupBy("bucket", "component_id").count()
     largest = F.max(F.struct("count", "component_id"))["component_id"]
     # A list of two was settled by its pivot.
     lists = shares.groupBy("bucket").agg(largest.alias("largest"), F.expr("count(*) > 1 AND sum(count) > 2 AS is_open"))
     entries = lookup(entries, lists.where("is_open"), "bucket", "inner")
-    entries = materialize(entries.selectExpr("id", "bucket", "component_id != largest AS is_probe", "true AS is_member"))
-    tiles = tiled(entries, with_components(codes, components, "id").drop("kept"), tile_rows)
+    entries = entries.selectExpr("id", "bucket", "component_id != largest AS is_probe", "true AS is_member")
+    tiles = tiled(materialize(entries), with_components(codes, components, "id").drop("kept"), tile_rows)
     return tiles.mapInArrow(partial(_count_tiles, matches), _PAIRS).distinct()
 
 

@@ -39,7 +39,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many bytes lie in a 200-byte string that occurs twice, in how many runs, and a digest of the rest."""
+    """Per document: the bytes and runs that lie in a repeated 200-byte string, and a digest of the rest."""
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return find_repeats(_documents(spark, data_dir)).select(
         "doc_id",
@@ -84,19 +84,20 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per embedding: how many others have a cosine of 0.95 or more with it, its group, and whether it is the one kept."""
+    """Per embedding: its links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
     return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, all rounded down to 256ths."""
     rows = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
-    vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("embedding"))
+    rounded = F.transform("embedding", lambda value: F.floor(256 * value.cast("double")))
+    vectors = rows.select("vec_id", rounded.alias("embedding"))
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's predicted language and its score, from a model that has not seen the third that is ``held_out``."""
+    """Every document's language and its score, from a model that has not seen the ``held_out`` third."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labelled = read_table(spark, data_dir, "documents").where(~held_out)
     model = language_id.train(labelled, vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
@@ -105,7 +106,7 @@ def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its group of documents linked by a similarity of 0.8 in word pairs, and whether it is the one kept."""
+    """Per document: its group at a similarity of 0.8 in word pairs, and whether it is the one kept."""
     return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=2, threshold=0.8))
 
 

@@ -47,7 +47,8 @@ _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 class Sharding:
     """How much text one task sorts, and how much a single leader may bring before it is dealt out again.
 
-    ``space`` says where a shard spills. By default that is the shared checkpoint folder, if it is a mounted file system.
+    ``space`` says where a shard spills. By default that is the shared checkpoint folder, if it is a mounted file
+    system.
     """
 
     shard_bytes: int = 4 << 20
@@ -83,7 +84,8 @@ def remaining_bytes(text: Column, repeats: Column, whole_characters: bool = Fals
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts, spans.to_pylist())
-        return pa.array([_cut_out(text.as_py(), own, whole_characters) if own else None for text, own in rows], "binary")
+        kept = [_cut_out(text.as_py(), own, whole_characters) if own else None for text, own in rows]
+        return pa.array(kept, pa.binary())
 
     data = F.coalesce(text.cast("binary"), F.lit(b""))
     return F.coalesce(F.arrow_udf(cut, "binary")(F.when(F.size(repeats) > 0, data), repeats), data)

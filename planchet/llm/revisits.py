@@ -63,8 +63,8 @@ def resolve_revisits(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     matched with the latest response of status 200 for its canonical URL that is strictly earlier and not truncated. Of
     responses with the same date, that with the greatest ``record_id`` counts.
 
-    Returns ``record_id``, ``url``, ``canonical_url``, ``date``, ``outcome``, ``original_id``, ``original_date``, and the
-    merged ``headers`` and the ``payload``. The last two are null unless the outcome is one of the first two:
+    Returns ``record_id``, ``url``, ``canonical_url``, ``date``, ``outcome``, ``original_id``, ``original_date``, and
+    the merged ``headers`` and the ``payload``. The last two are null unless the outcome is one of the first two:
 
     - ``validated``: the entity tags agree, or, if one side has none, the modification dates do.
     - ``unvalidated``: the two have no kind of validator in common.
@@ -77,7 +77,8 @@ def resolve_revisits(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     prepare(records.sparkSession)
     is_full = F.expr("type = 'response' AND status = 200 AND is_truncated IS NOT TRUE")
     is_revisit = F.expr(
-        "type = 'revisit' AND endswith(profile, '/server-not-modified') OR type IN ('revisit', 'response') AND status = 304"
+        "type = 'revisit' AND endswith(profile, '/server-not-modified') "
+        "OR type IN ('revisit', 'response') AND status = 304"
     )
     payload_key = F.struct(F.xxhash64("payload").alias("hash"), F.crc32("payload").alias("checksum"))
     captures = records.select(
@@ -94,7 +95,8 @@ def resolve_revisits(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     captures = captures.where("NOT is_full OR is_full AND canonical_url IS NOT NULL AND date IS NOT NULL")
 
     # At the same date a revisit sorts first, so that it sees only strictly earlier responses.
-    ordered = number_rows(captures, ["canonical_url", "date", "is_full", "record_id", "payload_key", "headers"], "place")
+    order = ["canonical_url", "date", "is_full", "record_id", "payload_key", "headers"]
+    ordered = number_rows(captures, order, "place")
     latest = (F.max, F.when(F.col("is_full"), F.col("place")))
     revisits = running(ordered, ["canonical_url"], "place", block_rows, latest=latest).where("NOT is_full")
     original = F.struct("record_id", "date", "etag", "headers", "payload_key").alias("original")

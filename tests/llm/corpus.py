@@ -32,7 +32,9 @@ def documents(spark, texts, partitions=2):
     """Documents from ``(doc_id, text)`` pairs or bare texts, with extra columns that no operator may trip over."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(partitions)
-    return docs.selectExpr("*", "bigint(length(text)) AS n_chars", *(f"'extra' AS `{name}`" for name in CLASHING_COLUMNS))
+    return docs.selectExpr(
+        "*", "bigint(length(text)) AS n_chars", *(f"'extra' AS `{name}`" for name in CLASHING_COLUMNS)
+    )
 
 
 def embeddings(spark, rows, element="float"):

@@ -59,7 +59,9 @@ def compare_all_parts(text):
 @pytest.fixture(scope="module")
 def scanned(scattered):
     draw = random.Random(5)
-    parts = [ACCESS, OPAQUE, HEX, URL, "Api_Key", '":"', "=", "pwd=", "user: abc", " ", " ", "\n", "\n", "🪙é", "x " * 90]
+    parts = [
+        ACCESS, OPAQUE, HEX, URL, "Api_Key", '":"', "=", "pwd=", "user: abc", " ", " ", "\n", "\n", "🪙é", "x " * 90
+    ]
     texts = [*CASES, *ODD_TEXTS, f"{HEX} {URL} " * 300, *("".join(draw.choices(parts, k=30)) for _ in range(200))]
     rows = [*enumerate(texts), (0, texts[0]), (0, HEX), (None, ACCESS)]
     found = find_credentials(documents(scattered, rows)).collect()

@@ -41,7 +41,9 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_boxes_and_a_propagated_score_prune_leaves(monkeypatch):
     points = np.random.default_rng(0).integers(-1000, 1000, (20_000, 3))
     tree, visited = KdTree(np.arange(len(points)), points, EUCLIDEAN, leaf_rows=32), []
-    monkeypatch.setattr(tree, "scores", lambda node, queries: visited.append(node) or KdTree.scores(tree, node, queries))
+    monkeypatch.setattr(
+        tree, "scores", lambda node, queries: visited.append(node) or KdTree.scores(tree, node, queries)
+    )
     assert len(tree.search(np.array([0]), points[:1], np.array([-(10**18)]), 5)) == 5
     assert 0 < len(visited) < 20
 

@@ -33,7 +33,9 @@ def edited(seed, source, edits):
 
 
 def test_every_probe_meets_every_member_once_in_tiles_of_bounded_size(scattered):
-    entries = scattered.range(300).selectExpr("id", "id div 250 AS bucket", "id % 2 = 0 AS is_probe", "id % 3 > 0 AS is_member")
+    entries = scattered.range(300).selectExpr(
+        "id", "id div 250 AS bucket", "id % 2 = 0 AS is_probe", "id % 3 > 0 AS is_member"
+    )
     batches = tiled(entries, entries.select("id"), tile_rows=20).toArrow().to_batches(max_chunksize=17)
     tiles = [(batch["id"].to_numpy(), *roles) for batch, own in whole_tiles(batches) for roles in own]
     assert max(len(probes) + len(members) for _, probes, members in tiles) < 80
@@ -51,7 +53,9 @@ def test_document_groups_equal_comparing_all_pairs(scattered, width):
     texts += [edited(seed, words(2, 150), seed % 12) for seed in range(120)]
     texts += [prose(3, 30) + " " + prose(seed, 12) for seed in range(200, 240)]
     sets = {key: shingle_set(text, width) for key, text in enumerate(texts)}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    links = [
+        (a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0
+    ]
     expected = [(key, len(sets[key]), first, key == first) for key, first in smallest_of_group(sets, links).items()]
     assert_same_rows(find_near_duplicates(documents(scattered, texts), Similarity(width), 16).collect(), expected)
 
@@ -83,7 +87,9 @@ def test_more_probes_need_fewer_tables_and_more_vectors_more_hashes():
 def test_vector_links_equal_comparing_all_pairs(scattered, width):
     draw = np.random.default_rng(width)
     centres = draw.standard_normal((60, width))
-    points = (centres[np.minimum(draw.integers(0, 90, 400), 59)] + 0.23 * draw.standard_normal((400, width))).astype("f4")
+    points = (
+        centres[np.minimum(draw.integers(0, 90, 400), 59)] + 0.23 * draw.standard_normal((400, width))
+    ).astype("f4")
     points[350:] = points[349]
     units = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     is_linked = (units @ units.T >= 0.95) & ~np.eye(len(points), dtype=bool)

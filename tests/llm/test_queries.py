@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from planchet.llm import queries
@@ -15,7 +14,9 @@ from tests.llm.corpus import BYTE_BPE, WORD_BPE, library_ids, prose, unpacked
 from tests.support import assert_matches_sql
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}),
+    "documents": pa.schema(
+        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+    ),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
 }
 
@@ -37,9 +38,13 @@ def expected_rows():
     return {
         queries.packed_pieces: {"start": 0, "length": tokens, "ids_crc32": zlib.crc32(packed_ids(WORD_BPE, 1))},
         queries.bpe_round_trip: {"ids_sha256": sha256(byte_ids), "decoded_sha256": sha256(TEXT.encode())},
-        queries.repeated_bytes: {"n_bytes": 235, "n_removed": 202, "n_spans": 1, "kept_sha256": sha256(SECRET.encode())},
+        queries.repeated_bytes: {
+            "n_bytes": 235, "n_removed": 202, "n_spans": 1, "kept_sha256": sha256(SECRET.encode())
+        },
         queries.stored_token_ids: {"start": 0, "n_tokens": tokens, "ids_crc32": zlib.crc32(packed_ids(WORD_BPE, 2))},
-        queries.credential_report: {"n_assign": 1, "n_access": 0, "base_sha256": sha256(spans.encode()), "spans": spans},
+        queries.credential_report: {
+            "n_assign": 1, "n_access": 0, "base_sha256": sha256(spans.encode()), "spans": spans
+        },
         queries.near_duplicate_vectors: {"vec_id": 0, "n_links": 0, "component_id": 0, "kept": True},
         queries.predicted_languages: {"held_out": False, "lang_pred": "xx"},
         queries.near_duplicate_documents: {"doc_id": 0, "n_shingles": 1, "component_id": 0, "kept": True},

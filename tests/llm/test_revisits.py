@@ -30,7 +30,9 @@ def test_files_are_cut_into_records_up_to_any_damage(spark, tmp_path):
     records = [record(number, "http://example.org/", 1, 200, "X-Long: a", "\tb", body=body) for number in range(3)]
     plain = b"".join(raw + b"\r\n\r\n" for raw in records)
     packed = b"".join(gzip.compress(raw + b"\r\n\r\n") for raw in records)
-    files = {"a b.warc": plain, "b.warc.gz": packed, "cut.warc": plain[:-9], "cut.warc.gz": packed[:-40], "x.warc": b"?"}
+    files = {
+        "a b.warc": plain, "b.warc.gz": packed, "cut.warc": plain[:-9], "cut.warc.gz": packed[:-40], "x.warc": b"?"
+    }
     for name, content in (files | {"notes.txt": b"ignored"}).items():
         (tmp_path / name).write_bytes(content)
 
@@ -40,7 +42,9 @@ def test_files_are_cut_into_records_up_to_any_damage(spark, tmp_path):
     expected = [(name, content, True) for name in files for content in records[: sound[name]]]
     assert_same_rows(found, expected + [(name, None, False) for name in files if sound[name] < 3])
     parsed = parse_records(raw).where("record_id = '2'").first()
-    assert (parsed.status, parsed.headers, parsed.payload, parsed.is_truncated) == (200, [("X-Long", "a b")], body, False)
+    assert (
+        parsed.status, parsed.headers, parsed.payload, parsed.is_truncated
+    ) == (200, [("X-Long", "a b")], body, False)
 
 
 def test_urls_have_one_spelling(spark):
