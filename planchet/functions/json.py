@@ -58,7 +58,7 @@ def quote_fractions(text: Column, *keys: str) -> Column:
 
 
 def unescape_unicode(text: Column) -> Column:
-    """JSON text with its escaped non-ASCII characters written out. Nothing else changes, not even a number's spelling."""
+    """JSON text with its escaped non-ASCII characters written out. Nothing else changes."""
     escaped = r"\\u(?:[dD][89abAB]..\\u[dD][c-fC-F]..|(?!00[0-7]|[dD][89a-fA-F])....)"
 
     def written_out(part: Column) -> Column:

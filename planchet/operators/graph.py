@@ -90,7 +90,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, task_edges: int = TASK_ED
 
 
 def _blocks(edges: DataFrame, task_edges: int) -> DataFrame:
-    """Add each edge's ``block``. Sorting nodes by the leaders that they merged into, last first, keeps near ones close."""
+    """Add each edge's ``block``. Sorting nodes by the leaders that they merged into keeps near ones close."""
     merges = _contract(edges, task_edges)
     lines = merges.pop().selectExpr("node", "array(leader) AS line")
     for leaders in reversed(merges):

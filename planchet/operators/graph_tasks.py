@@ -37,7 +37,7 @@ def _leaders(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
 
 
 def lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to ``count - 1``, the lowest one that each is connected to by the edges in the columns of ``ends``."""
+    """For the nodes 0 to ``count - 1``, the lowest that each is connected to. Each column of ``ends`` is an edge."""
     root = np.arange(count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

@@ -32,7 +32,7 @@ def nearest_neighbors(points: DataFrame, count: int, cell_points: int = CELL_POI
     wanted = count + 1
     residents, total = materialize_with(top_per_group(points, axes, ["id"], wanted))
     cells = _cut_space(residents.select(axes), total, cell_points)
-    # Once there can be no more cells, each is split into parts, and each part of its queries meets each of its residents.
+    # Cells that can no longer be halved are split into parts. Each part of the queries meets each of the residents.
     parts = max(1, -(-total // (cell_points << cells.depth)))
     own_part, every_part = F.pmod(F.hash(*axes), F.lit(parts)), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 

@@ -30,7 +30,8 @@ def export_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str | No
         if _digest(parse_lines(lines, CATALOG[name])) != _digest(tables[name]):
             raise ValueError(f"The text files of {name} do not restore its rows")
 
-    export.commit({name: Replace(as_lines(tables[name], table), "text") for name, table in CATALOG.items()}, verify=verify)
+    texts = {name: Replace(as_lines(tables[name], table), "text") for name, table in CATALOG.items()}
+    export.commit(texts, verify=verify)
     return union_all(
         export[name].select(
             F.lit(name).alias("table_name"),
@@ -43,7 +44,8 @@ def export_bulk_load_files(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def as_lines(rows: DataFrame, table: Table) -> DataFrame:
     """The column ``line``: a row's fields in their declared order, separated by tabs."""
-    return rows.select(F.concat_ws("\t", *(F.coalesce(_written(field), F.lit(NULL)) for field in table.fields)).alias("line"))
+    fields = (F.coalesce(_written(field), F.lit(NULL)) for field in table.fields)
+    return rows.select(F.concat_ws("\t", *fields).alias("line"))
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:

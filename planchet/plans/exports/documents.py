@@ -28,7 +28,8 @@ def export_catalog_documents(spark: SparkSession, data_dir: str, out_dir: str |
     coins = lookup(catalog["coins"].join(issuers, "issuer_id", "left"), linked, "id")
 
     content = F.to_json(_nested(_document_fields()), {"ignoreNullFields": "true"}).alias("content")
-    files = coins.select(file_name(F.col("api_id")).alias("path"), F.expr("CAST(NULL AS timestamp_ntz) AS landed_at"), content)
+    path = file_name(F.col("api_id")).alias("path")
+    files = coins.select(path, F.expr("CAST(NULL AS timestamp_ntz) AS landed_at"), content)
     export.commit({"type_files": Replace(files, "json")})
     return with_document(export["type_files"], "content").selectExpr(
         "bigint(doc.id) AS api_id",
@@ -45,7 +46,9 @@ def export_catalog_documents(spark: SparkSession, data_dir: str, out_dir: str |
 def _document_fields() -> dict[str, Column]:
     """The value at each path of a document."""
     year = F.col("demonetization_year").cast("int")
-    year_only = F.when(year < 0, F.format_string("-%04d-00-00", -year)).when(year >= 0, F.format_string("%04d-00-00", year))
+    year_only = F.when(
+        year.isNotNull(), F.format_string("%s%04d-00-00", F.when(year < 0, "-").otherwise(""), F.abs(year))
+    )
     return {
         "id": F.col("api_id"),
         **{path: F.col(column) for column, path in TEXT_PATHS.items()},

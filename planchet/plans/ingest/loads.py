@@ -69,12 +69,14 @@ def bootstrap_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report.fillna({"coin_count": 0, "demonetized_count": 0}).drop("issuer_id")
 
 
-def resume_load(catalog: Warehouse, files: DataFrame, chunk: int | None, commits: int = COMMITS, share: float = 1) -> None:
+def resume_load(
+    catalog: Warehouse, files: DataFrame, chunk: int | None, commits: int = COMMITS, share: float = 1
+) -> None:
     """Load those of the landed ``files`` that the catalogue's ``load_log`` lacks, in path order and in several commits.
 
     A commit takes ``chunk`` loadable documents, or else as many whole hundreds as make about ``commits`` of them. It
-    holds the tables together with the log of its files. With a ``share`` below 1, the attempt ends once it has seen that
-    share of the documents, and keeps their whole hundreds.
+    holds the tables together with the log of its files. With a ``share`` below 1, the attempt ends once it has seen
+    that share of the documents, and keeps their whole hundreds.
     """
     if chunk is not None and (chunk <= 0 or chunk % COMMIT_UNIT):
         raise ValueError(f"chunk must be a positive multiple of {COMMIT_UNIT}")
@@ -111,7 +113,7 @@ def load_catalog_in_chunks(
     landing: str | None = None,
     chunk: int | None = None,
 ) -> DataFrame:
-    """Load the files that ``out_dir`` has not taken in yet, ``chunk`` documents or else a third at a time; one row per commit.
+    """Load the files that ``out_dir`` lacks, ``chunk`` documents or else a third at a time; one row per commit.
 
     Run it again after a stop, or whenever more files have landed. A late file is loaded whatever its path, but does not
     overwrite what a greater path has written.

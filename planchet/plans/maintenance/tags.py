@@ -36,8 +36,9 @@ def normalize_coin_tags(spark: SparkSession, data_dir: str, out_dir: str | None
         coin_tags = tagged.selectExpr("api_id", "pos + 1 AS tag_no", "col AS tag_id")
         catalog.commit({"tags": Replace(tags.select("tag_id", "tag")), "coin_tags": Replace(coin_tags)})
 
-    counts = catalog["coin_tags"].groupBy("tag_id").agg(F.count("*").alias("coin_count")).join(catalog["tags"], "tag_id")
-    return lookup(catalog["coin_tags"], counts, "tag_id", "inner").select("api_id", "tag_no", "tag_id", "tag", "coin_count")
+    counts = catalog["coin_tags"].groupBy("tag_id").agg(F.count("*").alias("coin_count"))
+    listed = lookup(catalog["coin_tags"], counts.join(catalog["tags"], "tag_id"), "tag_id", "inner")
+    return listed.select("api_id", "tag_no", "tag_id", "tag", "coin_count")
 
 
 def _pieces() -> Column:

@@ -25,7 +25,8 @@ def read_buckets(spark: SparkSession, location: str, schema: StructType, column:
     with _table_name(spark) as name:
         layout = f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION '{quoted}'"
         spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout}")
-        return spark.table(name)
+        # Columns that still bore the table's name would hide their partitioning from a union with other rows.
+        return spark.table(name).toDF(*schema.names)
 
 
 @contextmanager

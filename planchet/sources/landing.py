@@ -60,7 +60,7 @@ def loose_files(spark: SparkSession, location: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
             entries = [
-                {"path": folder + entry.base_name, "landed_at": entry.mtime, "size": entry.size, "kind": entry.type.name}
+                dict(path=folder + entry.base_name, landed_at=entry.mtime, size=entry.size, kind=entry.type.name)
                 for entry in list_folder(f"{root}/{folder}")
             ]
             yield pa.RecordBatch.from_pylist(entries, _LISTING)
@@ -83,9 +83,11 @@ def loose_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def arriving_files(reader: DataStreamReader, folder: Folder) -> DataFrame:
-    """:func:`loose_files` as a stream. Spark's file source passes over empty files and folders named ``_*`` or ``.*``."""
+    """:func:`loose_files` as a stream. Spark's file source skips empty files and folders named ``_*`` or ``.*``."""
     pattern = f"{FILE_PREFIX}*{FILE_SUFFIX}"
-    files = reader.load(folder.location, "binaryFile", _BINARY_FILES, recursiveFileLookup="true", pathGlobFilter=pattern)
+    files = reader.load(
+        folder.location, "binaryFile", _BINARY_FILES, recursiveFileLookup="true", pathGlobFilter=pattern
+    )
     return files.select(
         F.substr("path", F.lit(len(folder / "") + 1)).alias("path"),
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS landed_at"),

@@ -170,8 +170,10 @@ class Warehouse:
         """How many buckets a table has, or would get: one per shuffle partition, but no more than it can fill."""
         if not _bucket_column(name):
             return 0
-        partitions, cores = int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism
-        return self._stored_buckets(name) or min(partitions, max(cores, estimated_bytes(self[name]) // _LEAST_BUCKET_BYTES))
+        if stored := self._stored_buckets(name):
+            return stored
+        useful = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(self[name]) // _LEAST_BUCKET_BYTES)
+        return min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), useful)
 
     def in_buckets(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows partitioned like a table's buckets, if it can have any. Spark skips this where they already are."""
@@ -187,8 +189,8 @@ class Warehouse:
         """Write all changes, then publish them in one step together with the given entries of ``progress``.
 
         Appends, upserts and updates write only their own rows. The whole table is written instead if ``whole`` is set,
-        or if it has so far been read from the origin. ``verify`` gets each table as read back, and may raise to keep all
-        from being published.
+        or if it has so far been read from the origin. ``verify`` gets each table as read back, and may raise to keep
+        all from being published.
         """
 
         def stage(name: str, change: Change) -> _Layout:
@@ -284,7 +286,8 @@ class Warehouse:
         if isinstance(change, AddColumn):
             return replace(layout, schema=self.changed(name, change).schema.jsonValue())
         if isinstance(change, Append):
-            return replace(layout, parts=[*layout.parts, self._write(name, change.rows.to(stored.schema), layout.format)])
+            part = self._write(name, change.rows.to(stored.schema), layout.format)
+            return replace(layout, parts=[*layout.parts, part])
 
         if isinstance(change, Update):
             rows = update_from(stored, change.source, change.key, change.values, "inner")

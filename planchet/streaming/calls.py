@@ -66,7 +66,9 @@ def stream_fetch_queue(
     landed = landed_ids(read_landing(spark, data_dir))
     if FETCH_QUEUE.name in tables.committed:
         landed = landed.join(tables[FETCH_QUEUE.name].where("done"), "api_id", "left_anti")
-    landed = landed.selectExpr("api_id", "0L AS listings", "CAST(NULL AS timestamp_ntz) AS first_listed_at", "true AS done")
+    landed = landed.selectExpr(
+        "api_id", "0L AS listings", "CAST(NULL AS timestamp_ntz) AS first_listed_at", "true AS done"
+    )
     if not landed.isEmpty():
         tables.commit(FETCH_QUEUE.append(landed))
     calls = listings_and_fetches(stream_to_parse(spark, data_dir, "api_calls", pace)).dropDuplicates(CALL)

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from planchet.operators.rows import union_all
@@ -95,7 +94,7 @@ def follow(
 
 
 def _journalled_files(journal: Folder, batch_id: int) -> list[str] | None:
-    """The files of one of Spark's batches, or None if it has not finished. The sink's log omits those of failed tasks."""
+    """The files of one of Spark's batches, or None if it has not finished. The log omits those of failed tasks."""
     if not journal.exists(f"_spark_metadata/{batch_id}"):
         return None
     _, *entries = journal.read_text(f"_spark_metadata/{batch_id}").splitlines()
@@ -106,8 +105,8 @@ def _journalled_files(journal: Folder, batch_id: int) -> list[str] | None:
 class Tally:
     """Running aggregates by ``key`` in the table ``name``.
 
-    Each measure is a column with an aggregate that can be applied again to its own results, such as ``F.sum``, ``F.min``
-    or ``F.max``. The outcome then depends neither on the order of batches nor on their bounds.
+    Each measure is a column with an aggregate that can be applied again to its own results, such as ``F.sum``,
+    ``F.min`` or ``F.max``. The outcome then depends neither on the order of batches nor on their bounds.
     """
 
     name: str

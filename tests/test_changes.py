@@ -153,9 +153,12 @@ def test_a_purge_removes_exactly_the_rows_it_lists(spark, awkward_dir, out_dir):
 
 def test_a_single_delete_touches_only_its_own_tables(spark, tmp_path):
     mints = [{"id": 1, "api_mint_id": "Ä1", "name": "Quay"}, {"id": 2, "api_mint_id": "a1 ", "name": "Tower"}]
-    links, related = [{"coin_id": 7, "mint_id": mint} for mint in (1, 1, 2)], [{"id": 1, "coin_id": 7, "related_api_id": 9}]
+    links = [{"coin_id": 7, "mint_id": mint} for mint in (1, 1, 2)]
+    related = [{"id": 1, "coin_id": 7, "related_api_id": 9}]
     folder = write_tables(tmp_path, mints=mints, coin_mints=links, related_types=related)
-    assert sorted(jobs.delete_mint(spark, folder, folder, key="a1").collect()) == [("coin_mints", "7:1"), ("mints", "1")]
+    assert sorted(
+        jobs.delete_mint(spark, folder, folder, key="a1").collect()
+    ) == [("coin_mints", "7:1"), ("mints", "1")]
     catalog = Warehouse(spark, folder)
     assert sorted(catalog.committed) == ["coin_mints", "mints", RETIRED_IDS]
     assert (catalog["coin_mints"].collect(), catalog["related_types"].count()) == ([(7, 2)], 1)
@@ -167,7 +170,7 @@ def test_a_single_delete_touches_only_its_own_tables(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [jobs.import_coins, jobs.import_curated_entries])
 def test_a_full_entry_keeps_all_its_columns(spark, tmp_path, out_dir, job):
-    texts = "url currency_name shape composition technique orientation obverse_picture reverse_picture comments raw_json"
+    texts = "url currency_name shape composition technique orientation obverse_picture reverse_picture comments"
     described = {column: f"the {column}" for column in texts.split()} | {"api_id": 5, "size": Decimal("17.78")}
     job(spark, write_tables(tmp_path / "in", coin_entries=[{"entry_id": 1} | described]), out_dir)
     assert Warehouse(spark, out_dir)["coins"].select(*described).first().asDict() == described

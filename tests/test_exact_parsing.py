@@ -19,7 +19,9 @@ def plain(spark):
 
 
 def with_files(folder, contents):
-    return write_tables(folder, type_files=[{"path": f"type_{n}.json", "content": text} for n, text in enumerate(contents)])
+    return write_tables(
+        folder, type_files=[{"path": f"type_{n}.json", "content": text} for n, text in enumerate(contents)]
+    )
 
 
 def with_call(folder, kind, body):

@@ -19,7 +19,9 @@ COINS = [
 TABLES = {
     "coins": COINS,
     "issuers": [dict(id=1, api_code="north", name="North", created_at=datetime(2025, 3, 9, 2, 30, 0, 250_000))],
-    "mints": [dict(id=5, api_mint_id="7", name=COINS[0]["title"]), dict(id=4, name="\\N", created_at=datetime(2025, 1, 1))],
+    "mints": [
+        dict(id=5, api_mint_id="7", name=COINS[0]["title"]), dict(id=4, name="\\N", created_at=datetime(2025, 1, 1))
+    ],
     "coin_mints": [dict(coin_id=1, mint_id=mint) for mint in (5, 4, 5, 99)],
 }
 
@@ -54,13 +56,17 @@ def test_exported_documents_omit_what_is_empty_and_can_be_loaded(spark, tmp_path
         (13, "type_13.json", None, None, "0978-01-02", 0, 0),
     ]
     first, second, third = (json.loads(row.content, parse_float=Decimal) for row in rows)
-    assert (first["mints"], first["tags"]) == ([{"name": "\\N"}, {"id": "7", "name": COINS[0]["title"]}], ["x", "", "y"])
+    assert (first["mints"], first["tags"]) == (
+        [{"name": "\\N"}, {"id": "7", "name": COINS[0]["title"]}], ["x", "", "y"]
+    )
     assert first["demonetization"]["is_demonetized"] is True and first["issuer"] == {"code": "north", "name": "North"}
     assert second == dict(id=12, url="", title="\\N", weight=Decimal("0.5"), value={"currency": {"name": "Mark"}})
     assert third["value"] == {"numeric_value": COINS[2]["value_numeric"]}
 
     columns = ["api_id", "url", "title", "weight", "value_numeric", "currency_name"]
-    assert_same_rows(jobs.flatten_coins(spark, out_dir).select(columns).collect(), (map(coin.get, columns) for coin in COINS))
+    assert_same_rows(
+        jobs.flatten_coins(spark, out_dir).select(columns).collect(), (map(coin.get, columns) for coin in COINS)
+    )
 
 
 def test_tags_with_commas_are_recovered_where_the_archive_agrees(spark, tmp_path):

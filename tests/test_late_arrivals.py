@@ -59,7 +59,9 @@ def test_a_second_crawl_adds_to_the_documents_of_the_first(spark, tmp_path, out_
 
 
 def test_in_a_refresh_the_newer_of_a_fetch_and_a_file_wins(spark, tmp_path, out_dir):
-    files = [{"path": f"drop_20250210/type_{key}.json", "content": f'{{"id": {key}, "title": "file"}}'} for key in (1, 2)]
+    files = [
+        {"path": f"drop_20250210/type_{key}.json", "content": f'{{"id": {key}, "title": "file"}}'} for key in (1, 2)
+    ]
     calls = [detail(1, 1, 1, "January"), detail(1, 2, 3, "March")]
     jobs.refresh_catalog_end_to_end(spark, write_tables(tmp_path / "in", type_files=files, api_calls=calls), out_dir)
     assert titles(spark, out_dir) == {1: "file", 2: "March"}
@@ -87,7 +89,9 @@ def test_a_further_refresh_applies_only_what_is_new(spark, tmp_path, out_dir):
     jobs.refresh_from_folder(spark, data_dir, out_dir, landing)
     assert snapshot(Warehouse(spark, out_dir), *CATALOG) == snapshot(once, *CATALOG)
 
-    late = [{"edit_id": 1, "op": "retitle", "api_id": 1}, {"edit_id": 2, "op": "retitle", "api_id": 61, "title": "Late"}]
+    late = [
+        {"edit_id": 1, "op": "retitle", "api_id": 1}, {"edit_id": 2, "op": "retitle", "api_id": 61, "title": "Late"}
+    ]
     write_rows(f"{data_dir}/coin_edits.parquet", "coin_edits", edits + late)
     jobs.refresh_from_folder(spark, data_dir, out_dir, land(tmp_path / "landing", type_3={"id": 3, "title": "Mended"}))
     assert titles(spark, out_dir) == {1: "Source [TX]", 3: "Mended", 61: "Late"}

@@ -137,7 +137,9 @@ def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
 
 def stand_in_session(master, settings):
     """Just enough of a session to choose scratch space; the folder names are made up for the test."""
-    context = SimpleNamespace(master=master, applicationId="app", getLocalProperty={}.get, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(
+        master=master, applicationId="app", getLocalProperty={}.get, getCheckpointDir=lambda: None
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 

@@ -49,19 +49,25 @@ def test_a_crawl_stalls_at_the_forty_first_barren_page_and_not_before(check):
 
 
 def test_only_sampled_pages_grow_the_pool(check):
-    recorded = calls(("probe", "q", 200, [3]), ("page", "q", 200, [1, 1, 2]), ("page", "q", 200, []), ("page", "q", 200, [2, 3]))
+    recorded = calls(
+        ("probe", "q", 200, [3]), ("page", "q", 200, [1, 1, 2]), ("page", "q", 200, []), ("page", "q", 200, [2, 3])
+    )
     check(jobs.discovery_curve, [(1, 2, 2, 2), (1, 3, 0, 2), (1, 4, 1, 3)], api_calls=recorded * 2)
 
 
 def test_an_id_is_credited_to_the_first_strategy_that_lists_it(check):
-    recorded = calls(("probe", "q", 500, []), ("page", "q", 200, [1, 2]), ("page", "year", 200, [2, 3]), ("page", None, 200, [4]))
+    recorded = calls(
+        ("probe", "q", 500, []), ("page", "q", 200, [1, 2]), ("page", "year", 200, [2, 3]), ("page", None, 200, [4])
+    )
     expected = [("q", 2, 1, 2, 1, 0.5), ("year", 1, 1, 1, 1, 1.0)]
     check(jobs.search_strategy_yield, expected, api_calls=recorded, coins=numbered("", ()))
 
 
 def test_a_final_status_ends_a_request(check):
     recorded = calls(*(("detail", None, status, [1]) for status in (200, 200, 500)))
-    recorded += [call | {"run_id": 2} for call in calls(*(("page", "q", status, [1]) for status in (429, None, 404, 503, 200)))]
+    recorded += [
+        call | {"run_id": 2} for call in calls(*(("page", "q", status, [1]) for status in (429, None, 404, 503, 200)))
+    ]
     expected = [("detail", 1, 3, 2, 1), ("page", 3, 1, 0, 0), ("page", 2, 1, 1, 0)]
     check(jobs.crawl_retry_outcomes, expected, api_calls=recorded)
 
@@ -81,9 +87,16 @@ def test_a_rename_joins_mints_but_a_key_never_equals_a_name(check):
 
 def test_audit_findings(check):
     day = datetime(2024, 1, 1)
-    audit = numbered("coin_api_id action action_time", (1, "insert"), (2, "INSERT"), (3, "INSERT", day), (3, "INSERT"), (4, "INSERT"))
+    audit = numbered(
+        "coin_api_id action action_time", (1, "insert"), (2, "INSERT"), (3, "INSERT", day), (3, "INSERT"), (4, "INSERT")
+    )
     expected = [(1, 0, None, None, "unaudited"), (2, 1, None, None, "ok"), (3, 2, day, day, "reinserted")]
-    check(jobs.audit_reconciliation, [*expected, (4, 1, None, None, "deleted")], coins=numbered("", (), (), ()), coin_audit=audit)
+    check(
+        jobs.audit_reconciliation,
+        [*expected, (4, 1, None, None, "deleted")],
+        coins=numbered("", (), (), ()),
+        coin_audit=audit,
+    )
 
 
 def test_drift_is_exact_but_for_the_rounding_of_weights(check):
@@ -121,7 +134,12 @@ def test_outliers_lie_beyond_three_times_the_median_of_ten_or_more(check):
 def test_a_dry_run_compares_with_the_last_document(check):
     coins = numbered("title weight tags demonetized", ("Same", Decimal("0.5"), None, 0))
     expected = [(1, "weight", "0.5000", None), (1, "tags", None, "")]
-    check(jobs.reload_change_report, expected, coins=coins, type_files=files({"id": 1}, {"id": 1, "title": "Same"}, {"id": 2}))
+    check(
+        jobs.reload_change_report,
+        expected,
+        coins=coins,
+        type_files=files({"id": 1}, {"id": 1, "title": "Same"}, {"id": 2}),
+    )
 
 
 def test_a_sound_file_with_another_id_still_needs_fetching(check):
@@ -138,7 +156,12 @@ def test_returning_to_earlier_values_starts_a_new_version(check):
 def test_constraints_hold_up_to_their_limits(check):
     coins = numbered("api_id shape", (2**32 - 1, "🪙" * 80), (2**32, "x" * 80 + " "))
     expected = [("coins", "2", "api_id", "out_of_range"), ("coins", "2", "shape", "too_long")]
-    check(jobs.check_constraints, [*expected, ("coin_mints", "1:9", "mint_id", "dangling")], coins=coins, coin_mints=links((1, 9)))
+    check(
+        jobs.check_constraints,
+        [*expected, ("coin_mints", "1:9", "mint_id", "dangling")],
+        coins=coins,
+        coin_mints=links((1, 9)),
+    )
 
 
 def test_subtotals_count_each_coin_and_mint_once(check):
