@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     any task finds connected to it. That shrinks even a long chain by about half or more, so the number of passes grows
     with the logarithm of the graph's size and not with its diameter, and each pass has less to do than the last.
     """
-    merges = _contract(edges, task_edges)
+    merges = [leaders.drop("place") for leaders in _contract(edges, task_edges, with_places=False)]
     labels = merges.pop()
     for leaders in reversed(merges):
         labels = lookup(leaders, labels.toDF("leader", "final"), "leader")
@@ -39,17 +39,18 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return labels.toDF("node", "component")
 
 
-def _contract(edges: DataFrame, task_edges: int) -> list[DataFrame]:
-    """For each pass, the ``leader`` that each ``node`` left by then merges into."""
+def _contract(edges: DataFrame, task_edges: int, with_places: bool) -> list[DataFrame]:
+    """For each pass, the ``leader`` that each ``node`` left by then merges into, and its ``place`` there."""
     node_type = edges.schema["src"].dataType.simpleString()
-    proposal = f"node {node_type}, leader {node_type}, ticket bigint"
+    proposal = f"node {node_type}, leader {node_type}, ticket bigint, place bigint"
     edges = materialize(edges.select("src", "dst"))
     merges = []
     while True:
-        propose = partial(graph_tasks.propose_leaders, seed=len(merges), task_edges=task_edges)
+        propose = partial(graph_tasks.propose_leaders, seed=len(merges), task_edges=task_edges, with_places=with_places)
         proposals = edges.mapInPandas(propose, proposal)
-        leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "ticket").alias("leader")))
-        merges.append(leaders)
+        chosen = (F.min_by(column, "ticket").alias(column) for column in ("leader", "place"))
+        merges.append(materialize(proposals.groupBy("node").agg(*chosen)))
+        leaders = merges[-1].drop("place")
         edges, remaining = materialize_with(
             edges.join(leaders.toDF("src", "one"), "src")
             .join(leaders.toDF("dst", "other"), "dst")
@@ -91,11 +92,11 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, task_edges: int = TASK_ED
 
 def _blocks(edges: DataFrame, task_edges: int) -> DataFrame:
     """Add each edge's ``block``. Sorting nodes by the leaders that they merged into keeps near ones close."""
-    merges = _contract(edges, task_edges)
-    lines = merges.pop().selectExpr("node", "array(leader) AS line")
+    merges = _contract(edges, task_edges, with_places=True)
+    lines = merges.pop().selectExpr("node", "array(struct(leader, place)) AS line")
     for leaders in reversed(merges):
         lines = lookup(leaders, lines.toDF("leader", "line"), "leader")
-        lines = lines.selectExpr("node", "array_append(coalesce(line, array()), leader) AS line")
+        lines = lines.selectExpr("node", "array_append(coalesce(line, array()), struct(leader, place)) AS line")
     numbered = number_rows(edges.join(lines.toDF("src", "line"), "src"), ["line", "src", "dst"], "position")
     return numbered.selectExpr("src", "dst", f"(position - 1) div {task_edges} AS block")
 

@@ -14,26 +14,45 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def propose_leaders(batches: Iterator[pd.DataFrame], seed: int, task_edges: int) -> Iterator[pd.DataFrame]:
-    """Take edges about ``task_edges`` at a time, and give each node the connected node that drew the lowest ticket."""
+def propose_leaders(
+    batches: Iterator[pd.DataFrame], seed: int, task_edges: int, with_places: bool
+) -> Iterator[pd.DataFrame]:
+    """Take edges about ``task_edges`` at a time, and give each node the connected node that drew the lowest ticket.
+
+    ``with_places`` also gives it its ``place`` in a depth-first walk, which keeps neighbours close.
+    """
     held: list[pd.DataFrame] = []
     for batch in batches:
         for start in range(0, len(batch), task_edges):
             held.append(batch.iloc[start : start + task_edges])
             if sum(map(len, held)) >= task_edges:
-                yield _leaders(pd.concat(held), seed)
+                yield _leaders(pd.concat(held), seed, with_places)
                 held = []
     if held:
-        yield _leaders(pd.concat(held), seed)
+        yield _leaders(pd.concat(held), seed, with_places)
 
 
-def _leaders(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+def _leaders(edges: pd.DataFrame, seed: int, with_places: bool) -> pd.DataFrame:
     codes, nodes = pd.factorize(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))
     tickets = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
     by_ticket = np.argsort(tickets)
     nodes, tickets = nodes[by_ticket], tickets[by_ticket]
-    root = lowest_connected(len(nodes), np.argsort(by_ticket)[codes].reshape(2, -1))
-    return pd.DataFrame({"node": nodes, "leader": nodes[root], "ticket": tickets[root]})
+    ends = np.argsort(by_ticket)[codes].reshape(2, -1)
+    root, places = lowest_connected(len(nodes), ends), _walk_places(len(nodes), ends) if with_places else 0
+    return pd.DataFrame({"node": nodes, "leader": nodes[root], "ticket": tickets[root], "place": places})
+
+
+def _walk_places(count: int, ends: np.ndarray) -> list[int]:
+    neighbours: list[list[int]] = [[] for _ in range(count)]
+    for one, other in zip(*ends.tolist()):
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+    places, stack = {}, list(range(count))
+    while stack:
+        if (node := stack.pop()) not in places:
+            places[node] = len(places)
+            stack += neighbours[node]
+    return [places[node] for node in range(count)]
 
 
 def lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:

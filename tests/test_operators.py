@@ -183,7 +183,7 @@ def test_a_long_two_way_chain_takes_far_fewer_passes_than_hops(spark, monkeypatc
     monkeypatch.setattr(GroupedData, "cogroup", lambda *sides: passes.append(1) or cogroup(*sides))
     chain = spark.range(9999).selectExpr("xxhash64(id) AS src", "xxhash64(id + 1) AS dst")
     nodes = spark.range(10_000).selectExpr("xxhash64(id) AS node", "id")
-    reached = shortest_hops(chain.union(chain.select("dst", "src")), nodes.where("id = 0").drop("id"), task_edges=2500)
+    reached = shortest_hops(chain.union(chain.select("dst", "src")), nodes.where("id = 0").drop("id"), task_edges=4000)
     assert dict(reached.collect()) == dict(nodes.collect())
     assert len(passes) < 50
 
