@@ -47,12 +47,8 @@ def model(spark):
 def test_a_text_is_scored_by_the_sum_over_all_its_segmentations(probabilities):
     texts = ["a", "ababa", "aaaa abcd abc", "ABAé aba"]
     scorer = language_id.Scorer(language_id.LanguageModel(["one", "two"], VOCABULARY, np.log(probabilities)))
-    expected = [
-        [
-            math.log(sum(row[list(cut)].prod() for cut in segmentations(f" {text.lower()}".encode()))) for row in probabilities
-        ]
-        for text in texts
-    ]
+    ways = [list(segmentations(f" {text.lower()}".encode())) for text in texts]
+    expected = [[math.log(sum(row[list(cut)].prod() for cut in cuts)) for row in probabilities] for cuts in ways]
     assert scorer.log_likelihoods(pa.array(texts))[:, :2] == pytest.approx(np.array(expected), rel=1e-6)
     assert not scorer.log_likelihoods(pa.array(["12 %%, 3"])).any()
 
