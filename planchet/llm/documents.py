@@ -30,9 +30,12 @@ def unwrapped(rows: DataFrame, like: DataFrame, edited: Column | None = None) ->
     """Undo :func:`wrapped` of ``like``. Where ``edited`` is not null it is the new text, and ``n_chars`` follows it."""
     columns = {name: F.col("text") if name == "text" else F.col("rest")[name] for name in like.columns}
     if edited is not None:
-        columns["text"] = F.coalesce(edited, "text")
+        # In one projection with the new text, a lambda within ``edited`` would read that and not the old one.
+        rows = rows.withColumn("edited", edited)
+        columns["text"] = F.coalesce("edited", "text")
         if "n_chars" in columns:
-            columns["n_chars"] = F.coalesce(F.length(edited).cast(like.schema["n_chars"].dataType), columns["n_chars"])
+            length = F.length("edited").cast(like.schema["n_chars"].dataType)
+            columns["n_chars"] = F.coalesce(length, columns["n_chars"])
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
