@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by multiprobe cross-polytope hashing (Andoni, Indyk et al., 2015).
 
-A hash rotates a vector pseudo-randomly, by three rounds of sign flips and fast Hadamard transforms, and names the
-signed axis that is then nearest. A table's bucket joins several such hashes. Each vector is a member of one bucket per
-table, and also probes those that it missed most narrowly. Vectors that meet are compared exactly.
+A hash rotates a vector pseudo-randomly, by flipping signs and a fast Hadamard transform, three times over, and names
+the signed axis that is then nearest. A table's bucket joins several such hashes. Each vector is a member of one bucket
+per table, and also probes those that it missed most narrowly. Vectors that meet are compared exactly.
 
 Equal vectors are collapsed first. Only bucket numbers are shuffled until a bucket is known to hold a pair, and a task
 returns a count and one link per vector, never the pairs themselves.
@@ -81,9 +81,9 @@ class CrossPolytope:
         """Each hash may give its nearest or second-nearest axis; the choices that give up the least are probed."""
         every = np.arange(columns.shape[1])
         keys, losses = np.full((len(every), 1), table, np.uint64), np.zeros((len(every), 1), np.float32)
-        for rounds in signs:
+        for rotation in signs:
             rotated = columns
-            for flips in rounds:
+            for flips in rotation:
                 rotated = hadamard(rotated * flips)
             sizes, corners, heights = np.abs(rotated), [], []
             for _ in range(2):

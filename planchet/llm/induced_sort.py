@@ -147,7 +147,7 @@ class _Level:
         return _Sweep(self, -1, common is not None).run(seeds, shared)
 
     def _reversed(self, blocks: Iterator[tuple[np.ndarray, np.ndarray | None]]) -> tuple[np.ndarray, np.ndarray]:
-        """Store suffixes and turn their order round. Each common prefix then belongs to the other one of its pair."""
+        """Store suffixes and reverse their order. Each common prefix then belongs to the other one of its pair."""
         starts, common = GrowingArray(self.space, self.index_type), GrowingArray(self.space, np.int16)
         for block_starts, block_common in blocks:
             starts.extend(block_starts)
