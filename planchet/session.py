@@ -25,6 +25,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where a join's smaller side fits a task, hash it instead of sorting the wide rows on the other side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Always read a bucketed table bucket by bucket, so that it can be written again without a shuffle.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # A crawl's fetch list holds up to 1,800 ids; limits below this threshold are applied before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # Streams remember every key they have seen, which belongs on disk and not on the heap.
