@@ -24,11 +24,13 @@ def tiled(entries: DataFrame, payload: DataFrame, tile_rows: int) -> DataFrame:
 
     A bucket's probes and members are hashed into blocks of about ``tile_rows``, and each ``tile`` pairs one block of
     each. So no task holds a whole bucket, and pairs never become rows. Buckets with nothing to compare are dropped
-    before the ``payload`` is joined on by ``id``. Read the result with :func:`whole_tiles`.
+    before the ``payload`` is joined on by ``id``. A row with a ``weight`` counts as that many, and further columns are
+    passed on. Read the result with :func:`whole_tiles`.
     """
+    weight = F.col("weight") if "weight" in entries.columns else F.lit(1)
 
     def blocks(role: str) -> Column:
-        return F.ceil(F.count_if(role) / tile_rows)
+        return F.ceil(F.sum(F.when(F.col(role), F.least(weight, F.lit(tile_rows)))) / tile_rows)
 
     sizes = entries.groupBy("bucket").agg(
         blocks("is_probe").alias("high"), blocks("is_member").alias("wide"), F.count("*").alias("size")
@@ -39,8 +41,7 @@ def tiled(entries: DataFrame, payload: DataFrame, tile_rows: int) -> DataFrame:
     as_member = F.expr("IF(is_member, sequence(across, high * wide - 1, wide), array())")
     tiles, rows = materialize_with(
         placed.withColumn("tile", F.explode(F.array_union(as_probe, as_member))).selectExpr(
-            "id",
-            "bucket",
+            *entries.drop("is_probe", "is_member", "weight").columns,
             "tile",
             "is_probe AND tile div wide = down AS is_probe",
             "is_member AND tile % wide = across AS is_member",

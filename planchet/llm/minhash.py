@@ -11,6 +11,9 @@ So only each document's remaining, shortest lists are merged.
 code per coordinate, and a pair is abandoned as soon as it can no longer reach the threshold. Pairs that are already
 connected are skipped too: every list is first compared with one of its documents, which joins a large group of copies
 in linear work, and then only its documents from different components are compared with each other.
+
+Candidates do not become rows, since a family of loose copies has quadratically many. A document only asks to meet the
+neighbourhoods that hold its candidates, and those are confirmed where it meets them.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate
 from math import comb
 
@@ -28,18 +31,21 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planchet.llm.batches import column_matrix, matrix_column, run_starts, scramble, text_slices
+from planchet.llm.batches import column_matrix, matrix_column, offsets_of, run_starts, scramble, text_slices
 from planchet.llm.documents import unwrapped, wrapped
-from planchet.llm.links import smallest_reachable, tiled, whole_tiles, with_components
+from planchet.llm.links import Tile, smallest_reachable, tiled, whole_tiles, with_components
 from planchet.llm.steps import discarding_shuffles
+from planchet.operators.graph_tasks import lowest_connected
 from planchet.operators.skew import lookup
 from planchet.sources.scratch import materialize, materialize_with, scratch_folder, temporary_scratch
 
 _SKETCHES = "id long, n_shingles long, fingerprint binary, postings array<long>, codes binary"
-_PAIRS = "src long, dst long"
+_MEETINGS = "id long, component_id long, n_shingles long, bucket long, is_probe boolean, is_member boolean"
 
 _PRODUCTS_AT_ONCE = 1 << 17
-_PAIRS_PER_TASK = 20_000
+
+# When texts are dealt into tiles, a long one counts as one more row for every so many shingles.
+_SHINGLES_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
@@ -85,15 +91,16 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     with discarding_shuffles(spark), temporary_scratch(spark):
         sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
         worded = sketches.where("n_shingles > 0")
-        firsts = worded.groupBy("fingerprint").agg(F.min("id").alias("src"))
-        copies = lookup(worded, firsts, "fingerprint", "inner").selectExpr("src", "id AS dst").where("src != dst")
-        prefixes = materialize(_prefix_postings(worded, similarity.matches))
-        codes = worded.select("id", "codes").distinct()
-
-        links = _confirmed(_pivot_candidates(prefixes, codes, similarity.matches), texts, similarity)
-        components = materialize(smallest_reachable(copies.union(links)))
-        rest = _remaining_candidates(prefixes, codes, components, similarity.matches, tile_rows)
-        links, count = materialize_with(_confirmed(rest, texts, similarity))
+        sets = materialize(
+            worded.groupBy("fingerprint", "n_shingles", "postings", "codes").agg(F.min("id").alias("id"))
+        )
+        copies = sets.selectExpr("fingerprint", "id AS src").join(worded, "fingerprint").where("src != id")
+        prefixes = materialize(_prefix_postings(sets, similarity.matches))
+
+        links = _confirmed(_pivot_meetings(prefixes, sets, similarity.matches), texts, similarity, tile_rows)
+        components = materialize(smallest_reachable(links.union(copies.select("src", "id"))))
+        meetings = _remaining_meetings(prefixes, sets, components, similarity.matches, tile_rows)
+        links, count = materialize_with(_confirmed(meetings, texts, similarity, tile_rows))
         if count:
             components = smallest_reachable(components.toDF("src", "dst").union(links))
         sizes = sketches.selectExpr("id AS doc_id", "n_shingles")
@@ -113,9 +120,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unwrapped(rows.withColumn("place", place).where("place = 1"), docs)
 
 
-def _prefix_postings(sketches: DataFrame, matches: int) -> DataFrame:
-    """Each distinct set's postings outside its ``matches - 1`` longest lists: ``id``, and the list as ``bucket``."""
-    sets = sketches.groupBy("fingerprint", "postings").agg(F.min("id").alias("id"))
+def _prefix_postings(sets: DataFrame, matches: int) -> DataFrame:
+    """Each set's postings outside its ``matches - 1`` longest lists: ``id``, and the list as ``bucket``."""
     postings = sets.select("id", F.explode("postings").alias("bucket"))
     shared = postings.groupBy("bucket").count().where("count > 1")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "bucket"))
@@ -123,59 +129,71 @@ def _prefix_postings(sketches: DataFrame, matches: int) -> DataFrame:
     return ranked.where(F.col("place") >= matches).select("id", "bucket")
 
 
-def _pivot_candidates(prefixes: DataFrame, codes: DataFrame, matches: int) -> DataFrame:
-    """The candidates between each list's first document and its others."""
-    pivots = prefixes.groupBy("bucket").agg(F.min("id").alias("src"), F.count("*").alias("size")).where("size > 1")
-    pairs = lookup(prefixes, pivots, "bucket", "inner").selectExpr("src", "id AS dst").where("src != dst").distinct()
-    coded = pairs.join(codes.toDF("dst", "other"), "dst")
-    return lookup(coded, codes.toDF("src", "codes"), "src", "inner").mapInArrow(partial(_count_pairs, matches), _PAIRS)
+def _pivot_meetings(prefixes: DataFrame, sets: DataFrame, matches: int) -> DataFrame:
+    """The meetings of each list's first document, its pivot, with those of the others that are candidates for it."""
+    pivots = prefixes.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    pairs = lookup(prefixes, pivots, "bucket", "inner").select("pivot", "id").where("pivot != id").distinct()
+    coded = sets.select("id", "codes", "n_shingles")
+    pairs = pairs.join(coded, "id").join(coded.toDF("pivot", "pivot_codes", "pivot_shingles"), "pivot")
+    return pairs.mapInArrow(partial(_count_pairs, matches), _MEETINGS)
 
 
-def _remaining_candidates(
-    prefixes: DataFrame, codes: DataFrame, components: DataFrame, matches: int, tile_rows: int
+def _remaining_meetings(
+    prefixes: DataFrame, sets: DataFrame, components: DataFrame, matches: int, tile_rows: int
 ) -> DataFrame:
-    """The candidates between components. Only documents outside their list's largest component need to probe."""
+    """The meetings of candidates in different components. Only documents outside a list's largest one need to probe."""
     entries = materialize(with_components(prefixes, components, "id").drop("kept"))
-    shares = entries.groupBy("bucket", "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"]
-    # A list of two was settled by its pivot.
-    lists = shares.groupBy("bucket").agg(largest.alias("largest"), F.expr("count(*) > 1 AND sum(count) > 2 AS is_open"))
-    entries = lookup(entries, lists.where("is_open"), "bucket", "inner")
+    shares = entries.groupBy("bucket", "component_id").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
+    lists = shares.groupBy("bucket").agg(
+        F.expr("max(struct(size, component_id)).component_id AS largest"),
+        F.expr("named_struct('size', sum(size), 'pivot', min(pivot)) AS list"),
+        # A list of two was settled by its pivot.
+        F.expr("count(*) > 1 AND sum(size) > 2 AS is_open"),
+    )
+    entries = materialize(lookup(entries, lists.where("is_open"), "bucket", "inner"))
+
+    # A document's neighbourhood is named after the pivot of its longest list, which its whole family tends to share.
+    homes = entries.groupBy("id", "component_id").agg(F.expr("max(list).pivot AS home"))
+    payload = homes.join(sets.select("id", "codes", "n_shingles"), "id")
     entries = entries.selectExpr("id", "bucket", "component_id != largest AS is_probe", "true AS is_member")
-    tiles = tiled(materialize(entries), with_components(codes, components, "id").drop("kept"), tile_rows)
-    return tiles.mapInArrow(partial(_count_tiles, matches), _PAIRS).distinct()
+    return tiled(entries, payload, tile_rows).mapInArrow(partial(_count_tiles, matches), _MEETINGS)
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates whose full shingle sets are similar enough."""
-    pairs, count = materialize_with(candidates)
-    if not count:
-        return pairs
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    texts = materialize(texts.join(wanted, "id", "left_semi").distinct())
-    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, count // _PAIRS_PER_TASK)
-    both = pairs.join(texts.toDF("dst", "other"), "dst").join(texts.toDF("src", "text"), "src")
-    return both.repartition(tasks, "dst").sortWithinPartitions("src").mapInArrow(partial(_confirm, similarity), _PAIRS)
+def _confirmed(meetings: DataFrame, texts: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    """Enough links to connect all candidates that meet and whose full shingle sets are similar enough."""
+    weight = (1 + F.max("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
+    roles = (F.max(role).alias(role) for role in ("is_probe", "is_member"))
+    meetings = materialize(meetings.groupBy("id", "bucket", "component_id").agg(*roles, weight))
+    wanted = texts.join(meetings.select("id"), "id", "left_semi").distinct()
+    return tiled(meetings, wanted, tile_rows).mapInArrow(partial(_confirm, similarity), "src long, dst long")
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    coordinates = np.arange(similarity.coordinates, dtype=np.uint64)
+    for batch in text_slices(batches):
+        sets = [_shingle_hashes(text, similarity.shingle_words) for text in batch["text"].to_pylist()]
+        postings = _postings(sets, similarity.coordinates)
+        sketches = {
+            "id": batch["id"],
+            "n_shingles": list(map(len, sets)),
+            "fingerprint": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+            "postings": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * similarity.coordinates, postings.ravel()),
+            "codes": matrix_column(postings.astype(np.uint8)),
+        }
+        yield pa.record_batch(sketches)
+
+
+def _postings(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """For each set and coordinate, a hash of the coordinate and of the shingle that comes first in its order."""
+    coordinates = np.arange(count, dtype=np.uint64)
     # Multiplying by an odd number permutes the 32-bit integers.
     multipliers = scramble(coordinates).astype(np.uint32)[:, None] | 1
-    for batch in text_slices(batches):
-        sizes, fingerprints, values = [], [], np.zeros((len(batch), len(coordinates)), np.uint64)
-        for text, signature in zip(batch["text"].to_pylist(), values):
-            shingles = _shingle_hashes(text, similarity.shingle_words)
-            sizes.append(len(shingles))
-            fingerprints.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-            if len(shingles):
-                short, step = shingles.astype(np.uint32) | 1, max(1, _PRODUCTS_AT_ONCE // len(shingles))
-                for at in range(0, len(signature), step):
-                    signature[at : at + step] = shingles[(multipliers[at : at + step] * short).argmin(axis=1)]
-        postings = scramble(values + coordinates).view(np.int64)
-        sketches = {"id": batch["id"], "n_shingles": sizes, "fingerprint": fingerprints}
-        sketches["postings"] = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(coordinates), postings.ravel())
-        yield pa.record_batch(sketches | {"codes": matrix_column(postings.astype(np.uint8))})
+    signatures = np.zeros((len(sets), count), np.uint64)
+    for shingles, signature in zip(sets, signatures):
+        if len(shingles):
+            short, step = shingles.astype(np.uint32) | 1, max(1, _PRODUCTS_AT_ONCE // len(shingles))
+            for at in range(0, count, step):
+                signature[at : at + step] = shingles[(multipliers[at : at + step] * short).argmin(axis=1)]
+    return scramble(signatures + coordinates).view(np.int64)
 
 
 def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -204,36 +222,73 @@ def _colliding(codes: np.ndarray, ones: np.ndarray, others: np.ndarray, matches:
     return ones, others
 
 
+def _candidates(codes: np.ndarray, components: np.ndarray, tile: Tile, matches: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile's probes and members that are not yet connected and collide often enough, by probe."""
+    probes, members = tile
+    ones, others = np.nonzero(components[probes, None] != components[members])
+    return _colliding(codes, probes[ones], members[others], matches)
+
+
 def _count_pairs(matches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        codes = np.concatenate([column_matrix(batch[side], np.uint8) for side in ("codes", "other")])
-        rows, _ = _colliding(codes, *np.arange(len(codes)).reshape(2, -1), matches)
-        yield batch.select(["src", "dst"]).take(rows)
+        codes = np.concatenate([column_matrix(batch[side], np.uint8) for side in ("codes", "pivot_codes")])
+        pairs = batch.take(_colliding(codes, *np.arange(len(codes)).reshape(2, -1), matches)[0])
+        for side, size in (("pivot", "pivot_shingles"), ("id", "n_shingles")):
+            documents = pa.record_batch({"id": pairs[side], "component_id": pairs[side], "n_shingles": pairs[size]})
+            yield _meetings(documents, pairs["pivot"].to_numpy(), is_probe=side == "pivot")
 
 
 def _count_tiles(matches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, tiles in whole_tiles(batches):
-        ids, components = batch["id"].to_numpy(), batch["component_id"].to_numpy()
-        codes = column_matrix(batch["codes"], np.uint8)
-        for probes, members in tiles:
-            ones, others = np.nonzero(components[probes, None] != components[members])
-            ends = ids[np.stack(_colliding(codes, probes[ones], members[others], matches))]
-            if ends.size:
-                yield pa.record_batch({"src": ends.min(axis=0), "dst": ends.max(axis=0)})
+        codes, components = column_matrix(batch["codes"], np.uint8), batch["component_id"].to_numpy()
+        homes, home_of = np.unique(batch["home"].to_numpy(), return_inverse=True)
+        probing, probed = [], []
+        for tile in tiles:
+            ones, others = _candidates(codes, components, tile, matches)
+            probing.append(np.unique(ones * len(homes) + home_of[others]))
+            probed.append(np.unique(others * len(homes) + home_of[ones]))
+        for wishes, is_probe in ((probing, True), (probed, False)):
+            rows, wished = np.divmod(np.concatenate(wishes), len(homes))
+            source, target = (home_of[rows], wished) if is_probe else (wished, home_of[rows])
+            yield _meetings(batch.take(rows), scramble(homes[source]).view(np.int64) ^ homes[target], is_probe)
 
 
-def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    threshold = Fraction(str(similarity.threshold))
-
-    @lru_cache(maxsize=4)
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[place:] for place in range(min(similarity.shingle_words, len(words))))))
+def _meetings(documents: pa.RecordBatch, places: np.ndarray, is_probe: bool) -> pa.RecordBatch:
+    columns = {name: documents[name] for name in ("id", "component_id", "n_shingles")}
+    roles = np.full(len(places), is_probe)
+    return pa.record_batch(columns | {"bucket": places, "is_probe": roles, "is_member": ~roles})
 
-    def is_similar(text: pa.Scalar, other: pa.Scalar) -> bool:
-        ones, others = shingles(text.as_py()), shingles(other.as_py())
-        common = len(ones & others)
-        return common > 0 and common >= threshold * (len(ones) + len(others) - common)
 
-    for batch in filter(len, batches):
-        yield batch.select(["src", "dst"]).filter(list(map(is_similar, batch["text"], batch["other"])))
+def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    least, whole = Fraction(similarity.threshold).limit_denominator(1 << 20).as_integer_ratio()
+    matches = similarity.matches
+    for batch, tiles in whole_tiles(batches):
+        for probes, members in (tile for tile in tiles if all(map(len, tile))):
+            first = min(probes[0], members[0])
+            rows = batch[first : max(probes[-1], members[-1]) + 1]
+            sets = [_shingle_hashes(text, similarity.shingle_words) for text in rows["text"].to_pylist()]
+            codes, components = _postings(
+                sets, similarity.coordinates
+            ).astype(np.uint8), rows["component_id"].to_numpy()
+            pairs = np.stack(_candidates(codes, components, (probes - first, members - first), matches))
+
+            common, sizes = _intersections(sets, *pairs), np.array(list(map(len, sets)))
+            leaders = lowest_connected(
+                len(sets), pairs[:, whole * common >= least * (sizes[pairs].sum(axis=0) - common)]
+            )
+            linked = np.flatnonzero((leaders != np.arange(len(sets))) & (sizes > 0))
+            yield pa.record_batch({"src": rows["id"].take(leaders[linked]), "dst": rows["id"].take(linked)})
+
+
+def _intersections(sets: list[np.ndarray], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many shingles each pair of sets shares. The pairs come ordered by their first set."""
+    shingles = pa.array(np.concatenate(sets)).dictionary_encode()
+    numbered = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), shingles.indices)
+    common, is_held = np.zeros(len(ones), np.int64), np.zeros(len(shingles.dictionary), bool)
+    starts = np.flatnonzero(run_starts(ones)).tolist()
+    for pairs in map(slice, starts, [*starts[1:], len(ones)]):
+        own, partners = numbered[ones[pairs.start]].values.to_numpy(), numbered.take(others[pairs])
+        is_held[own] = True
+        common[pairs] = np.diff(offsets_of(is_held[partners.values.to_numpy()])[partners.offsets.to_numpy()])
+        is_held[own] = False
+    return common
