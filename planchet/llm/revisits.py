@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planchet.functions.sharing import once
 from planchet.operators.ordering import BLOCK_ROWS, number_rows, running
+from planchet.operators.rows import union_all
 from planchet.operators.skew import lookup
 from planchet.session import prepare
-from planchet.sources.scratch import materialize
+from planchet.sources.scratch import materialize, materialize_with
 
 # Headers that a 304 never updates: those about one connection, and those that describe the stored payload's bytes.
 PROTECTED_HEADERS = [
@@ -42,6 +44,8 @@ _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
 _URL = r"(?s)^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*?)(?:\?([^#]*?))?(?:#.*)?\s*$"
 
+_REVISITS_PER_PAYLOAD = 10_000
+
 
 def canonical_url(url: Column) -> Column:
     """One spelling for URLs that name the same resource; null for text that is not an absolute URL.
@@ -80,7 +84,7 @@ def resolve_revisits(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
         "type = 'revisit' AND endswith(profile, '/server-not-modified') "
         "OR type IN ('revisit', 'response') AND status = 304"
     )
-    payload_key = F.struct(F.xxhash64("payload").alias("hash"), F.crc32("payload").alias("checksum"))
+    payload_key = F.unhex(F.sha2("payload", 256))
     captures = records.select(
         "record_id",
         "url",
@@ -114,10 +118,20 @@ def resolve_revisits(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
         F.when(is_resolved, merged_headers(F.col("original.headers"), F.col("headers"))).alias("headers"),
         F.when(is_resolved, F.col("original.payload_key")).alias("payload_key"),
     )
-    resolved = materialize(resolved)
-    payloads = records.select(payload_key.alias("payload_key"), "payload").dropDuplicates(["payload_key"])
-    wanted = payloads.join(resolved.select("payload_key").distinct(), "payload_key", "left_semi")
-    return lookup(resolved, wanted, "payload_key").drop("payload_key")
+    payloads = records.select("payload", once(payload_key).alias("payload_key"))
+    return _with_payloads(materialize(resolved), payloads, min(block_rows, _REVISITS_PER_PAYLOAD)).drop("payload_key")
+
+
+def _with_payloads(resolved: DataFrame, payloads: DataFrame, limit: int) -> DataFrame:
+    """Payloads are shuffled once and joined where they land. One with over ``limit`` revisits is dealt out again."""
+    payloads, wanting = payloads.dropDuplicates(["payload_key"]), resolved.where("payload_key IS NOT NULL")
+    parts = [resolved.where("payload_key IS NULL")]
+    demand = wanting.groupBy("payload_key").count()
+    popular, count = materialize_with(demand.where(F.col("count") > limit).drop("count"))
+    if count:
+        parts.append(lookup(wanting, payloads.join(popular, "payload_key"), "payload_key", "inner"))
+        wanting = wanting.join(popular, "payload_key", "left_anti")
+    return union_all([*parts, wanting.join(payloads, "payload_key")])
 
 
 def merged_headers(stored: Column, fresh: Column) -> Column:
