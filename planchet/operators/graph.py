@@ -43,10 +43,13 @@ def _contract(edges: DataFrame, task_edges: int, with_places: bool) -> list[Data
     """For each pass, the ``leader`` that each ``node`` left by then merges into, and its ``place`` there."""
     node_type = edges.schema["src"].dataType.simpleString()
     proposal = f"node {node_type}, leader {node_type}, ticket bigint, place bigint"
-    edges = materialize(edges.select("src", "dst"))
+    edges, remaining = materialize_with(edges.select("src", "dst"))
     merges = []
     while True:
         propose = partial(graph_tasks.propose_leaders, seed=len(merges), task_edges=task_edges, with_places=with_places)
+        if remaining <= task_edges:
+            # What fits one share is contracted completely, so its proposals need no vote and leave no edge.
+            return [*merges, materialize(edges.coalesce(1).mapInPandas(propose, proposal).drop("ticket"))]
         proposals = edges.mapInPandas(propose, proposal)
         chosen = (F.min_by(column, "ticket").alias(column) for column in ("leader", "place"))
         merges.append(materialize(proposals.groupBy("node").agg(*chosen)))
@@ -58,8 +61,6 @@ def _contract(edges: DataFrame, task_edges: int, with_places: bool) -> list[Data
             .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
             .distinct()
         )
-        if not remaining:
-            return merges
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
