@@ -14,10 +14,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*_key_of(F.col("doc_id"), F.col("text")), _text_of(F.col("text")).alias("text"))
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join wide documents to narrow findings about them, without sorting the texts.
+
+    Findings are a share of the corpus and have no size bound. So they are never broadcast, and a trial on a small
+    corpus runs the same plan as a large one.
+    """
+    return texts.join(findings.hint("shuffle_hash"), on, how)
+
+
 def with_found(docs: DataFrame, found: DataFrame, name: str, array_type: str) -> DataFrame:
     """Add the array ``name`` from a table with one row per :data:`KEY`. It is empty where that table has no row."""
     rows = docs.drop(name).select(F.struct("*").alias("row"), *_key_of(F.col("doc_id"), F.col("text")))
-    return rows.join(found, KEY, "left").select("row.*", F.coalesce(name, F.array().cast(array_type)).alias(name))
+    rows = join_findings(rows, found, KEY, "left")
+    return rows.select("row.*", F.coalesce(name, F.array().cast(array_type)).alias(name))
 
 
 def wrapped(docs: DataFrame) -> DataFrame:

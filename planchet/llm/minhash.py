@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planchet.llm.batches import column_matrix, matrix_column, offsets_of, run_starts, scramble, text_slices
-from planchet.llm.documents import unwrapped, wrapped
+from planchet.llm.documents import join_findings, unwrapped, wrapped
 from planchet.llm.links import Tile, smallest_reachable, tiled, whole_tiles, with_components
 from planchet.llm.steps import discarding_shuffles
 from planchet.operators.graph_tasks import lowest_connected
@@ -113,7 +113,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of several rows with that id, one whose text sorts first stays. Rows without a ``doc_id`` go.
     """
     dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    rows = wrapped(docs).where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
+    rows = join_findings(wrapped(docs).where("doc_id IS NOT NULL"), dropped, "doc_id", "left_anti")
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return unwrapped(rows, docs)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
@@ -164,7 +164,7 @@ def _confirmed(meetings: DataFrame, texts: DataFrame, similarity: Similarity, ti
     weight = (1 + F.max("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
     roles = (F.max(role).alias(role) for role in ("is_probe", "is_member"))
     meetings = materialize(meetings.groupBy("id", "bucket", "component_id").agg(*roles, weight))
-    wanted = texts.join(meetings.select("id"), "id", "left_semi").distinct()
+    wanted = join_findings(texts, meetings.select("id"), "id", "left_semi").distinct()
     return tiled(meetings, wanted, tile_rows).mapInArrow(partial(_confirm, similarity), "src long, dst long")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planchet.llm.batches import SLICE_BYTES, bounded_ranges, flat_bytes, offsets_of, run_starts, spread, text_slices
-from planchet.llm.documents import KEY, keyed, unwrapped, with_found, wrapped
+from planchet.llm.documents import KEY, join_findings, keyed, unwrapped, with_found, wrapped
 from planchet.llm.induced_sort import MAX_COMMON, descending_suffixes
 from planchet.llm.spill import GrowingArray, Workspace
 from planchet.llm.steps import discarding_shuffles
@@ -138,7 +138,7 @@ def _cut_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
     routes = routed.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "count", "leader"))).alias("runs"))
 
     schema = "id long, version int, copies int, start int, leader long, text binary"
-    cuts = texts.join(materialize(routes), KEY).mapInArrow(partial(_slice_passages, window), schema)
+    cuts = join_findings(texts, materialize(routes), KEY, "inner").mapInArrow(partial(_slice_passages, window), schema)
     passage = F.struct(F.xxhash64("leader", "text").alias("id"), F.hash("text").alias("version"))
     return cuts.withColumn("passage", passage)
 
