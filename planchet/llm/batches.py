@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planchet.session import prepare
+
 # How much text a task works on at once. A longer document is a slice of its own.
 SLICE_BYTES = 4 << 20
 
@@ -16,6 +20,19 @@ _CACHED_FRAGMENTS = 1 << 19
 _CACHED_BYTES = 32 << 20
 
 
+def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Have a task hand its memory back when it ends. Spark keeps its Python worker, which would hold on to it."""
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator:
+        yield from task(*arguments)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def text_or_empty() -> Column:
     """The ``text`` column with null read as empty, and any bytes that are not UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -23,6 +40,7 @@ def text_or_empty() -> Column:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a ``text`` that is never null, so that no other column is read or can clash."""
+    prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

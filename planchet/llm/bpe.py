@@ -28,6 +28,7 @@ from planchet.llm.batches import (
     flat_bytes,
     id_and_text,
     offsets_of,
+    releases_memory,
     run_starts,
     text_slices,
 )
@@ -173,6 +174,7 @@ def _share(rows: DataFrame, tokenizer_path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(ByteBpe(tokenizer_path)))
 
 
+@releases_memory
 def _encode_partition(
     shared: Broadcast, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

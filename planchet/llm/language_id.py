@@ -26,11 +26,13 @@ from planchet.llm.batches import (
     binary_array,
     bounded_ranges,
     flat_bytes,
+    releases_memory,
     text_or_empty,
     text_slices,
 )
 from planchet.llm.boundaries import forced_cuts, unjoinable_pairs
 from planchet.llm.lattice import LEAST_LOG_PROBABILITY, LONGEST_PIECE, Lattice, PieceTrie
+from planchet.session import prepare
 from planchet.sources.scratch import materialize, temporary_scratch
 
 UNDETERMINED = "und"
@@ -73,7 +75,7 @@ def train(
     ``smoothing`` is the share of probability that is spread evenly over all pieces. Rows with a null ``lang`` or
     without a letter teach nothing; if no row is left, the model knows no language.
     """
-    spark = labelled.sparkSession
+    spark = prepare(labelled.sparkSession)
     pieces = read_pieces(vocabulary_path)
     rows = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -128,18 +130,23 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
-    shared = spark.sparkContext.broadcast((model.languages, model.pieces, model.log_probabilities))
+    shared = prepare(spark).sparkContext.broadcast((model.languages, model.pieces, model.log_probabilities))
 
     def guess(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = None
-        for batch in texts:
-            scorer = scorer or Scorer(LanguageModel(*shared.value))
-            parts = text_slices([pa.record_batch({"text": batch})])
-            yield pa.concat_arrays([scorer.guess(part["text"]) for part in parts])
+        return _guess_batches(shared, texts)
 
     return F.arrow_udf(guess, "lang_pred string, score double")(text_or_empty())
 
 
+@releases_memory
+def _guess_batches(shared: Broadcast, texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    scorer = None
+    for batch in texts:
+        scorer = scorer or Scorer(LanguageModel(*shared.value))
+        parts = text_slices([pa.record_batch({"text": batch})])
+        yield pa.concat_arrays([scorer.guess(part["text"]) for part in parts])
+
+
 class Scorer:
     """Applies a model to batches of text within one task."""
 
@@ -192,6 +199,7 @@ def _lattices(trie: PieceTrie, fragments: pa.Array, size: int) -> Iterator[tuple
         yield slice(first, end), Lattice(trie, fragments[first:end])
 
 
+@releases_memory
 def _count_fragments(unjoinable: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         fragments, owners = _fragments(batch["text"], unjoinable)
@@ -200,6 +208,7 @@ def _count_fragments(unjoinable: np.ndarray, batches: Iterator[pa.RecordBatch])
         yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches()
 
 
+@releases_memory
 def _expect_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces, log_probabilities = shared.value
     trie, counts = PieceTrie(pieces), np.zeros(log_probabilities.shape)

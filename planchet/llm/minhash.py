@@ -31,7 +31,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planchet.llm.batches import column_matrix, matrix_column, offsets_of, run_starts, scramble, text_slices
+from planchet.llm.batches import (
+    column_matrix,
+    matrix_column,
+    offsets_of,
+    releases_memory,
+    run_starts,
+    scramble,
+    text_slices,
+)
 from planchet.llm.documents import join_findings, unwrapped, wrapped
 from planchet.llm.links import Tile, smallest_reachable, tiled, whole_tiles, with_components
 from planchet.llm.steps import discarding_shuffles
@@ -168,6 +176,7 @@ def _confirmed(meetings: DataFrame, texts: DataFrame, similarity: Similarity, ti
     return tiled(meetings, wanted, tile_rows).mapInArrow(partial(_confirm, similarity), "src long, dst long")
 
 
+@releases_memory
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = [_shingle_hashes(text, similarity.shingle_words) for text in batch["text"].to_pylist()]
@@ -238,6 +247,7 @@ def _count_pairs(matches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield _meetings(documents, pairs["pivot"].to_numpy(), is_probe=side == "pivot")
 
 
+@releases_memory
 def _count_tiles(matches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, tiles in whole_tiles(batches):
         codes, components = column_matrix(batch["codes"], np.uint8), batch["component_id"].to_numpy()
@@ -259,6 +269,7 @@ def _meetings(documents: pa.RecordBatch, places: np.ndarray, is_probe: bool) ->
     return pa.record_batch(columns | {"bucket": places, "is_probe": roles, "is_member": ~roles})
 
 
+@releases_memory
 def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     least, whole = Fraction(similarity.threshold).limit_denominator(1 << 20).as_integer_ratio()
     matches = similarity.matches

@@ -20,7 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planchet.llm.batches import binary_array, id_and_text, spread, text_slices
+from planchet.llm.batches import binary_array, id_and_text, releases_memory, spread, text_slices
 from planchet.llm.tokenizing import DocumentEncoder, share_tokenizer
 
 _PIECES = (
@@ -118,6 +118,7 @@ def assign(offsets: np.ndarray, capacity: int, cost: AttentionCost) -> np.ndarra
     return np.array(sorted(placed), np.int64).reshape(-1, 4)
 
 
+@releases_memory
 def _pack_partition(
     definition: Broadcast,
     end_id: int,

@@ -25,7 +25,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planchet.llm.batches import SLICE_BYTES, bounded_ranges, flat_bytes, offsets_of, run_starts, spread, text_slices
+from planchet.llm.batches import (
+    SLICE_BYTES,
+    bounded_ranges,
+    flat_bytes,
+    offsets_of,
+    releases_memory,
+    run_starts,
+    spread,
+    text_slices,
+)
 from planchet.llm.documents import KEY, join_findings, keyed, unwrapped, with_found, wrapped
 from planchet.llm.induced_sort import MAX_COMMON, descending_suffixes
 from planchet.llm.spill import GrowingArray, Workspace
@@ -155,6 +164,7 @@ def _shared_workspace(spark: SparkSession) -> Workspace:
     return Workspace(path if scheme == "file" else None)
 
 
+@releases_memory
 def _find_anchors(window: int, anchor_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run of consecutive windows with the same anchor."""
     for batch in text_slices(batches):
@@ -232,6 +242,7 @@ def _slice_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield passages[first:end].append_column("text", pa.array(texts, pa.binary()))
 
 
+@releases_memory
 def _sort_shard(window: int, space: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated windows among all passages of a partition."""
     text, copies, ends = GrowingArray(space, np.uint8), GrowingArray(space, np.uint8), GrowingArray(space, np.int64)

@@ -38,6 +38,7 @@ from planchet.llm.batches import (
     bounded_ranges,
     id_and_text,
     offsets_of,
+    releases_memory,
     run_starts,
     scramble,
     text_slices,
@@ -199,6 +200,7 @@ def _index_part(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+@releases_memory
 def _write_shards(
     definition: Broadcast,
     end_id: int,
