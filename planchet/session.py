@@ -27,6 +27,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Always read a bucketed table bucket by bucket, so that it can be written again without a shuffle.
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Rows that go to Python are mostly long texts, and both sides keep several copies of a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3840k",
     # A crawl's fetch list holds up to 1,800 ids; limits below this threshold are applied before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # Streams remember every key they have seen, which belongs on disk and not on the heap.
