@@ -278,15 +278,13 @@ def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
             first = min(probes[0], members[0])
             rows = batch[first : max(probes[-1], members[-1]) + 1]
             sets = [_shingle_hashes(text, similarity.shingle_words) for text in rows["text"].to_pylist()]
-            codes, components = _postings(
-                sets, similarity.coordinates
-            ).astype(np.uint8), rows["component_id"].to_numpy()
+            codes = _postings(sets, similarity.coordinates).astype(np.uint8)
+            components = rows["component_id"].to_numpy()
             pairs = np.stack(_candidates(codes, components, (probes - first, members - first), matches))
 
             common, sizes = _intersections(sets, *pairs), np.array(list(map(len, sets)))
-            leaders = lowest_connected(
-                len(sets), pairs[:, whole * common >= least * (sizes[pairs].sum(axis=0) - common)]
-            )
+            is_similar = whole * common >= least * (sizes[pairs].sum(axis=0) - common)
+            leaders = lowest_connected(len(sets), pairs[:, is_similar])
             linked = np.flatnonzero((leaders != np.arange(len(sets))) & (sizes > 0))
             yield pa.record_batch({"src": rows["id"].take(leaders[linked]), "dst": rows["id"].take(linked)})
 
