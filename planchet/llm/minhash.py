@@ -97,11 +97,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("text")).where("id IS NOT NULL")
     location = scratch_folder(spark)
     with discarding_shuffles(spark), temporary_scratch(spark):
-        sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
-        worded = sketches.where("n_shingles > 0")
-        sets = materialize(
-            worded.groupBy("fingerprint", "n_shingles", "postings", "codes").agg(F.min("id").alias("id"))
-        )
+        members, sets = _distinct_sets(texts, similarity)
+        worded = members.where("n_shingles > 0")
         copies = sets.selectExpr("fingerprint", "id AS src").join(worded, "fingerprint").where("src != id")
         prefixes = materialize(_prefix_postings(sets, similarity.matches))
 
@@ -111,7 +108,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         links, count = materialize_with(_confirmed(meetings, texts, similarity, tile_rows))
         if count:
             components = smallest_reachable(components.toDF("src", "dst").union(links))
-        sizes = sketches.selectExpr("id AS doc_id", "n_shingles")
+        sizes = members.selectExpr("id AS doc_id", "n_shingles")
         return materialize(with_components(sizes, components, "doc_id"), location)
 
 
@@ -128,12 +125,27 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unwrapped(rows.withColumn("place", place).where("place = 1"), docs)
 
 
+def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``fingerprint`` and ``n_shingles``, and the signature of each distinct set under its smallest ``id``.
+
+    Signatures take about as much room as the texts, so those of the single rows are removed once they are grouped.
+    """
+    spark = texts.sparkSession
+    members_at, sets_at = scratch_folder(spark), scratch_folder(spark)
+    with temporary_scratch(spark):
+        sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
+        members = materialize(sketches.select("id", "n_shingles", "fingerprint"), members_at)
+        alike = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles", "postings", "codes")
+        return members, materialize(alike.agg(F.min("id").alias("id")), sets_at)
+
+
 def _prefix_postings(sets: DataFrame, matches: int) -> DataFrame:
     """Each set's postings outside its ``matches - 1`` longest lists: ``id``, and the list as ``bucket``."""
     postings = sets.select("id", F.explode("postings").alias("bucket"))
-    shared = postings.groupBy("bucket").count().where("count > 1")
+    # Stored first, so that the shuffle that counts the lists is gone before the two that rank them begin.
+    shared = materialize(postings.groupBy("bucket").count().where("count > 1"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "bucket"))
-    ranked = lookup(postings, shared, "bucket", "inner").withColumn("place", place)
+    ranked = postings.join(shared, "bucket").withColumn("place", place)
     return ranked.where(F.col("place") >= matches).select("id", "bucket")
 
 
