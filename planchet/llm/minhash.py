@@ -101,11 +101,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         worded = members.where("n_shingles > 0")
         copies = sets.selectExpr("fingerprint", "id AS src").join(worded, "fingerprint").where("src != id")
         prefixes = materialize(_prefix_postings(sets, similarity.matches))
+        # Only a document with a prefix can be a candidate, so the other texts need not be read again.
+        suspects = materialize(join_findings(texts, prefixes.select("id").distinct(), "id", "left_semi").distinct())
 
-        links = _confirmed(_pivot_meetings(prefixes, sets, similarity.matches), texts, similarity, tile_rows)
+        links = _confirmed(_pivot_meetings(prefixes, sets, similarity.matches), suspects, similarity, tile_rows)
         components = materialize(smallest_reachable(links.union(copies.select("src", "id"))))
         meetings = _remaining_meetings(prefixes, sets, components, similarity.matches, tile_rows)
-        links, count = materialize_with(_confirmed(meetings, texts, similarity, tile_rows))
+        links, count = materialize_with(_confirmed(meetings, suspects, similarity, tile_rows))
         if count:
             components = smallest_reachable(components.toDF("src", "dst").union(links))
         sizes = members.selectExpr("id AS doc_id", "n_shingles")
@@ -184,7 +186,7 @@ def _confirmed(meetings: DataFrame, texts: DataFrame, similarity: Similarity, ti
     weight = (1 + F.max("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
     roles = (F.max(role).alias(role) for role in ("is_probe", "is_member"))
     meetings = materialize(meetings.groupBy("id", "bucket", "component_id").agg(*roles, weight))
-    wanted = join_findings(texts, meetings.select("id"), "id", "left_semi").distinct()
+    wanted = join_findings(texts, meetings.select("id"), "id", "left_semi")
     return tiled(meetings, wanted, tile_rows).mapInArrow(partial(_confirm, similarity), "src long, dst long")
 
 

@@ -64,6 +64,7 @@ def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     stays = [(3, text + " more"), (4, "alone"), (5, None), (6, None), (7, "one version")]
     goes = [(9, text), (8, text.replace("a", "A")), (4, "alone"), (7, "other version"), (None, "no id")]
+    goes += [stays[0], (8, "another text under a linked id")]
     assert_same_rows(drop_near_duplicates(documents(spark, stays + goes)).collect(), documents(spark, stays).collect())
 
 
